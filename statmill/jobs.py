@@ -5,12 +5,32 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from statmill.plans import analysis, archive, files, mirror, population, reports, sentiment, workflow
+from statmill.plans import (
+    analysis,
+    archive,
+    files,
+    mirror,
+    plain_files,
+    population,
+    reports,
+    sentiment,
+    workflow,
+)
 from statmill.streaming import ingestion, scoring, series
 
 Job = Callable[..., DataFrame]
 
-_BATCH_MODULES = (workflow, mirror, files, population, reports, archive, analysis, sentiment)
+_BATCH_MODULES = (
+    workflow,
+    mirror,
+    files,
+    plain_files,
+    population,
+    reports,
+    archive,
+    analysis,
+    sentiment,
+)
 _STREAM_MODULES = (ingestion, series, scoring)
 
 JOBS: dict[str, Job] = {

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType
+from pyspark.sql.types import ArrayType, StringType, StructType
 
 from statmill.errors import LoadError
 from statmill.functions.cells import cast_double, is_unreadable
@@ -44,6 +44,9 @@ def explode_records(envelopes: DataFrame, column: str = "data") -> DataFrame:
 
     The rest of the envelope is dropped, and a null or empty array gives no rows.
     """
+    found = envelopes.schema[column].dataType if column in envelopes.columns else None
+    if not (isinstance(found, ArrayType) and isinstance(found.elementType, StructType)):
+        raise LoadError(f"There is no array of records named {column!r}")
     return envelopes.select(F.inline(_column(column)))
 
 

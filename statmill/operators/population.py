@@ -79,6 +79,17 @@ def load_records(snapshot: DataFrame, require_data: bool = True) -> DataFrame:
     return snapshot.select(F.inline(_figures(body)))
 
 
+def typed_records(records: DataFrame) -> DataFrame:
+    """Cut `Year` and `Population` to whole numbers, in records whose schema was inferred."""
+    types = {"Year": "int", "Population": "bigint"}
+    missing = [name for name in types if name not in records.columns]
+    if missing:
+        raise LoadError(f"Cannot load the population: its records lack {missing}")
+    return records.withColumns(
+        {name: cast_integral(F.col(name).cast("string"), kind) for name, kind in types.items()}
+    )
+
+
 def stats_per_url(responses: DataFrame, first_year: int, last_year: int) -> DataFrame:
     """Count, mean and sample deviation of the population in each url's snapshot, for all urls."""
     population = F.when(F.col("year").between(first_year, last_year), F.col("population"))

@@ -1,6 +1,8 @@
 """The four tasks of the workflow, over inputs that may be recorded or live."""
 
+from collections.abc import Sequence
 from dataclasses import dataclass
+from functools import partial, reduce
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
@@ -41,6 +43,18 @@ class Reports:
     best_year: DataFrame
     series_population: DataFrame
 
+    def stacked(self) -> DataFrame:
+        """All three in one table, told apart by `report`, each in the order in which it is read."""
+        parts = {
+            "joined": self.series_population,
+            "best_year": self.best_year.withColumnRenamed("total_value", "value"),
+            "stats": self.population_stats,
+        }
+        return reduce(
+            partial(DataFrame.unionByName, allowMissingColumns=True),
+            (rows.select(F.lit(name).alias("report"), "*") for name, rows in parts.items()),
+        ).orderBy("report", "series_id", F.desc("year"), "value")
+
 
 def set_up(workspace: Workspace, schema: str) -> None:
     """Create the catalog schema and both landing folders, where they are missing."""
@@ -94,8 +108,19 @@ def analyse(workspace: Workspace, files: DataFrame, records: DataFrame, schema:
     if rows.isEmpty():
         log.warning("No rows were loaded from the current time-series files")
     notify(rows.where("is_corrupt").select(*FILE_KEY, "row_no", "raw_line"), "Malformed lines")
+    return publish_reports(workspace, rows, records, schema, ["row_no"])
+
+
+def publish_reports(
+    workspace: Workspace,
+    rows: DataFrame,
+    records: DataFrame,
+    schema: str,
+    tie_breakers: Sequence[str] = (),
+) -> Reports:
+    """Publish the three reports on cleaned rows and population records as tables of the schema."""
     stats = reports.range_stats(records, "year", "population", reports.FIRST_YEAR, reports.LAST_YEAR)
-    joined = reports.series_report(rows, records, tie_breakers=["row_no"])
+    joined = reports.series_report(rows, records, tie_breakers=tie_breakers)
     return Reports(
         workspace.publish(stats, schema, "population_stats"),
         workspace.publish(reports.best_year(rows), schema, "best_year"),

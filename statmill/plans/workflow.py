@@ -91,16 +91,7 @@ def analytics_reports(
     workspace = Workspace(spark, output_dir)
     files, records = read_table(spark, data_dir, "landed_files"), home_population(spark, data_dir)
     workspace.ensure_namespace(schema)
-    done = tasks.analyse(workspace, files, records, schema)
-    best = done.best_year.withColumnRenamed("total_value", "value")
-    return (
-        done.series_population.select(F.lit("joined").alias("report"), "*")
-        .unionByName(best.withColumn("report", F.lit("best_year")), allowMissingColumns=True)
-        .unionByName(
-            done.population_stats.withColumn("report", F.lit("stats")), allowMissingColumns=True
-        )
-        .orderBy("report", "series_id", F.desc("year"), "value")
-    )
+    return tasks.analyse(workspace, files, records, schema).stacked()
 
 
 def register_model(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
