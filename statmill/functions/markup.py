@@ -1,8 +1,8 @@
 """Finding the links of an HTML page.
 
-One scan walks the page tag by tag, so text that only looks like a link is never taken for one.
-Every quantifier is possessive or lazy over single characters: the scan takes linear time and
-constant stack however long or broken the page is.
+One pattern walks the page tag by tag, so text that only looks like a link is never taken for one.
+It never goes back on a choice: the walk takes linear time and constant stack however long or
+broken the page is.
 """
 
 from html.entities import html5
@@ -10,25 +10,34 @@ from html.entities import html5
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_NAME = r"[^\s/>][^\s/>=]*+"
-_VALUE = r"""(?:\s*+=\s*+(?:"[^"]*+"?+|'[^']*+'?+|[^\s>]*+))?+"""
-_ATTRIBUTES = rf"(?:[\s/]++|{_NAME}{_VALUE})*+"
-_NAME_ENDS = r"(?![^\s/>])"
-
-_COMMENT = r"<!--(?:-?>|.*?(?:--!?>|\z))"
-_RAW_TEXT = "|".join(
-    rf"<{tag}{_NAME_ENDS}{_ATTRIBUTES}.*?(?:</{tag}{_NAME_ENDS}|\z)" for tag in ("script", "style")
-)
-# The only capturing group holds the href attribute, name included; the last one if it repeats.
-_ANCHOR = (
-    rf"<a{_NAME_ENDS}(?={_ATTRIBUTES}>)"
-    rf"(?:[\s/]++|(href(?![^\s/>=]){_VALUE})|{_NAME}{_VALUE})*+"
+# HTML's white space, spelled out because Java matches listed characters faster than \s.
+_SPACE = r" \t\n\f\r"
+_NAME_ENDS = rf"(?![^{_SPACE}/>])"
+_EQUALS = rf"[{_SPACE}]*+=[{_SPACE}]*+"
+_GAP = rf"[{_SPACE}/]+"
+_ATTRIBUTE = rf"""[^>][^{_SPACE}/>=]*(?:{_EQUALS}(?:"[^"]*"?|'[^']*'?|[^{_SPACE}>]*))?"""
+_ATTRIBUTES = rf"(?:{_GAP}|{_ATTRIBUTE})*+"
+_HREF = rf"(?i:href)(?![^{_SPACE}/>=])"
+
+# What may follow a '<' without being a link.
+_NOT_A_LINK = "|".join(
+    [
+        r"!--(?:-?>|.*?(?:--!?>|\z))",
+        *(
+            rf"(?i:{tag}){_NAME_ENDS}{_ATTRIBUTES}.*?(?:</(?i:{tag}){_NAME_ENDS}|\z)"
+            for tag in ("script", "style")
+        ),
+        rf"[aA]{_NAME_ENDS}(?:{_GAP}|(?!{_HREF}){_ATTRIBUTE})*+>",
+        rf"(?![aA]{_NAME_ENDS})[a-zA-Z](?>[^{_SPACE}/>]*){_ATTRIBUTES}",
+        r"(?![a-zA-Z])",
+    ]
 )
-_OTHER_TAG = rf"<[a-z][^\s/>]*+{_ATTRIBUTES}"
-_MARKUP = rf"(?is){_COMMENT}|{_RAW_TEXT}|{_ANCHOR}|{_OTHER_TAG}"
-_UNQUOTED = r"""(?s)\A[^=]*+(?:=\s*+(["']?+)(.*)\1)?\z"""
+# The only capturing group holds the href without its quotes; the last one if it repeats.
+_TARGET = rf"""{_HREF}(?:{_EQUALS}["']?((?<=")[^"]*|(?<=')[^']*|[^{_SPACE}>]*)["']?)?"""
+_NEXT_LINK = rf"(?s)\G(?:[^<]+|<(?:{_NOT_A_LINK}))*+<[aA](?:{_GAP}|{_TARGET}|{_ATTRIBUTE})*+>"
 
-_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+[;=]?)"
+# A name that is followed by '=' is a parameter of a query string, not an entity.
+_ENTITY = r"\A&(#[0-9]++;?|#[xX][0-9a-fA-F]++;?|[A-Za-z][A-Za-z0-9]*+(?!=);?)"
 # The standard's named entities as one string, which is far cheaper to plan than a map literal.
 _NAMED_ENTITIES = "".join(f" &{name} {text}" for name, text in html5.items())
 # Numeric entities from 128 to 159 stand for Windows-1252 characters.
@@ -43,9 +52,7 @@ def anchor_hrefs(html: Column) -> Column:
     Anchors inside comments, scripts and styles do not count, and neither does a tag that the
     end of the page cuts off. Null gives null.
     """
-    attributes = F.array_remove(F.regexp_extract_all(html, F.lit(_MARKUP), 1), "")
-    values = F.transform(attributes, lambda attribute: F.regexp_extract(attribute, _UNQUOTED, 2))
-    return F.transform(values, decode_entities)
+    return F.transform(F.regexp_extract_all(html, F.lit(_NEXT_LINK), 1), decode_entities)
 
 
 def decode_entities(text: Column) -> Column:
@@ -65,7 +72,8 @@ def _decode_leading_entity(piece: Column) -> Column:
 def _named_entity(name: Column) -> Column:
     key = F.concat(F.lit(" &"), name, F.lit(" "))
     after_key = F.get(F.split(F.lit(_NAMED_ENTITIES), key, 2), 1)
-    return F.substring_index(after_key, " ", 1)
+    # Nearly every entity in a link is an ampersand, which is not worth a search of the table.
+    return F.when(name == "amp;", "&").otherwise(F.substring_index(after_key, " ", 1))
 
 
 def _numeric_entity(entity: Column) -> Column:

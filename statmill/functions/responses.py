@@ -22,7 +22,7 @@ def is_complete_json(body: Column) -> Column:
     Spark's JSON parsers stop after the first value. So the text is parsed as the first element
     of an array whose second, the text's own checksum, is reached only if the text is whole.
     """
-    end_mark = F.md5(body)
+    end_mark = F.xxhash64(body).cast("string")
     wrapped = F.concat(F.lit("["), body, F.lit(',"'), end_mark, F.lit('"]'))
     elements = F.from_json(wrapped, "array<string>", _STRICT_JSON)
     return F.get(elements, 1).eqNullSafe(end_mark) & body.isNotNull()
@@ -41,3 +41,14 @@ def one_line_json(body: Column) -> Column:
 def data_elements(body: Column) -> Column:
     """The elements of an envelope's top-level `data` array as JSON texts; null without one."""
     return F.from_json(body, "data array<string>", _STRICT_JSON)["data"]
+
+
+def data_records(body: Column, fields: str) -> Column:
+    """The elements of the `data` array as structs of the given text or variant fields.
+
+    An element that is not an object would void the whole array, so only an envelope that has one
+    is parsed a second time, element by element.
+    """
+    at_once = F.from_json(body, f"data array<struct<{fields}>>", _STRICT_JSON)["data"]
+    one_by_one = F.transform(data_elements(body), lambda text: F.from_json(text, fields))
+    return F.coalesce(at_once, one_by_one)

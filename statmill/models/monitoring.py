@@ -5,8 +5,8 @@ from pyspark.sql import functions as F
 
 from statmill.functions.sentiment import BIAS_TOKEN, confidence_of, label_of
 from statmill.functions.versions import version_number
-from statmill.models.serving import distinct_requests, request_texts
-from statmill.models.weights import total_weight, weighted_tokens
+from statmill.models.serving import request_texts
+from statmill.models.weights import per_copy, total_weight, weighted_tokens
 from statmill.operators.joins import lookup_join
 from statmill.storage.scratch import materialize
 
@@ -75,8 +75,8 @@ def monthly_drift(requests: DataFrame, weights: DataFrame) -> DataFrame:
         .groupBy("request_id", "month", "position")
         .agg(
             total_weight().alias("z"),
-            F.count_if(is_word).alias("n_words"),
-            F.count_if(is_word & F.col("weight").isNull()).alias("n_unknown"),
+            per_copy(F.count_if(is_word)).alias("n_words"),
+            per_copy(F.count_if(is_word & F.col("weight").isNull())).alias("n_unknown"),
         )
     )
     z, n_texts = F.col("z"), F.count("*")
@@ -95,5 +95,4 @@ def monthly_drift(requests: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def _logged_texts(requests: DataFrame, column: str) -> DataFrame:
-    once = distinct_requests(requests.select("request_id", column, "inputs"))
-    return request_texts(once, column).where(F.col("text").isNotNull())
+    return request_texts(requests, column).where(F.col("text").isNotNull())

@@ -52,7 +52,7 @@ def predictions(routed: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def responses(routed: DataFrame, weights: DataFrame) -> DataFrame:
-    """One response per request: its status and, if that is 'ok', predictions in input order."""
+    """One response per request id: its status and, if that is 'ok', predictions in input order."""
     is_ok = F.col("status") == "ok"
     inputs = F.posexplode_outer(F.when(is_ok, F.col("inputs"))).alias("position", "text")
     texts = routed.select("request_id", "status", *MODEL_KEY, inputs)

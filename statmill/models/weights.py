@@ -3,6 +3,9 @@
 Texts are split into tokens, joined to the weights and summed again. With weights that fit a
 broadcast, each text is summed where it was read and only its sum is shuffled. Larger vocabularies
 take a salted join, since a few words make up most of any text.
+
+Rows that agree in everything but their text are taken for copies and give one sum. That spares
+redelivered requests a shuffle of their texts just to drop the repeats.
 """
 
 from collections.abc import Sequence
@@ -53,13 +56,18 @@ def weighted_tokens(texts: DataFrame, weights: DataFrame, on: Sequence[str] = ()
     return lookup_join(tokens(texts), weights, [*on, "token"], "left")
 
 
+def per_copy(total: Column) -> Column:
+    """An aggregate over `weighted_tokens` for one copy of the text; null for a null text."""
+    return F.try_divide(total, F.count_if(F.col("token") == BIAS_TOKEN))
+
+
 def total_weight(weight: str = "weight") -> Column:
-    """The aggregate that turns a text's `weighted_tokens` into `z`; null for a null text."""
-    return F.sum(F.when(F.col("token").isNotNull(), F.coalesce(weight, F.lit(0.0))))
+    """The aggregate that turns a text's `weighted_tokens` into `z`."""
+    return per_copy(F.sum(F.coalesce(weight, F.lit(0.0))))
 
 
 def weigh(texts: DataFrame, weights: DataFrame, on: Sequence[str] = ()) -> DataFrame:
-    """Replace each row's `text` by its `z`. The other columns together must identify the row."""
+    """Replace each row's `text` by its `z`. The other columns together must identify the text."""
     weighted = weighted_tokens(texts, weights.select(*on, "token", "weight"), on)
     return weighted.groupBy(*_keys(texts)).agg(total_weight().alias("z"))
 

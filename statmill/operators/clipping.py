@@ -20,6 +20,7 @@ _RESULT = (
 )
 # Added to the limit, so that rounding noise cannot drop a value of a constant series.
 _SLACK = 0.000001
+_MEDIAN_ACCURACY = 100
 
 
 def clipped_stats(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
@@ -29,6 +30,8 @@ def clipped_stats(rows: DataFrame, deviations: float = 3.0) -> DataFrame:
     passes repeat until one drops nothing. An ordinary series does all its passes inside one
     task. A crowded one is never gathered: each of its passes is a distributed aggregate.
     """
+    if deviations < 1:
+        raise ValueError(f"Clipping at {deviations} deviations could drop every value")
     named = rows.where(F.col("series_id").isNotNull())
     finite = named.select("series_id", "value").where(is_finite(F.col("value")))
     ordinary, large = CrowdedKeys(named, ["series_id"]).split(finite)
@@ -55,6 +58,8 @@ def _clip_in_task(batches: Iterator[pa.RecordBatch], deviations: float) -> Itera
             active = count > 0
             n_kept[active] = count[active]
             mean[active] = np.bincount(series, values, size)[active] / count[active]
+            # A second sum, of what the first one missed, makes the mean of equal values exact.
+            mean += np.bincount(series, values - mean[series], size) / np.maximum(count, 1)
             distance = np.abs(values - mean[series])
             squares = np.bincount(series, distance**2, size)
             stddev[active] = np.sqrt(squares / np.maximum(count - 1, 1))[active]
@@ -76,69 +81,41 @@ def _clip_in_task(batches: Iterator[pa.RecordBatch], deviations: float) -> Itera
 
 
 def _clip_across_tasks(rows: DataFrame, deviations: float) -> DataFrame:
-    """What remains of a series is always an interval, so a pass only narrows two bounds.
-
-    The passes read each distinct value once, with its number of copies as a weight.
-    """
-    values = materialize(rows.groupBy("series_id", "value").agg(F.count("*").alias("copies")))
-    bounds = values.groupBy("series_id").agg(
-        F.sum("copies").alias("n_values"),
-        F.min("value").alias("low"),
-        F.max("value").alias("high"),
-        (F.sum(F.col("value") * F.col("copies")) / F.sum("copies")).alias("mean_value"),
+    """What remains of a series is always an interval, so a pass only narrows two bounds."""
+    values = materialize(rows)
+    bounds = materialize(
+        values.groupBy("series_id").agg(
+            F.percentile_approx("value", 0.5, _MEDIAN_ACCURACY).alias("median"),
+            F.min("value").alias("low"),
+            F.max("value").alias("high"),
+        )
     )
     reach = deviations * F.coalesce("stddev_value", F.lit(0.0)) + _SLACK
     low, high = F.col("mean_value") - reach, F.col("mean_value") + reach
     has_outlier = (F.col("low") < low) | (F.col("high") > high)
+    narrowed = {"low": F.greatest("low", low), "high": F.least("high", high)}
     finished = []
-    while True:
+    while not finished or not bounds.isEmpty():
         stats = materialize(_stats_within(values, bounds))
         finished.append(stats.where(~has_outlier).withColumn("n_rounds", F.lit(len(finished))))
-        bounds = stats.where(has_outlier).select(
-            "series_id",
-            "n_values",
-            F.greatest("low", low).alias("low"),
-            F.least("high", high).alias("high"),
-            "mean_value",
-        )
-        if bounds.isEmpty():
-            break
-    return reduce(DataFrame.unionByName, finished).select(
-        "series_id",
-        "n_rounds",
-        "n_kept",
-        (F.col("n_values") - F.col("n_kept")).alias("n_dropped"),
-        "mean_value",
-        "stddev_value",
-    )
+        bounds = stats.where(has_outlier).withColumns(narrowed).select(*bounds.columns)
+    return reduce(DataFrame.unionByName, finished).drop("median", "low", "high")
 
 
 def _stats_within(values: DataFrame, bounds: DataFrame) -> DataFrame:
-    inside = lookup_join(values, bounds, ["series_id"]).where(
-        F.col("value").between(F.col("low"), F.col("high"))
-    )
-    # Sums are taken around the previous mean, moved into the interval, which keeps them precise.
-    pivot = F.least(F.greatest("mean_value", "low"), "high")
-    offset, copies = F.col("value") - F.col("pivot"), F.col("copies")
-    sums = (
-        inside.withColumn("pivot", pivot)
-        .groupBy("series_id", "n_values", "pivot")
+    is_kept = F.col("value").between(F.col("low"), F.col("high"))
+    kept = F.when(is_kept, F.col("value"))
+    # Sums are taken around the median, which keeps them precise for values far from zero.
+    offset = kept - F.col("median")
+    return (
+        lookup_join(values, bounds, ["series_id"])
+        .groupBy("series_id", "median")
         .agg(
-            F.sum(copies).alias("n_kept"),
-            F.min("value").alias("low"),
-            F.max("value").alias("high"),
-            F.sum(copies * offset).alias("offsets"),
-            F.sum(copies * offset * offset).alias("squares"),
+            F.count_if(is_kept).alias("n_kept"),
+            F.count_if(~is_kept).alias("n_dropped"),
+            F.min(kept).alias("low"),
+            F.max(kept).alias("high"),
+            (F.col("median") + F.avg(offset)).alias("mean_value"),
+            F.stddev_samp(offset).alias("stddev_value"),
         )
     )
-    n_kept, offsets = F.col("n_kept"), F.col("offsets")
-    spread = F.when(F.col("low") < F.col("high"), F.col("squares") - offsets * offsets / n_kept)
-    return sums.select(
-        "series_id",
-        "n_values",
-        "n_kept",
-        "low",
-        "high",
-        (F.col("pivot") + offsets / n_kept).alias("mean_value"),
-        F.sqrt(F.try_divide(F.greatest(spread, F.lit(0.0)), n_kept - 1)).alias("stddev_value"),
-    )

@@ -2,6 +2,7 @@
 
 from concurrent.futures import ThreadPoolExecutor
 
+from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
@@ -49,10 +50,12 @@ def cluster_series(
     """Each profile's k-means `cluster` and its `distance` to that cluster's mean profile."""
     shapes = materialize(profiles(rows, first_year, last_year))
     points = shapes.withColumn("features", array_to_vector(F.col("profile")))
-    if shapes.isEmpty():
+    # Spark's k-means fails unless it can seed every cluster with a different point.
+    k = shapes.select("profile").distinct().limit(n_clusters).count()
+    if k < 2:
         assigned = shapes.withColumn("cluster", F.lit(0))
     else:
-        assigned = _best_model(points, n_clusters, seed).transform(points).drop("features")
+        assigned = _best_model(points, k, seed).transform(points).drop("features")
     means = [F.avg(F.col("profile")[index]) for index in range(last_year - first_year + 1)]
     centres = assigned.groupBy("cluster").agg(F.array(*means).alias("centre"))
     return lookup_join(assigned, centres, ["cluster"]).select(
@@ -60,12 +63,12 @@ def cluster_series(
     )
 
 
-def _best_model(points: DataFrame, n_clusters: int, seed: int) -> KMeansModel:
+def _best_model(points: DataFrame, k: int, seed: int) -> KMeansModel:
+    @inheritable_thread_target(points.sparkSession)
     def fit(start: int) -> KMeansModel:
-        kmeans = KMeans(
-            k=n_clusters, seed=seed + start, maxIter=_MAX_ITERATIONS, predictionCol="cluster"
-        )
-        return kmeans.fit(points)
+        # Each seeding step finds at least one more point, even among nearly equal ones.
+        kmeans = KMeans(k=k, initSteps=k - 1, maxIter=_MAX_ITERATIONS, seed=seed + start)
+        return kmeans.setPredictionCol("cluster").fit(points)
 
     with ThreadPoolExecutor(_N_STARTS) as pool:
         return min(pool.map(fit, range(_N_STARTS)), key=lambda model: model.summary.trainingCost)

@@ -41,22 +41,18 @@ def crawl(pages: DataFrame, root_path: str) -> DataFrame:
         depth += 1
         if depth % _LEVELS_PER_MERGE == 0:
             levels = [materialize(_union(levels))]
-        frontier = materialize(_next_level(frontier, links, urls, _union(levels), depth))
+        frontier = materialize(_next_level(frontier, links, _union(levels), depth))
         levels.append(frontier)
     return urls.join(_union(levels), "url", "left")
 
 
-def _next_level(
-    frontier: DataFrame, links: DataFrame, urls: DataFrame, visited: DataFrame, depth: int
-) -> DataFrame:
-    # Grouping comes before the joins on the target, because most pages link to the same few.
-    targets = (
+def _next_level(frontier: DataFrame, links: DataFrame, visited: DataFrame, depth: int) -> DataFrame:
+    """A target that has no page may enter a level, but leads nowhere and is dropped at the end."""
+    # Grouping comes before the join on the target, because most pages link to the same few.
+    return (
         links.join(frontier.select(F.col("url").alias("source")), "source", "left_semi")
         .groupBy(F.col("target").alias("url"))
         .agg(F.min("source").alias("reached_from"))
-    )
-    return (
-        targets.join(urls, "url", "left_semi")
         .join(visited.select("url"), "url", "left_anti")
         .select("url", F.lit(depth).alias("depth"), "reached_from")
     )

@@ -11,6 +11,7 @@ from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmill.functions.cells import finite_or_null, is_finite
 from statmill.operators.quarterly import quarter_values, years_wide
 from statmill.storage.scratch import materialize
 
@@ -30,12 +31,17 @@ def forecast(rows: DataFrame, year: int) -> DataFrame:
     Only observations before `year` shape the forecasts.
     """
     examples = materialize(_examples(years_wide(rows), year))
-    training = examples.where(
-        (F.col("year") < year) & F.col("actual").isNotNull() & (F.col("scale") > 0)
-    ).withColumn("miss", F.col("actual") / F.col("scale") - F.col("baseline"))
+    miss = F.try_divide("actual", "scale") - F.col("baseline")
+    training = (
+        examples.where(F.col("year") < year)
+        .withColumn("miss", miss)
+        .where(is_finite(F.col("miss")) & F.forall("features", is_finite))
+    )
     prediction = (F.col("baseline") + _learn_correction(training)) * F.col("scale")
+    # Values near the limit of a double can overflow. Such a series just repeats its last year.
+    finite = F.coalesce(finite_or_null(prediction), "year_before")
     return examples.where(F.col("year") == year).select(
-        "series_id", "quarter", prediction.alias("forecast"), "actual"
+        "series_id", "quarter", finite.alias("forecast"), "actual"
     )
 
 
@@ -106,6 +112,7 @@ def _features(past: DataFrame) -> DataFrame:
         "scale",
         ((level + growth + season) / unit).alias("baseline"),
         F.array(*(feature / unit for feature in features)).alias("features"),
+        F.col("values")[index].alias("year_before"),
         F.col("actuals")[index].alias("actual"),
     )
 

@@ -13,6 +13,8 @@ from statmill import settings
 _SALT = "_salt"
 _N_SALTS = 16
 _FIELD_OVERHEAD_BYTES = 16
+# A Bloom filter has at most this many rows of 64 bits each.
+_FILTER_WORDS = 2**20
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -27,13 +29,29 @@ def broadcast_if_small(rows: DataFrame) -> DataFrame:
     return F.broadcast(rows) if fits_broadcast(rows) else rows
 
 
+def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
+    """Drop most of the rows that match none of the `wanted` keys, without shuffling the rows.
+
+    The keys are hashed into a Bloom filter, whose size is bounded however many they are. Every
+    matching row stays and so do some others, so this only lightens an exact step that follows.
+    """
+    digest = F.xxhash64(*wanted.columns)
+    word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))
+    place = F.pmod(digest, F.lit(64)).cast("int")
+    bit = F.call_function("shiftleft", F.lit(1).cast("bigint"), place)
+    bitmap = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bit).alias("_bits"))
+    is_set = (word == F.col("_word")) & (bit.bitwiseAND(F.col("_bits")) != 0)
+    return rows.join(F.broadcast(bitmap), is_set, "left_semi")
+
+
 def lookup_join(
     facts: DataFrame, lookup: DataFrame, on: Sequence[str], how: str = "inner"
 ) -> DataFrame:
     """Join facts, whose keys may be very unevenly spread, to a table with few rows per key.
 
     A lookup that was measured to fit is broadcast, and the facts stay where they are. A larger
-    one is copied once per salt, so that the facts of a hot key spread over several tasks.
+    one is copied once per salt, so that the facts of a hot key spread over several tasks, which
+    adaptive execution splits further if they are still too large.
     `how` is inner, left, left_semi or left_anti.
     """
     if fits_broadcast(lookup):

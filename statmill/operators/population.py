@@ -1,7 +1,7 @@
 """The population API: its responses, the snapshots they leave and the records inside them.
 
-A body is an envelope, `{"data": [record, ...]}`. Records are read one by one from their JSON
-text, so a stray element or a number written as a string spoils nothing but itself.
+A body is an envelope, `{"data": [record, ...]}`. Its figures are read as text and cast afterwards,
+so a stray element or a number written as a string spoils nothing but itself.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -9,7 +9,13 @@ from pyspark.sql import functions as F
 
 from statmill.errors import LoadError
 from statmill.functions.cells import cast_integral
-from statmill.functions.responses import data_elements, is_complete_json, is_good_answer, is_ok
+from statmill.functions.responses import (
+    data_elements,
+    data_records,
+    is_complete_json,
+    is_good_answer,
+    is_ok,
+)
 from statmill.notices import log
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
 
@@ -39,18 +45,14 @@ def summarize_calls(responses: DataFrame) -> DataFrame:
 def flatten_records(envelopes: DataFrame) -> DataFrame:
     """One typed row per record of each `body`, beside the envelope's other columns."""
     others = [name for name in envelopes.columns if name != "body"]
-    elements = envelopes.select(
-        *others, F.posexplode(data_elements(F.col("body"))).alias("position", "_record")
-    )
-    parsed = elements.withColumns(
-        {"_names": F.from_json("_record", _NAME_FIELDS), "_figures": _raw_figures(F.col("_record"))}
-    )
-    figures = _typed_figures(F.col("_figures"))
-    return parsed.select(
+    records = data_records(F.col("body"), f"{_FIGURE_FIELDS}, {_NAME_FIELDS}")
+    record = F.col("_record")
+    figures = _typed_figures(record)
+    return envelopes.select(*others, F.posexplode(records).alias("position", "_record")).select(
         *others,
         "position",
-        _string_only(F.col("_names")["Nation ID"]).alias("nation_id"),
-        _string_only(F.col("_names")["Nation"]).alias("nation"),
+        _string_only(record["Nation ID"]).alias("nation_id"),
+        _string_only(record["Nation"]).alias("nation"),
         figures["year"].alias("year"),
         figures["population"].alias("population"),
     )
@@ -223,11 +225,7 @@ def infer_fields(snapshots: DataFrame) -> DataFrame:
 
 def _figures(body: Column) -> Column:
     """An envelope's records as an array of `year` and `population`; null without a data array."""
-    return F.transform(F.transform(data_elements(body), _raw_figures), _typed_figures)
-
-
-def _raw_figures(record: Column) -> Column:
-    return F.from_json(record, _FIGURE_FIELDS)
+    return F.transform(data_records(body, _FIGURE_FIELDS), _typed_figures)
 
 
 def _typed_figures(raw: Column) -> Column:

@@ -110,8 +110,10 @@ def series_report(
     `tie_breakers` name columns that tell equal rows apart, so that the sort can spread them.
     """
     chosen = rows.where((F.col("series_id") == series_id) & (F.col("period") == period))
+    # A sort reads its input twice. Shuffling the few chosen rows first spares it a second scan.
+    gathered = chosen.select(*OBSERVATION_COLUMNS, *tie_breakers).hint("rebalance")
     return (
-        join_population(chosen.select(*OBSERVATION_COLUMNS, *tie_breakers), records)
+        join_population(gathered, records)
         .orderBy(F.desc("year"), "value", "population", *tie_breakers)
         .drop(*tie_breakers)
     )

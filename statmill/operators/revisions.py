@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.cells import finite_or_null, round_total
+from statmill.operators.joins import prefilter
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
 from statmill.operators.ranking import latest_per_key
 from statmill.operators.reports import OBSERVATION_COLUMNS, OBSERVATION_KEY
@@ -63,13 +64,18 @@ def history(revisions: DataFrame) -> DataFrame:
 def best_year_changes(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The series whose best year differs before and after the revisions, with both totals."""
     finite = finite_or_null(F.col("value"))
-    before = archive_values(rows.withColumn("value", finite)).withColumnRenamed("value", "old")
-    revised = last_revisions(revisions.withColumn("value", finite))
-    after = F.when(F.col("revision_id").isNull(), F.col("old")).otherwise(F.col("value"))
+    old = rows.where(has_key()).select(*OBSERVATION_KEY, finite.alias("old"))
+    new = last_revisions(revisions).select(*OBSERVATION_KEY, finite.alias("new"), "revision_id")
+    after = F.when(F.count("revision_id") > 0, F.max("new")).otherwise(F.max("old"))
     totals = (
-        before.join(revised, list(OBSERVATION_KEY), "full")
+        prefilter(old, revisions.select("series_id"))
+        .unionByName(new, allowMissingColumns=True)
+        .groupBy(*OBSERVATION_KEY)
+        .agg(F.max("old").alias("old"), after.alias("new"))
+        # With each observation left once, one shuffle by series serves both aggregates below.
+        .repartition("series_id")
         .groupBy("series_id", "year")
-        .agg(round_total(F.sum("old")).alias("old"), round_total(F.sum(after)).alias("new"))
+        .agg(round_total(F.sum("old")).alias("old"), round_total(F.sum("new")).alias("new"))
     )
 
     def best(total: str) -> Column:

@@ -18,8 +18,9 @@ CURRENT_FILE_SUFFIX = ".data.0.Current"
 REQUIRED_COLUMNS = ("series_id", "year", "period", "value")
 SERIES_COLUMNS = (*REQUIRED_COLUMNS, "footnote_codes")
 
-# A line with something other than white space on it. CR and LF both end a line.
-_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
+_NOT_BLANK = r"(?U)\S"
+# The first line with something other than white space on it. CR and LF both end a line.
+_HEADER_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
 _SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
@@ -35,8 +36,10 @@ def current_files(files: DataFrame) -> DataFrame:
 
 def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     """Per file, its trimmed `header` names and the non-blank `lines` that follow the header."""
+    all_lines = F.split(F.replace(_text(), F.lit("\r"), F.lit("\n")), "\n")
+    not_blank = F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))
     lines = F.col("lines")
-    return files.select(*keys, F.regexp_extract_all(_text(), F.lit(_LINE), 0).alias("lines")).select(
+    return files.select(*keys, not_blank.alias("lines")).select(
         *keys,
         F.transform(_fields(F.get(lines, 0)), lambda name: F.trim(name)).alias("header"),
         F.slice(lines, 2, F.size(lines)).alias("lines"),
@@ -114,7 +117,7 @@ def audit_files(split: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def layouts(files: DataFrame) -> DataFrame:
     """One row per sequence of cleaned header names, to catch schema drift and colliding names."""
-    header = F.nullif(F.regexp_extract(_text(), _LINE, 0), F.lit(""))
+    header = F.nullif(F.regexp_extract(_text(), _HEADER_LINE, 0), F.lit(""))
     headers = files.groupBy(header.alias("header")).agg(F.count("*").alias("n_files"))
     raw_names = _fields(F.col("header"))
     cleaned = headers.withColumn(

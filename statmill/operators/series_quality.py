@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.cells import PERIODS, is_blank, is_calendar_year, is_unreadable
+from statmill.operators.joins import prefilter
 from statmill.operators.reports import OBSERVATION_KEY
 
 
@@ -31,9 +32,16 @@ def audit_rows(trimmed: DataFrame) -> DataFrame:
 
 
 def duplicate_observations(rows: DataFrame) -> DataFrame:
-    """The observations that occur more than once: in how many files, and with which values."""
+    """The observations that occur more than once: in how many files, and with which values.
+
+    Distinct counts are costly and most observations occur once, so a first pass over hashes of
+    the keys picks the suspects. The exact count then clears those that were picked by chance.
+    """
+    keyed = rows.dropna(subset=list(OBSERVATION_KEY))
+    hashed = keyed.withColumn("hash", F.xxhash64(*OBSERVATION_KEY))
+    suspects = hashed.groupBy("hash").count().where(F.col("count") > 1).select("hash")
     return (
-        rows.dropna(subset=list(OBSERVATION_KEY))
+        prefilter(hashed, suspects)
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.count("*").alias("n_rows"),

@@ -16,13 +16,16 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(read_table(spark, data_dir, "series_rows"))
 
 
-def indexed_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+def indexed_archive_rows(spark: SparkSession, data_dir: str, series_id: str = "") -> DataFrame:
     """`archive_rows` with each row's place in its Parquet file.
 
     As a last sort key it lets a sort spread many equal rows over tasks, and unlike a random
-    number it is the same when a task is retried.
+    number it is the same when a task is retried. With `series_id`, only rows whose raw id contains
+    it are read: Parquet can skip row groups by that test, but not by one on the trimmed cell.
     """
     rows = read_table(spark, data_dir, "series_rows")
+    if series_id:
+        rows = rows.where(F.col("series_id").contains(series_id))
     return clean_series(rows.withColumn(ROW_INDEX, F.col("_metadata.row_index")))
 
 

@@ -18,7 +18,8 @@ def series_population_report(
     period: str = reports.REPORT_PERIOD,
 ) -> DataFrame:
     """Report one series' values for one period beside the year's population, newest year first."""
-    rows, records = indexed_archive_rows(spark, data_dir), home_population(spark, data_dir)
+    rows = indexed_archive_rows(spark, data_dir, series_id)
+    records = home_population(spark, data_dir)
     return reports.series_report(rows, records, series_id, period, [ROW_INDEX])
 
 

@@ -70,8 +70,8 @@ def rescore_predictions(
 def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer a log of scoring requests in bulk, and store the responses as JSON lines."""
     weights, endpoints = _weights(spark, data_dir), read_table(spark, data_dir, "serving_endpoints")
-    requests = serving.distinct_requests(_requests(spark, data_dir))
-    responses = serving.responses(serving.route(requests, endpoints, weights), weights)
+    routed = serving.route(_requests(spark, data_dir), endpoints, weights)
+    responses = serving.responses(routed, weights)
     folder = Workspace(spark, output_dir).snapshot("responses").export(responses, "json")
     return spark.read.json(folder, responses.schema)
 

@@ -11,7 +11,7 @@ MAX_GROUP_ROWS = "spark.statmill.maxGroupRows"
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
     """The measured size up to which a lookup table is broadcast instead of shuffled."""
-    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(64 * 1024 * 1024)))
+    return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
 def max_group_rows(spark: SparkSession) -> int:

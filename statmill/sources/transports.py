@@ -17,6 +17,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmill.operators.joins import prefilter
 from statmill.operators.ranking import latest_per_key
 
 _ANSWER = "fetched_at timestamp_ntz, status int, content binary, error string"
@@ -48,7 +49,8 @@ class RecordedTransport:
     responses: DataFrame
 
     def get(self, requests: DataFrame) -> DataFrame:
-        answers = latest_per_key(self.responses, ["url"], ["fetched_at", "response_id"])
+        candidates = prefilter(self.responses, requests.select("url"))
+        answers = latest_per_key(candidates, ["url"], ["fetched_at", "response_id"])
         error = F.when(F.col("response_id").isNull(), "no answer was recorded").when(
             F.col("status").isNull(), "timed out"
         )

@@ -28,10 +28,11 @@ class ObservationStore:
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert each observation's last revision, unless that or a later one is applied already."""
-        stored = self._table.read().select(
-            *OBSERVATION_KEY, "in_archive", "archive_value", F.struct(*RELEASE_ORDER).alias("applied")
+        order = F.struct(*RELEASE_ORDER)
+        stored = self._table.read_for(revisions).select(
+            *OBSERVATION_KEY, "in_archive", "archive_value", order.alias("applied")
         )
-        is_newer = F.col("applied").isNull() | (F.struct(*RELEASE_ORDER) > F.col("applied"))
+        is_newer = F.col("applied").isNull() | (order > F.col("applied"))
         merged = last_revisions(revisions).join(stored, list(OBSERVATION_KEY), "left")
         self._table.upsert(merged.where(is_newer).fillna(False, ["in_archive"]))
 

@@ -37,6 +37,6 @@ class SnapshotStore:
             "Population urls with failed calls",
         )
         good = calls.where(F.col("response_id").isNotNull())
-        fresh = newer_than_stored(good, self.read(), ["url"], RESPONSE_ORDER)
+        fresh = newer_than_stored(good, self._table.read_for(good), ["url"], RESPONSE_ORDER)
         self._table.upsert(fresh.withColumn("body", one_line_json(F.col("body"))))
         return calls.select("url", "n_rejected", "last_failed").join(self.read(), "url", "left")

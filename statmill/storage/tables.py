@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.errors import LoadError
-from statmill.operators.joins import broadcast_if_small, join_on_nullable
+from statmill.operators.joins import broadcast_if_small, join_on_nullable, prefilter
 from statmill.storage.filesystem import Folder
 
 _WHOLE, _PART = "whole", "part"
@@ -190,6 +190,10 @@ class KeyedTable(_VersionedTable):
         if n_versions >= self.max_changes:
             self.replace(self.read(), batch_id)
 
+    def read_for(self, rows: DataFrame) -> DataFrame:
+        """The part of the table that a join with `rows` needs: their keys' rows, and few others."""
+        return prefilter(self.read(), rows.select(*self.keys)) if self.exists() else self.read()
+
     def read(self) -> DataFrame:
         current = self._current()
         base = self._scan([version.path for version in current if version.is_whole])

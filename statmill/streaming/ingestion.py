@@ -9,6 +9,7 @@ from statmill.operators.listings import sightings
 from statmill.operators.mirroring import FILE_KEY
 from statmill.operators.population import RESPONSE_ORDER, newest_figures
 from statmill.operators.ranking import latest_per_key, newer_than_stored
+from statmill.storage.scratch import staged
 from statmill.streaming.runner import StreamJob
 
 _QUEUE = "dir_url string, name string, file_url string"
@@ -36,7 +37,8 @@ def stream_new_files(
         queue = job.workspace.log("download_queue", _QUEUE)
 
         def announce(changed: DataFrame, batch_id: int) -> None:
-            queue.append(changed.join(files.read(), list(FILE_KEY), "left_anti"), batch_id)
+            unseen = changed.join(files.read_for(changed), list(FILE_KEY), "left_anti")
+            queue.append(unseen, batch_id)
             files.upsert(changed)
 
         job.handle(seen, "source_files", announce)
@@ -64,15 +66,16 @@ def stream_load_series_files(
 
         def load(batch: DataFrame, _: int) -> None:
             newest = latest_per_key(batch, ["url"], RESPONSE_ORDER)
-            newer = newer_than_stored(newest, editions.read(), ["url"], RESPONSE_ORDER)
-            keys = ["url", "response_id"]
-            parsed = series_files.parse_lines(series_files.split_files(newer, keys), keys)
-            # Deleting by url also empties a file whose new edition has no rows. The editions are
-            # noted last, so a stop in between makes the restart load them again.
-            lines.upsert(parsed, deleted=newer)
-            editions.upsert(newer)
-
-        job.handle(downloads, "file_rows", load)
+            unloaded = newer_than_stored(newest, editions.read(), ["url"], RESPONSE_ORDER)
+            with staged(unloaded, spark) as files:
+                keys = ["url", "response_id"]
+                parsed = series_files.parse_lines(series_files.split_files(files, keys), keys)
+                # Deleting by url also empties a file whose new edition has no rows. The editions
+                # are noted last, so a stop in between makes the restart load them again.
+                lines.upsert(parsed, deleted=files)
+                editions.upsert(files)
+
+        job.for_each_batch(downloads, "file_rows", load)
     return lines.read().drop("footnote_codes", "raw_line")
 
 

@@ -11,6 +11,8 @@ from statmill.storage.scratch import staged
 from statmill.storage.tables import KeyedTable
 from statmill.storage.workspace import Workspace
 
+BatchHandler = Callable[[DataFrame, int], None]
+
 _POLL_SECONDS = 1
 
 
@@ -65,26 +67,27 @@ class StreamJob:
     def upsert(self, rows: DataFrame, name: str, keys: list[str]) -> KeyedTable:
         """Keep a table current with the groups of an aggregate that each micro-batch changed."""
         table = self.workspace.keyed(name, rows.schema, keys)
-        self._for_each_batch(rows, name, lambda changed, _: table.upsert(changed))
+        self.for_each_batch(rows, name, lambda changed, _: table.upsert(changed))
         return table
 
-    def handle(self, rows: DataFrame, name: str, handler: Callable[[DataFrame, int], None]) -> None:
-        """Call `handler` with each micro-batch's new or changed rows and the batch's id.
+    def handle(self, rows: DataFrame, name: str, handler: BatchHandler) -> None:
+        """Like `for_each_batch`, for a handler that reads its batch more than once.
 
-        The batch is stored first. It is thus computed once however often the handler reads it,
-        and the handler's joins get the adaptive planning that stateful queries switch off.
-        A restart may repeat the last call, so the handler's writes must be idempotent.
+        The batch is stored first. It is thus computed only once, and the handler's joins get the
+        adaptive planning that stateful queries switch off.
         """
 
         def handle_staged(batch: DataFrame, batch_id: int) -> None:
             with staged(batch, self.spark) as stored:
                 handler(stored, batch_id)
 
-        self._for_each_batch(rows, name, handle_staged)
+        self.for_each_batch(rows, name, handle_staged)
 
-    def _for_each_batch(
-        self, rows: DataFrame, name: str, handler: Callable[[DataFrame, int], None]
-    ) -> None:
+    def for_each_batch(self, rows: DataFrame, name: str, handler: BatchHandler) -> None:
+        """Call `handler` with each micro-batch's new or changed rows and the batch's id.
+
+        A restart may repeat the last call, so the handler's writes must be idempotent.
+        """
         self._start(rows.writeStream.outputMode("update").foreachBatch(handler), name)
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from statmill.operators import reports, revisions
 from statmill.operators.cleaning import clean_series
-from statmill.operators.joins import join_on_nullable
+from statmill.operators.joins import join_on_nullable, prefilter
 from statmill.plans.inputs import home_population
 from statmill.streaming.runner import StreamJob
 
@@ -31,7 +31,8 @@ def stream_best_year(
         def rank_again(changed: DataFrame, _: int) -> None:
             totals.upsert(changed)
             touched = changed.select("series_id").distinct()
-            affected = join_on_nullable(totals.read(), touched, ["series_id"], "left_semi")
+            candidates = prefilter(totals.read(), touched)
+            affected = join_on_nullable(candidates, touched, ["series_id"], "left_semi")
             report.upsert(reports.best_of_totals(affected))
 
         job.handle(sums, "best_year", rank_again)

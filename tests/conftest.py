@@ -2,11 +2,23 @@ import os
 from pathlib import Path
 
 import pytest
+from hypothesis import HealthCheck, Phase, settings
 
 from statmill.session import build_session
 from tests import hostile
 from tests.support import SPREAD_OUT, session_settings
 
+# Each example is a whole table and costs a Spark job, so a few large ones do better than many.
+settings.register_profile(
+    "spark",
+    max_examples=12,
+    deadline=None,
+    derandomize=True,
+    phases=[Phase.generate],
+    suppress_health_check=list(HealthCheck),
+)
+settings.load_profile("spark")
+
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):

@@ -5,10 +5,13 @@ import uuid
 from contextlib import contextmanager
 from datetime import datetime, timedelta
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import DataFrameWriter
 
 from statmill import settings
 from statmill.sources.tables import SCHEMAS, table_path
@@ -45,7 +48,8 @@ def arrow_table(rows, schema: str) -> pa.Table:
 
 def frame(spark, rows, schema: str):
     """A DataFrame of tuples. The schema may also be the name of an input table."""
-    return spark.createDataFrame(arrow_table(list(rows), SCHEMAS.get(schema, schema)))
+    schema = SCHEMAS.get(schema, schema)
+    return spark.createDataFrame(arrow_table(list(rows), schema), schema)
 
 
 def add_rows(data_dir, **tables) -> str:
@@ -86,8 +90,8 @@ def assert_same_rows(actual, expected) -> None:
     found = sorted_rows(actual)
     wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else sorted_rows(expected)
     differences = [(one, other) for one, other in zip(found, wanted) if not _agree(one, other)]
-    assert not differences[:5]
-    assert len(found) == len(wanted)
+    assert not differences, f"found and wanted: {differences[:5]}"
+    assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"
 
 
 def plan_of(result) -> str:
@@ -112,6 +116,33 @@ def session_settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stopped(Exception):
+    """Stands for a job that is killed."""
+
+
+@contextmanager
+def stop_before_writing(table: str):
+    """Expect the job in the `with` block to die just as it starts a write to the named table."""
+    save = DataFrameWriter.save
+
+    def save_or_stop(writer, path):
+        if f"/{table}/" in path:
+            Path(path).mkdir(parents=True)
+            (Path(path) / "part-00000.parquet").write_bytes(b"half written")
+            raise Stopped(path)
+        save(writer, path)
+
+    with patch.object(DataFrameWriter, "save", save_or_stop), pytest.raises(Exception) as stopped:
+        yield
+    assert "Stopped" in repr(stopped.value) + str(stopped.value)
+
+
+def apply(spark, function, values, kind: str = "string") -> list:
+    """A column function's result for each of the values."""
+    cells = frame(spark, [(value,) for value in values], f"cell {kind}")
+    return [result for (result,) in rows_of(cells.select(function(cells["cell"])))]
+
+
 def _sort_key(row: tuple) -> list[str]:
     return [f"{cell + 0.0:.7g}" if isinstance(cell, float) else repr(cell) for cell in row]
 
