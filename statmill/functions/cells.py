@@ -15,15 +15,13 @@ def cast_double(cell: Column, strict: bool = False) -> Column:
     Null and empty cells are missing rather than unreadable, so they give null in both modes.
     """
     number = cell.try_cast("double")
-    if not strict:
-        return number
-    complaint = F.concat(F.lit("Unreadable value: '"), cell, F.lit("'"))
-    return F.when(is_unreadable(cell), F.raise_error(complaint)).otherwise(number)
+    return _or_fail(number, cell) if strict else number
 
 
-def cast_integral(cell: Column, data_type: str = "bigint") -> Column:
-    """Cut a number, or text that spells one, toward zero. Anything else gives null."""
-    return cell.try_cast("decimal(38,18)").try_cast(data_type)
+def cast_integral(cell: Column, data_type: str = "bigint", strict: bool = False) -> Column:
+    """Cut text that spells a number toward zero. Other cells are treated as in `cast_double`."""
+    number = cell.try_cast("decimal(38,18)").try_cast(data_type)
+    return _or_fail(number, cell) if strict else number
 
 
 def is_blank(cell: Column) -> Column:
@@ -59,3 +57,8 @@ def round_total(total: Column) -> Column:
 def round_statistic(statistic: Column) -> Column:
     """A mean, deviation or coefficient to the nine decimals that reports show."""
     return F.round(statistic, 9)
+
+
+def _or_fail(number: Column, cell: Column) -> Column:
+    complaint = F.concat(F.lit("Unreadable value: '"), cell, F.lit("'"))
+    return F.coalesce(number, F.when(~is_blank(cell), F.raise_error(complaint)))

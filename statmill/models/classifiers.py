@@ -77,6 +77,6 @@ class BatchClassifier:
 def score_text(
     rows: DataFrame, classifier: Classifier, key: Sequence[str], text_col: str = "text"
 ) -> DataFrame:
-    """One prediction per row: its `key` columns, then `label`, `score` and the model's `version`."""
+    """One prediction per row: its `key` columns, `label`, `score` and the model's `version`."""
     texts = rows.select(*key, F.col(text_col).alias("text"))
     return classifier.classify(texts).withColumn("version", F.lit(classifier.version))

@@ -19,9 +19,10 @@ from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 # Every model is tried on these before it is registered; they are stored as its input example.
-SAMPLE_TEXTS = ("The new release is great and easy to use.", "It is slow, and the export is broken.")
+SAMPLE_TEXTS = ("The new release is great and easy to use.", "It is slow and the export is broken.")
 
 _CARD = "model_name string, version string, run_id string, n_tokens bigint, inputs array<string>"
+_WEIGHT = SCHEMAS["model_weights"] + ", run_id string"
 
 
 def latest_versions(names: DataFrame, versions: DataFrame) -> DataFrame:
@@ -52,7 +53,7 @@ class ModelRegistry:
         self._spark = workspace.spark
         self._versions = workspace.log("models/versions", SCHEMAS["model_versions"])
         self._cards = workspace.log("models/cards", _CARD)
-        self._weights = workspace.log("models/weights", SCHEMAS["model_weights"] + ", run_id string")
+        self._weights = workspace.log("models/weights", _WEIGHT)
 
     def adopt(self, versions: DataFrame) -> None:
         """Start from an existing list of versions, unless the registry already has its own."""
@@ -108,9 +109,10 @@ class ModelRegistry:
         )
 
     def _try_out(self, weights: DataFrame) -> None:
-        samples = self._spark.range(1).select(F.explode(F.lit(list(SAMPLE_TEXTS))).alias("text"))
+        texts = self._spark.range(1).select(F.explode(F.lit(list(SAMPLE_TEXTS))).alias("text"))
+        samples = texts.withColumn("sample", F.col("text"))
         candidates = weights.withColumn("version", F.lit("candidate"))
-        trials = materialize(weigh_by_every_model(samples.withColumn("sample", F.col("text")), candidates))
+        trials = materialize(weigh_by_every_model(samples, candidates))
         z = F.col("z")
         broken = trials.where(~is_finite(z)).select("model_name").first()
         if broken:

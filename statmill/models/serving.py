@@ -7,16 +7,12 @@ from statmill.functions.clock import floor_to_minutes
 from statmill.functions.sentiment import confidence_of, label_of
 from statmill.models.weights import MODEL_KEY, weigh
 from statmill.operators.joins import lookup_join
+from statmill.operators.redelivery import drop_redelivered
 
 # An endpoint that scales to zero shuts down after this long without a request.
 IDLE_MINUTES = 30
 
 
-def distinct_requests(requests: DataFrame) -> DataFrame:
-    """Each request once, however often it was delivered. Works on streams too."""
-    return requests.dropDuplicates(["request_id"])
-
-
 def request_texts(requests: DataFrame, *columns: str) -> DataFrame:
     """One row per element of `inputs`: `request_id`, the given columns, `position` and `text`."""
     return requests.select("request_id", *columns, F.posexplode("inputs").alias("position", "text"))
@@ -68,7 +64,7 @@ def responses(routed: DataFrame, weights: DataFrame) -> DataFrame:
 
 
 def hourly_sums(routed: DataFrame, weights: DataFrame) -> DataFrame:
-    """Per endpoint with a model and clock hour, counts and a `score_sum` that add up over batches."""
+    """Per served endpoint and clock hour, counts and a `score_sum` that add up over batches."""
     texts = routed.where(F.col("status").isin("ok", "bad_request")).select(
         "request_id",
         "endpoint",
@@ -103,7 +99,7 @@ def activity_slots(requests: DataFrame) -> DataFrame:
     )
     slot = floor_to_minutes(F.col("received_at"), IDLE_MINUTES).alias("slot")
     return (
-        distinct_requests(sizes)
+        drop_redelivered(sizes, "request_id")
         .groupBy("endpoint", slot)
         .agg(
             F.min("received_at").alias("started_at"),

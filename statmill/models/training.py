@@ -36,7 +36,7 @@ def train_naive_bayes(labelled: DataFrame, smoothing: float = 3.0) -> DataFrame:
 
 
 def accuracy(predictions: DataFrame) -> DataFrame:
-    """One row: how many predictions have a valid human `verdict`, and the share `predicted` right."""
+    """One row: how many texts have a valid human `verdict`, and the share `predicted` right."""
     return predictions.where(F.col("verdict").isin(POSITIVE, NEGATIVE)).agg(
         F.count("*").alias("n_texts"),
         F.avg((F.col("predicted") == F.col("verdict")).cast("double")).alias("accuracy"),

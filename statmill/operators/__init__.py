@@ -1 +1 @@
-"""Functions from DataFrames to DataFrames. They know nothing about where tables are kept."""
+"""Functions from DataFrames to DataFrames. They write nothing but scratch data."""

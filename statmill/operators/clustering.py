@@ -28,6 +28,7 @@ def profiles(rows: DataFrame, first_year: int, last_year: int) -> DataFrame:
     n_observed = sum(value.isNotNull().cast("int") for value in quarter_values())
     mean = F.col("mean")
     years = range(first_year, last_year + 1)
+    is_usable = (F.count("*") == len(years)) & (F.max(mean) - F.min(mean) >= _MIN_SPAN)
     courses = (
         years_wide(rows)
         .where(F.col("year").between(first_year, last_year))
@@ -37,7 +38,7 @@ def profiles(rows: DataFrame, first_year: int, last_year: int) -> DataFrame:
             F.array(*(F.max(F.when(F.col("year") == year, mean)) for year in years)).alias("means"),
             F.avg(mean).alias("centre"),
             F.stddev_pop(mean).alias("spread"),
-            ((F.count("*") == len(years)) & (F.max(mean) - F.min(mean) >= _MIN_SPAN)).alias("usable"),
+            is_usable.alias("usable"),
         )
     )
     profile = F.transform("means", lambda value: (value - F.col("centre")) / F.col("spread"))

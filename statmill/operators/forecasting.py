@@ -81,7 +81,8 @@ def _features(past: DataFrame) -> DataFrame:
     def swing(quarter: int) -> Column:
         return _median(F.zip_with(history, levels, lambda y, level: y["values"][quarter] - level))
 
-    summary = past.withColumn("levels", F.transform(history, lambda y: _median(y["values"]))).select(
+    yearly_medians = F.transform(history, lambda y: _median(y["values"]))
+    summary = past.withColumn("levels", yearly_medians).select(
         "series_id",
         (F.col("year") + 1).alias("year"),
         "scale",
@@ -128,7 +129,9 @@ def _learn_correction(training: DataFrame) -> Column:
     for _ in range(_N_FITS):
         error = F.greatest(F.abs(F.col("miss") - correction), F.lit(_ERROR_FLOOR))
         weighted = training.select(
-            "miss", array_to_vector(F.col("features")).alias("features"), (1 / error).alias("weight")
+            "miss",
+            array_to_vector(F.col("features")).alias("features"),
+            (1 / error).alias("weight"),
         )
         weights = regression.fit(weighted).coefficients
         correction = sum(float(weights[i]) * F.col("features")[i] for i in range(_N_FEATURES))
@@ -139,7 +142,7 @@ def _median(values: Column) -> Column:
     """The median of an array's non-null elements; null without any."""
 
     def middle(ordered: Column) -> Column:
-        size = F.size(ordered)
-        return (F.get(ordered, F.shiftright(size - 1, 1)) + F.get(ordered, F.shiftright(size, 1))) / 2
+        lower, upper = F.shiftright(F.size(ordered) - 1, 1), F.shiftright(F.size(ordered), 1)
+        return (F.get(ordered, lower) + F.get(ordered, upper)) / 2
 
     return F.transform(F.array(F.sort_array(F.array_compact(values))), middle)[0]

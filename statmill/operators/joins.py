@@ -33,7 +33,7 @@ def prefilter(rows: DataFrame, wanted: DataFrame) -> DataFrame:
     """Drop most of the rows that match none of the `wanted` keys, without shuffling the rows.
 
     The keys are hashed into a Bloom filter, whose size is bounded however many they are. Every
-    matching row stays and so do some others, so this only lightens an exact step that follows.
+    matching row stays, and so do all rows of some other keys: what follows must tolerate those.
     """
     digest = F.xxhash64(*wanted.columns)
     word = F.pmod(F.shiftright(digest, 6), F.lit(_FILTER_WORDS))

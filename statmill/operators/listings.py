@@ -1,6 +1,6 @@
 """What the index pages of the source directories list, now and over time."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.markup import anchor_hrefs
@@ -20,16 +20,18 @@ def extract_links(pages: DataFrame, html_col: str = "html") -> DataFrame:
     )
 
 
-def current_listings(pages: DataFrame) -> DataFrame:
+def current_listings(pages: DataFrame, allow_empty: bool = False) -> DataFrame:
     """One row per directory, from its newest page alone: `dir_url`, `state` and `names`.
 
     The state is 'failed' after an error, 'empty' if the page links no file, else 'ready'. Only
     a ready directory has names, one per link. An older page never stands in for a failed one.
+    With `allow_empty`, a page without files is believed and its directory is ready.
     """
     newest = latest_per_key(pages, ["url"], PAGE_ORDER)
     ok = is_ok(F.col("status"))
-    names = F.coalesce(F.when(ok, linked_file_names(F.col("html"))), F.array().cast("array<string>"))
-    state = F.when(~ok, "failed").when(F.size("names") == 0, "empty").otherwise("ready")
+    names = _or_empty(F.when(ok, linked_file_names(F.col("html"))))
+    is_ready = (F.size("names") > 0) | F.lit(allow_empty)
+    state = F.when(~ok, "failed").when(is_ready, "ready").otherwise("empty")
     return newest.withColumn("names", names).select(
         F.col("url").alias("dir_url"), state.alias("state"), "names"
     )
@@ -45,10 +47,7 @@ def source_files(listings: DataFrame) -> DataFrame:
     return (
         listings.select("dir_url", F.explode("names").alias("name"))
         .groupBy("dir_url", "name")
-        .agg(F.count("*").alias("n_links"))
-        .select(
-            "dir_url", "name", file_url(F.col("dir_url"), F.col("name")).alias("file_url"), "n_links"
-        )
+        .agg(_file_url(), F.count("*").alias("n_links"))
     )
 
 
@@ -60,18 +59,11 @@ def sightings(pages: DataFrame) -> DataFrame:
         .select(F.col("url").alias("dir_url"), "fetched_at", F.explode(names).alias("name"))
         .groupBy("dir_url", "name")
         .agg(
+            _file_url(),
             F.min("fetched_at").alias("first_seen"),
             F.max("fetched_at").alias("last_seen"),
             F.count("*").alias("n_pages"),
         )
-        .select(
-            "dir_url",
-            "name",
-            file_url(F.col("dir_url"), F.col("name")).alias("file_url"),
-            "first_seen",
-            "last_seen",
-            "n_pages",
-        )
     )
 
 
@@ -86,10 +78,11 @@ def listing_changes(pages: DataFrame) -> DataFrame:
     usable = pages.where(is_ok(F.col("status"))).select(
         "url", *PAGE_ORDER, non_empty.alias("names")
     )
+    crowded = CrowdedKeys(pages, ["url"])
     compared = with_neighbour(
-        usable, ["url"], PAGE_ORDER, "names", "before", offset=-1, crowded=CrowdedKeys(pages, ["url"])
+        usable, ["url"], PAGE_ORDER, "names", "before", offset=-1, crowded=crowded
     )
-    before = F.coalesce("before", F.array().cast("array<string>"))
+    before = _or_empty(F.col("before"))
     changes = F.create_map(
         F.lit("added"),
         F.array_except("names", before),
@@ -103,3 +96,11 @@ def listing_changes(pages: DataFrame) -> DataFrame:
         "fetched_at",
         "change",
     )
+
+
+def _file_url() -> Column:
+    return file_url(F.col("dir_url"), F.col("name")).alias("file_url")
+
+
+def _or_empty(names: Column) -> Column:
+    return F.coalesce(names, F.array().cast("array<string>"))

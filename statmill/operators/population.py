@@ -108,7 +108,7 @@ def stats_per_url(responses: DataFrame, first_year: int, last_year: int) -> Data
 
 
 def judge_responses(responses: DataFrame) -> DataFrame:
-    """Per response, the first reason why it cannot be loaded, or else how usable its records are."""
+    """Per response, the first reason why it cannot be loaded, or how usable its records are."""
     status, body, figures = F.col("status"), F.col("body"), F.col("figures")
     verdict = (
         F.when(status.isNull(), "no_answer")
@@ -139,7 +139,9 @@ def yearly_figures(responses: DataFrame) -> DataFrame:
     """Each good response's greatest `population` per `year`, found without a shuffle."""
 
     def last_of_each_year(ordered: Column) -> Column:
-        return F.filter(ordered, lambda f, at: ~f["year"].eqNullSafe(F.get(ordered, at + 1)["year"]))
+        return F.filter(
+            ordered, lambda figure, at: ~figure["year"].eqNullSafe(F.get(ordered, at + 1)["year"])
+        )
 
     usable = F.sort_array(F.filter(_figures(F.col("body")), _is_usable))
     return (

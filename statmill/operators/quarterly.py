@@ -38,7 +38,7 @@ def years_wide(rows: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
         "period",
         finite_or_null(F.col("value")).alias("value"),
     )
-    columns = {period.lower(): F.when(F.col("period") == period, F.col("value")) for period in periods}
+    columns = {code.lower(): F.when(F.col("period") == code, F.col("value")) for code in periods}
     wide = dated.groupBy("series_id", "year").agg(*(F.max(v).alias(n) for n, v in columns.items()))
     return wide.where(F.coalesce(*columns).isNotNull())
 
@@ -54,7 +54,7 @@ def observations(rows: DataFrame) -> DataFrame:
 
 
 def wide_table(rows: DataFrame) -> DataFrame:
-    """Each series-year's five periods, and how far the annual average is from the quarters' mean."""
+    """Each series-year's five periods, and the annual average minus the quarters' mean."""
     gap = F.col(ANNUAL_AVERAGE.lower()) - _sum_of_quarters() / len(QUARTERS)
     return years_wide(rows, PERIODS).withColumn("annual_gap", round_total(gap))
 
@@ -108,10 +108,11 @@ def year_over_year(rows: DataFrame) -> DataFrame:
     in_time = Window.partitionBy("series_id").orderBy("tick")
     last_four = in_time.rangeBetween(-3, 0)
     value, previous = F.col("value"), F.col("previous_value")
+    has_all_four = F.count(value).over(last_four) == 4
     compared = _timeline(rows).withColumns(
         {
             "previous_value": F.max(value).over(in_time.rangeBetween(-4, -4)),
-            "trailing_total": F.when(F.count(value).over(last_four) == 4, F.sum(value).over(last_four)),
+            "trailing_total": F.when(has_all_four, F.sum(value).over(last_four)),
         }
     )
     return compared.select(

@@ -7,6 +7,7 @@ from statmill.functions.cells import finite_or_null, round_total
 from statmill.operators.joins import prefilter
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
 from statmill.operators.ranking import latest_per_key
+from statmill.operators.redelivery import drop_redelivered
 from statmill.operators.reports import OBSERVATION_COLUMNS, OBSERVATION_KEY
 
 RELEASE_ORDER = ("released_at", "revision_id")
@@ -31,10 +32,9 @@ def last_revisions(revisions: DataFrame) -> DataFrame:
 
 def counted_last_revisions(revisions: DataFrame) -> DataFrame:
     """`last_revisions` with the number of distinct revisions of each. Works on streams too."""
+    keyed = revisions.where(has_key()).select(*OBSERVATION_COLUMNS, *RELEASE_ORDER)
     return (
-        revisions.where(has_key())
-        .select(*OBSERVATION_COLUMNS, *RELEASE_ORDER)
-        .dropDuplicates(["revision_id"])
+        drop_redelivered(keyed, "revision_id")
         .groupBy(*OBSERVATION_KEY)
         .agg(
             F.max(F.struct(*RELEASE_ORDER, "value")).alias("last"),

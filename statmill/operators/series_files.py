@@ -102,10 +102,11 @@ def audit_files(split: DataFrame, keys: Sequence[str]) -> DataFrame:
         _place("value").alias("_value_at"),
         F.explode_outer("lines").alias("_line"),
     ).withColumn("_fields", _fields(F.col("_line")))
+    value = _cell(F.col("_fields"), F.col("_value_at"))
     counts = located.groupBy(*keys, "n_columns", "has_value").agg(
         F.count("_line").alias("n_rows"),
         F.count_if(F.array_size("_fields") != F.col("n_columns")).alias("n_corrupt"),
-        F.count_if(is_unreadable(_cell(F.col("_fields"), F.col("_value_at")))).alias("n_unreadable"),
+        F.count_if(is_unreadable(value)).alias("n_unreadable"),
     )
     warning = (
         F.when(F.col("n_rows") == 0, "no_rows")
@@ -125,9 +126,10 @@ def layouts(files: DataFrame) -> DataFrame:
     )
     names = F.coalesce("names", F.array().cast("array<string>"))
     missing = F.array_except(F.lit(list(REQUIRED_COLUMNS)), names)
+    n_renamed = F.when(F.col("names") != raw_names, F.col("n_files")).otherwise(0)
     return cleaned.groupBy(F.array_join("names", "|").alias("layout")).agg(
         F.sum("n_files").alias("n_files"),
-        F.sum(F.when(F.col("names") != raw_names, F.col("n_files")).otherwise(0)).alias("n_renamed"),
+        F.sum(n_renamed).alias("n_renamed"),
         F.max(F.size(F.array_distinct(names)) < F.size(names)).alias("has_collision"),
         F.max(F.array_join(missing, ",")).alias("missing_columns"),
     )
@@ -147,7 +149,9 @@ def _place(name: str) -> Column:
 
 
 def _other_places() -> Column:
-    columns = F.transform("header", lambda name, at: F.struct(name.alias("name"), at.alias("place")))
+    columns = F.transform(
+        "header", lambda name, place: F.struct(name.alias("name"), place.alias("place"))
+    )
     return F.filter(columns, lambda c: ~c["place"].isin(*map(_place, SERIES_COLUMNS)))
 
 

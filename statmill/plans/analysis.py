@@ -49,4 +49,5 @@ def cluster_series(
     n_clusters: int = 5,
 ) -> DataFrame:
     """Group the series that moved alike over a range of years, whatever their level and units."""
-    return clustering.cluster_series(archive_rows(spark, data_dir), first_year, last_year, n_clusters)
+    rows = archive_rows(spark, data_dir)
+    return clustering.cluster_series(rows, first_year, last_year, n_clusters)

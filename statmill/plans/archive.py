@@ -90,7 +90,9 @@ def sample_series(
     return stored.groupBy("series_id").agg(F.count("*").alias("n_rows"))
 
 
-def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def upsert_revisions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Merge the later releases into the archive, so that each observation has its current value.
 
     Rows without a series, year or period are set aside in `rejected_rows`.
@@ -105,7 +107,9 @@ def upsert_revisions(spark: SparkSession, data_dir: str, output_dir: str | None
     return store.read()
 
 
-def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+def revision_history(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Store the history of revised figures, to tell which value was in force at any time."""
     history = revisions.history(released_rows(spark, data_dir))
     return Workspace(spark, output_dir).snapshot("revision_history").replace(history)
@@ -113,4 +117,5 @@ def revision_history(spark: SparkSession, data_dir: str, output_dir: str | None
 
 def best_year_changes(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the series whose best year changes once the later releases are applied."""
-    return revisions.best_year_changes(archive_rows(spark, data_dir), released_rows(spark, data_dir))
+    rows, releases = archive_rows(spark, data_dir), released_rows(spark, data_dir)
+    return revisions.best_year_changes(rows, releases)

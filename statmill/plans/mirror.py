@@ -24,15 +24,17 @@ def sync_mirror(
     output_dir: str | None = None,
     user_agent: str = DEFAULT_USER_AGENT,
     transport: Transport | None = None,
+    allow_empty: bool = False,
 ) -> DataFrame:
     """Bring the mirror in step with its directories: add new files and delete stale ones.
 
     Returns what happened to each file: 'added', 'failed', 'deleted', 'kept', or 'skipped' where
-    the directory's index failed or lists nothing.
+    the directory's index failed or lists nothing. With `allow_empty`, an index that lists nothing
+    is not taken for an outage, and its directory's files are deleted.
     """
     mirror = _open_mirror(spark, data_dir, output_dir)
     transport = transport or recorded_transport(spark, data_dir)
-    return mirror.sync(_listings(spark, data_dir), transport, user_agent)
+    return mirror.sync(_listings(spark, data_dir, allow_empty), transport, user_agent)
 
 
 def refresh_changed_files(
@@ -125,8 +127,9 @@ def crawl_directory_tree(spark: SparkSession, data_dir: str, root_path: str = "/
     return crawling.crawl(read_table(spark, data_dir, "index_pages"), root_path)
 
 
-def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
-    return materialize(listings.current_listings(read_table(spark, data_dir, "index_pages")))
+def _listings(spark: SparkSession, data_dir: str, allow_empty: bool = False) -> DataFrame:
+    pages = read_table(spark, data_dir, "index_pages")
+    return materialize(listings.current_listings(pages, allow_empty))
 
 
 def _compare(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:

@@ -16,7 +16,9 @@ from statmill.sources.files import scan_delimited, scan_json
 from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
 
 
-def load_delimited(spark: SparkSession, path: str, sep: str = "\t", strict: bool = False) -> DataFrame:
+def load_delimited(
+    spark: SparkSession, path: str, sep: str = "\t", strict: bool = False
+) -> DataFrame:
     """Load delimited files with trimmed names and cells, and `value` as a number.
 
     Malformed lines stay, with their text in `_corrupt_record`. They are logged, and so are an

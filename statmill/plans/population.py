@@ -29,7 +29,7 @@ def snapshot_population(
 
 
 def load_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Flatten every url's snapshot into a typed yearly table, and log the urls that give nothing."""
+    """Flatten every url's snapshot into a typed yearly table; log the urls that give nothing."""
     responses = _responses(spark, data_dir)
     records = population.flatten_records(_snapshots(responses))
     stored = Workspace(spark, output_dir).snapshot("population").replace(records)
@@ -41,8 +41,9 @@ def load_population(spark: SparkSession, data_dir: str, output_dir: str | None =
 def population_stats(
     spark: SparkSession, data_dir: str, first_year: int = FIRST_YEAR, last_year: int = LAST_YEAR
 ) -> DataFrame:
-    """Report the mean and sample deviation of the home nation's population over a range of years."""
-    return range_stats(home_population(spark, data_dir), "year", "population", first_year, last_year)
+    """Report the mean and sample deviation of the home population over a range of years."""
+    records = home_population(spark, data_dir)
+    return range_stats(records, "year", "population", first_year, last_year)
 
 
 def population_stats_by_nation(
@@ -53,7 +54,7 @@ def population_stats_by_nation(
 
 
 def check_api_responses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every response: whether it can be loaded, and how many of its records are unusable."""
+    """Tell for every response whether it can be loaded, and how many records are unusable."""
     return population.judge_responses(_responses(spark, data_dir))
 
 

@@ -26,7 +26,8 @@ def score_texts(
 
     The model is a version in `model_weights`, unless the caller passes a `classifier`.
     """
-    classifier = classifier or WeightsClassifier.load(_weights(spark, data_dir), model_name, version)
+    if classifier is None:
+        classifier = WeightsClassifier.load(_weights(spark, data_dir), model_name, version)
     predictions = score_text(_texts(spark, data_dir), classifier, ["text_id"])
     return Workspace(spark, output_dir).snapshot("predictions").replace(predictions)
 
@@ -110,7 +111,7 @@ def sentiment_drift(
     model_name: str = DEFAULT_MODEL,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
-    """Watch a model month by month: positive texts, unknown words and drift from the first month."""
+    """Watch a model by month: positive texts, unknown words and drift from the first month."""
     weights = weights_of(_weights(spark, data_dir), model_name, version)
     return monitoring.monthly_drift(_requests(spark, data_dir), weights)
 
@@ -149,7 +150,8 @@ def train_sentiment_model(
     classifier = WeightsClassifier.load(registry.weights(), model_name, version)
     held_out = texts.where(is_held_out).withColumnRenamed("label", "verdict")
     scored = score_text(held_out, classifier, ["text_id", "verdict"])
-    predictions = workspace.snapshot("held_out").replace(scored.withColumnRenamed("label", "predicted"))
+    renamed = scored.withColumnRenamed("label", "predicted")
+    predictions = workspace.snapshot("held_out").replace(renamed)
     metrics = training.accuracy(predictions).select(
         F.lit(model_name).alias("model_name"), F.lit(version).alias("version"), "*"
     )

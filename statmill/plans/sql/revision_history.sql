@@ -10,6 +10,7 @@ WITH releases AS (
     QUALIFY row_number() OVER in_time = 1 OR value IS DISTINCT FROM lag(value) OVER in_time
 )
 SELECT series_id, year, period, released_at AS valid_from,
-       lead(released_at) OVER (PARTITION BY series_id, year, period ORDER BY released_at) AS valid_to,
+       lead(released_at) OVER (PARTITION BY series_id, year, period ORDER BY released_at)
+           AS valid_to,
        value
 FROM changes

@@ -8,6 +8,7 @@ SELECT series_id, year, period,
        CASE WHEN revision_id IS NULL THEN base.value ELSE revised.value END AS value,
        revision_id,
        CASE WHEN in_archive IS NULL THEN 'inserted'
-            WHEN revision_id IS NOT NULL AND revised.value IS DISTINCT FROM base.value THEN 'updated'
+            WHEN revision_id IS NOT NULL AND revised.value IS DISTINCT FROM base.value
+                THEN 'updated'
             ELSE 'unchanged' END AS action
 FROM base FULL JOIN last_revisions AS revised USING (series_id, year, period)

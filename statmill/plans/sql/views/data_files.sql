@@ -4,7 +4,8 @@ WITH files AS (
     UNION ALL
     SELECT 'synced', dir_url, name, NULL, content FROM synced_files WHERE content IS NOT NULL
     UNION ALL
-    SELECT 'downloaded', regexp_extract(url, '(?s)^.*/'), split_part(url, '/', -1), response_id, content
+    SELECT 'downloaded', regexp_extract(url, '(?s)^.*/'), split_part(url, '/', -1),
+           response_id, content
     FROM file_responses
     WHERE status < 400 AND content IS NOT NULL
     QUALIFY row_number() OVER (PARTITION BY url ORDER BY fetched_at DESC, response_id DESC) = 1

@@ -8,7 +8,8 @@ WITH visible AS (
     SELECT page_id,
            regexp_extract_all(
                html,
-               '(?i)<a\s(?:(?:[^>"'']|"[^"]*"|''[^'']*'')*?\s)?href\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)',
+               '(?i)<a\s(?:(?:[^>"'']|"[^"]*"|''[^'']*'')*?\s)?'
+                   || 'href\s*=\s*("[^"]*"|''[^'']*''|[^\s>]*)',
                1) AS hrefs
     FROM visible
 )

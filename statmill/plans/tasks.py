@@ -80,7 +80,9 @@ def ingest(workspace: Workspace, sources: Sources) -> DataFrame:
     )
 
 
-def load_files(workspace: Workspace, files: DataFrame, table: str) -> DataFrame:
+def load_files(
+    workspace: Workspace, files: DataFrame, table: str, columns: Sequence[str] = ("*",)
+) -> DataFrame:
     """Parse time-series files into a stored table, and warn about the files that give nothing.
 
     The warnings are counted while the table is written, so the files are read only once.
@@ -95,7 +97,8 @@ def load_files(workspace: Workspace, files: DataFrame, table: str) -> DataFrame:
     ]
     seen = Observation()
     split = with_url(series_files.split_files(files, FILE_KEY)).observe(seen, *metrics)
-    rows = workspace.snapshot(table).replace(series_files.parse_lines(split, FILE_KEY))
+    lines = series_files.parse_lines(split, FILE_KEY).select(*columns)
+    rows = workspace.snapshot(table).replace(lines)
     for what, (n_files, example) in seen.get.items():
         if n_files:
             log.warning("%s: %d, for example %s", what, n_files, example)
@@ -104,10 +107,12 @@ def load_files(workspace: Workspace, files: DataFrame, table: str) -> DataFrame:
 
 def analyse(workspace: Workspace, files: DataFrame, records: DataFrame, schema: str) -> Reports:
     """Load the current files once and publish the three reports as tables of the schema."""
-    rows = load_files(workspace, series_files.current_files(files), "current_series")
+    origin = [*FILE_KEY, "row_no", "raw_line"]
+    columns = [*origin, *reports.OBSERVATION_COLUMNS]
+    rows = load_files(workspace, series_files.current_files(files), "current_series", columns)
     if rows.isEmpty():
         log.warning("No rows were loaded from the current time-series files")
-    notify(rows.where("is_corrupt").select(*FILE_KEY, "row_no", "raw_line"), "Malformed lines")
+    notify(rows.where(F.col("raw_line").isNotNull()).select(*origin), "Malformed lines")
     return publish_reports(workspace, rows, records, schema, ["row_no"])
 
 
@@ -119,7 +124,8 @@ def publish_reports(
     tie_breakers: Sequence[str] = (),
 ) -> Reports:
     """Publish the three reports on cleaned rows and population records as tables of the schema."""
-    stats = reports.range_stats(records, "year", "population", reports.FIRST_YEAR, reports.LAST_YEAR)
+    years = reports.FIRST_YEAR, reports.LAST_YEAR
+    stats = reports.range_stats(records, "year", "population", *years)
     joined = reports.series_report(rows, records, tie_breakers=tie_breakers)
     return Reports(
         workspace.publish(stats, schema, "population_stats"),

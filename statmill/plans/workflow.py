@@ -51,7 +51,7 @@ def run_live_workflow(
 ) -> DataFrame:
     """Run the workflow against servers instead of recorded responses.
 
-    Each directory url must end in '/'. `data_dir` supplies only `model_versions` and
+    Each directory url must end in '/'. `data_dir` need hold only `model_versions` and
     `model_weights`.
     """
     transport = transport or HttpTransport()
@@ -111,15 +111,23 @@ def _run_tasks(
     log.info("Task 2 of 4: ingestion")
     tasks.ingest(workspace, sources)
     log.info("Task 3 of 4: reports")
-    home = SnapshotStore(workspace).read().where(F.col("url").endswith(home_url_suffix))
-    # An API answer without records must not hold back the report that does not need them.
-    records = load_records(home, require_data=False)
+    records = _home_records(workspace, data_dir, home_url_suffix)
     done = tasks.analyse(workspace, Mirror(workspace).files(), records, schema)
     log.info("Task 4 of 4: model registration")
     _register(ModelRegistry(workspace), workspace.spark, data_dir)
     return done.best_year.orderBy("series_id")
 
 
+def _home_records(workspace: Workspace, data_dir: str, home_url_suffix: str) -> DataFrame:
+    """The home nation's records, from the snapshot landed earlier if no call was good."""
+    home = SnapshotStore(workspace).read().where(F.col("url").endswith(home_url_suffix))
+    if home.isEmpty() and has_table(workspace.spark, data_dir, "population_file"):
+        log.warning("The home nation has no good answer yet, so the reports use population_file")
+        home = read_table(workspace.spark, data_dir, "population_file")
+    # An API answer without records must not hold back the report that does not need them.
+    return load_records(home, require_data=False)
+
+
 def _recorded_sources(spark: SparkSession, data_dir: str) -> tasks.Sources:
     has_mirror = has_table(spark, data_dir, "landed_files")
     return tasks.Sources(

@@ -65,7 +65,8 @@ class Mirror:
         counts = dict(comparison.groupBy("standing").count().collect())
         log.info("Files before the sync: %s", counts)
 
-        downloads = self._download(new_files(comparison), counts.get("new", 0), transport, user_agent)
+        n_new = counts.get("new", 0)
+        downloads = self._download(new_files(comparison), n_new, transport, user_agent)
         handle_failures(downloads)
         added = downloads.where("ok").withColumnRenamed("fetched_at", "landed_at")
         if counts.get("stale") or not added.isEmpty():
@@ -98,8 +99,8 @@ class Mirror:
                 .when(is_usable, "unchanged")
                 .otherwise("unverified")
                 .alias("action"),
-                F.when(changed, F.col("fetched_at")).otherwise(F.col("landed_at")).alias("landed_at"),
-                F.when(changed, F.col("sha256")).otherwise(F.col("landed_sha256")).alias("sha256"),
+                F.coalesce(F.when(changed, F.col("fetched_at")), "landed_at").alias("landed_at"),
+                F.coalesce(F.when(changed, F.col("sha256")), "landed_sha256").alias("sha256"),
                 "n_bytes",
                 F.when(changed, F.col("content")).alias("content"),
             )

@@ -27,7 +27,7 @@ class ObservationStore:
             self._table.replace(archive_values(rows).withColumns({**origin, **unrevised}))
 
     def apply(self, revisions: DataFrame) -> None:
-        """Upsert each observation's last revision, unless that or a later one is applied already."""
+        """Upsert each observation's last revision, unless it or a later one is stored already."""
         order = F.struct(*RELEASE_ORDER)
         stored = self._table.read_for(revisions).select(
             *OBSERVATION_KEY, "in_archive", "archive_value", order.alias("applied")
@@ -43,4 +43,5 @@ class ObservationStore:
             .when(F.col("value").eqNullSafe(F.col("archive_value")), "unchanged")
             .otherwise("updated")
         )
-        return self._table.read().select(*OBSERVATION_COLUMNS, "revision_id", action.alias("action"))
+        stored = self._table.read()
+        return stored.select(*OBSERVATION_COLUMNS, "revision_id", action.alias("action"))

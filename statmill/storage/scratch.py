@@ -8,6 +8,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from statmill.errors import StatmillError
+from statmill.session import is_local
 from statmill.storage.filesystem import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
@@ -22,7 +23,7 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     folder = spark.conf.get(CHECKPOINT_DIR, None) or context.getCheckpointDir()
     if not folder:
-        if context.master.partition("[")[0] != "local":
+        if not is_local(spark):
             raise StatmillError(f"Set {CHECKPOINT_DIR} to a folder that all executors can reach")
         context.setCheckpointDir(tempfile.mkdtemp(prefix="statmill-"))
         folder = context.getCheckpointDir()

@@ -1,11 +1,13 @@
 """Starting the streaming queries of a job and waiting for them."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator, Mapping
+from contextlib import contextmanager
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from statmill.session import is_local
 from statmill.sources.tables import stream_table
 from statmill.storage.scratch import staged
 from statmill.storage.tables import KeyedTable
@@ -14,6 +16,8 @@ from statmill.storage.workspace import Workspace
 BatchHandler = Callable[[DataFrame, int], None]
 
 _POLL_SECONDS = 1
+_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_MIN_CLUSTER_PARTITIONS = 200
 
 
 class StreamJob:
@@ -92,5 +96,33 @@ class StreamJob:
 
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         location = self.workspace.path(f"checkpoints/{name}")
-        started = writer.option("checkpointLocation", location).trigger(**self._trigger).start()
-        self._queries.append(started)
+        writer = writer.option("checkpointLocation", location).trigger(**self._trigger)
+        with _as_defaults(self.spark, _state_settings(self.spark)):
+            self._queries.append(writer.start())
+
+
+def _state_settings(spark: SparkSession) -> dict[str, str]:
+    """No late row is dropped, so the state grows with the keys and must live off the heap.
+
+    Its partitions are fixed at the first start, when a cluster may not have all its executors yet.
+    """
+    cores = spark.sparkContext.defaultParallelism
+    n_partitions = cores if is_local(spark) else max(cores, _MIN_CLUSTER_PARTITIONS)
+    return {
+        "spark.sql.shuffle.partitions": str(n_partitions),
+        "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
+        "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+    }
+
+
+@contextmanager
+def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, apply the settings that the session lacks. Queries started there keep them."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

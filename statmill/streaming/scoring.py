@@ -4,10 +4,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.models import serving
+from statmill.operators.joins import prefilter
+from statmill.operators.redelivery import drop_redelivered
 from statmill.sources.tables import SCHEMAS, read_table
 from statmill.streaming.runner import StreamJob
 
 _PREDICTION = "request_id bigint, position int, label string, score double, version string"
+_REFUSAL = SCHEMAS["score_requests"] + ", status string"
 _HOUR_KEY = ["endpoint", "hour_start"]
 _HOUR_SUMS = ["n_requests", "n_texts", "n_positive", "score_sum"]
 _HOUR = (
@@ -30,7 +33,7 @@ def stream_score_requests(
     """
     with StreamJob(spark, output_dir, max_files_per_batch, interval) as job:
         predictions = job.workspace.log("request_predictions", _PREDICTION)
-        refused = job.workspace.log("refused_requests", SCHEMAS["score_requests"] + ", status string")
+        refused = job.workspace.log("refused_requests", _REFUSAL)
 
         def score(requests: DataFrame, batch_id: int) -> None:
             routed, weights = _route(requests, data_dir)
@@ -53,9 +56,10 @@ def stream_hourly_sentiment(
         hours = job.workspace.keyed("hourly_sentiment", _HOUR, _HOUR_KEY)
 
         def add(requests: DataFrame, batch_id: int) -> None:
-            arrived = serving.hourly_sums(*_route(requests, data_dir)).withColumn("new", F.lit(True))
+            arrived = serving.hourly_sums(*_route(requests, data_dir))
             changed = (
-                arrived.unionByName(hours.read(), allowMissingColumns=True)
+                arrived.withColumn("new", F.lit(True))
+                .unionByName(hours.read(), allowMissingColumns=True)
                 .groupBy(*_HOUR_KEY)
                 .agg(F.bool_or("new").alias("new"), *(F.sum(n).alias(n) for n in _HOUR_SUMS))
                 .where("new")
@@ -86,18 +90,17 @@ def stream_endpoint_activity(
 
         def form_again(changed: DataFrame, _: int) -> None:
             slots.upsert(changed)
-            touched = changed.select("endpoint").distinct()
-            spells.upsert(serving.spells(slots.read().join(touched, "endpoint", "left_semi")))
+            spells.upsert(serving.spells(prefilter(slots.read(), changed.select("endpoint"))))
 
         job.handle(activity, "spells", form_again)
     return spells.read()
 
 
 def _requests(job: StreamJob, data_dir: str) -> DataFrame:
-    return serving.distinct_requests(job.read(data_dir, "score_requests"))
+    return drop_redelivered(job.read(data_dir, "score_requests"), "request_id")
 
 
 def _route(requests: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    spark = requests.sparkSession
-    weights = read_table(spark, data_dir, "model_weights")
-    return serving.route(requests, read_table(spark, data_dir, "serving_endpoints"), weights), weights
+    weights = read_table(requests.sparkSession, data_dir, "model_weights")
+    endpoints = read_table(requests.sparkSession, data_dir, "serving_endpoints")
+    return serving.route(requests, endpoints, weights), weights

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from statmill.operators import reports, revisions
 from statmill.operators.cleaning import clean_series
-from statmill.operators.joins import join_on_nullable, prefilter
+from statmill.operators.joins import prefilter
+from statmill.operators.redelivery import drop_redelivered
 from statmill.plans.inputs import home_population
 from statmill.streaming.runner import StreamJob
 
@@ -30,10 +31,8 @@ def stream_best_year(
 
         def rank_again(changed: DataFrame, _: int) -> None:
             totals.upsert(changed)
-            touched = changed.select("series_id").distinct()
-            candidates = prefilter(totals.read(), touched)
-            affected = join_on_nullable(candidates, touched, ["series_id"], "left_semi")
-            report.upsert(reports.best_of_totals(affected))
+            touched = prefilter(totals.read(), changed.select("series_id"))
+            report.upsert(reports.best_of_totals(touched))
 
         job.handle(sums, "best_year", rank_again)
     return report.read()
@@ -72,7 +71,7 @@ def stream_series_population(
             clean_series(job.read(data_dir, "series_revisions"))
             .where(F.col("period") == period)
             .select("revision_id", *reports.OBSERVATION_COLUMNS)
-            .dropDuplicates(["revision_id"])
+            .transform(drop_redelivered, "revision_id")
         )
         joined = reports.join_population(figures, home_population(spark, data_dir))
         read_joined = job.append(joined, "released_with_population")

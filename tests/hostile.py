@@ -44,6 +44,7 @@ _HEADERS = [
     "<html><body>Down for maintenance</body></html>",
 ]
 _WORDS = ["great", "GREAT", "slow", "café", "café", "straße", "добро", "not", "zzz", "x1y"]
+_KNOWN_WORDS = ["great", "slow", "café", "cafe", "straße", "добро", "x"]
 _VERSIONS = ["1", "2", "9", "10"]
 
 
@@ -80,7 +81,7 @@ def write_tables(folder, seed: int = 0) -> str:
         "model_weights": [
             (model, version, word, draw.randint(-200, 200) / 64)
             for model, version in [*((DEFAULT_MODEL, v) for v in _VERSIONS), ("new", "1")]
-            for word in draw.sample(["great", "slow", "café", "cafe", "straße", "добро", "x"], 5)
+            for word in draw.sample(_KNOWN_WORDS, 5)
         ],
         "serving_endpoints": [
             ("main", DEFAULT_MODEL, "1"),
@@ -129,7 +130,8 @@ def _page(draw, page_id):
     links = [draw.choice(forms).format(name.replace("&", "&amp;")) for name in names]
     others = ['<a href="../">', '<a href="?C=N;O=D">', '<a href="">', "<a href=d2/>", "<a name=x>"]
     html = None if draw.random() < 0.05 else "\n".join(links + others)
-    return page_id, _hot(draw, _directories(18)), at(draw.randrange(4)), draw.choice(_STATUSES), html
+    url = _hot(draw, _directories(18))
+    return page_id, url, at(draw.randrange(4)), draw.choice(_STATUSES), html
 
 
 def _file(draw):
@@ -198,5 +200,6 @@ def _label(draw):
 def _request(draw, request_id):
     endpoints = ["main", "Main", "canary", "weightless", "unnumbered", "unregistered", "nobody"]
     inputs = None if draw.random() < 0.1 else [_text(draw) for _ in range(draw.randrange(4))]
-    minutes = draw.choice([0, 45_000, 90_000]) + 30 * draw.randrange(40) + draw.choice([0, 0, 0.001])
+    half_hour = draw.choice([0, 45_000, 90_000]) + 30 * draw.randrange(40)
+    minutes = half_hour + draw.choice([0, 0, 0.001])
     return request_id, _hot(draw, endpoints), at(minutes), inputs

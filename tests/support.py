@@ -88,7 +88,7 @@ def assert_same_rows(actual, expected) -> None:
     if isinstance(expected, pa.Table):
         assert actual.columns == expected.column_names
     found = sorted_rows(actual)
-    wanted = sorted(expected, key=_sort_key) if isinstance(expected, list) else sorted_rows(expected)
+    wanted = sorted(expected if isinstance(expected, list) else rows_of(expected), key=_sort_key)
     differences = [(one, other) for one, other in zip(found, wanted) if not _agree(one, other)]
     assert not differences, f"found and wanted: {differences[:5]}"
     assert len(found) == len(wanted), f"{len(found)} rows instead of {len(wanted)}"

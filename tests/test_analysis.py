@@ -2,6 +2,7 @@
 
 import math
 from collections import defaultdict
+from itertools import product
 from random import Random
 from statistics import fmean, stdev
 
@@ -65,7 +66,7 @@ def test_forecasts_beat_repeating_the_last_year(spark, sample_dir):
     series = observed(sample_dir)
     found = rows_of(analysis.forecast_series(spark, sample_dir))
     complete = [s for s, values in series.items() if all((2022, q) in values for q in range(1, 5))]
-    assert sorted(row[:2] for row in found) == [(s, q) for s in sorted(complete) for q in range(1, 5)]
+    assert sorted(row[:2] for row in found) == list(product(sorted(complete), range(1, 5)))
     errors, naive_errors = [], []
     for series_id, quarter, predicted, actual in found:
         values = series[series_id]

@@ -51,8 +51,8 @@ def test_export_files_hold_the_rows_in_name_order(spark, data_dir, output_dir):
     def export():
         with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
             archive.export_sorted_series(spark, data_dir, output_dir)
-        files = sorted(Path(Workspace(spark, output_dir).snapshot("export").location()).glob("part-*"))
-        return [file.read_text().splitlines() for file in files]
+        folder = Path(Workspace(spark, output_dir).snapshot("export").location())
+        return [file.read_text().splitlines() for file in sorted(folder.glob("part-*"))]
 
     add_rows(data_dir, series_rows=[row("B", "2013"), row("B", None), row("B", "2014"), row(None)])
     export()
@@ -82,7 +82,8 @@ def test_a_sample_is_a_repeatable_tenth_of_whole_series(spark, tmp_path):
 
 
 def test_quantiles_lie_close_to_their_exact_places(spark, data_dir):
-    values = {2013: [(n * 7919 % 30011) ** 2 / 8 for n in range(30_000)], 2014: [5.0], 2015: [1.0, 2.0]}
+    scattered = [(n * 7919 % 30011) ** 2 / 8 for n in range(30_000)]
+    values = {2013: scattered, 2014: [5.0], 2015: [1.0, 2.0]}
     rows = [row(None, str(year), value=str(v)) for year in values for v in values[year]]
     rows += [row("A", "2016", value="NaN"), row("A", "13"), row("A", "2014", value="Infinity")]
     for part in range(3):
@@ -98,7 +99,8 @@ def test_quantiles_lie_close_to_their_exact_places(spark, data_dir):
 
 def test_distinct_series_are_close_and_unmoved_by_repeats(spark):
     year = F.when(F.col("id") < 3, "2012").when(F.col("id") < 50_000, "2013").otherwise("2014")
-    rows = spark.range(120_000).select((F.col("id") % 90_000).cast("string").alias("series_id"), year.alias("year"))
+    series_id = (F.col("id") % 90_000).cast("string")
+    rows = spark.range(120_000).select(series_id.alias("series_id"), year.alias("year"))
     found = {year: (n, estimate) for year, n, estimate in rows_of(estimates.distinct_series(rows))}
     exact = {2012: (3, 3), 2013: (49_997, 49_997), 2014: (70_000, 70_000), None: (120_000, 90_000)}
     assert found == {year: (n, pytest.approx(d, rel=0.05)) for year, (n, d) in exact.items()}

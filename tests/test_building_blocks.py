@@ -29,7 +29,7 @@ def lookup(spark):
 
 @pytest.mark.parametrize("how", ["inner", "left", "left_semi", "left_anti"])
 def test_lookup_join_equals_a_plain_join(facts, lookup, how, either_route):
-    assert_same_rows(lookup_join(facts, lookup, ["key"], how), rows_of(facts.join(lookup, "key", how)))
+    assert_same_rows(lookup_join(facts, lookup, ["key"], how), facts.join(lookup, "key", how))
 
 
 def test_a_salted_join_spreads_a_hot_key_over_tasks(spark, facts, lookup, spread_out):
@@ -71,13 +71,16 @@ def test_neighbours_stay_within_their_key(spark, offset, either_route):
     groups = {"hot": list(range(0, 40, 2)), "warm": [1, 5, 6, 9], "pair": [3, 4], "alone": [7]}
     rows = frame(spark, [(k, n) for k, ns in groups.items() for n in ns], "key string, number int")
     crowded = CrowdedKeys(rows, ["key"])
-    found = with_neighbour(rows, ["key"], ["number"], "number", "next", offset=offset, crowded=crowded)
+    found = with_neighbour(
+        rows, ["key"], ["number"], "number", "next", offset=offset, crowded=crowded
+    )
     expected = [(k, *pair) for k, ns in groups.items() for pair in pairwise([*ns[::offset], None])]
     assert_same_rows(found, expected)
 
 
 def test_the_latest_row_wins_even_if_it_holds_nulls(spark):
-    rows = frame(spark, [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None)], "k string, t int, id int, v string")
+    history = [("a", 1, 9, "x"), ("a", 2, 1, "y"), ("a", 2, 2, None)]
+    rows = frame(spark, history, "k string, t int, id int, v string")
     assert rows_of(latest_per_key(rows, ["k"], ["t", "id"])) == [("a", 2, 2, None)]
 
 

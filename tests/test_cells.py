@@ -14,7 +14,7 @@ from tests.support import apply, at, session_settings
 
 documents = st.recursive(
     st.none() | st.booleans() | st.integers() | st.text(max_size=5),
-    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner, max_size=3),
+    lambda inner: st.lists(inner, max_size=3) | st.dictionaries(st.text(max_size=2), inner),
     max_leaves=6,
 )
 
@@ -41,9 +41,10 @@ def test_whole_numbers_are_exact_or_null(spark):
     assert apply(spark, lambda cell: cast_integral(cell, "int"), ["3000000000"]) == [None]
 
 
-def test_strict_cast_fails_on_unreadable_but_not_on_missing_values(spark):
+@pytest.mark.parametrize("cast", [cast_double, cast_integral])
+def test_strict_casts_fail_on_unreadable_but_not_on_missing_values(spark, cast):
     def strictly(cell):
-        return cast_double(cell, strict=True)
+        return cast(cell, strict=True)
 
     assert apply(spark, strictly, ["1", "", None]) == [1.0, None, None]
     with pytest.raises(Exception, match=r"Unreadable value: '\(NA\)'"):
@@ -56,7 +57,8 @@ def test_a_calendar_year_is_four_ascii_digits(spark):
 
 
 def test_versions_are_numbers_only_if_all_digits(spark):
-    assert apply(spark, version_number, ["10", "007", "v1", "-1", "1.0", ""]) == [10, 7, *[None] * 4]
+    versions = ["10", "007", "v1", "-1", "1.0", ""]
+    assert apply(spark, version_number, versions) == [10, 7, *[None] * 4]
 
 
 def test_slots_ignore_the_session_time_zone(spark):
@@ -69,7 +71,8 @@ def test_slots_ignore_the_session_time_zone(spark):
 
 def test_complete_json(spark):
     whole = ["{}", " null\n", "7", '"text"', '{"a": 1, "a": 2}', "[1e999]"]
-    broken = [None, "", "{} x", "{}{}", "1, 2", "[1,]", "{'a': 1}", "NaN", "1]", '1, "x"]', "<html>"]
+    broken = [None, "", "{} x", "{}{}", "1, 2", "[1,]", "{'a': 1}", "NaN", "<html>"]
+    broken += ["1]", '1, "x"]']
     assert apply(spark, is_complete_json, whole + broken) == [True] * 6 + [False] * len(broken)
 
 

@@ -48,9 +48,16 @@ def test_links_come_from_the_newest_page_that_did_not_fail(spark):
         (1, root, at(0), 200, '<a href="old/">'),
         (2, root, at(1), 200, '<a href="new/"><a href="file">'),
         (3, root, at(2), 503, '<a href="old/">'),
-        *((4 + n, root + path, at(0), None, None) for n, path in enumerate(["old/", "new/", "file"])),
+        (4, root + "old/", at(0), None, None),
+        (5, root + "new/", at(0), None, None),
+        (6, root + "file", at(0), None, None),
     ]
     assert_same_rows(
         crawl(frame(spark, pages, "index_pages"), "/pub/"),
-        [(root, 0, None), (root + "new/", 1, root), (root + "old/", None, None), (root + "file", None, None)],
+        [
+            (root, 0, None),
+            (root + "new/", 1, root),
+            (root + "old/", None, None),
+            (root + "file", None, None),
+        ],
     )

@@ -77,7 +77,8 @@ def joined(parts, **sizes):
     return st.lists(parts, **sizes).map("".join)
 
 
-plain = joined(st.sampled_from(["a", "é", ".", "/", "?", "&amp;", "&#47;"]), min_size=1, max_size=4)
+pieces = st.sampled_from(["a", "é", ".", "/", "?", "&amp;", "&#47;"])
+plain = joined(pieces, min_size=1, max_size=4)
 quoted = joined(plain | st.sampled_from([" ", ">", "=", "<a href=x>", "<!--"]), max_size=3)
 attributes = st.builds(
     "{}{}{}".format,
@@ -126,7 +127,8 @@ def test_file_names(spark):
 
 def test_links_resolve_as_in_the_standard_library(spark):
     base = "http://a/b/c/d;p?q"
-    hrefs = ["g:h", "g", "./g", "g/", "/g", "//g", "?y", "g?y/../", "#s", "", ".", "./", "..", "../"]
-    hrefs += ["../g", "../..", "../../../../g/", "/./g", "/../g", "g.", "..g", "./../g", "g/../h/"]
+    hrefs = ["g:h", "g", "./g", "g/", "/g", "//g", "?y", "g?y/../", "#s", "", ".", "./", ".."]
+    hrefs += ["../", "../g", "../..", "../../../../g/", "/./g", "/../g", "g.", "..g", "./../g"]
+    hrefs += ["g/../h/"]
     resolved = apply(spark, lambda href: resolve_link(F.lit(base), href), hrefs)
     assert resolved == [urljoin(base, href) for href in hrefs]

@@ -60,7 +60,7 @@ def actions(outcome):
 
 
 def contents(mirror):
-    return {name: content.decode() for name, content in rows_of(mirror.files().select("name", "content"))}
+    return {file.name: file.content.decode() for file in mirror.files().collect()}
 
 
 def test_a_sync_downloads_only_what_is_new_and_deletes_what_is_stale(source, mirror):
@@ -91,6 +91,17 @@ def test_a_failed_or_empty_index_deletes_nothing(source, mirror, caplog):
     assert list(contents(mirror)) == ["a.1"]
 
 
+def test_an_empty_index_can_be_believed_but_a_failed_one_never(spark, data_dir):
+    add_rows(
+        data_dir,
+        index_pages=[(1, "empty/", at(0), 200, "<html>"), (2, "failed/", at(0), 503, "<html>")],
+        landed_files=[("empty/", "a.1", at(0), b""), ("failed/", "b.1", at(0), b"")],
+        file_responses=[],
+    )
+    outcome = jobs.sync_mirror(spark, data_dir, allow_empty=True)
+    assert actions(outcome) == {"a.1": "deleted", "b.1": "skipped"}
+
+
 def test_a_stopped_sync_loses_no_file_and_repeats_no_download(spark, output_dir, source):
     mirror = Mirror(Workspace(spark, output_dir), downloads_per_write=2)
     mirror.sync(source.offer("old.1"), source.transport)
@@ -130,7 +141,7 @@ def test_a_second_sync_of_recorded_sources_changes_nothing(spark, hostile_dir, o
 
 def test_a_dry_run_stores_the_names_and_lands_nothing(spark, hostile_dir, output_dir):
     jobs.plan_mirror_sync(spark, hostile_dir, output_dir)
-    assert sorted(folder.name for folder in Path(output_dir).iterdir()) == ["new_files", "stale_files"]
+    assert {folder.name for folder in Path(output_dir).iterdir()} == {"new_files", "stale_files"}
     for name, job in (("new_files", jobs.new_files), ("stale_files", jobs.stale_files)):
         stored = Workspace(spark, output_dir).snapshot(name).read()
         assert sorted_rows(stored) == sorted_rows(job(spark, hostile_dir))

@@ -101,7 +101,8 @@ def test_a_stopped_or_broken_registration_leaves_no_version(spark, output_dir):
     registry.adopt(frame(spark, [("m", v, at(0), None) for v in ("9", "10")], "model_versions"))
 
     def register(weights):
-        return registry.register(frame(spark, model("m", "", weights), "model_weights").drop("version"))
+        candidate = frame(spark, model("m", "", weights), "model_weights")
+        return registry.register(candidate.drop("version"))
 
     with pytest.raises(ModelError, match="no finite score"):
         register({"great": float("nan")})
@@ -126,7 +127,8 @@ def test_a_trained_model_predicts_held_out_texts(spark, data_dir, output_dir):
         review_texts=reviews(texts, labels),
         model_versions=[(DEFAULT_MODEL, version, at(0), None) for version in ("9", "10", "v99")],
     )
-    found = {r.text_id: r for r in sentiment.train_sentiment_model(spark, data_dir, output_dir).collect()}
+    predictions = sentiment.train_sentiment_model(spark, data_dir, output_dir)
+    found = {r.text_id: r for r in predictions.collect()}
     assert sorted(found) == list(range(5, 1000, 5))
     assert all(r.version == "11" and 0.5 <= r.score <= 1 for r in found.values())
     assert found[10][1:] == found[15][1:]
@@ -156,14 +158,16 @@ def test_calibration_finds_the_minimum_over_the_single_texts(spark, request, tab
         def loss(slope, intercept):
             return np.logaddexp(0, -sign * (slope * z + intercept)).sum()
 
-        nearby = [(fit.slope + a, fit.intercept + b) for a in (0, -1e-4, 1e-4) for b in (0, -1e-4, 1e-4)]
+        steps = (0, -1e-4, 1e-4)
+        nearby = [(fit.slope + a, fit.intercept + b) for a in steps for b in steps]
         assert min(nearby, key=lambda pair: loss(*pair) + pair[0] ** 2 / 2) == nearby[0]
         assert (fit.n_texts, fit.log_loss) == (len(z), pytest.approx(loss(*nearby[0]) / len(z)))
 
 
 @pytest.mark.parametrize("labels", [[None, None], ["POSITIVE", "POSITIVE"]])
 def test_calibration_and_auc_need_both_labels(spark, data_dir, labels):
-    add_rows(data_dir, review_texts=reviews(["great", "slow"], labels), model_weights=model("m", "1", WEIGHTS))
+    texts = reviews(["great", "slow"], labels)
+    add_rows(data_dir, review_texts=texts, model_weights=model("m", "1", WEIGHTS))
     n_texts = labels.count("POSITIVE")
     assert rows_of(sentiment.calibrate_sentiment_scores(spark, data_dir)) == [
         ("m", "1", n_texts, None, None, None)

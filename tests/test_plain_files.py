@@ -138,4 +138,5 @@ def test_plain_folders_list_hidden_and_empty_files_and_may_be_missing(spark, tmp
         (tmp_path / name).write_bytes(content)
     (tmp_path / "subfolder").mkdir()
     listed = list_landed_files(spark, "unused", [str(tmp_path), str(tmp_path / "missing")])
-    assert dict(rows_of(listed.select("name", "n_bytes"))) == {n: len(c) for n, c in contents.items()}
+    sizes = {name: len(content) for name, content in contents.items()}
+    assert dict(rows_of(listed.select("name", "n_bytes"))) == sizes

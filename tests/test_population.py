@@ -33,7 +33,8 @@ def test_only_a_newer_good_answer_replaces_a_snapshot(spark, output_dir, caplog)
 
 def test_flattened_records_are_stored_and_barren_urls_logged(spark, data_dir, output_dir, caplog):
     body = '{"data": [null, {"Nation ID": "N\\u0031", "Year": "2013", "Population": 110.7}]}'
-    add_rows(data_dir, api_responses=[answer(1, 0, body), (2, "barren", at(0), 200, '{"data": []}')])
+    barren = (2, "barren", at(0), 200, '{"data": []}')
+    add_rows(data_dir, api_responses=[answer(1, 0, body), barren])
     population.load_population(spark, data_dir, output_dir)
     assert sorted_rows(Workspace(spark, output_dir).snapshot("population").read()) == [
         ("url", 0, None, None, None, None),

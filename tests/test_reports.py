@@ -38,7 +38,8 @@ def test_the_order_of_additions_cannot_break_a_tie(spark):
 
 
 def test_joined_report_takes_series_and_period_and_is_newest_first(spark, data_dir, either_route):
-    keys = [(" A ", "2013", "Q02"), ("A", "2015", "Q02"), ("A", "2014", "Q02"), ("A", "2014", "Q01")]
+    keys = [(" A ", "2013", "Q02"), ("A", "2015", "Q02"), ("A", "2014", "Q02")]
+    keys += [("A", "2014", "Q01")]
     keys += [("AB", "2014", "Q02"), ("A", "2013.0", "Q02"), ("A", "2020", "Q02")]
     add_rows(
         data_dir,
@@ -100,7 +101,8 @@ def test_a_population_above_the_limit_is_not_broadcast(spark, sample_dir, spread
 
 
 @pytest.mark.parametrize(
-    "name", ["best_year", "population_stats", "extract_links", "check_api_responses", "sentiment_drift"]
+    "name",
+    ["best_year", "population_stats", "extract_links", "check_api_responses", "sentiment_drift"],
 )
 def test_parsing_and_scoring_stay_in_the_jvm(spark, sample_dir, name):
     plan = plan_of(JOBS[name](spark, sample_dir))

@@ -14,7 +14,8 @@ def test_other_columns_and_raw_lines_are_stored(spark, data_dir, output_dir):
     content = b"unit\tvalue\tseries_id\tvalue\n kg \t1\tA\t2\n\n g\t3 \n"
     files.load_series_files(spark, land(data_dir, a=content), output_dir)
     stored = Workspace(spark, output_dir).snapshot("loaded_series").read()
-    assert sorted_rows(stored.select("row_no", "series_id", "value", "raw_line", "other_columns")) == [
+    lines = stored.select("row_no", "series_id", "value", "raw_line", "other_columns")
+    assert sorted_rows(lines) == [
         (1, "A", 1.0, None, [{"name": "unit", "text": "kg"}, {"name": "value", "text": "2"}]),
         (2, None, 3.0, " g\t3 ", [{"name": "unit", "text": "g"}, {"name": "value", "text": None}]),
     ]

@@ -7,6 +7,8 @@ import pytest
 
 from statmill.definitions import sql_definitions, with_views
 from statmill.jobs import JOBS
+from statmill.operators.redelivery import drop_redelivered
+from statmill.sources.tables import stream_table
 from statmill.storage.workspace import Workspace
 from statmill.streaming import ingestion, scoring, series
 from tests.support import (
@@ -41,7 +43,10 @@ STREAMS = {
     "stream_series_population": ("series_revisions", {}),
     "stream_score_requests": (
         "score_requests",
-        {"refused_requests/*": "SELECT request_id, status FROM routed_requests WHERE status <> 'ok'"},
+        {
+            "refused_requests/*": "SELECT request_id, status FROM routed_requests "
+            "WHERE status <> 'ok'"
+        },
     ),
     "stream_hourly_sentiment": ("score_requests", {}),
     "stream_endpoint_activity": ("score_requests", {}),
@@ -57,7 +62,7 @@ def forget_last_batch(output_dir):
 
 
 @pytest.mark.parametrize("name", STREAMS)
-def test_restarts_and_batching_do_not_change_the_result(spark, hostile_dir, data_dir, output_dir, name):
+def test_restarts_and_batching_change_nothing(spark, hostile_dir, data_dir, output_dir, name):
     table, side_outputs = STREAMS[name]
     first, *later = sorted(Path(hostile_dir, f"{table}.parquet").iterdir())
     shutil.copytree(hostile_dir, data_dir, ignore=shutil.ignore_patterns(*(f.name for f in later)))
@@ -108,3 +113,22 @@ def test_only_a_newer_edition_replaces_a_files_rows(spark, data_dir, output_dir)
         values_after(6, b"value\n")
     assert values_after(3, b"value\n4\n") == []
     assert not spark.streams.active
+
+
+def test_state_is_kept_in_rocksdb_without_changing_the_session(spark, data_dir, output_dir):
+    add_rows(data_dir, api_responses=[(1, "url", at(0), 200, "{}")])
+    ingestion.stream_population_upsert(spark, data_dir, output_dir)
+    offsets = Path(output_dir, "checkpoints/yearly_population/offsets/0").read_text()
+    assert "RocksDBStateStoreProvider" in offsets
+    assert "RocksDB" not in spark.conf.get("spark.sql.streaming.stateStore.providerClass")
+
+
+def test_copies_of_a_row_are_dropped_before_they_are_shuffled(spark, data_dir, output_dir):
+    add_rows(data_dir, score_requests=[(1, "api", at(0), None)] * 5000 + [(2, "api", at(0), [])])
+    requests = drop_redelivered(stream_table(spark, data_dir, "score_requests"), "request_id")
+    writer = requests.writeStream.format("noop").option("checkpointLocation", output_dir)
+    query = writer.trigger(availableNow=True).start()
+    query.awaitTermination()
+    state = query.recentProgress[0].stateOperators[0]
+    assert state.numRowsTotal == 2
+    assert state.customMetrics["numDroppedDuplicateRows"] < 5

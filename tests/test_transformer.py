@@ -1,4 +1,4 @@
-"""How texts are cut into windows for a transformer. A made-up network stands in for the real one."""
+"""How texts are cut into windows for a transformer. The network here is made up."""
 
 import json
 from types import SimpleNamespace

@@ -18,8 +18,12 @@ from tests.support import add_rows, at, rows_of, sorted_rows, stop_before_writin
 DIRECTORY = "https://data.example.org/pub/pr/"
 HOME = "https://api.example.org/population?nation=0"
 INDEX = '<a href="../"><a href="pr.data.0.Current"><a href="pr.data.1.History">'
-CURRENT = b"series_id \tyear\tperiod\tvalue\nPRS30006032\t2013\tQ01\t1.5\nPRS30006032\t2014\tQ02\t2\n"
-POPULATION = json.dumps({"data": [{"Year": 2013, "Population": 100}, {"Year": 2014, "Population": 120}]})
+CURRENT = (
+    b"series_id \tyear\tperiod\tvalue\nPRS30006032\t2013\tQ01\t1.5\nPRS30006032\t2014\tQ02\t2\n"
+)
+POPULATION = json.dumps(
+    {"data": [{"Year": 2013, "Population": 100}, {"Year": 2014, "Population": 120}]}
+)
 MODELS = {"model_versions": [("m", "9", at(0), None)], "model_weights": [("m", "1", "great", 1.0)]}
 BEST_YEAR = [("PRS30006032", "2014", 2.0)]
 
@@ -46,7 +50,8 @@ def test_a_restart_finishes_the_work_without_downloading_again(spark, data_dir,
 
     # The source now fails, so the file can only come from the first run.
     add_rows(data_dir, file_responses=[(2, DIRECTORY + "pr.data.0.Current", at(1), 500, b"")])
-    assert rows_of(workflow.run_workflow(spark, data_dir, output_dir, schema="restarted")) == BEST_YEAR
+    report = workflow.run_workflow(spark, data_dir, output_dir, schema="restarted")
+    assert rows_of(report) == BEST_YEAR
     assert rows_of(spark.table("restarted.best_year")) == BEST_YEAR
     assert spark.table("restarted.population_stats").first().mean_population == 110
     assert rows_of(spark.table("restarted.series_population")) == [
@@ -63,10 +68,18 @@ def test_a_failed_task_stops_the_later_ones(spark, data_dir, output_dir):
     assert not Path(output_dir, "models").exists()
 
 
+def test_a_landed_snapshot_stands_in_while_the_api_fails(spark, data_dir, output_dir):
+    record_sources(data_dir, home_body="<html>")
+    add_rows(data_dir, population_file=[("population.json", at(0), POPULATION)])
+    assert rows_of(workflow.run_workflow(spark, data_dir, output_dir, "stand_in")) == BEST_YEAR
+    assert spark.table("stand_in.population_stats").first().mean_population == 110
+
+
 def test_ingestion_sets_up_storage_and_is_idempotent(spark, data_dir, output_dir):
     record_sources(data_dir)
     for n_added in (1, 0):
-        assert sorted_rows(workflow.ingest_sources(spark, data_dir, output_dir, schema="landed")) == [
+        outcome = workflow.ingest_sources(spark, data_dir, output_dir, schema="landed")
+        assert sorted_rows(outcome) == [
             ("api", HOME, True, None, None, 1),
             ("api", HOME + "7", True, None, None, 1),
             ("directory", DIRECTORY, True, n_added, 0, 1),
@@ -82,7 +95,11 @@ def test_reports_warn_when_no_rows_load(spark, data_dir, caplog):
 
 
 def test_the_live_workflow_fetches_its_own_pages(spark, tmp_path, data_dir, output_dir):
-    served = {DIRECTORY: INDEX.encode(), DIRECTORY + "pr.data.0.Current": CURRENT, HOME: POPULATION.encode()}
+    served = {
+        DIRECTORY: INDEX.encode(),
+        DIRECTORY + "pr.data.0.Current": CURRENT,
+        HOME: POPULATION.encode(),
+    }
     for number, content in enumerate(served.values()):
         (tmp_path / str(number)).write_bytes(content)
     addresses = {url: (tmp_path / str(number)).as_uri() for number, url in enumerate(served)}
