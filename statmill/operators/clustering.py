@@ -1,13 +1,13 @@
 """Grouping series by the shape of their course, whatever their level and units."""
 
-from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 
-from pyspark import inheritable_thread_target
 from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.functions import array_to_vector
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmill.concurrency import side_by_side
 from statmill.operators.joins import lookup_join
 from statmill.operators.quarterly import quarter_values, years_wide
 from statmill.storage.scratch import materialize
@@ -65,14 +65,13 @@ def cluster_series(
 
 
 def _best_model(points: DataFrame, k: int, seed: int) -> KMeansModel:
-    @inheritable_thread_target(points.sparkSession)
     def fit(start: int) -> KMeansModel:
         # Each seeding step finds at least one more point, even among nearly equal ones.
         kmeans = KMeans(k=k, initSteps=k - 1, maxIter=_MAX_ITERATIONS, seed=seed + start)
         return kmeans.setPredictionCol("cluster").fit(points)
 
-    with ThreadPoolExecutor(_N_STARTS) as pool:
-        return min(pool.map(fit, range(_N_STARTS)), key=lambda model: model.summary.trainingCost)
+    models = side_by_side(points.sparkSession, [partial(fit, start) for start in range(_N_STARTS)])
+    return min(models, key=lambda model: model.summary.trainingCost)
 
 
 def _distance(one: Column, other: Column) -> Column:

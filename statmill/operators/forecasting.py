@@ -51,20 +51,22 @@ def _examples(wide: DataFrame, last_year: int) -> DataFrame:
     magnitude = sum(F.coalesce(F.abs(value), F.lit(0.0)) for value in quarter_values())
     n_observed = sum(value.isNotNull().cast("int") for value in quarter_values())
     in_time = Window.partitionBy("series_id").orderBy("year")
+    first_base_year = last_year - 1 - _TRAINING_YEARS
     past = (
         wide.where(F.col("year") <= last_year)
         .select("series_id", "year", quarters.alias("values"), magnitude, n_observed)
         .toDF("series_id", "year", "values", "magnitude", "n_observed")
+        .withColumn("scale", F.sum("magnitude").over(in_time) / F.sum("n_observed").over(in_time))
+        .where(F.col("year") > first_base_year - _HISTORY_YEARS)
         .withColumns(
             {
-                "scale": F.sum("magnitude").over(in_time) / F.sum("n_observed").over(in_time),
                 "history": F.collect_list(F.struct("year", "values")).over(
                     in_time.rangeBetween(1 - _HISTORY_YEARS, 0)
                 ),
                 "actuals": F.first("values").over(in_time.rangeBetween(1, 1)),
             }
         )
-        .where(F.col("year").between(last_year - 1 - _TRAINING_YEARS, last_year - 1))
+        .where(F.col("year").between(first_base_year, last_year - 1))
         .where(F.col("n_observed") == 4)
     )
     return _features(past)

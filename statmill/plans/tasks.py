@@ -7,6 +7,7 @@ from functools import partial, reduce
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from statmill.concurrency import side_by_side
 from statmill.models.registry import ModelRegistry
 from statmill.notices import log, notify
 from statmill.operators import reports, series_files
@@ -63,21 +64,9 @@ def set_up(workspace: Workspace, schema: str) -> None:
 
 def ingest(workspace: Workspace, sources: Sources) -> DataFrame:
     """Sync the mirror and update the snapshots. Returns one row per directory and API url."""
-    mirror = Mirror(workspace)
-    if sources.landed_files is not None:
-        mirror.adopt(sources.landed_files)
-    listings = materialize(current_listings(sources.index_pages))
-    outcome = mirror.sync(listings, sources.transport, sources.user_agent)
-    directories = summarize_sync(listings, outcome).withColumnRenamed("dir_url", "url")
-    apis = SnapshotStore(workspace).update(sources.api_responses).select(
-        F.lit("api").alias("kind"),
-        "url",
-        (~F.col("last_failed")).alias("succeeded"),
-        F.col("response_id").isNotNull().cast("bigint").alias("n_stored"),
-    )
-    return directories.select(F.lit("directory").alias("kind"), "*").unionByName(
-        apis, allowMissingColumns=True
-    )
+    steps = [partial(step, workspace, sources) for step in (_sync_directories, _snapshot_apis)]
+    directories, apis = side_by_side(workspace.spark, steps)
+    return directories.unionByName(apis, allowMissingColumns=True)
 
 
 def load_files(
@@ -127,13 +116,35 @@ def publish_reports(
     years = reports.FIRST_YEAR, reports.LAST_YEAR
     stats = reports.range_stats(records, "year", "population", *years)
     joined = reports.series_report(rows, records, tie_breakers=tie_breakers)
-    return Reports(
-        workspace.publish(stats, schema, "population_stats"),
-        workspace.publish(reports.best_year(rows), schema, "best_year"),
-        workspace.publish(joined, schema, "series_population"),
-    )
+    tables = {
+        "population_stats": stats,
+        "best_year": reports.best_year(rows),
+        "series_population": joined,
+    }
+    steps = [partial(workspace.publish, report, schema, name) for name, report in tables.items()]
+    return Reports(**dict(zip(tables, side_by_side(workspace.spark, steps))))
 
 
 def register_pretrained(registry: ModelRegistry, weights: DataFrame) -> DataFrame:
     """Register every pretrained model as a new version, and return the new versions' cards."""
     return registry.register(weights.where(F.col("version") == PRETRAINED_VERSION).drop("version"))
+
+
+def _sync_directories(workspace: Workspace, sources: Sources) -> DataFrame:
+    mirror = Mirror(workspace)
+    if sources.landed_files is not None:
+        mirror.adopt(sources.landed_files)
+    listings = materialize(current_listings(sources.index_pages))
+    outcome = mirror.sync(listings, sources.transport, sources.user_agent)
+    summary = summarize_sync(listings, outcome).withColumnRenamed("dir_url", "url")
+    return summary.select(F.lit("directory").alias("kind"), "*")
+
+
+def _snapshot_apis(workspace: Workspace, sources: Sources) -> DataFrame:
+    calls = SnapshotStore(workspace).update(sources.api_responses)
+    return calls.select(
+        F.lit("api").alias("kind"),
+        "url",
+        (~F.col("last_failed")).alias("succeeded"),
+        F.col("response_id").isNotNull().cast("bigint").alias("n_stored"),
+    )

@@ -9,6 +9,8 @@ DEFAULT_SETTINGS = {
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
+    # Micro-batches and iterations repeat more plans than the default 100 that stay compiled.
+    "spark.sql.codegen.cache.maxEntries": "1000",
     # The inputs compress very well, so even a small file holds enough parsing for several tasks.
     "spark.sql.files.openCostInBytes": "1m",
     # Recording the Python call site of every column expression slows the building of plans.

@@ -7,6 +7,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from statmill import settings
+from statmill.concurrency import side_by_side
 from statmill.notices import count_with_examples
 from statmill.operators.joins import fits_broadcast, join_on_nullable, lookup_join, prefilter
 from statmill.operators.ordering import CrowdedKeys, number_in_order, with_neighbour
@@ -88,3 +89,19 @@ def test_notices_count_all_rows_but_show_few(spark):
     n_rows, examples = count_with_examples(spark.range(10_000))
     assert n_rows == 10_000
     assert 1 <= len(examples) <= 5
+
+
+def test_steps_side_by_side_keep_the_job_group_and_finish_despite_an_error(spark):
+    context, groups = spark.sparkContext, []
+
+    def note_group():
+        spark.range(10).count()
+        groups.append(context.getLocalProperty("spark.jobGroup.id"))
+
+    context.setLocalProperty("spark.jobGroup.id", "nightly")
+    try:
+        with pytest.raises(ZeroDivisionError):
+            side_by_side(spark, [lambda: 1 / 0, note_group])
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert groups == ["nightly"]
