@@ -55,9 +55,12 @@ class ModelRegistry:
         self._cards = workspace.log("models/cards", _CARD)
         self._weights = workspace.log("models/weights", _WEIGHT)
 
+    def exists(self) -> bool:
+        return self._versions.exists()
+
     def adopt(self, versions: DataFrame) -> None:
         """Start from an existing list of versions, unless the registry already has its own."""
-        if not self._versions.exists():
+        if not self.exists():
             self._versions.append(versions)
 
     def versions(self) -> DataFrame:

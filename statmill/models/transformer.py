@@ -13,11 +13,13 @@ from pyarrow import fs
 
 from statmill.models.classifiers import BatchClassifier, Predictor
 
+EXPORT_FILES = ("model.onnx", "tokenizer.json", "config.json")
+
 
 def transformer_classifier(
     model_dir: str, version: str = "1", window_tokens: int = 512, windows_per_call: int = 32
 ) -> BatchClassifier:
-    """A classifier for the export in `model_dir`, a folder that every executor can read."""
+    """A classifier for the export at `model_dir`, a URI that PyArrow can open on every executor."""
     export = _Export(str(model_dir).rstrip("/"), window_tokens, windows_per_call)
     return BatchClassifier(export.load, version)
 
@@ -39,12 +41,13 @@ class _Export:
         options = onnxruntime.SessionOptions()
         # Spark already runs one task per core.
         options.intra_op_num_threads = 1
-        model = onnxruntime.InferenceSession(self._read("model.onnx"), options)
-        tokenizer = Tokenizer.from_buffer(self._read("tokenizer.json"))
+        graph, vocabulary, config = map(self._read, EXPORT_FILES)
+        model = onnxruntime.InferenceSession(graph, options)
+        tokenizer = Tokenizer.from_buffer(vocabulary)
         tokenizer.no_padding()
         tokenizer.no_truncation()
         room = self.window_tokens - tokenizer.num_special_tokens_to_add(is_pair=False)
-        names = json.loads(self._read("config.json"))["id2label"]
+        names = json.loads(config)["id2label"]
         classes = np.array([names[str(index)] for index in range(len(names))], object)
 
         def windows_of(text: str) -> list[list[int]]:

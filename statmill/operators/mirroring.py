@@ -81,9 +81,9 @@ def summarize_sync(listings: DataFrame, outcome: DataFrame) -> DataFrame:
 
 
 def duplicate_files(files: DataFrame) -> DataFrame:
-    """One row per non-empty content that is held more than once. Only checksums are shuffled."""
+    """One row per non-empty content that is held more than once, going by `with_checksums`."""
     per_directory = (
-        with_url(with_checksums(files))
+        with_url(files)
         .where(F.col("n_bytes") > 0)
         .groupBy("sha256", "n_bytes", "dir_url")
         .agg(F.count("*").alias("n_files"), F.min(F.struct("landed_at", "url")).alias("first"))

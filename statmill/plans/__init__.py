@@ -1,4 +1,4 @@
 """Batch jobs. Each takes a session and the folder of the input tables, and returns a DataFrame.
 
-A job that stores something also takes `output_dir`; see `statmill.storage.workspace.Workspace`.
+A job that stores something, or builds on what another job stored, also takes `output_dir`.
 """

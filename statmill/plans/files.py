@@ -6,8 +6,8 @@ from pyspark.sql import functions as F
 from statmill.notices import notify
 from statmill.operators import series_files
 from statmill.operators.mirroring import FILE_KEY
+from statmill.plans.inputs import landed_files
 from statmill.plans.tasks import load_files
-from statmill.sources.tables import read_table
 from statmill.storage.workspace import Workspace
 
 
@@ -18,7 +18,8 @@ def load_series_files(
 
     The stored table also holds those lines' raw text, and any further columns as text.
     """
-    rows = load_files(Workspace(spark, output_dir), _data_files(spark, data_dir), "loaded_series")
+    files = _data_files(spark, data_dir, output_dir)
+    rows = load_files(Workspace(spark, output_dir), files, "loaded_series")
     return rows.select(*FILE_KEY, "row_no", *series_files.SERIES_COLUMNS, "is_corrupt")
 
 
@@ -29,7 +30,7 @@ def check_series_files(
 
     Findings are stored and logged; they never fail the job.
     """
-    audit = series_files.audit_files(_split_files(spark, data_dir), FILE_KEY)
+    audit = series_files.audit_files(_split_files(spark, data_dir, output_dir), FILE_KEY)
     stored = Workspace(spark, output_dir).snapshot("file_audit").replace(audit)
     flagged = stored.where(F.col("warning").isNotNull()).select(*FILE_KEY, "warning")
     notify(flagged, "Data files with a warning")
@@ -38,21 +39,23 @@ def check_series_files(
 
 def corrupt_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that have more or fewer fields than their file's header."""
-    lines = series_files.parse_lines(_split_files(spark, data_dir), FILE_KEY)
+    lines = series_files.parse_lines(_split_files(spark, data_dir, output_dir), FILE_KEY)
     malformed = lines.where("is_corrupt").select(
         *FILE_KEY, "row_no", "n_fields", "n_expected", "raw_line"
     )
     return Workspace(spark, output_dir).snapshot("quarantine").replace(malformed)
 
 
-def series_file_layouts(spark: SparkSession, data_dir: str) -> DataFrame:
+def series_file_layouts(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show which sequences of column names occur in the data files, and what each lacks."""
-    return series_files.layouts(_data_files(spark, data_dir))
+    return series_files.layouts(_data_files(spark, data_dir, output_dir))
 
 
-def _data_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_files.data_files(read_table(spark, data_dir, "landed_files"))
+def _data_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return series_files.data_files(landed_files(spark, data_dir, output_dir))
 
 
-def _split_files(spark: SparkSession, data_dir: str) -> DataFrame:
-    return series_files.split_files(_data_files(spark, data_dir), FILE_KEY)
+def _split_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
+    return series_files.split_files(_data_files(spark, data_dir, output_dir), FILE_KEY)

@@ -1,15 +1,29 @@
-"""The cleaned inputs that many jobs share."""
+"""The inputs that many jobs share.
+
+Where a function takes `output_dir`, what earlier jobs stored there comes before the input tables.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.models.registry import ModelRegistry
+from statmill.models.weights import MODEL_KEY
+from statmill.notices import log
 from statmill.operators.cleaning import clean_series
+from statmill.operators.joins import lookup_join
+from statmill.operators.mirroring import with_checksums
 from statmill.operators.population import load_records
-from statmill.sources.tables import read_table
+from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import RecordedTransport
+from statmill.storage.mirror import Mirror
+from statmill.storage.snapshots import SnapshotStore
+from statmill.storage.workspace import Workspace
 
 ROW_INDEX = "row_index"
 
+# The end of the population url that asks for the home nation.
+HOME_URL_SUFFIX = "nation=0"
+
 
 def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The cleaned rows of the time-series archive."""
@@ -34,11 +48,57 @@ def released_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(read_table(spark, data_dir, "series_revisions"))
 
 
-def home_population(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The `year` and `population` records of the home nation's landed snapshot."""
-    return load_records(read_table(spark, data_dir, "population_file"))
+def landed_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The mirrored files with their sizes and checksums: as last synced, or else as given."""
+    mirror = Mirror(Workspace(spark, output_dir)) if output_dir else None
+    if mirror and mirror.exists():
+        return mirror.files()
+    return with_checksums(read_table(spark, data_dir, "landed_files"))
+
+
+def home_snapshot(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url_suffix: str = HOME_URL_SUFFIX,
+) -> DataFrame:
+    """The home nation's snapshot: the one last saved, or else the one given."""
+    if output_dir:
+        snapshots = SnapshotStore(Workspace(spark, output_dir)).read()
+        saved = snapshots.where(F.col("url").endswith(url_suffix))
+        if not saved.isEmpty() or not has_table(spark, data_dir, "population_file"):
+            return saved
+        log.warning("No snapshot of the home nation is saved yet, so population_file is used")
+    return read_table(spark, data_dir, "population_file")
+
+
+def home_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The `year` and `population` records of the home nation's snapshot."""
+    return load_records(home_snapshot(spark, data_dir, output_dir))
+
+
+def model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The given model versions, and those that were registered since."""
+    registry = _registry(spark, output_dir)
+    return registry.versions() if registry else read_table(spark, data_dir, "model_versions")
+
+
+def model_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """The weights of the given model versions, and of those that were registered since."""
+    given = read_table(spark, data_dir, "model_weights")
+    registry = _registry(spark, output_dir)
+    if registry is None:
+        return given
+    registered = registry.weights()
+    versions = registered.select(*MODEL_KEY).distinct()
+    return lookup_join(given, versions, MODEL_KEY, "left_anti").unionByName(registered)
 
 
 def recorded_transport(spark: SparkSession, data_dir: str) -> RecordedTransport:
     """Answers downloads from the `file_responses` table instead of the network."""
     return RecordedTransport(read_table(spark, data_dir, "file_responses"))
+
+
+def _registry(spark: SparkSession, output_dir: str | None) -> ModelRegistry | None:
+    registry = ModelRegistry(Workspace(spark, output_dir)) if output_dir else None
+    return registry if registry and registry.exists() else None

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statmill.notices import notify
 from statmill.operators import crawling, listings, mirroring
 from statmill.operators.mirroring import FILE_KEY
-from statmill.plans.inputs import recorded_transport
+from statmill.plans.inputs import landed_files, recorded_transport
 from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, fetch, handle_failures
 from statmill.sources.files import scan_folders
 from statmill.sources.tables import has_table, read_table
@@ -55,20 +55,22 @@ def plan_mirror_sync(
     """Dry-run a sync: store the new and stale names and count them per directory."""
     workspace = Workspace(spark, output_dir)
     current = _listings(spark, data_dir)
-    comparison = materialize(_compare(spark, data_dir, current))
+    comparison = materialize(_compare(current, landed_files(spark, data_dir, output_dir)))
     workspace.snapshot("new_files").replace(mirroring.new_files(comparison))
     workspace.snapshot("stale_files").replace(mirroring.stale_files(comparison))
     return mirroring.summarize_plan(current, comparison)
 
 
-def new_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def new_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the files that the next sync would download."""
-    return mirroring.new_files(_compare(spark, data_dir, _listings(spark, data_dir)))
+    landed = landed_files(spark, data_dir, output_dir)
+    return mirroring.new_files(_compare(_listings(spark, data_dir), landed))
 
 
-def stale_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def stale_files(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """List the files that the next sync would delete."""
-    return mirroring.stale_files(_compare(spark, data_dir, _listings(spark, data_dir)))
+    landed = landed_files(spark, data_dir, output_dir)
+    return mirroring.stale_files(_compare(_listings(spark, data_dir), landed))
 
 
 def fetch_urls(
@@ -80,7 +82,7 @@ def fetch_urls(
     transport: Transport | None = None,
 ) -> DataFrame:
     """Download every landed file anew, storing each body or the reason why there is none."""
-    urls = mirroring.with_url(read_table(spark, data_dir, "landed_files")).select("url").distinct()
+    urls = mirroring.with_url(landed_files(spark, data_dir, output_dir)).select("url").distinct()
     answers = fetch(urls, transport or recorded_transport(spark, data_dir), user_agent)
     stored = Workspace(spark, output_dir).snapshot("fetched").replace(answers)
     handle_failures(stored, on_error)
@@ -101,10 +103,15 @@ def list_source_files(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.source_files(current)
 
 
-def list_landed_files(spark: SparkSession, data_dir: str, folders: Sequence[str] = ()) -> DataFrame:
+def list_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, folders: Sequence[str] = ()
+) -> DataFrame:
     """Take stock of the landed files, or of plain `folders` if any are given."""
-    files = scan_folders(spark, folders) if folders else read_table(spark, data_dir, "landed_files")
-    return mirroring.with_checksums(files).select(*FILE_KEY, "n_bytes", "sha256")
+    if folders:
+        files = mirroring.with_checksums(scan_folders(spark, folders))
+    else:
+        files = landed_files(spark, data_dir, output_dir)
+    return files.select(*FILE_KEY, "n_bytes", "sha256")
 
 
 def listing_changes(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -117,9 +124,11 @@ def download_retry_queue(spark: SparkSession, data_dir: str) -> DataFrame:
     return mirroring.failing_downloads(read_table(spark, data_dir, "file_responses"))
 
 
-def duplicate_landed_files(spark: SparkSession, data_dir: str) -> DataFrame:
+def duplicate_landed_files(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the contents that the mirror holds more than once, and the space their copies take."""
-    return mirroring.duplicate_files(read_table(spark, data_dir, "landed_files"))
+    return mirroring.duplicate_files(landed_files(spark, data_dir, output_dir))
 
 
 def crawl_directory_tree(spark: SparkSession, data_dir: str, root_path: str = "/pub/") -> DataFrame:
@@ -132,8 +141,7 @@ def _listings(spark: SparkSession, data_dir: str, allow_empty: bool = False) ->
     return materialize(listings.current_listings(pages, allow_empty))
 
 
-def _compare(spark: SparkSession, data_dir: str, current: DataFrame) -> DataFrame:
-    landed = mirroring.with_checksums(read_table(spark, data_dir, "landed_files"))
+def _compare(current: DataFrame, landed: DataFrame) -> DataFrame:
     return mirroring.compare_files(current, landed.select(*FILE_KEY, "n_bytes"))
 
 

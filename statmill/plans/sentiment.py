@@ -3,14 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.errors import ModelError
 from statmill.models import evaluation, monitoring, serving, training
 from statmill.models.classifiers import Classifier, WeightsClassifier, score_text
 from statmill.models.predictions import PredictionStore
 from statmill.models.registry import ModelRegistry, latest_versions
-from statmill.models.transformer import transformer_classifier
+from statmill.models.transformer import EXPORT_FILES, transformer_classifier
 from statmill.models.weights import DEFAULT_MODEL, DEFAULT_VERSION, greatest_version, weights_of
 from statmill.notices import log
+from statmill.plans.inputs import model_versions, model_weights
 from statmill.sources.tables import read_table
+from statmill.storage.filesystem import Folder
 from statmill.storage.workspace import Workspace
 
 
@@ -24,10 +27,11 @@ def score_texts(
 ) -> DataFrame:
     """Classify every text and store the predictions.
 
-    The model is a version in `model_weights`, unless the caller passes a `classifier`.
+    The model is a stored version, unless the caller passes a `classifier`.
     """
     if classifier is None:
-        classifier = WeightsClassifier.load(_weights(spark, data_dir), model_name, version)
+        weights = model_weights(spark, data_dir, output_dir)
+        classifier = WeightsClassifier.load(weights, model_name, version)
     predictions = score_text(_texts(spark, data_dir), classifier, ["text_id"])
     return Workspace(spark, output_dir).snapshot("predictions").replace(predictions)
 
@@ -41,7 +45,11 @@ def score_with_transformer(
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Classify every text with the ONNX export of a pretrained transformer in `model_dir`."""
-    classifier = transformer_classifier(model_dir, version)
+    folder = Folder(spark, model_dir)
+    missing = [name for name in EXPORT_FILES if not folder.contains(name)]
+    if missing:
+        raise ModelError(f"The export in {model_dir} lacks {missing}")
+    classifier = transformer_classifier(folder.qualified(), version)
     return score_texts(spark, data_dir, output_dir, classifier=classifier)
 
 
@@ -58,7 +66,7 @@ def rescore_predictions(
     If none are stored, the table starts as it stood at the upgrade: the texts created before
     `upgraded_on`, scored by `old_version`.
     """
-    texts, weights = _texts(spark, data_dir), _weights(spark, data_dir)
+    texts, weights = _texts(spark, data_dir), model_weights(spark, data_dir, output_dir)
     old = WeightsClassifier.load(weights, model_name, old_version)
     new = WeightsClassifier.load(weights, model_name, greatest_version(weights, model_name))
     earlier = texts.where(F.col("created_at") < F.lit(upgraded_on).cast("timestamp_ntz"))
@@ -70,24 +78,29 @@ def rescore_predictions(
 
 def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer a log of scoring requests in bulk, and store the responses as JSON lines."""
-    weights, endpoints = _weights(spark, data_dir), read_table(spark, data_dir, "serving_endpoints")
+    weights = model_weights(spark, data_dir, output_dir)
+    endpoints = read_table(spark, data_dir, "serving_endpoints")
     routed = serving.route(_requests(spark, data_dir), endpoints, weights)
     responses = serving.responses(routed, weights)
     folder = Workspace(spark, output_dir).snapshot("responses").export(responses, "json")
     return spark.read.json(folder, responses.schema)
 
 
-def latest_model_version(spark: SparkSession, data_dir: str) -> DataFrame:
+def latest_model_version(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Find the latest version of every model that is registered or served."""
     endpoints = read_table(spark, data_dir, "serving_endpoints")
-    return latest_versions(endpoints, read_table(spark, data_dir, "model_versions"))
+    return latest_versions(endpoints, model_versions(spark, data_dir, output_dir))
 
 
-def endpoint_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
+def endpoint_version_lag(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Show which endpoints serve an old version, and how many requests they took since."""
     return monitoring.version_lag(
         read_table(spark, data_dir, "serving_endpoints"),
-        read_table(spark, data_dir, "model_versions"),
+        model_versions(spark, data_dir, output_dir),
         _requests(spark, data_dir),
     )
 
@@ -95,11 +108,12 @@ def endpoint_version_lag(spark: SparkSession, data_dir: str) -> DataFrame:
 def compare_model_versions(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
     served_version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Replay the logged requests to see how many labels an upgrade to the newest version flips."""
-    weights = _weights(spark, data_dir)
+    weights = model_weights(spark, data_dir, output_dir)
     old = weights_of(weights, model_name, served_version)
     new = weights_of(weights, model_name, greatest_version(weights, model_name))
     return monitoring.label_flips(_requests(spark, data_dir), old, new)
@@ -108,22 +122,27 @@ def compare_model_versions(
 def sentiment_drift(
     spark: SparkSession,
     data_dir: str,
+    output_dir: str | None = None,
     model_name: str = DEFAULT_MODEL,
     version: str = DEFAULT_VERSION,
 ) -> DataFrame:
     """Watch a model by month: positive texts, unknown words and drift from the first month."""
-    weights = weights_of(_weights(spark, data_dir), model_name, version)
+    weights = weights_of(model_weights(spark, data_dir, output_dir), model_name, version)
     return monitoring.monthly_drift(_requests(spark, data_dir), weights)
 
 
-def evaluate_model_versions(spark: SparkSession, data_dir: str) -> DataFrame:
+def evaluate_model_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Measure every stored model version against the texts that people have labelled."""
-    return evaluation.evaluate(_texts(spark, data_dir), _weights(spark, data_dir))
+    return evaluation.evaluate(_texts(spark, data_dir), model_weights(spark, data_dir, output_dir))
 
 
-def calibrate_sentiment_scores(spark: SparkSession, data_dir: str) -> DataFrame:
+def calibrate_sentiment_scores(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Learn how to turn each model version's raw output into a trustworthy probability."""
-    return evaluation.calibrate(_texts(spark, data_dir), _weights(spark, data_dir))
+    return evaluation.calibrate(_texts(spark, data_dir), model_weights(spark, data_dir, output_dir))
 
 
 def train_sentiment_model(
@@ -166,7 +185,3 @@ def _texts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "score_requests")
-
-
-def _weights(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "model_weights")

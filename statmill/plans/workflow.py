@@ -9,17 +9,19 @@ from statmill.models.registry import ModelRegistry
 from statmill.notices import log
 from statmill.operators.population import load_records
 from statmill.plans import tasks
-from statmill.plans.inputs import home_population, recorded_transport
+from statmill.plans.inputs import (
+    HOME_URL_SUFFIX,
+    home_population,
+    home_snapshot,
+    landed_files,
+    recorded_transport,
+)
 from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch_texts
 from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import HttpTransport, Transport
 from statmill.storage.mirror import Mirror
-from statmill.storage.snapshots import SnapshotStore
 from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
 
-# The end of the population url that asks for the home nation.
-HOME_URL_SUFFIX = "nation=0"
-
 
 def run_workflow(
     spark: SparkSession,
@@ -89,7 +91,8 @@ def analytics_reports(
     `report` is 'stats', 'best_year' (whose total is given as `value`) or 'joined'.
     """
     workspace = Workspace(spark, output_dir)
-    files, records = read_table(spark, data_dir, "landed_files"), home_population(spark, data_dir)
+    files = landed_files(spark, data_dir, output_dir)
+    records = home_population(spark, data_dir, output_dir)
     workspace.ensure_namespace(schema)
     return tasks.analyse(workspace, files, records, schema).stacked()
 
@@ -111,23 +114,15 @@ def _run_tasks(
     log.info("Task 2 of 4: ingestion")
     tasks.ingest(workspace, sources)
     log.info("Task 3 of 4: reports")
-    records = _home_records(workspace, data_dir, home_url_suffix)
+    home = home_snapshot(workspace.spark, data_dir, workspace.root, home_url_suffix)
+    # An API answer without records must not hold back the report that does not need them.
+    records = load_records(home, require_data=False)
     done = tasks.analyse(workspace, Mirror(workspace).files(), records, schema)
     log.info("Task 4 of 4: model registration")
     _register(ModelRegistry(workspace), workspace.spark, data_dir)
     return done.best_year.orderBy("series_id")
 
 
-def _home_records(workspace: Workspace, data_dir: str, home_url_suffix: str) -> DataFrame:
-    """The home nation's records, from the snapshot landed earlier if no call was good."""
-    home = SnapshotStore(workspace).read().where(F.col("url").endswith(home_url_suffix))
-    if home.isEmpty() and has_table(workspace.spark, data_dir, "population_file"):
-        log.warning("The home nation has no good answer yet, so the reports use population_file")
-        home = read_table(workspace.spark, data_dir, "population_file")
-    # An API answer without records must not hold back the report that does not need them.
-    return load_records(home, require_data=False)
-
-
 def _recorded_sources(spark: SparkSession, data_dir: str) -> tasks.Sources:
     has_mirror = has_table(spark, data_dir, "landed_files")
     return tasks.Sources(

@@ -55,8 +55,9 @@ def scan_json(
 def scan_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The files directly inside plain folders, in the shape of `landed_files`.
 
-    A missing folder counts as empty. Unlike Spark's `binaryFile` source this includes empty
-    files and names that start with '_' or '.'. Tasks list the folders and read the files.
+    Folders are absolute paths or URIs, and a missing one counts as empty. Unlike Spark's
+    `binaryFile` source this includes empty files and names that start with '_' or '.'. Tasks list
+    the folders and read the files.
     """
     dir_urls = [str(folder).rstrip("/") + "/" for folder in folders]
     parallelism = spark.sparkContext.defaultParallelism

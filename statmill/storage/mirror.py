@@ -43,9 +43,12 @@ class Mirror:
         self._table = workspace.keyed(MIRROR_FOLDER, _FILE, FILE_KEY)
         self._downloads_per_write = downloads_per_write
 
+    def exists(self) -> bool:
+        return self._table.exists()
+
     def adopt(self, landed: DataFrame) -> None:
         """Start from files that were landed elsewhere, unless the mirror has been written."""
-        if not self._table.exists():
+        if not self.exists():
             self._table.replace(with_checksums(landed))
 
     def files(self) -> DataFrame:

@@ -24,7 +24,8 @@ class Workspace:
     def __init__(self, spark: SparkSession, output_dir: str | None = None):
         self.spark = spark
         self.root = str(output_dir or new_scratch_path(spark, "run")).rstrip("/")
-        log.info("Writing to %s", self.root)
+        if not output_dir:
+            log.info("No output folder was named, so results go to %s", self.root)
 
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from statmill.models import serving
 from statmill.operators.joins import prefilter
 from statmill.operators.redelivery import drop_redelivered
+from statmill.plans.inputs import model_weights
 from statmill.sources.tables import SCHEMAS, read_table
 from statmill.streaming.runner import StreamJob
 
@@ -36,7 +37,7 @@ def stream_score_requests(
         refused = job.workspace.log("refused_requests", _REFUSAL)
 
         def score(requests: DataFrame, batch_id: int) -> None:
-            routed, weights = _route(requests, data_dir)
+            routed, weights = _route(requests, data_dir, output_dir)
             refused.append(routed.where(F.col("status") != "ok"), batch_id)
             predictions.append(serving.predictions(routed, weights), batch_id)
 
@@ -56,7 +57,7 @@ def stream_hourly_sentiment(
         hours = job.workspace.keyed("hourly_sentiment", _HOUR, _HOUR_KEY)
 
         def add(requests: DataFrame, batch_id: int) -> None:
-            arrived = serving.hourly_sums(*_route(requests, data_dir))
+            arrived = serving.hourly_sums(*_route(requests, data_dir, output_dir))
             changed = (
                 arrived.withColumn("new", F.lit(True))
                 .unionByName(hours.read(), allowMissingColumns=True)
@@ -100,7 +101,9 @@ def _requests(job: StreamJob, data_dir: str) -> DataFrame:
     return drop_redelivered(job.read(data_dir, "score_requests"), "request_id")
 
 
-def _route(requests: DataFrame, data_dir: str) -> tuple[DataFrame, DataFrame]:
-    weights = read_table(requests.sparkSession, data_dir, "model_weights")
+def _route(
+    requests: DataFrame, data_dir: str, output_dir: str | None
+) -> tuple[DataFrame, DataFrame]:
+    weights = model_weights(requests.sparkSession, data_dir, output_dir)
     endpoints = read_table(requests.sparkSession, data_dir, "serving_endpoints")
     return serving.route(requests, endpoints, weights), weights

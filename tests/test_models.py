@@ -14,6 +14,7 @@ from statmill.models.classifiers import BatchClassifier
 from statmill.models.registry import SAMPLE_TEXTS, ModelRegistry
 from statmill.models.weights import DEFAULT_MODEL
 from statmill.plans import sentiment
+from statmill.plans.workflow import register_model
 from statmill.storage.workspace import Workspace
 from tests.support import (
     add_rows,
@@ -115,6 +116,21 @@ def test_a_stopped_or_broken_registration_leaves_no_version(spark, output_dir):
     assert_same_rows(registry.weights(), model("m", "11", WEIGHTS))
 
 
+def test_registered_versions_can_be_scored_with(spark, data_dir, output_dir):
+    add_rows(
+        data_dir,
+        review_texts=reviews(["easy"]),
+        model_weights=model("m", "1", WEIGHTS),
+        model_versions=[],
+        serving_endpoints=[],
+    )
+    for version in ("1", "2"):
+        register_model(spark, data_dir, output_dir)
+        scored = sentiment.score_texts(spark, data_dir, output_dir, "m", version)
+        assert rows_of(scored.select(F.round("score", 6), "version")) == [(0.731059, version)]
+    assert rows_of(sentiment.latest_model_version(spark, data_dir, output_dir)) == [("m", "2", 2)]
+
+
 def test_a_trained_model_predicts_held_out_texts(spark, data_dir, output_dir):
     draw = Random(0)
     labels = draw.choices(["POSITIVE", "NEGATIVE"], [2, 1], k=1000)

@@ -137,6 +137,6 @@ def test_plain_folders_list_hidden_and_empty_files_and_may_be_missing(spark, tmp
     for name, content in contents.items():
         (tmp_path / name).write_bytes(content)
     (tmp_path / "subfolder").mkdir()
-    listed = list_landed_files(spark, "unused", [str(tmp_path), str(tmp_path / "missing")])
+    listed = list_landed_files(spark, "unused", folders=[str(tmp_path), str(tmp_path / "missing")])
     sizes = {name: len(content) for name, content in contents.items()}
     assert dict(rows_of(listed.select("name", "n_bytes"))) == sizes

@@ -8,7 +8,9 @@ import onnxruntime
 import pytest
 from tokenizers import Tokenizer, models, pre_tokenizers, processors
 
+from statmill.errors import ModelError
 from statmill.models.transformer import transformer_classifier
+from statmill.plans.sentiment import score_with_transformer
 
 VOCABULARY = {"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "good": 3, "bad": 4}
 
@@ -58,3 +60,9 @@ def test_a_long_text_is_read_to_its_end(predict, network):
     assert sorted(network.windows) == [[1, 0, 0, 0, 2], [1, 3, 3, 2], [1, 4, 0, 0, 2]]
     assert labels.tolist() == ["POSITIVE"]
     assert scores == pytest.approx([1 / (1 + np.exp(-(2 * 4 - 1 * 5) / 14))])
+
+
+def test_an_incomplete_export_is_refused_before_any_task_runs(spark, tmp_path):
+    (tmp_path / "config.json").write_text("{}")
+    with pytest.raises(ModelError, match="model.onnx"):
+        score_with_transformer(spark, "unused", model_dir=str(tmp_path))

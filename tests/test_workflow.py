@@ -9,6 +9,7 @@ import pytest
 from statmill.errors import LoadError
 from statmill.models.registry import ModelRegistry
 from statmill.plans import workflow
+from statmill.plans.mirror import plan_mirror_sync
 from statmill.sources.transports import HttpTransport
 from statmill.storage.mirror import Mirror
 from statmill.storage.snapshots import SnapshotStore
@@ -88,6 +89,20 @@ def test_ingestion_sets_up_storage_and_is_idempotent(spark, data_dir, output_dir
     assert SnapshotStore(Workspace(spark, output_dir)).read().count() == 2
 
 
+def test_tasks_run_one_by_one_build_on_each_other(spark, data_dir, output_dir):
+    record_sources(data_dir)
+    add_rows(data_dir, landed_files=[(DIRECTORY, "stale.data.0.Current", at(0), CURRENT * 2)])
+    workflow.ingest_sources(spark, data_dir, output_dir)
+    stacked = workflow.analytics_reports(spark, data_dir, output_dir)
+    assert rows_of(stacked.select("report", "value", "mean_population")) == [
+        ("best_year", 2.0, None),
+        ("joined", 1.5, None),
+        ("stats", None, 110.0),
+    ]
+    plan = plan_mirror_sync(spark, data_dir, output_dir).select("n_landed", "n_new", "n_stale")
+    assert rows_of(plan) == [(1, 1, 0)]
+
+
 def test_reports_warn_when_no_rows_load(spark, data_dir, caplog):
     add_rows(data_dir, landed_files=[], population_file=[("population.json", at(0), POPULATION)])
     assert rows_of(workflow.analytics_reports(spark, data_dir).select("report")) == [("stats",)]
