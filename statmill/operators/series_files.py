@@ -1,7 +1,7 @@
 """Parsing and auditing the tab-separated time-series files that a table holds as `content`.
 
 Every file is read by its own header, so files whose columns are reordered, missing or added load
-together. Parsing is local to each file's row and needs no shuffle.
+together. An ordinary file is parsed where it is read; only the lines of large ones are shuffled.
 """
 
 from collections.abc import Sequence
@@ -9,6 +9,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statmill import settings
 from statmill.functions.cells import cast_double, is_unreadable
 
 # How the publisher names its time-series files, and each directory's current one.
@@ -35,15 +36,23 @@ def current_files(files: DataFrame) -> DataFrame:
 
 
 def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """Per file, its trimmed `header` names and the non-blank `lines` that follow the header."""
-    all_lines = F.split(F.replace(_text(), F.lit("\r"), F.lit("\n")), "\n")
-    not_blank = F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))
-    lines = F.col("lines")
-    return files.select(*keys, not_blank.alias("lines")).select(
-        *keys,
-        F.transform(_fields(F.get(lines, 0)), lambda name: F.trim(name)).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("lines"),
+    """Per file, its trimmed `header` names and the non-blank `lines` that follow the header.
+
+    A file of many `n_bytes` gives several such rows, spread over the cluster. Each tells in
+    `n_before` how many of the file's lines come before its own.
+    """
+    spark = files.sparkSession
+    is_large = F.col("n_bytes") > settings.max_file_bytes(spark)
+    step = settings.max_group_rows(spark)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(step))
+    pieces = (
+        _header_and_lines(files.where(is_large), keys)
+        .withColumn("n_before", F.explode_outer(starts))
+        .withColumn("lines", F.slice("lines", F.col("n_before") + 1, step))
+        .repartition(*keys, "n_before")
     )
+    whole = _header_and_lines(files.where(~is_large), keys).withColumn("n_before", F.lit(0))
+    return whole.unionByName(pieces)
 
 
 def has_value_column() -> Column:
@@ -64,6 +73,7 @@ def parse_lines(split: DataFrame, keys: Sequence[str]) -> DataFrame:
         *(_place(name).alias(place) for name, place in places.items()),
         F.size("header").alias("n_expected"),
         _other_places().alias("_others"),
+        "n_before",
         "lines",
     )
     # An outer explode, because for an inner one Spark would parse each file again just to filter.
@@ -83,7 +93,7 @@ def parse_lines(split: DataFrame, keys: Sequence[str]) -> DataFrame:
     )
     return lines.select(
         *keys,
-        (F.col("_index") + 1).cast("bigint").alias("row_no"),
+        (F.col("n_before") + F.col("_index") + 1).cast("bigint").alias("row_no"),
         *(cell.alias(name) for name, cell in cells.items()),
         is_corrupt.alias("is_corrupt"),
         F.size("_fields").alias("n_fields"),
@@ -135,6 +145,17 @@ def layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def _header_and_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    all_lines = F.split(F.replace(_text(), F.lit("\r"), F.lit("\n")), "\n")
+    not_blank = F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))
+    lines = F.col("lines")
+    return files.select(*keys, not_blank.alias("lines")).select(
+        *keys,
+        F.transform(_fields(F.get(lines, 0)), lambda name: F.trim(name)).alias("header"),
+        F.slice(lines, 2, F.size(lines)).alias("lines"),
+    )
+
+
 def _text() -> Column:
     return F.make_valid_utf8(F.col("content").cast("string"))
 

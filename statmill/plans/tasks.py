@@ -74,11 +74,12 @@ def load_files(
 ) -> DataFrame:
     """Parse time-series files into a stored table, and warn about the files that give nothing.
 
-    The warnings are counted while the table is written, so the files are read only once.
+    The warnings are counted while the table is written, so the files are parsed only once.
     """
+    is_start = F.col("n_before") == 0
     flaws = {
-        "Data files without rows": ~F.coalesce(F.array_size("lines") > 0, F.lit(False)),
-        "Data files without a value column": ~series_files.has_value_column(),
+        "Data files without rows": F.size("lines") == 0,
+        "Data files without a value column": is_start & ~series_files.has_value_column(),
     }
     metrics = [
         F.struct(F.count_if(flaw), F.min(F.when(flaw, F.col("url")))).alias(what)

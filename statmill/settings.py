@@ -6,6 +6,7 @@ They only choose between execution strategies. Results are the same for every va
 from pyspark.sql import SparkSession
 
 MAX_BROADCAST_BYTES = "spark.statmill.maxBroadcastBytes"
+MAX_FILE_BYTES = "spark.statmill.maxFileBytes"
 MAX_GROUP_ROWS = "spark.statmill.maxGroupRows"
 
 
@@ -14,6 +15,11 @@ def max_broadcast_bytes(spark: SparkSession) -> int:
     return int(spark.conf.get(MAX_BROADCAST_BYTES, str(32 * 1024 * 1024)))
 
 
+def max_file_bytes(spark: SparkSession) -> int:
+    """The size above which one file's lines are parsed by several tasks."""
+    return int(spark.conf.get(MAX_FILE_BYTES, str(16 * 1024 * 1024)))
+
+
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is spread over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))

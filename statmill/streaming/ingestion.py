@@ -67,7 +67,8 @@ def stream_load_series_files(
         def load(batch: DataFrame, _: int) -> None:
             newest = latest_per_key(batch, ["url"], RESPONSE_ORDER)
             unloaded = newer_than_stored(newest, editions.read(), ["url"], RESPONSE_ORDER)
-            with staged(unloaded, spark) as files:
+            sized = unloaded.withColumn("n_bytes", F.octet_length("content"))
+            with staged(sized, spark) as files:
                 keys = ["url", "response_id"]
                 parsed = series_files.parse_lines(series_files.split_files(files, keys), keys)
                 # Deleting by url also empties a file whose new edition has no rows. The editions

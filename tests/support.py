@@ -18,6 +18,7 @@ from statmill.sources.tables import SCHEMAS, table_path
 
 SPREAD_OUT = {
     settings.MAX_BROADCAST_BYTES: "0",
+    settings.MAX_FILE_BYTES: "300",
     settings.MAX_GROUP_ROWS: "3",
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }

@@ -2,7 +2,7 @@
 
 from statmill.plans import files
 from statmill.storage.workspace import Workspace
-from tests.support import add_rows, at, rows_of, sorted_rows
+from tests.support import add_rows, at, rows_of, session_settings, sorted_rows
 
 
 def land(data_dir, **contents):
@@ -31,11 +31,26 @@ def test_bad_bytes_are_replaced_and_quotes_mean_nothing(spark, data_dir):
     ]
 
 
-def test_files_that_give_nothing_are_logged(spark, data_dir, caplog):
-    land(data_dir, empty=b"", header=b"value\n", valueless=b"series_id\nA\n", good=b"value\n1\n")
-    assert files.load_series_files(spark, data_dir).count() == 2
-    assert "Data files without rows: 2" in caplog.text
-    assert "Data files without a value column: 2" in caplog.text
+def test_files_that_give_nothing_are_logged_once_each(spark, data_dir, caplog, either_route):
+    land(
+        data_dir,
+        empty=b"",
+        blank=b"\n" * 400,
+        header=b"value\n",
+        valueless=b"series_id\n" + b"A\n" * 200,
+        good=b"value\n1\n",
+    )
+    assert files.load_series_files(spark, data_dir).count() == 201
+    assert "Data files without rows: 3" in caplog.text
+    assert "Data files without a value column: 3" in caplog.text
+
+
+def test_a_large_file_is_parsed_by_several_tasks(spark, data_dir, spread_out):
+    content = "value\r\n" + "".join(f"{number}\r\n \n" for number in range(1, 201))
+    with session_settings(spark, {"spark.sql.adaptive.coalescePartitions.enabled": "false"}):
+        rows = files.load_series_files(spark, land(data_dir, a=content.encode()))
+    assert sorted(rows_of(rows.select("row_no", "value"))) == [(n, n) for n in range(1, 201)]
+    assert rows.select("_metadata.file_name").distinct().count() > 1
 
 
 def test_a_long_file_is_loaded_whole(spark, data_dir):
