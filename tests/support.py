@@ -59,7 +59,10 @@ def add_rows(data_dir, **tables) -> str:
         folder = Path(table_path(data_dir, name))
         folder.mkdir(parents=True, exist_ok=True)
         table = arrow_table(list(rows), SCHEMAS[name])
-        pq.write_table(table, folder / f"{uuid.uuid4().hex}.parquet")
+        # A running stream must not see the file before it is complete.
+        hidden = folder / f".{uuid.uuid4().hex}.parquet"
+        pq.write_table(table, hidden)
+        hidden.rename(folder / hidden.name[1:])
     return str(data_dir)
 
 

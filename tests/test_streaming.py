@@ -1,6 +1,8 @@
 """Streams give their batch result however rows are batched, and whenever the job is stopped."""
 
 import shutil
+import time
+from concurrent.futures import ThreadPoolExecutor
 from pathlib import Path
 
 import pytest
@@ -132,3 +134,26 @@ def test_copies_of_a_row_are_dropped_before_they_are_shuffled(spark, data_dir, o
     state = query.recentProgress[0].stateOperators[0]
     assert state.numRowsTotal == 2
     assert state.customMetrics["numDroppedDuplicateRows"] < 5
+
+
+def test_with_an_interval_a_job_follows_its_input_until_it_is_stopped(spark, data_dir, output_dir):
+    def add_answer(year):
+        body = f'{{"data": [{{"Year": {year}, "Population": 1}}]}}'
+        add_rows(data_dir, api_responses=[(year, "url", at(0), 200, body)])
+
+    add_answer(2013)
+    with ThreadPoolExecutor(1) as pool:
+        job = pool.submit(
+            ingestion.stream_population_upsert, spark, data_dir, output_dir, interval="1 second"
+        )
+        try:
+            while len(spark.streams.active) < 2 and not job.done():
+                time.sleep(0.1)
+            add_answer(2014)
+            for query in spark.streams.active:
+                query.processAllAvailable()
+            assert not job.done()
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert sorted(row.year for row in job.result().collect()) == [2013, 2014]
