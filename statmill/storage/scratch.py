@@ -2,7 +2,7 @@
 
 import tempfile
 import uuid
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,8 @@ from statmill.storage.filesystem import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 
+Store = Callable[[DataFrame], DataFrame]
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`.
@@ -40,10 +42,14 @@ def materialize(rows: DataFrame) -> DataFrame:
 
     Later steps then read only the columns they need and plan their joins with the true size.
     """
-    spark = rows.sparkSession
-    path = new_scratch_path(spark, "step")
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _stored(rows, new_scratch_path(rows.sparkSession, "step"))
+
+
+@contextmanager
+def scratch_steps(spark: SparkSession) -> Iterator[Store]:
+    """Give a function like `materialize` whose results are kept only for the `with` block."""
+    with temporary_folder(spark, f"{shared_folder(spark)}/statmill") as folder:
+        yield lambda rows: _stored(rows, folder.child(uuid.uuid4().hex))
 
 
 @contextmanager
@@ -62,3 +68,8 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     if spark.sparkContext.getCheckpointDir() is None:
         spark.sparkContext.setCheckpointDir(folder)
     return rows.checkpoint()
+
+
+def _stored(rows: DataFrame, path: str) -> DataFrame:
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
