@@ -7,24 +7,21 @@ from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from statmill.llm.corpus import ids_and_texts
-from statmill.llm.words import (
-    binary_column,
-    offsets_of,
-    owners_of,
-    split_words,
-    text_blocks,
-)
+from statmill.llm.words import binary_column, offsets_of, owners_of, split_words, text_blocks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 
 _ID = np.dtype("<u4")
+_ID_LISTS = pa.large_list(pa.uint32())
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_MAX_CACHED_WORDS = 400_000
-_WORDS_PER_CALL = 10_000
+_BLOCK_BYTES = 6 * 1024 * 1024
+_MAX_CACHED_WORDS = 1_500_000
+_TEXTS_PER_CALL = 500
 _SPACING_PROBE = " One two,  three\tfour\r\n5 6 's \x0b\x0ćé .\n"
 
 
@@ -44,11 +41,11 @@ def tokenize_pieces(
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches):
+        for block in text_blocks(batches, _BLOCK_BYTES):
             if "encoder" not in shared.value:
                 shared.value["encoder"] = Encoder(shared.value["definition"])
             ids, offsets = shared.value["encoder"].encode(block["text"])
-            ids = np.insert(ids, offsets[1:], end_id)
+            ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
             yield _pieces(block["doc_id"], ids, offsets + np.arange(len(offsets)), max_tokens)
 
     return ids_and_texts(documents).mapInArrow(cut, _PIECES)
@@ -63,33 +60,39 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._known: dict[str, bytes] = {}
-        whole, *words = self._ids([_SPACING_PROBE, *_SPACING_PROBE.split()])
-        self._by_word = whole == b"".join(words)
+        self._words = pa.array([], pa.string())
+        self._ids = self._encoded([])
+        whole, *words = self._encoded([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
+        self._by_word = whole == list(chain.from_iterable(words))
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and each text's offset in it."""
         if not self._by_word:
-            return _joined(self._ids(texts.to_pylist()))
+            lists = self._encoded(texts.to_pylist())
+            return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words = split_words(texts)
-        vocabulary = words.vocabulary.to_pylist()
-        if len(self._known) > _MAX_CACHED_WORDS:
-            self._known.clear()
-        new = [word for word in vocabulary if word not in self._known]
-        self._known.update(zip(new, self._ids(new)))
-        ids, offsets = _joined([self._known[word] for word in vocabulary])
-        return words.replaced(pa.LargeListArray.from_arrays(offsets, ids))
-
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        calls = (texts[at : at + _WORDS_PER_CALL] for at in range(0, len(texts), _WORDS_PER_CALL))
-        encode = self._tokenizer.encode_batch_fast
-        encodings = chain.from_iterable(encode(call, add_special_tokens=False) for call in calls)
-        return [np.array(encoding.ids, _ID).tobytes() for encoding in encodings]
-
-
-def _joined(lists: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
-    sizes = np.fromiter(map(len, lists), np.int64, len(lists)) // _ID.itemsize
-    return np.frombuffer(b"".join(lists), _ID), offsets_of(sizes)
+        vocabulary = words.vocabulary.cast(pa.string())
+        if len(self._words) > _MAX_CACHED_WORDS:
+            # The words that were met first tend to be the frequent ones.
+            kept = slice(_MAX_CACHED_WORDS // 2)
+            self._words, self._ids = self._words[kept], self._ids[kept]
+        # Hashing the block's few words and probing with the cache's many needs the smaller table.
+        matches = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
+        places = np.full(len(vocabulary), -1)
+        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
+        new = vocabulary.filter(places < 0)
+        places[places < 0] = len(self._words) + np.arange(len(new))
+        self._words = pa.concat_arrays([self._words, new])
+        self._ids = pa.concat_arrays([self._ids, self._encoded(new.to_pylist())])
+        return words.replaced(self._ids.take(places))
+
+    def _encoded(self, texts: list[str]) -> pa.Array:
+        lists = []
+        for at in range(0, len(texts), _TEXTS_PER_CALL):
+            some = texts[at : at + _TEXTS_PER_CALL]
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            lists.append(pa.array([encoding.ids for encoding in encodings], _ID_LISTS))
+        return pa.chunked_array(lists, _ID_LISTS).combine_chunks()
 
 
 def _pieces(

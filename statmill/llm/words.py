@@ -10,6 +10,8 @@ import xxhash
 
 # Tasks work on this much text at a time, which bounds their arrays unless one text is longer.
 BLOCK_BYTES = 2 * 1024 * 1024
+# Even an empty text needs some arrays of its own.
+_LEAST_ROW_BYTES = 512
 
 
 class Words(NamedTuple):
@@ -30,21 +32,23 @@ class Words(NamedTuple):
         return lists.flatten().to_numpy(), lists.offsets.to_numpy()[self.offsets].astype(np.int64)
 
 
-def block_ranges(texts: pa.Array, max_rows: int = 2048) -> Iterator[tuple[int, int]]:
-    """Cut the texts into consecutive blocks of about `BLOCK_BYTES`, as (first row, rows)."""
-    ends = np.cumsum(pc.binary_length(texts).to_numpy(), dtype=np.int64)
+def block_ranges(texts: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
+    """Cut the texts into consecutive blocks of about `n_bytes`, as (first row, rows)."""
+    ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES), dtype=np.int64)
     first = 0
     while first < len(texts):
-        limit = (ends[first - 1] if first else 0) + BLOCK_BYTES
-        n_rows = int(np.clip(np.searchsorted(ends, limit, "right") - first, 1, max_rows))
+        limit = (ends[first - 1] if first else 0) + n_bytes
+        n_rows = max(int(np.searchsorted(ends, limit, "right")) - first, 1)
         yield first, n_rows
         first += n_rows
 
 
-def text_blocks(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def text_blocks(
+    batches: Iterable[pa.RecordBatch], n_bytes: int = BLOCK_BYTES
+) -> Iterator[pa.RecordBatch]:
     """The same rows in batches whose `text` column fills at most one block."""
     for batch in batches:
-        for first, n_rows in block_ranges(batch["text"]):
+        for first, n_rows in block_ranges(batch["text"], n_bytes):
             yield batch.slice(first, n_rows)
 
 
