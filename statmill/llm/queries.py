@@ -3,16 +3,28 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.llm.arrays import total
 from statmill.llm.corpus import document_id, read_corpus_table
 from statmill.llm.exact_dedup import mark_exact_duplicates
+from statmill.llm.licenses import scan_licenses
 from statmill.llm.mixing import Mixture, mix_report
 from statmill.llm.near_dedup import Similarity, near_duplicate_classes
 from statmill.llm.packing import pack_pieces
+from statmill.llm.pii import KINDS, find_personal_data, train_pii_model
+from statmill.llm.pii_examples import planted_examples
+from statmill.llm.substring_dedup import remove_repeated_passages
 from statmill.llm.tokens import tokenize_pieces
 from statmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
+from statmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_urls, train_url_model
 
 SEQUENCE_TOKENS = 2048
 MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
+URL_RULES = (
+    Rule(BLOCK, "net", "/"),
+    Rule(ALLOW, "example.net", "/en/"),
+    Rule(BLOCK, "example.com", "/de/"),
+    Rule(ALLOW, "org", "/fr/"),
+)
 
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,6 +34,51 @@ def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     return pack_pieces(checksummed, SEQUENCE_TOKENS)
 
 
+def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much of every document repeats 50 bytes of an earlier one, and a digest of the rest."""
+    cleaned = remove_repeated_passages(_documents(spark, data_dir), min_bytes=50)
+    removed = total(F.transform("spans", lambda span: span["end"] - span["start"]))
+    return cleaned.select(
+        "doc_id",
+        "n_bytes",
+        removed.alias("n_removed"),
+        F.size("spans").cast("bigint").alias("n_spans"),
+        F.sha2("kept", 256).alias("kept_sha256"),
+    )
+
+
+def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document's base spans, counted by kind and digested, and all its spans as text."""
+
+    def listed(spans: Column) -> Column:
+        entries = F.transform(spans, lambda x: F.concat_ws(":", x["kind"], x["start"], x["end"]))
+        return F.array_join(entries, ",")
+
+    def counted(kind: str) -> Column:
+        return F.size(F.filter(base, lambda span: span["kind"] == kind)).cast("bigint")
+
+    documents = _documents(spark, data_dir)
+    found = find_personal_data(documents, train_pii_model(planted_examples(documents)))
+    base = F.filter("spans", lambda span: span["is_base"])
+    return found.select(
+        "doc_id",
+        *(counted(kind).alias(f"n_{kind}") for kind in KINDS),
+        F.sha2(listed(base), 256).alias("base_sha256"),
+        listed(F.col("spans")).alias("spans"),
+    )
+
+
+def document_licenses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The standard licence notices in every document."""
+    return scan_licenses(_documents(spark, data_dir))
+
+
+def url_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every page's verdict, by the rules or by trees trained on the crawl's own URLs."""
+    pages = read_corpus_table(spark, data_dir, "pages")
+    return judge_urls(pages, URL_RULES, train_url_model(label_urls(pages, URL_RULES)))
+
+
 def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every document's class of near copies, at 80% of their four-word shingles."""
     return near_duplicate_classes(_documents(spark, data_dir), Similarity(shingle_words=4))
