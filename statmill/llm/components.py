@@ -27,7 +27,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
             return nodes
         lifted = edges.join(nodes, F.col("low") == F.col("node"))
         lifted = lifted.select("high", F.col("component").alias("low"))
-        least = lifted.groupBy("high").agg(F.min("low").alias("least"))
+        least = store(lifted.groupBy("high").agg(F.min("low").alias("least")))
         hooked = lifted.join(least, "high").select(
             F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("end"),
             "least",

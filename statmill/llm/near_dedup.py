@@ -11,6 +11,8 @@ corpus, so its pairs are never listed. Instead:
    is compared exactly, in tiles of bounded size, except within its largest component.
 
 Every link is confirmed on the full sets, and one is lost only if its pair shares no band.
+Aggregates are stored before they are joined back to their rows: adaptive execution can split a hot
+key of a join only if neither side brings its partitioning along.
 """
 
 from collections.abc import Iterator
@@ -78,7 +80,7 @@ def _components(
     texts: DataFrame, sketched: DataFrame, similarity: Similarity, store: Store
 ) -> DataFrame:
     linkable = sketched.where("n_shingles > 0 AND doc_id IS NOT NULL")
-    firsts = linkable.groupBy("digest").agg(F.min("doc_id").alias("first"))
+    firsts = store(linkable.groupBy("digest").agg(F.min("doc_id").alias("first")))
     with_first = store(linkable.join(firsts, "digest").select("doc_id", "first", "bands"))
     copies = with_first.select("doc_id", "first")
 
@@ -90,7 +92,7 @@ def _components(
     sets = store(_with_sets(involved, similarity))
 
     settled = connected_components(copies.union(_leader_links(members, sets, similarity)), store)
-    unsettled = store(_in_open_buckets(members, settled))
+    unsettled = store(_in_open_buckets(members, settled, store))
     if unsettled.isEmpty():
         return settled
     more = _exact_links(sets.join(unsettled, "doc_id"), similarity, store)
@@ -143,12 +145,13 @@ def _leader_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -
     return counted.where(is_linked).select("doc_id", "leader")
 
 
-def _in_open_buckets(members: DataFrame, settled: DataFrame) -> DataFrame:
+def _in_open_buckets(members: DataFrame, settled: DataFrame, store: Store) -> DataFrame:
     """doc_id and component of the documents in buckets that span several components."""
     placed = members.join(settled, F.col("doc_id") == F.col("node"), "left").select(
         "bucket", "doc_id", F.coalesce("component", "doc_id").alias("component")
     )
-    return placed.join(_spanning(placed, "bucket"), "bucket").select("doc_id", "component").distinct()
+    in_open = placed.join(store(_spanning(placed, "bucket")), "bucket")
+    return in_open.select("doc_id", "component").distinct()
 
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
@@ -159,10 +162,9 @@ def _spanning(rows: DataFrame, key: str) -> DataFrame:
 
 def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Enough links between components to connect all similar sets among these documents."""
-    rare = store(_rarest_shingles(unsettled, similarity))
-    meeting = store(
-        rare.join(_spanning(rare, "shingle"), "shingle").select("doc_id", "component", "hub").distinct()
-    )
+    rare = store(_rarest_shingles(unsettled, similarity, store))
+    meeting = rare.join(store(_spanning(rare, "shingle")), "shingle")
+    meeting = store(meeting.select("doc_id", "component", "hub").distinct())
     clusters = connected_components(meeting.select("component", "hub"), store).toDF("component", "cluster")
     clustered = unsettled.join(meeting, "doc_id", "left_semi").join(clusters, "component")
 
@@ -179,21 +181,16 @@ def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) ->
     return tiles.groupBy("cluster", "left", "right").applyInArrow(compare, _LINKS)
 
 
-def _rarest_shingles(documents: DataFrame, similarity: Similarity) -> DataFrame:
+def _rarest_shingles(documents: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each set's prefix in one order by frequency, long enough that similar sets' prefixes meet.
 
     Shingles of a single document come first in that order and match nothing, so they only count
     against the prefix's length.
     """
-    size = F.size("shingles").cast("bigint")
-    holdings = documents.select(
-        "doc_id",
-        "component",
-        F.xxhash64("shingles").alias("version"),
-        F.ceil(size * similarity.percent / 100).alias("needed"),
-        F.explode("shingles").alias("shingle"),
-    )
-    frequencies = holdings.groupBy("shingle").count().where("count > 1")
+    needed = F.ceil(F.size("shingles").cast("bigint") * similarity.percent / 100)
+    sized = documents.withColumns({"version": F.xxhash64("shingles"), "needed": needed})
+    holdings = sized.select("doc_id", "component", "version", "needed", F.explode("shingles").alias("shingle"))
+    frequencies = store(holdings.groupBy("shingle").count().where("count > 1"))
     shared = holdings.join(frequencies, "shingle").groupBy("doc_id", "component", "version", "needed")
     ordered = shared.agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("ordered"))
     length = F.greatest(F.size("ordered") - F.col("needed") + 1, F.lit(0)).cast("int")
