@@ -2,23 +2,25 @@
 
 A series' last years give a baseline: its latest level, plus its usual growth, plus the quarter's
 usual seasonal swing, all as medians so that outliers do not count. A robust linear regression
-then learns from earlier years of all series how to correct that baseline. Everything is measured
+then learns from every earlier year of all series how to correct that baseline. Everything is measured
 in units of the series' mean absolute value, which lets large and small series share the model.
 """
 
-from pyspark.ml.functions import array_to_vector
-from pyspark.ml.regression import LinearRegression
+import numpy as np
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmill.functions.cells import finite_or_null, is_finite
+from statmill.functions.cells import finite_or_null
 from statmill.operators.quarterly import quarter_values, years_wide
 from statmill.storage.scratch import materialize
 
+# The features of an example look back this many years.
 _HISTORY_YEARS = 8
-_TRAINING_YEARS = 3
-_MIN_EXAMPLES = 100
 _N_FEATURES = 6
+# A ridge prior. With few examples it keeps the correction near zero; many outweigh it.
+_PRIOR_PRECISION = 10.0
+# Examples beyond this many times their series' scale would overflow the sums of squares.
+_LARGEST_RATIO = 1e100
 # Examples are weighted by one over their last error, which makes least squares minimise absolute
 # errors. This many refits are made, and errors count as at least the floor.
 _N_FITS = 4
@@ -35,7 +37,7 @@ def forecast(rows: DataFrame, year: int) -> DataFrame:
     training = (
         examples.where(F.col("year") < year)
         .withColumn("miss", miss)
-        .where(is_finite(F.col("miss")) & F.forall("features", is_finite))
+        .where(F.forall(F.array_append("features", F.col("miss")), _is_summable))
     )
     prediction = (F.col("baseline") + _learn_correction(training)) * F.col("scale")
     # Values near the limit of a double can overflow. Such a series just repeats its last year.
@@ -46,18 +48,16 @@ def forecast(rows: DataFrame, year: int) -> DataFrame:
 
 
 def _examples(wide: DataFrame, last_year: int) -> DataFrame:
-    """Per series, recent year and quarter: the actual value and what was known the year before."""
+    """Per series, year and quarter: the actual value and what was known the year before."""
     quarters = F.array(*quarter_values())
     magnitude = sum(F.coalesce(F.abs(value), F.lit(0.0)) for value in quarter_values())
     n_observed = sum(value.isNotNull().cast("int") for value in quarter_values())
     in_time = Window.partitionBy("series_id").orderBy("year")
-    first_base_year = last_year - 1 - _TRAINING_YEARS
     past = (
         wide.where(F.col("year") <= last_year)
         .select("series_id", "year", quarters.alias("values"), magnitude, n_observed)
         .toDF("series_id", "year", "values", "magnitude", "n_observed")
         .withColumn("scale", F.sum("magnitude").over(in_time) / F.sum("n_observed").over(in_time))
-        .where(F.col("year") > first_base_year - _HISTORY_YEARS)
         .withColumns(
             {
                 "history": F.collect_list(F.struct("year", "values")).over(
@@ -66,7 +66,7 @@ def _examples(wide: DataFrame, last_year: int) -> DataFrame:
                 "actuals": F.first("values").over(in_time.rangeBetween(1, 1)),
             }
         )
-        .where(F.col("year").between(first_base_year, last_year - 1))
+        .where(F.col("year") < last_year)
         .where(F.col("n_observed") == 4)
     )
     return _features(past)
@@ -121,25 +121,27 @@ def _features(past: DataFrame) -> DataFrame:
 
 
 def _learn_correction(training: DataFrame) -> Column:
-    """The expected miss of the baseline, as an expression over `features`."""
+    """The expected miss of the baseline, as an expression over `features`.
+
+    Each fit sums the weighted normal equations over all examples and solves those few numbers.
+    """
+    features = [F.col("features")[index] for index in range(_N_FEATURES)]
     correction = F.lit(0.0)
-    if training.count() < _MIN_EXAMPLES:
-        return correction
-    regression = LinearRegression(
-        labelCol="miss", weightCol="weight", fitIntercept=False, solver="normal", regParam=1e-6
-    )
     for _ in range(_N_FITS):
         error = F.greatest(F.abs(F.col("miss") - correction), F.lit(_ERROR_FLOOR))
-        weighted = training.select(
-            "miss",
-            array_to_vector(F.col("features")).alias("features"),
-            (1 / error).alias("weight"),
-        )
-        weights = regression.fit(weighted).coefficients
-        correction = sum(float(weights[i]) * F.col("features")[i] for i in range(_N_FEATURES))
+        products = [x * y / F.col("error") for x in features for y in (*features, F.col("miss"))]
+        sums = training.withColumn("error", error).agg(*map(F.sum, products)).first()
+        equations = np.array([total or 0.0 for total in sums]).reshape(_N_FEATURES, -1)
+        ridge = equations[:, :-1] + _PRIOR_PRECISION * np.eye(_N_FEATURES)
+        weights = np.linalg.lstsq(ridge, equations[:, -1])[0]
+        correction = sum(float(weight) * feature for weight, feature in zip(weights, features))
     return correction
 
 
+def _is_summable(ratio: Column) -> Column:
+    return F.abs(ratio) < _LARGEST_RATIO
+
+
 def _median(values: Column) -> Column:
     """The median of an array's non-null elements; null without any."""
 

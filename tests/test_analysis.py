@@ -94,6 +94,17 @@ def test_forecasts_are_finite_and_blind_to_their_own_year(spark):
     assert_same_rows(forecast(frame(spark, past + future, CLEAN), 2023).drop("actual"), blind)
 
 
+def test_the_earliest_years_shape_the_fit_however_few_examples_there_are(spark):
+    recent = [row for n in range(3) for row in quarters("S", 2020 + n, [10.0 + 2 * n] * 4)]
+    # Another series, long ago, whose growth kept doubling.
+    early = [row for n in range(6) for row in quarters("old", 1995 + n, [2.0**n] * 4)]
+    alone, taught = (
+        forecast(frame(spark, rows, CLEAN), 2023).first().forecast
+        for rows in (recent, recent + early)
+    )
+    assert taught > alone + 0.5
+
+
 def test_clusters_are_tight_and_their_distances_right(spark, sample_dir):
     profiles = {}
     for series_id, values in observed(sample_dir).items():
