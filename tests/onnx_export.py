@@ -1,8 +1,6 @@
-"""A stand-in for the pretrained transformer, whose weights are not available offline.
+"""A tiny ONNX export, made up for the tests: it looks up each token's weight and sums them.
 
-It is NOT a transformer: its graph looks up each token's weight in `model_weights` and sums them.
-But it is a real ONNX export with a real tokenizer and a transformer's inputs and outputs, so the
-library's job runs on it exactly as it would on the pretrained model.
+It is no transformer, but it has a real tokenizer and a transformer's inputs and outputs.
 """
 
 import json
@@ -10,30 +8,15 @@ from collections.abc import Mapping, Sequence
 
 import numpy as np
 from pyarrow import fs
-from pyspark.sql import DataFrame, SparkSession
+from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
 
-from statmill.errors import ModelError
 from statmill.functions.sentiment import NEGATIVE, POSITIVE
-from statmill.models.weights import DEFAULT_MODEL, DEFAULT_VERSION, weights_of
-from statmill.operators.joins import fits_broadcast
-from statmill.plans import sentiment
-from statmill.sources.tables import read_table
-from statmill.storage.scratch import new_scratch_path
 
 _SPECIAL_TOKENS = ("[UNK]", "[CLS]", "[SEP]")
 # ONNX's codes for tensor element types.
 _FLOAT, _INT64 = 1, 7
 
 
-def score_with_transformer(spark: SparkSession, sf_dir: str) -> DataFrame:
-    weights = weights_of(read_table(spark, sf_dir, "model_weights"), DEFAULT_MODEL, DEFAULT_VERSION)
-    if not fits_broadcast(weights):
-        raise ModelError("The weights are too large for one model file")
-    model_dir = new_scratch_path(spark, "export")
-    write_export(model_dir, dict(weights.collect()))
-    return sentiment.score_with_transformer(spark, sf_dir, model_dir=model_dir)
-
-
 def write_export(folder: str, weights: Mapping[str, float]) -> None:
     vocabulary = [*_SPECIAL_TOKENS, *sorted(weights)]
     contents = {
@@ -49,8 +32,6 @@ def write_export(folder: str, weights: Mapping[str, float]) -> None:
 
 
 def _tokenizer(vocabulary: Sequence[str]) -> bytes:
-    from tokenizers import Regex, Tokenizer, models, normalizers, pre_tokenizers, processors
-
     ids = {token: index for index, token in enumerate(vocabulary)}
     tokenizer = Tokenizer(models.WordLevel(ids, unk_token="[UNK]"))
     tokenizer.normalizer = normalizers.Lowercase()

@@ -11,6 +11,8 @@ from tokenizers import Tokenizer, models, pre_tokenizers, processors
 from statmill.errors import ModelError
 from statmill.models.transformer import transformer_classifier
 from statmill.plans.sentiment import score_with_transformer
+from tests.onnx_export import write_export
+from tests.support import add_rows, at, sorted_rows
 
 VOCABULARY = {"[UNK]": 0, "[CLS]": 1, "[SEP]": 2, "good": 3, "bad": 4}
 
@@ -66,3 +68,13 @@ def test_an_incomplete_export_is_refused_before_any_task_runs(spark, tmp_path):
     (tmp_path / "config.json").write_text("{}")
     with pytest.raises(ModelError, match="model.onnx"):
         score_with_transformer(spark, "unused", model_dir=str(tmp_path))
+
+
+def test_an_export_runs_on_the_executors_and_reads_long_texts_to_their_end(spark, tmp_path):
+    write_export(str(tmp_path / "model"), {"good": 1.0, "bad": -1.0})
+    texts = ["good " + "so " * 5000 + "bad " * 9, "Good, good, bad.", None]
+    data_dir = add_rows(tmp_path, review_texts=[(n, at(0), t, None) for n, t in enumerate(texts)])
+    scored = score_with_transformer(spark, data_dir, model_dir=str(tmp_path / "model"))
+    long, short, missing = sorted_rows(scored)
+    assert long[1] == "NEGATIVE" and missing[1:3] == (None, None)
+    assert short[1:3] == ("POSITIVE", pytest.approx(1 / (1 + np.exp(-1))))
