@@ -12,10 +12,9 @@ from statmill.functions.clock import utc_now
 from statmill.functions.sentiment import confidence_of, label_of
 from statmill.functions.versions import version_after, version_number
 from statmill.models.weights import MODEL_KEY, weigh_by_every_model
-from statmill.notices import notify
+from statmill.notices import log, notify
 from statmill.operators.joins import lookup_join
 from statmill.sources.tables import SCHEMAS
-from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 # Every model is tried on these before it is registered; they are stored as its input example.
@@ -47,10 +46,13 @@ class ModelRegistry:
 
     A registration writes its artifacts first and its registry rows last, all under one run id.
     Artifacts count only through a registry row with that id, so a stop leaves no half version.
+    Only what is registered here is stored. The `given` versions, registered elsewhere, are read
+    afresh each time, so a number that they have taken since is never handed out again.
     """
 
-    def __init__(self, workspace: Workspace):
+    def __init__(self, workspace: Workspace, given: DataFrame | None = None):
         self._spark = workspace.spark
+        self._given = given
         self._versions = workspace.log("models/versions", SCHEMAS["model_versions"])
         self._cards = workspace.log("models/cards", _CARD)
         self._weights = workspace.log("models/weights", _WEIGHT)
@@ -58,18 +60,18 @@ class ModelRegistry:
     def exists(self) -> bool:
         return self._versions.exists()
 
-    def adopt(self, versions: DataFrame) -> None:
-        """Start from an existing list of versions, unless the registry already has its own."""
-        if not self.exists():
-            self._versions.append(versions)
-
     def versions(self) -> DataFrame:
-        return self._versions.read()
+        """Each version once. Should both sides have taken a number, it means the one stored here."""
+        own = self._versions.read()
+        if self._given is None:
+            return own
+        others = self._given.join(own, list(MODEL_KEY), "left_anti") if self.exists() else self._given
+        return own.unionByName(others)
 
     def weights(self) -> DataFrame:
         """The weights of the versions registered here, in the shape of `model_weights`."""
         key = [*MODEL_KEY, "run_id"]
-        registered = self._cards.read().join(self.versions(), key, "left_semi").select(*key)
+        registered = self._cards.read().join(self._versions.read(), key, "left_semi").select(*key)
         return lookup_join(self._weights.read(), registered, key, "left_semi").drop("run_id")
 
     def register(self, weights: DataFrame) -> DataFrame:
@@ -115,15 +117,16 @@ class ModelRegistry:
         texts = self._spark.range(1).select(F.explode(F.lit(list(SAMPLE_TEXTS))).alias("text"))
         samples = texts.withColumn("sample", F.col("text"))
         candidates = weights.withColumn("version", F.lit("candidate"))
-        trials = materialize(weigh_by_every_model(samples, candidates))
         z = F.col("z")
-        broken = trials.where(~is_finite(z)).select("model_name").first()
-        if broken:
-            raise ModelError(f"{broken.model_name} gives no finite score for a sample text")
-        verdicts = trials.select(
-            "model_name", "sample", label_of(z).alias("label"), confidence_of(z).alias("score")
+        verdict = F.struct("model_name", "sample", label_of(z).alias("label"), confidence_of(z).alias("score"))
+        broken, example = (
+            weigh_by_every_model(samples, candidates)
+            .agg(F.min(F.when(~is_finite(z), F.col("model_name"))), F.min(F.to_json(verdict)))
+            .first()
         )
-        notify(verdicts, "Sample predictions", logging.INFO)
+        if broken:
+            raise ModelError(f"{broken} gives no finite score for a sample text")
+        log.info("A sample prediction: %s", example)
 
 
 def _greatest_numbers(versions: DataFrame) -> DataFrame:

@@ -79,8 +79,14 @@ def home_population(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 def model_versions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """The given model versions, and those that were registered since."""
-    registry = _registry(spark, output_dir)
-    return registry.versions() if registry else read_table(spark, data_dir, "model_versions")
+    if not output_dir:
+        return read_table(spark, data_dir, "model_versions")
+    return open_registry(Workspace(spark, output_dir), data_dir).versions()
+
+
+def open_registry(workspace: Workspace, data_dir: str) -> ModelRegistry:
+    """The workspace's registry, on top of the given model versions."""
+    return ModelRegistry(workspace, read_table(workspace.spark, data_dir, "model_versions"))
 
 
 def model_weights(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -7,11 +7,11 @@ from statmill.errors import ModelError
 from statmill.models import evaluation, monitoring, serving, training
 from statmill.models.classifiers import Classifier, WeightsClassifier, score_text
 from statmill.models.predictions import PredictionStore
-from statmill.models.registry import ModelRegistry, latest_versions
+from statmill.models.registry import latest_versions
 from statmill.models.transformer import EXPORT_FILES, transformer_classifier
 from statmill.models.weights import DEFAULT_MODEL, DEFAULT_VERSION, greatest_version, weights_of
 from statmill.notices import log
-from statmill.plans.inputs import model_versions, model_weights
+from statmill.plans.inputs import model_versions, model_weights, open_registry
 from statmill.sources.tables import read_table
 from statmill.storage.filesystem import Folder
 from statmill.storage.workspace import Workspace
@@ -162,8 +162,7 @@ def train_sentiment_model(
     is_held_out = F.col("text_id") % hold_out_every == 0
     weights = training.train_naive_bayes(evaluation.labelled_texts(texts.where(~is_held_out)))
 
-    registry = ModelRegistry(workspace)
-    registry.adopt(read_table(spark, data_dir, "model_versions"))
+    registry = open_registry(workspace, data_dir)
     version = registry.register(weights.withColumn("model_name", F.lit(model_name))).first().version
 
     classifier = WeightsClassifier.load(registry.weights(), model_name, version)

@@ -14,6 +14,7 @@ from statmill.plans.inputs import (
     home_population,
     home_snapshot,
     landed_files,
+    open_registry,
     recorded_transport,
 )
 from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch_texts
@@ -102,7 +103,7 @@ def register_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
     Endpoints are not touched: they stay on the versions that they are pinned to.
     """
-    registry = ModelRegistry(Workspace(spark, output_dir))
+    registry = open_registry(Workspace(spark, output_dir), data_dir)
     return registry.overview(_register(registry, spark, data_dir))
 
 
@@ -119,7 +120,7 @@ def _run_tasks(
     records = load_records(home, require_data=False)
     done = tasks.analyse(workspace, Mirror(workspace).files(), records, schema)
     log.info("Task 4 of 4: model registration")
-    _register(ModelRegistry(workspace), workspace.spark, data_dir)
+    _register(open_registry(workspace, data_dir), workspace.spark, data_dir)
     return done.best_year.orderBy("series_id")
 
 
@@ -134,5 +135,4 @@ def _recorded_sources(spark: SparkSession, data_dir: str) -> tasks.Sources:
 
 
 def _register(registry: ModelRegistry, spark: SparkSession, data_dir: str) -> DataFrame:
-    registry.adopt(read_table(spark, data_dir, "model_versions"))
     return tasks.register_pretrained(registry, read_table(spark, data_dir, "model_weights"))

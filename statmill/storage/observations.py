@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from statmill.operators.reports import OBSERVATION_COLUMNS, OBSERVATION_KEY
 from statmill.operators.revisions import RELEASE_ORDER, archive_values, last_revisions
+from statmill.storage.scratch import staged
 from statmill.storage.workspace import Workspace
 
 _SCHEMA = (
@@ -20,11 +21,31 @@ class ObservationStore:
         self._table = workspace.keyed("observations", _SCHEMA, OBSERVATION_KEY)
 
     def adopt(self, rows: DataFrame) -> None:
-        """Start from the archive's cleaned rows, unless the table has been written."""
+        """Take in the archive's cleaned rows. Later calls write only the keys that have changed.
+
+        A revision that was applied keeps its value. A key that has left the archive goes, unless
+        it has a revision.
+        """
+        archive = archive_values(rows).withColumn("in_archive", F.lit(True))
         if not self._table.exists():
-            origin = {"in_archive": F.lit(True), "archive_value": F.col("value")}
             unrevised = {name: F.lit(None) for name in RELEASE_ORDER}
-            self._table.replace(archive_values(rows).withColumns({**origin, **unrevised}))
+            self._table.replace(archive.withColumns({"archive_value": F.col("value"), **unrevised}))
+            return
+        stored = self._table.read().select(
+            *OBSERVATION_KEY,
+            *RELEASE_ORDER,
+            F.col("value").alias("stored_value"),
+            F.when(F.col("in_archive"), F.struct("archive_value")).alias("known"),
+        )
+        both = archive.join(stored, list(OBSERVATION_KEY), "full").withColumn("archive_value", F.col("value"))
+        now = F.when(F.col("in_archive"), F.struct("archive_value"))
+        is_revised = F.col("revision_id").isNotNull()
+        changes = both.where(~now.eqNullSafe(F.col("known"))).fillna(False, ["in_archive"])
+        current = F.when(is_revised, F.col("stored_value")).otherwise(F.col("value"))
+        with staged(changes.withColumn("value", current), rows.sparkSession) as changed:
+            if not changed.isEmpty():
+                stays = F.col("in_archive") | is_revised
+                self._table.upsert(changed.where(stays), deleted=changed.where(~stays))
 
     def apply(self, revisions: DataFrame) -> None:
         """Upsert each observation's last revision, unless it or a later one is stored already."""

@@ -98,8 +98,8 @@ def test_merging_predictions_again_or_after_a_stop_changes_nothing(spark, hostil
 
 
 def test_a_stopped_or_broken_registration_leaves_no_version(spark, output_dir):
-    registry = ModelRegistry(Workspace(spark, output_dir))
-    registry.adopt(frame(spark, [("m", v, at(0), None) for v in ("9", "10")], "model_versions"))
+    given = frame(spark, [("m", v, at(0), None) for v in ("9", "10")], "model_versions")
+    registry = ModelRegistry(Workspace(spark, output_dir), given)
 
     def register(weights):
         candidate = frame(spark, model("m", "", weights), "model_weights")

@@ -9,6 +9,7 @@ import pytest
 from statmill.errors import LoadError
 from statmill.models.registry import ModelRegistry
 from statmill.plans import workflow
+from statmill.plans.inputs import model_versions
 from statmill.plans.mirror import plan_mirror_sync
 from statmill.sources.transports import HttpTransport
 from statmill.storage.mirror import Mirror
@@ -58,7 +59,11 @@ def test_a_restart_finishes_the_work_without_downloading_again(spark, data_dir,
     assert rows_of(spark.table("restarted.series_population")) == [
         ("PRS30006032", "2013", "Q01", 1.5, 100)
     ]
-    assert registered(spark, output_dir) == [("10",), ("9",)]
+    assert registered(spark, output_dir) == [("10",)]
+    assert sorted_rows(model_versions(spark, data_dir, output_dir).select("version")) == [
+        ("10",),
+        ("9",),
+    ]
 
 
 def test_a_failed_task_stops_the_later_ones(spark, data_dir, output_dir):
