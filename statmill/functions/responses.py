@@ -43,6 +43,19 @@ def data_elements(body: Column) -> Column:
     return F.from_json(body, "data array<string>", _STRICT_JSON)["data"]
 
 
+def data_objects(body: Column) -> Column:
+    """`data_elements` with null in place of each element that is not an object.
+
+    As text, a string element has lost its quotes and may look like an object. Its variant cannot.
+    """
+
+    def if_object(text: Column, value: Column) -> Column:
+        return F.when(text.startswith("{") & ~F.schema_of_variant(value).eqNullSafe("STRING"), text)
+
+    values = F.from_json(body, "data array<variant>", _STRICT_JSON)["data"]
+    return F.zip_with(data_elements(body), F.coalesce(values, F.array()), if_object)
+
+
 def data_records(body: Column, fields: str) -> Column:
     """The elements of the `data` array as structs of the given text or variant fields.
 
@@ -50,5 +63,5 @@ def data_records(body: Column, fields: str) -> Column:
     is parsed a second time, element by element.
     """
     at_once = F.from_json(body, f"data array<struct<{fields}>>", _STRICT_JSON)["data"]
-    one_by_one = F.transform(data_elements(body), lambda text: F.from_json(text, fields))
+    one_by_one = F.transform(data_objects(body), lambda text: F.from_json(text, fields))
     return F.coalesce(at_once, one_by_one)

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.functions.sentiment import confidence_of, label_of
-from statmill.models.weights import weigh, weights_of
+from statmill.models.weights import weigh_each, weights_of
 
 Predictor = Callable[[list[str]], tuple[Sequence[str], Sequence[float]]]
 
@@ -37,7 +37,7 @@ class WeightsClassifier:
     def classify(self, texts: DataFrame) -> DataFrame:
         z = F.col("z")
         verdicts = {"label": label_of(z), "score": confidence_of(z)}
-        return weigh(texts, self.weights).withColumns(verdicts).drop("z")
+        return weigh_each(texts, self.weights).withColumns(verdicts).drop("z")
 
 
 @dataclass(frozen=True)

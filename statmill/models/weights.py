@@ -72,6 +72,15 @@ def weigh(texts: DataFrame, weights: DataFrame, on: Sequence[str] = ()) -> DataF
     return weighted.groupBy(*_keys(texts)).agg(total_weight().alias("z"))
 
 
+def weigh_each(texts: DataFrame, weights: DataFrame) -> DataFrame:
+    """Like `weigh`, but with one row for every row of `texts`, even if its other columns repeat."""
+    told_apart = texts.withColumn("_digest", F.xxhash64("text"))
+    weighted = weighted_tokens(told_apart, weights.select("token", "weight"))
+    n_copies = F.count_if(F.coalesce(F.col("token") == BIAS_TOKEN, F.lit(True))).cast("int")
+    sums = weighted.groupBy(*_keys(told_apart)).agg(F.array_repeat(total_weight(), n_copies).alias("z"))
+    return sums.select(*_keys(texts), F.explode("z").alias("z"))
+
+
 def weigh_by_every_model(texts: DataFrame, weights: DataFrame) -> DataFrame:
     """Each non-null text's `z` under each model version, from one pass over the texts.
 

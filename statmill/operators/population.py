@@ -11,6 +11,7 @@ from statmill.errors import LoadError
 from statmill.functions.cells import cast_integral
 from statmill.functions.responses import (
     data_elements,
+    data_objects,
     data_records,
     is_complete_json,
     is_good_answer,
@@ -185,7 +186,7 @@ def revised_figures(responses: DataFrame) -> DataFrame:
 
 def infer_fields(snapshots: DataFrame) -> DataFrame:
     """Per url and record field: its narrowest type, and how often it is present and null."""
-    records = snapshots.select("url", F.explode(data_elements(F.col("body"))).alias("record"))
+    records = snapshots.select("url", F.explode(data_objects(F.col("body"))).alias("record"))
     # A variant tells a string from a number, and the text tells 110 from 110.0.
     values = F.from_json("record", "map<string,variant>")
     texts = F.from_json("record", "map<string,string>")

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statmill.definitions import with_views
 from statmill.errors import ModelError
-from statmill.models.classifiers import BatchClassifier
+from statmill.models.classifiers import BatchClassifier, WeightsClassifier, score_text
 from statmill.models.registry import SAMPLE_TEXTS, ModelRegistry
 from statmill.models.weights import DEFAULT_MODEL
 from statmill.plans import sentiment
@@ -189,3 +189,11 @@ def test_calibration_and_auc_need_both_labels(spark, data_dir, labels):
         ("m", "1", n_texts, None, None, None)
     ]
     assert sentiment.evaluate_model_versions(spark, data_dir).first().auc is None
+
+
+def test_rows_that_share_a_key_keep_their_own_predictions(spark, either_route):
+    texts = [("u1", "great"), ("u1", "bad"), ("u1", "bad"), ("u1", None), ("u1", None)]
+    weights = frame(spark, [("great", 1.0), ("bad", -2.0)], "token string, weight double")
+    rows = frame(spark, texts, "user string, text string")
+    labels = score_text(rows, WeightsClassifier(weights, "1"), ["user"]).groupBy("label").count()
+    assert dict(rows_of(labels)) == {"POSITIVE": 1, "NEGATIVE": 2, None: 2}

@@ -49,3 +49,14 @@ def test_inferred_types_follow_how_the_numbers_are_written(spark, data_dir):
     fields = population.infer_population_schema(spark, data_dir).select("field_name", "field_type")
     expected = {"a": "bigint", "b": "double", "c": "double", "d": "string", "e": "bigint"}
     assert dict(rows_of(fields)) == expected
+
+
+def test_a_string_that_holds_json_is_not_a_record(spark, data_dir):
+    disguised = json.dumps({"Year": 2014, "Population": 9, "Extra": 1})
+    body = json.dumps({"data": [{"Year": 2013, "Population": 100}, disguised]})
+    add_rows(data_dir, api_responses=[(1, "u", at(0), 200, body)])
+    records = population.load_population(spark, data_dir).select("position", "year", "population")
+    assert sorted_rows(records) == [(0, 2013, 100), (1, None, None)]
+    fields = population.infer_population_schema(spark, data_dir).select("field_name", "n_present")
+    assert sorted_rows(fields) == [("Population", 1), ("Year", 1)]
+    assert rows_of(population.check_api_responses(spark, data_dir)) == [(1, "ok", 2, 1, 0)]
