@@ -1,8 +1,9 @@
 """Log messages about sets of rows, which may be of any size."""
 
 import logging
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 log = logging.getLogger("statmill")
@@ -10,21 +11,54 @@ log = logging.getLogger("statmill")
 _MAX_EXAMPLES = 5
 
 
+class Tally:
+    """Counts kinds of rows, and picks at most five of each, during an action that runs anyway.
+
+    Each kind is named by its log message and given as a condition and the columns to show.
+    """
+
+    def __init__(self, kinds: Mapping[str, tuple[Column, Sequence[str]]]):
+        self._kinds = kinds
+        self._observations: list[Observation] = []
+
+    def watch(self, rows: DataFrame) -> DataFrame:
+        """The same rows. They must be computed by exactly one action before the tally is read."""
+        metrics = [_metric(*kind).alias(what) for what, kind in self._kinds.items()]
+        self._observations.append(Observation())
+        return rows.observe(self._observations[-1], *metrics)
+
+    def found(self, what: str) -> tuple[int, list[str]]:
+        # Spark reports nothing for rows that it could tell were empty without reading them.
+        seen = [metrics[what] for o in self._observations if what in (metrics := o.get)]
+        examples = sorted(example for _, some in seen for example in some if example)
+        return sum(n_rows for n_rows, _ in seen), examples[:_MAX_EXAMPLES]
+
+    def log(self, level: int = logging.WARNING) -> None:
+        for what in self._kinds:
+            n_rows, examples = self.found(what)
+            if n_rows:
+                log.log(level, "%s: %d, for example %s", what, n_rows, ", ".join(examples))
+
+
 def count_with_examples(rows: DataFrame) -> tuple[int, list[str]]:
-    """Count the rows and pick at most five of them, as JSON, in a single pass."""
-    shown = F.to_json(F.struct("*"))
-    slots = (
-        rows.select(shown.alias("example"))
-        .groupBy(F.pmod(F.xxhash64("example"), F.lit(_MAX_EXAMPLES)))
-        .agg(F.count("*").alias("n_rows"), F.min("example").alias("example"))
-        .collect()
-    )
-    return sum(slot.n_rows for slot in slots), sorted(slot.example for slot in slots)
-
-
-def notify(rows: DataFrame, what: str, level: int = logging.WARNING) -> int:
-    """Log how many rows there are, with examples, unless there are none. Returns the count."""
-    n_rows, examples = count_with_examples(rows)
-    if n_rows:
-        log.log(level, "%s: %d, for example %s", what, n_rows, ", ".join(examples))
-    return n_rows
+    """Count the rows and pick at most five of them, as JSON, in one job without a shuffle."""
+    return _tallied(rows, "Rows").found("Rows")
+
+
+def notify(rows: DataFrame, what: str, level: int = logging.WARNING) -> None:
+    """Log how many rows there are, with examples. Costs nothing while the level is off."""
+    if log.isEnabledFor(level):
+        _tallied(rows, what).log(level)
+
+
+def _tallied(rows: DataFrame, what: str) -> Tally:
+    tally = Tally({what: (F.lit(True), ["*"])})
+    tally.watch(rows).write.format("noop").mode("overwrite").save()
+    return tally
+
+
+def _metric(condition: Column, columns: Sequence[str]) -> Column:
+    shown = F.when(condition, F.to_json(F.struct(*columns)))
+    slot = F.pmod(F.xxhash64(shown), F.lit(_MAX_EXAMPLES))
+    examples = (F.min(F.when(slot == number, shown)) for number in range(_MAX_EXAMPLES))
+    return F.struct(F.count_if(condition), F.array(*examples))

@@ -1,6 +1,7 @@
 """Jobs for sources that lie in ordinary files instead of in the input tables.
 
-A path may name one file, a folder or a pattern. Delimited files read together share one header.
+A path may name one file, a folder or a pattern. Delimited files read together must share one
+header, which is checked.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -12,7 +13,9 @@ from statmill.operators import cleaning
 from statmill.operators.population import typed_records
 from statmill.operators.series_files import REQUIRED_COLUMNS
 from statmill.plans import tasks
-from statmill.sources.files import scan_delimited, scan_json
+from statmill.plans.inputs import ROW_INDEX
+from statmill.sources.files import scan_delimited, scan_json_records
+from statmill.storage.scratch import own_scratch
 from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
 
 
@@ -43,9 +46,10 @@ def check_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
 def load_json_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
     """Flatten JSON envelopes into their records, with whatever fields those turn out to have.
 
-    `Year` and `Population` become whole numbers. Pretty-printed files need `multi_line`.
+    `Year` and `Population` become whole numbers. Pretty-printed files need `multi_line`. Broken
+    documents and stray elements are logged, and spoil nothing else.
     """
-    return typed_records(cleaning.explode_records(scan_json(spark, path, multi_line=multi_line)))
+    return typed_records(scan_json_records(spark, path, multi_line))
 
 
 def report_from_files(
@@ -62,10 +66,12 @@ def report_from_files(
     records = load_json_records(spark, population_path).select(
         F.col("Year").alias("year"), F.col("Population").alias("population")
     )
-    rows = load_delimited(spark, series_path)
-    missing = [name for name in REQUIRED_COLUMNS if name not in rows.columns]
-    if missing:
-        raise LoadError(f"Cannot report on {series_path}: it lacks the columns {missing}")
     workspace = Workspace(spark, output_dir)
-    workspace.ensure_namespace(schema)
-    return tasks.publish_reports(workspace, rows, records, schema).stacked()
+    with own_scratch(spark):
+        rows = load_delimited(spark, series_path)
+        missing = [name for name in REQUIRED_COLUMNS if name not in rows.columns]
+        if missing:
+            raise LoadError(f"Cannot report on {series_path}: it lacks the columns {missing}")
+        workspace.ensure_namespace(schema)
+        numbered = rows.withColumn(ROW_INDEX, F.col("_metadata.row_index"))
+        return tasks.publish_reports(workspace, numbered, records, schema, [ROW_INDEX]).stacked()

@@ -4,15 +4,18 @@ from collections.abc import Iterator, Sequence
 
 import pyarrow as pa
 from pyarrow import fs
+from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType
 
 from statmill.errors import LoadError
+from statmill.functions.responses import data_objects, is_complete_json, one_line_json
+from statmill.notices import Tally
 from statmill.operators.cleaning import CORRUPT_RECORD
 from statmill.sources.tables import SCHEMAS
-from statmill.storage.scratch import materialize
+from statmill.storage.scratch import materialize, new_scratch_path
 
 _ENTRIES = "dir_url string, name string, landed_at timestamp_ntz"
 
@@ -20,6 +23,7 @@ _ENTRIES = "dir_url string, name string, landed_at timestamp_ntz"
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
     """Read delimited files that share one header, every cell as text, in parallel splits.
 
+    A file with another header is a `LoadError`, since its cells would land in the wrong columns.
     A line with too few or too many fields stays, padded or cut, and `_corrupt_record` holds its
     raw text. The scan is stored first: Spark's CSV reader overlooks malformed lines when a
     query needs only some of the columns, and parsing text once is cheaper than for every report.
@@ -33,7 +37,12 @@ def scan_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame
     if not names:
         return spark.createDataFrame([], schema)
     reader = spark.read.schema(schema).options(**options, columnNameOfCorruptRecord=CORRUPT_RECORD)
-    return materialize(reader.csv(path))
+    try:
+        return materialize(reader.csv(path, enforceSchema=False))
+    except Py4JJavaError as error:
+        if "CSV header" not in str(error):
+            raise
+        raise LoadError(f"The files in {path} do not all have the header {names}") from error
 
 
 def scan_json(
@@ -41,7 +50,8 @@ def scan_json(
 ) -> DataFrame:
     """Read JSON documents: one per line, or one per file with `multi_line`.
 
-    Without a schema, an extra pass over the files infers the nested one.
+    Without a schema, an extra pass over the files infers the nested one, and a broken document
+    stays as a row with its text in `_corrupt_record`.
     """
     try:
         documents = spark.read.json(path, schema=schema, multiLine=multi_line)
@@ -52,6 +62,40 @@ def scan_json(
     return documents
 
 
+def scan_json_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+    """The records in the `data` arrays of JSON envelopes, under the schema that they turn out to have.
+
+    Broken documents and envelopes without such an array are counted and logged. An element that is
+    not an object is logged too, and gives a row of nulls. The records are stored one to a line
+    first, so that neither can spoil the schema of the rest.
+    """
+    try:
+        lines = spark.read.text(path, wholetext=multi_line).toDF("document")
+    except AnalysisException as error:
+        raise LoadError(f"Cannot load JSON from {path}") from error
+    document, records = F.col("document"), F.col("records")
+    is_whole = F.col("is_whole")
+    parsed = lines.where(document.rlike(r"\S")).withColumn("is_whole", is_complete_json(document))
+    parsed = parsed.withColumns(
+        {"records": F.when(is_whole, data_objects(document)), "start": F.left(document, F.lit(80))}
+    )
+    flaws = Tally(
+        {
+            "Broken JSON documents": (~is_whole, ["start"]),
+            "JSON documents without a data array": (is_whole & records.isNull(), ["start"]),
+            "JSON documents with elements that are not records": (F.exists(records, F.isnull), ["start"]),
+        }
+    )
+    folder = new_scratch_path(spark, "records")
+    exploded = flaws.watch(parsed).select(F.explode(records).alias("record"))
+    exploded.select(one_line_json(F.coalesce("record", F.lit("{}")))).write.text(folder)
+    flaws.log()
+    found = scan_json(spark, folder)
+    if not found.columns:
+        raise LoadError(f"{path} holds no records; pretty-printed files need multi_line")
+    return found
+
+
 def scan_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
     """The files directly inside plain folders, in the shape of `landed_files`.
 

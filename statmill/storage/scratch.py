@@ -12,6 +12,8 @@ from statmill.session import is_local
 from statmill.storage.filesystem import temporary_folder
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+# A Spark local property, so that it reaches the threads of `side_by_side` too.
+_OWN_FOLDER = "statmill.scratch.folder"
 
 Store = Callable[[DataFrame], DataFrame]
 
@@ -41,8 +43,26 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as Parquet in the shared folder, and read them back.
 
     Later steps then read only the columns they need and plan their joins with the true size.
+    Inside `own_scratch` the files go when that block ends. Elsewhere a returned DataFrame may still
+    need them, so they stay.
     """
-    return _stored(rows, new_scratch_path(rows.sparkSession, "step"))
+    spark = rows.sparkSession
+    folder = spark.sparkContext.getLocalProperty(_OWN_FOLDER)
+    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_scratch_path(spark, "step")
+    return _stored(rows, path)
+
+
+@contextmanager
+def own_scratch(spark: SparkSession) -> Iterator[None]:
+    """Remove all that the block materializes, for work that stores its results elsewhere."""
+    context = spark.sparkContext
+    outer = context.getLocalProperty(_OWN_FOLDER)
+    with temporary_folder(spark, f"{shared_folder(spark)}/statmill") as folder:
+        context.setLocalProperty(_OWN_FOLDER, folder.path)
+        try:
+            yield
+        finally:
+            context.setLocalProperty(_OWN_FOLDER, outer)
 
 
 @contextmanager

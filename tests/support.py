@@ -129,8 +129,8 @@ def stop_before_writing(table: str):
     """Expect the job in the `with` block to die just as it starts a write to the named table."""
     save = DataFrameWriter.save
 
-    def save_or_stop(writer, path):
-        if f"/{table}/" in path:
+    def save_or_stop(writer, path=None):
+        if f"/{table}/" in (path or ""):
             Path(path).mkdir(parents=True)
             (Path(path) / "part-00000.parquet").write_bytes(b"half written")
             raise Stopped(path)

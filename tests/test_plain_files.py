@@ -104,6 +104,22 @@ def test_pretty_printed_json_needs_multi_line(spark, write):
         plain_files.load_json_records(spark, path)
 
 
+def test_a_file_with_reordered_columns_is_refused(spark, write, tmp_path):
+    write("series_id\tyear\tvalue", "A\t2013\t5", name="a.tsv")
+    write("series_id\tvalue\tyear", "A\t5\t2013", name="b.tsv")
+    with pytest.raises(LoadError, match="header"):
+        plain_files.check_delimited(spark, str(tmp_path / "*.tsv"))
+
+
+def test_broken_json_is_counted_and_a_stray_element_spoils_only_itself(spark, write, caplog):
+    record = {"Year": 2013, "Population": 100}
+    whole = json.dumps({"data": [record, 5, json.dumps(record)]})
+    records = plain_files.load_json_records(spark, write(whole, whole[:-9], "", "<html>", "{}"))
+    assert rows_of(records.select("Year", "Population")) == [(2013, 100), (None, None), (None, None)]
+    assert "Broken JSON documents: 2" in caplog.text and "without a data array: 1" in caplog.text
+    assert "elements that are not records: 1" in caplog.text
+
+
 def test_a_declared_schema_reads_an_empty_array(spark, write):
     envelopes = scan_json(spark, write('{"data": []}'), "data array<struct<Year: int>>")
     assert rows_of(envelopes) == [([],)]
