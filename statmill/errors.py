@@ -13,5 +13,9 @@ class FetchError(StatmillError):
     """A download failed and the caller asked not to skip failures."""
 
 
+class OutageError(FetchError):
+    """Sources are down, and the caller asked not to go on with what had landed before."""
+
+
 class ModelError(StatmillError):
     """A model version does not exist or does not give usable predictions."""

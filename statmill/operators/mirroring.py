@@ -80,6 +80,20 @@ def summarize_sync(listings: DataFrame, outcome: DataFrame) -> DataFrame:
     return states.join(counts, "dir_url", "full").fillna(False).fillna(0)
 
 
+def space_by_directory(files: DataFrame, outcome: DataFrame) -> DataFrame:
+    """Per directory, the files and bytes that it holds, and those that a sync has deleted."""
+    live = files.select("dir_url", "n_bytes", F.lit(True).alias("is_live"))
+    purged = outcome.where(F.col("action") == "deleted").select("dir_url", "n_bytes", F.lit(False))
+    is_live = F.col("is_live")
+    usage = live.union(purged).groupBy("dir_url").agg(
+        F.count_if(is_live).alias("n_files"),
+        F.sum(F.when(is_live, F.col("n_bytes"))).alias("live_bytes"),
+        F.count_if(~is_live).alias("n_purged"),
+        F.sum(F.when(~is_live, F.col("n_bytes"))).alias("purged_bytes"),
+    )
+    return usage.fillna(0)
+
+
 def duplicate_files(files: DataFrame) -> DataFrame:
     """One row per non-empty content that is held more than once, going by `with_checksums`."""
     per_directory = (

@@ -4,9 +4,9 @@ Every file is read by its own header, so files whose columns are reordered, miss
 together. An ordinary file is parsed where it is read; only the lines of large ones are shuffled.
 """
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from statmill import settings
@@ -41,18 +41,19 @@ def split_files(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     A file of many `n_bytes` gives several such rows, spread over the cluster. Each tells in
     `n_before` how many of the file's lines come before its own.
     """
-    spark = files.sparkSession
-    is_large = F.col("n_bytes") > settings.max_file_bytes(spark)
-    step = settings.max_group_rows(spark)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(step))
-    pieces = (
-        _header_and_lines(files.where(is_large), keys)
-        .withColumn("n_before", F.explode_outer(starts))
-        .withColumn("lines", F.slice("lines", F.col("n_before") + 1, step))
-        .repartition(*keys, "n_before")
-    )
-    whole = _header_and_lines(files.where(~is_large), keys).withColumn("n_before", F.lit(0))
-    return whole.unionByName(pieces)
+    return _split_ordinary(files, keys).unionByName(_split_large(files, keys))
+
+
+def split_in_passes(files: DataFrame, keys: Sequence[str]) -> Iterator[DataFrame]:
+    """`split_files` for contents that are costly to read. Write each part before taking the next.
+
+    The first part scans the files once, handles the ordinary ones and counts the large ones. Only
+    if there are any does a second follow, which skips the others where `n_bytes` is stored.
+    """
+    seen = Observation()
+    yield _split_ordinary(files.observe(seen, F.count_if(_is_large(files)).alias("n_large")), keys)
+    if seen.get.get("n_large", True):
+        yield _split_large(files, keys)
 
 
 def has_value_column() -> Column:
@@ -145,6 +146,25 @@ def layouts(files: DataFrame) -> DataFrame:
     )
 
 
+def _is_large(files: DataFrame) -> Column:
+    return F.col("n_bytes") > settings.max_file_bytes(files.sparkSession)
+
+
+def _split_ordinary(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    return _header_and_lines(files.where(~_is_large(files)), keys).withColumn("n_before", F.lit(0))
+
+
+def _split_large(files: DataFrame, keys: Sequence[str]) -> DataFrame:
+    step = settings.max_group_rows(files.sparkSession)
+    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(step))
+    return (
+        _header_and_lines(files.where(_is_large(files)), keys)
+        .withColumn("n_before", F.explode_outer(starts))
+        .withColumn("lines", F.slice("lines", F.col("n_before") + 1, step))
+        .repartition(*keys, "n_before")
+    )
+
+
 def _header_and_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
     all_lines = F.split(F.replace(_text(), F.lit("\r"), F.lit("\n")), "\n")
     not_blank = F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))

@@ -1,13 +1,17 @@
 """Jobs that load and audit the landed time-series files."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.notices import notify
-from statmill.operators import series_files
-from statmill.operators.mirroring import FILE_KEY
-from statmill.plans.inputs import landed_files
+from statmill.operators import editions, series_files
+from statmill.operators.mirroring import FILE_KEY, with_url
+from statmill.plans.inputs import landed_files, recorded_transport
 from statmill.plans.tasks import load_files
+from statmill.sources.fetching import fetch
+from statmill.storage.scratch import materialize, own_scratch
 from statmill.storage.workspace import Workspace
 
 
@@ -30,8 +34,9 @@ def check_series_files(
 
     Findings are stored and logged; they never fail the job.
     """
-    audit = series_files.audit_files(_split_files(spark, data_dir, output_dir), FILE_KEY)
-    stored = Workspace(spark, output_dir).snapshot("file_audit").replace(audit)
+    passes = _split_files(spark, data_dir, output_dir)
+    audits = (series_files.audit_files(split, FILE_KEY) for split in passes)
+    stored = Workspace(spark, output_dir).snapshot("file_audit").replace_in_parts(audits)
     flagged = stored.where(F.col("warning").isNotNull()).select(*FILE_KEY, "warning")
     notify(flagged, "Data files with a warning")
     return stored
@@ -39,11 +44,23 @@ def check_series_files(
 
 def corrupt_records(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Quarantine the lines that have more or fewer fields than their file's header."""
-    lines = series_files.parse_lines(_split_files(spark, data_dir, output_dir), FILE_KEY)
-    malformed = lines.where("is_corrupt").select(
-        *FILE_KEY, "row_no", "n_fields", "n_expected", "raw_line"
+    columns = [*FILE_KEY, "row_no", "n_fields", "n_expected", "raw_line"]
+    malformed = (
+        series_files.parse_lines(split, FILE_KEY).where("is_corrupt").select(*columns)
+        for split in _split_files(spark, data_dir, output_dir)
     )
-    return Workspace(spark, output_dir).snapshot("quarantine").replace(malformed)
+    return Workspace(spark, output_dir).snapshot("quarantine").replace_in_parts(malformed)
+
+
+def diff_file_editions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Show the figures that the source's current edition of each data file adds, changes or drops."""
+    old = _data_files(spark, data_dir, output_dir)
+    answers = fetch(with_url(old.select(*FILE_KEY, "landed_at")), recorded_transport(spark, data_dir))
+    is_newer = F.col("ok") & (F.col("fetched_at") > F.col("landed_at"))
+    with own_scratch(spark):
+        new = materialize(answers.where(is_newer).select(*FILE_KEY, "n_bytes", "sha256", "content"))
+        changes = editions.changed_figures(old, new)
+        return Workspace(spark, output_dir).snapshot("edition_changes").replace(changes)
 
 
 def series_file_layouts(
@@ -57,5 +74,5 @@ def _data_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> D
     return series_files.data_files(landed_files(spark, data_dir, output_dir))
 
 
-def _split_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> DataFrame:
-    return series_files.split_files(_data_files(spark, data_dir, output_dir), FILE_KEY)
+def _split_files(spark: SparkSession, data_dir: str, output_dir: str | None) -> Iterator[DataFrame]:
+    return series_files.split_in_passes(_data_files(spark, data_dir, output_dir), FILE_KEY)

@@ -5,7 +5,7 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmill.notices import notify
+from statmill.notices import log, notify
 from statmill.operators import crawling, listings, mirroring
 from statmill.operators.mirroring import FILE_KEY
 from statmill.plans.inputs import landed_files, recorded_transport
@@ -14,7 +14,7 @@ from statmill.sources.files import scan_folders
 from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import Transport
 from statmill.storage.mirror import Mirror
-from statmill.storage.scratch import materialize
+from statmill.storage.scratch import materialize, own_scratch
 from statmill.storage.workspace import Workspace
 
 
@@ -32,9 +32,37 @@ def sync_mirror(
     the directory's index failed or lists nothing. With `allow_empty`, an index that lists nothing
     is not taken for an outage, and its directory's files are deleted.
     """
-    mirror = _open_mirror(spark, data_dir, output_dir)
+    workspace = Workspace(spark, output_dir)
+    mirror = _open_mirror(workspace, data_dir)
+    transport = transport or recorded_transport(spark, data_dir)
+    with own_scratch(spark):
+        outcome = mirror.sync(_listings(spark, data_dir, allow_empty), transport, user_agent)
+        return workspace.snapshot("sync_outcome").replace(outcome.drop("n_bytes"))
+
+
+def compact_mirror(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_agent: str = DEFAULT_USER_AGENT,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Sync, then rewrite the mirror so that the space of deleted files can be given back.
+
+    The folders that may now be expired are logged and stored in `expirable_paths`. Returns, per
+    directory, the files and bytes that stay and those that this sync deleted.
+    """
+    workspace = Workspace(spark, output_dir)
+    mirror = _open_mirror(workspace, data_dir)
     transport = transport or recorded_transport(spark, data_dir)
-    return mirror.sync(_listings(spark, data_dir, allow_empty), transport, user_agent)
+    with own_scratch(spark):
+        outcome = mirror.sync(_listings(spark, data_dir), transport, user_agent)
+        expirable = mirror.compact()
+        log.info("Folders that may be expired: %s", expirable)
+        paths = F.explode(F.lit(expirable).cast("array<string>")).alias("path")
+        workspace.snapshot("expirable_paths").replace(spark.range(1).select(paths))
+        usage = mirroring.space_by_directory(mirror.files(), outcome)
+        return workspace.snapshot("compaction").replace(usage)
 
 
 def refresh_changed_files(
@@ -45,8 +73,11 @@ def refresh_changed_files(
     transport: Transport | None = None,
 ) -> DataFrame:
     """Update the mirrored files that changed under the same name, which a sync never notices."""
-    mirror = _open_mirror(spark, data_dir, output_dir)
-    return mirror.refresh(transport or recorded_transport(spark, data_dir), user_agent)
+    workspace = Workspace(spark, output_dir)
+    mirror = _open_mirror(workspace, data_dir)
+    with own_scratch(spark):
+        outcome = mirror.refresh(transport or recorded_transport(spark, data_dir), user_agent)
+        return workspace.snapshot("refresh_outcome").replace(outcome)
 
 
 def plan_mirror_sync(
@@ -145,8 +176,8 @@ def _compare(current: DataFrame, landed: DataFrame) -> DataFrame:
     return mirroring.compare_files(current, landed.select(*FILE_KEY, "n_bytes"))
 
 
-def _open_mirror(spark: SparkSession, data_dir: str, output_dir: str | None) -> Mirror:
-    mirror = Mirror(Workspace(spark, output_dir))
+def _open_mirror(workspace: Workspace, data_dir: str) -> Mirror:
+    spark, mirror = workspace.spark, Mirror(workspace)
     if has_table(spark, data_dir, "landed_files"):
         mirror.adopt(read_table(spark, data_dir, "landed_files"))
     return mirror

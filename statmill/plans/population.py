@@ -9,6 +9,7 @@ from statmill.operators import population
 from statmill.operators.reports import FIRST_YEAR, LAST_YEAR, range_stats
 from statmill.plans.inputs import home_population
 from statmill.sources.tables import read_table
+from statmill.storage.scratch import own_scratch
 from statmill.storage.snapshots import SnapshotStore
 from statmill.storage.workspace import Workspace
 
@@ -28,6 +29,20 @@ def snapshot_population(
     )
 
 
+def export_population_snapshots(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Update the snapshots and export each as one line of plain JSON; log the urls without one.
+
+    Returns the lines as read back from the files.
+    """
+    store = SnapshotStore(Workspace(spark, output_dir))
+    with own_scratch(spark):
+        calls = store.update(_responses(spark, data_dir))
+        notify(calls.where(F.col("body").isNull()).select("url"), "Population urls without a snapshot")
+    return store.export().withColumn("n_records", F.array_size(data_elements(F.col("json_line"))))
+
+
 def load_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Flatten every url's snapshot into a typed yearly table; log the urls that give nothing."""
     responses = _responses(spark, data_dir)

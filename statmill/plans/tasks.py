@@ -4,16 +4,18 @@ from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial, reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.concurrency import side_by_side
+from statmill.errors import OutageError
 from statmill.models.registry import ModelRegistry
-from statmill.notices import log, notify
+from statmill.notices import Tally, count_with_examples, log
 from statmill.operators import reports, series_files
 from statmill.operators.listings import current_listings
-from statmill.operators.mirroring import FILE_KEY, summarize_sync, with_url
-from statmill.sources.fetching import DEFAULT_USER_AGENT
+from statmill.operators.mirroring import FILE_KEY, summarize_sync
+from statmill.operators.outages import down_sources
+from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, raises
 from statmill.sources.transports import Transport
 from statmill.storage.mirror import MIRROR_FOLDER, Mirror
 from statmill.storage.scratch import materialize
@@ -51,10 +53,13 @@ class Reports:
             "best_year": self.best_year.withColumnRenamed("total_value", "value"),
             "stats": self.population_stats,
         }
-        return reduce(
+        # A row's place in its stored file tells equal rows apart, so that the sort can spread them.
+        place = F.col("_metadata.row_index").alias("place")
+        stacked = reduce(
             partial(DataFrame.unionByName, allowMissingColumns=True),
-            (rows.select(F.lit(name).alias("report"), "*") for name, rows in parts.items()),
-        ).orderBy("report", "series_id", F.desc("year"), "value")
+            (rows.select(F.lit(name).alias("report"), "*", place) for name, rows in parts.items()),
+        )
+        return stacked.orderBy("report", "series_id", F.desc("year"), "value", "place").drop("place")
 
 
 def set_up(workspace: Workspace, schema: str) -> None:
@@ -62,13 +67,34 @@ def set_up(workspace: Workspace, schema: str) -> None:
     workspace.ensure_namespace(schema, [MIRROR_FOLDER, SNAPSHOT_FOLDER])
 
 
-def ingest(workspace: Workspace, sources: Sources) -> DataFrame:
-    """Sync the mirror and update the snapshots. Returns one row per directory and API url."""
+def ingest(workspace: Workspace, sources: Sources, on_error: OnError = "skip") -> DataFrame:
+    """Sync the mirror and update the snapshots. Returns one row per directory and API url.
+
+    With `on_error="raise"`, what can be landed is landed, and then an `OutageError` is raised if
+    any source is down. A file that fails to download is not an outage.
+    """
+    stops = raises(on_error)
     steps = [partial(step, workspace, sources) for step in (_sync_directories, _snapshot_apis)]
     directories, apis = side_by_side(workspace.spark, steps)
+    if stops:
+        landed = Mirror(workspace).files()
+        stop_if_down(record_outages(workspace, sources.index_pages, sources.api_responses, landed))
     return directories.unionByName(apis, allowMissingColumns=True)
 
 
+def record_outages(
+    workspace: Workspace, pages: DataFrame, responses: DataFrame, landed: DataFrame
+) -> DataFrame:
+    """Store the sources that are down in `outages`, and return them."""
+    return workspace.snapshot("outages").replace(down_sources(pages, responses, landed))
+
+
+def stop_if_down(outages: DataFrame) -> None:
+    n_down, examples = count_with_examples(outages.select("url", "reason", "down_since"))
+    if n_down:
+        raise OutageError(f"{n_down} sources are down, as `outages` lists: {', '.join(examples)}")
+
+
 def load_files(
     workspace: Workspace, files: DataFrame, table: str, columns: Sequence[str] = ("*",)
 ) -> DataFrame:
@@ -77,32 +103,29 @@ def load_files(
     The warnings are counted while the table is written, so the files are parsed only once.
     """
     is_start = F.col("n_before") == 0
-    flaws = {
-        "Data files without rows": F.size("lines") == 0,
-        "Data files without a value column": is_start & ~series_files.has_value_column(),
-    }
-    metrics = [
-        F.struct(F.count_if(flaw), F.min(F.when(flaw, F.col("url")))).alias(what)
-        for what, flaw in flaws.items()
-    ]
-    seen = Observation()
-    split = with_url(series_files.split_files(files, FILE_KEY)).observe(seen, *metrics)
-    lines = series_files.parse_lines(split, FILE_KEY).select(*columns)
-    rows = workspace.snapshot(table).replace(lines)
-    for what, (n_files, example) in seen.get.items():
-        if n_files:
-            log.warning("%s: %d, for example %s", what, n_files, example)
+    flawed_files = Tally(
+        {
+            "Data files without rows": (F.size("lines") == 0, FILE_KEY),
+            "Data files without a value column": (is_start & ~series_files.has_value_column(), FILE_KEY),
+        }
+    )
+    flawed_lines = Tally({"Malformed lines": (F.col("is_corrupt"), [*FILE_KEY, "row_no", "raw_line"])})
+    parts = (
+        flawed_lines.watch(series_files.parse_lines(flawed_files.watch(split), FILE_KEY)).select(*columns)
+        for split in series_files.split_in_passes(files, FILE_KEY)
+    )
+    rows = workspace.snapshot(table).replace_in_parts(parts)
+    flawed_files.log()
+    flawed_lines.log()
     return rows
 
 
 def analyse(workspace: Workspace, files: DataFrame, records: DataFrame, schema: str) -> Reports:
     """Load the current files once and publish the three reports as tables of the schema."""
-    origin = [*FILE_KEY, "row_no", "raw_line"]
-    columns = [*origin, *reports.OBSERVATION_COLUMNS]
+    columns = [*FILE_KEY, "row_no", "raw_line", *reports.OBSERVATION_COLUMNS]
     rows = load_files(workspace, series_files.current_files(files), "current_series", columns)
     if rows.isEmpty():
         log.warning("No rows were loaded from the current time-series files")
-    notify(rows.where(F.col("raw_line").isNotNull()).select(*origin), "Malformed lines")
     return publish_reports(workspace, rows, records, schema, ["row_no"])
 
 
@@ -119,7 +142,7 @@ def publish_reports(
     joined = reports.series_report(rows, records, tie_breakers=tie_breakers)
     tables = {
         "population_stats": stats,
-        "best_year": reports.best_year(rows),
+        "best_year": reports.best_of_totals(reports.yearly_totals(rows)),
         "series_population": joined,
     }
     steps = [partial(workspace.publish, report, schema, name) for name, report in tables.items()]

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.models.registry import ModelRegistry
-from statmill.notices import log
+from statmill.notices import log, notify
 from statmill.operators.population import load_records
 from statmill.plans import tasks
 from statmill.plans.inputs import (
@@ -17,10 +17,11 @@ from statmill.plans.inputs import (
     open_registry,
     recorded_transport,
 )
-from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch_texts
+from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, fetch_texts, raises
 from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import HttpTransport, Transport
 from statmill.storage.mirror import Mirror
+from statmill.storage.scratch import own_scratch
 from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
 
 
@@ -30,15 +31,18 @@ def run_workflow(
     output_dir: str | None = None,
     schema: str = DEFAULT_SCHEMA,
     home_url_suffix: str = HOME_URL_SUFFIX,
+    on_error: OnError = "skip",
 ) -> DataFrame:
     """Set up storage, ingest both sources, publish the reports and register the models.
 
     A task that fails stops the later ones. Run again on the same `output_dir`, the workflow
-    downloads only what is still missing. Returns the best-year report.
+    downloads only what is still missing. A source that is down is logged and keeps its data; with
+    `on_error="raise"` it stops the run before any report. Returns the best-year report.
     """
     workspace = Workspace(spark, output_dir)
     sources = _recorded_sources(spark, data_dir)
-    return _run_tasks(workspace, sources, data_dir, schema, home_url_suffix)
+    with own_scratch(spark):
+        return _run_tasks(workspace, sources, data_dir, schema, home_url_suffix, on_error)
 
 
 def run_live_workflow(
@@ -51,6 +55,7 @@ def run_live_workflow(
     user_agent: str = DEFAULT_USER_AGENT,
     schema: str = DEFAULT_SCHEMA,
     transport: Transport | None = None,
+    on_error: OnError = "skip",
 ) -> DataFrame:
     """Run the workflow against servers instead of recorded responses.
 
@@ -63,25 +68,51 @@ def run_live_workflow(
         table = spark.range(1).select(F.explode(F.lit(list(urls))).alias("url"))
         return fetch_texts(table, transport, id_column, text_column, user_agent)
 
-    sources = tasks.Sources(
-        index_pages=fetch_all(directory_urls, "page_id", "html"),
-        api_responses=fetch_all([population_url], "response_id", "body"),
-        transport=transport,
-        user_agent=user_agent,
-    )
-    return _run_tasks(Workspace(spark, output_dir), sources, data_dir, schema, population_url)
+    with own_scratch(spark):
+        sources = tasks.Sources(
+            index_pages=fetch_all(directory_urls, "page_id", "html"),
+            api_responses=fetch_all([population_url], "response_id", "body"),
+            transport=transport,
+            user_agent=user_agent,
+        )
+        workspace = Workspace(spark, output_dir)
+        return _run_tasks(workspace, sources, data_dir, schema, population_url, on_error)
 
 
 def ingest_sources(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, schema: str = DEFAULT_SCHEMA
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
+    on_error: OnError = "skip",
 ) -> DataFrame:
     """Sync every source directory and snapshot every population url; report on each source.
 
-    A source that fails keeps what it had landed.
+    A source that fails keeps what it had landed. With `on_error="raise"` it also fails the job.
     """
     workspace = Workspace(spark, output_dir)
     tasks.set_up(workspace, schema)
-    return tasks.ingest(workspace, _recorded_sources(spark, data_dir))
+    with own_scratch(spark):
+        outcome = tasks.ingest(workspace, _recorded_sources(spark, data_dir), on_error)
+        return workspace.snapshot("ingestion_outcome").replace(outcome)
+
+
+def stop_on_source_outage(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, on_error: OnError = "skip"
+) -> DataFrame:
+    """List the sources that are down, why and since when. With `on_error="raise"`, fail if any is.
+
+    This is the check that ingestion and the workflows make under that option. Either way the rows
+    are stored in `outages` first.
+    """
+    pages, responses = (read_table(spark, data_dir, name) for name in ("index_pages", "api_responses"))
+    landed = landed_files(spark, data_dir, output_dir)
+    with own_scratch(spark):
+        outages = tasks.record_outages(Workspace(spark, output_dir), pages, responses, landed)
+    if raises(on_error):
+        tasks.stop_if_down(outages)
+    notify(outages.select("url", "reason"), "Sources that are down")
+    return outages
 
 
 def analytics_reports(
@@ -108,12 +139,17 @@ def register_model(spark: SparkSession, data_dir: str, output_dir: str | None =
 
 
 def _run_tasks(
-    workspace: Workspace, sources: tasks.Sources, data_dir: str, schema: str, home_url_suffix: str
+    workspace: Workspace,
+    sources: tasks.Sources,
+    data_dir: str,
+    schema: str,
+    home_url_suffix: str,
+    on_error: OnError,
 ) -> DataFrame:
     log.info("Task 1 of 4: set-up")
     tasks.set_up(workspace, schema)
     log.info("Task 2 of 4: ingestion")
-    tasks.ingest(workspace, sources)
+    tasks.ingest(workspace, sources, on_error)
     log.info("Task 3 of 4: reports")
     home = home_snapshot(workspace.spark, data_dir, workspace.root, home_url_suffix)
     # An API answer without records must not hold back the report that does not need them.

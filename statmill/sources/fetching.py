@@ -1,6 +1,6 @@
 """Downloading a table of URLs."""
 
-from typing import Literal
+from typing import Literal, get_args
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -9,7 +9,8 @@ from statmill import __version__
 from statmill.errors import FetchError
 from statmill.functions.responses import is_downloaded, is_ok
 from statmill.notices import count_with_examples, notify
-from statmill.sources.transports import Transport
+from statmill.sources.transports import HttpTransport, Transport
+from statmill.storage.filesystem import Folder
 from statmill.storage.scratch import materialize
 
 # Statistical offices tend to refuse anonymous clients. Pass one with a contact address.
@@ -42,17 +43,36 @@ def fetch(urls: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_
     )
 
 
+def fetch_into(
+    urls: DataFrame, folder: str, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
+) -> None:
+    """Add the rows of `fetch` to a Parquet folder, with `landed_at` for `fetched_at`.
+
+    Real downloads are committed a few at a time. Any other transport is answered by one write.
+    """
+    if isinstance(transport, HttpTransport):
+        requests = urls.withColumn("user_agent", F.lit(user_agent))
+        transport.get_into(requests, Folder(urls.sparkSession, folder).qualified())
+    else:
+        answers = fetch(urls, transport, user_agent).withColumnRenamed("fetched_at", "landed_at")
+        answers.write.format("parquet").mode("append").save(folder)
+
+
+def raises(on_error: OnError) -> bool:
+    if on_error not in get_args(OnError):
+        raise ValueError(f"on_error must be 'skip' or 'raise', not {on_error!r}")
+    return on_error == "raise"
+
+
 def handle_failures(downloads: DataFrame, on_error: OnError = "skip") -> None:
     """Log the failed rows of a stored `fetch`, or raise if `on_error` is "raise"."""
     failures = downloads.where(~F.col("ok")).select("url", "error")
-    if on_error == "skip":
+    if not raises(on_error):
         notify(failures, "Failed downloads")
-    elif on_error == "raise":
-        n_failures, examples = count_with_examples(failures)
-        if n_failures:
-            raise FetchError(f"{n_failures} downloads failed, for example {', '.join(examples)}")
-    else:
-        raise ValueError(f"on_error must be 'skip' or 'raise', not {on_error!r}")
+        return
+    n_failures, examples = count_with_examples(failures)
+    if n_failures:
+        raise FetchError(f"{n_failures} downloads failed, for example {', '.join(examples)}")
 
 
 def fetch_texts(

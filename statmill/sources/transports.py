@@ -1,18 +1,23 @@
 """Ways to get an answer for every URL of a table: over the network, or from a recorded log."""
 
+import hashlib
 import time
+import uuid
 from collections import deque
-from collections.abc import Callable, Iterator, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
 from http.client import HTTPException
+from itertools import chain, islice
 from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
+import pyarrow.parquet as pq
+from pyarrow import fs
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
@@ -64,6 +69,7 @@ class HttpTransport:
     """Downloads on the executors, at most `partitions * threads` URLs at a time.
 
     Timeouts and transient statuses are tried `attempts` times, with a doubling pause between.
+    `get_into` commits every `unit_urls` downloads of a task, which is the most that a stop loses.
     """
 
     partitions: int = 16
@@ -71,6 +77,7 @@ class HttpTransport:
     timeout_seconds: float = 60.0
     attempts: int = 3
     pause_seconds: float = 1.0
+    unit_urls: int = 32
     headers: Mapping[str, str] = field(default_factory=dict)
     open_url: Callable[..., Any] = urlopen
 
@@ -78,7 +85,30 @@ class HttpTransport:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
         return requests.repartition(self.partitions, "url").mapInArrow(self._download, schema)
 
-    def _download(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def get_into(self, requests: DataFrame, folder: str) -> None:
+        """Download into Parquet files of `folder`, a URI that Arrow's file systems can write to.
+
+        Rows gain `landed_at`, `status`, and either `content`, `n_bytes` and `sha256` or an `error`.
+        A unit is named after its URLs and appears whole, so a task that is retried skips the units
+        that it had finished and doubles none.
+        """
+
+        def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            system, path = fs.FileSystem.from_uri(folder)
+            rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
+            while unit := list(islice(rows, self.unit_urls)):
+                urls = repr([row["url"][0].as_py() for row in unit]).encode()
+                name = f"{path}/unit-{hashlib.sha256(urls).hexdigest()[:32]}.parquet"
+                if not system.get_file_info(name).is_file:
+                    draft = f"{path}/.draft-{uuid.uuid4().hex}"
+                    _write_parquet(map(_as_landed, self._download(unit)), system, draft)
+                    system.move(draft, name)
+            yield from ()
+
+        dealt = requests.repartition(self.partitions, "url").sortWithinPartitions("url")
+        dealt.mapInArrow(land, "url string").write.format("noop").mode("overwrite").save()
+
+    def _download(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         # Bodies are handed on one by one, so a task holds only those that are in flight.
         with ThreadPoolExecutor(self.threads) as pool:
             in_flight = deque()
@@ -114,3 +144,23 @@ class HttpTransport:
             return {"status": refusal.code}
         except (OSError, HTTPException, ValueError) as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
+
+
+def _as_landed(answer: pa.RecordBatch) -> pa.RecordBatch:
+    status, content, error = (answer[name][0].as_py() for name in ("status", "content", "error"))
+    ok = content is not None
+    outcome = {
+        "landed_at": answer["fetched_at"],
+        "n_bytes": pa.array([len(content) if ok else None], pa.int64()),
+        "sha256": pa.array([hashlib.sha256(content).hexdigest() if ok else None], pa.string()),
+        "error": pa.array([None if ok else error or f"HTTP status {status}"], pa.string()),
+    }
+    kept = answer.drop_columns(["fetched_at", "error"])
+    return pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | outcome)
+
+
+def _write_parquet(batches: Iterator[pa.RecordBatch], system: fs.FileSystem, path: str) -> None:
+    first = next(batches)
+    with pq.ParquetWriter(path, first.schema, filesystem=system) as writer:
+        for batch in chain([first], batches):
+            writer.write_batch(batch)

@@ -35,6 +35,10 @@ class Folder:
         """Create the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
 
+    def touch(self, name: str) -> None:
+        """Create an empty file inside the folder."""
+        self._system.create(self._path.suffix(f"/{name}")).close()
+
     def qualified(self) -> str:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()

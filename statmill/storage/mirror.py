@@ -1,13 +1,11 @@
 """The local copy of the source directories."""
 
 import logging
-import math
-from functools import reduce
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmill.notices import log, notify
+from statmill.notices import Tally, log, notify
 from statmill.operators.mirroring import (
     FILE_KEY,
     compare_files,
@@ -16,32 +14,30 @@ from statmill.operators.mirroring import (
     with_checksums,
     with_url,
 )
-from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch, handle_failures
+from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch, fetch_into
 from statmill.sources.transports import Transport
 from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 MIRROR_FOLDER = "landing/series"
 
-_CONTENT = "n_bytes bigint, sha256 string, content binary"
-_FILE = f"dir_url string, name string, landed_at timestamp_ntz, {_CONTENT}"
-_DOWNLOAD = (
-    "dir_url string, name string, url string, user_agent string, fetched_at timestamp_ntz, "
-    f"status int, ok boolean, error string, {_CONTENT}"
+# A download that failed stays as a row with its `error`, which is not a file.
+_FILE = (
+    "dir_url string, name string, landed_at timestamp_ntz, n_bytes bigint, sha256 string, "
+    "content binary, error string"
 )
 
 
 class Mirror:
     """Landed files by directory and name. A mirror that was never written is empty.
 
-    A sync writes only what it adds and deletes, in one step, so it costs what changed and a stop
-    loses no file. Sizes and checksums are stored, so planning never reads the contents.
+    A sync writes only what it adds and deletes, so it costs what changed. Downloads go straight
+    into the mirror, where each counts as soon as it is committed: a body is written once, and a
+    restart finds it landed. Sizes and checksums are stored, so planning never reads the contents.
     """
 
-    def __init__(self, workspace: Workspace, downloads_per_write: int = 1_000_000):
-        self._workspace = workspace
+    def __init__(self, workspace: Workspace):
         self._table = workspace.keyed(MIRROR_FOLDER, _FILE, FILE_KEY)
-        self._downloads_per_write = downloads_per_write
 
     def exists(self) -> bool:
         return self._table.exists()
@@ -49,10 +45,10 @@ class Mirror:
     def adopt(self, landed: DataFrame) -> None:
         """Start from files that were landed elsewhere, unless the mirror has been written."""
         if not self.exists():
-            self._table.replace(with_checksums(landed))
+            self._table.replace(with_checksums(landed).withColumn("error", F.lit(None)))
 
     def files(self) -> DataFrame:
-        return self._table.read()
+        return self._table.read().where(F.col("error").isNull()).drop("error")
 
     def sync(
         self, listings: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
@@ -60,31 +56,42 @@ class Mirror:
         """Download the listed names that are not landed and delete the landed ones not listed.
 
         Only names are compared; see `refresh` for contents. A failed download is logged and left
-        to the next sync. Returns each file's `action` and the `sha256` that it has afterwards.
+        to the next sync. Returns each file's `action`, the `sha256` that it has afterwards, and
+        its `n_bytes`, which a deleted file keeps.
         """
+        standing = F.col("standing")
+        changes = Tally({"new": (standing == "new", FILE_KEY), "stale": (standing == "stale", FILE_KEY)})
+        comparison = compare_files(listings, self.files().drop("landed_at", "content"))
+        comparison = materialize(changes.watch(comparison))
+        n_new, n_stale = changes.found("new")[0], changes.found("stale")[0]
+        log.info("Files to download: %d, to delete: %d", n_new, n_stale)
         unready = listings.where(F.col("state") != "ready").select("dir_url", "state")
         notify(unready, "Directories skipped because their index failed or lists no files")
-        comparison = materialize(compare_files(listings, self.files().drop("landed_at", "content")))
-        counts = dict(comparison.groupBy("standing").count().collect())
-        log.info("Files before the sync: %s", counts)
-
-        n_new = counts.get("new", 0)
-        downloads = self._download(new_files(comparison), n_new, transport, user_agent)
-        handle_failures(downloads)
-        added = downloads.where("ok").withColumnRenamed("fetched_at", "landed_at")
-        if counts.get("stale") or not added.isEmpty():
-            self._table.upsert(added, deleted=stale_files(comparison))
 
-        standing = F.col("standing")
-        landed = comparison.where(standing != "new").select(
+        outcome = comparison.where(standing != "new").select(
             *FILE_KEY,
             F.when(standing == "stale", "deleted").otherwise(standing).alias("action"),
             F.when(standing != "stale", F.col("sha256")).alias("sha256"),
+            "n_bytes",
         )
-        fetched = downloads.select(
-            *FILE_KEY, F.when(F.col("ok"), "added").otherwise("failed").alias("action"), "sha256"
-        )
-        return landed.unionByName(fetched)
+        if not n_new and not n_stale:
+            return outcome
+        change, marks = self._table.open_change(deleted=stale_files(comparison))
+        if n_new:
+            fetch_into(new_files(comparison).withColumns(marks), change, transport, user_agent)
+        downloads, failed = self._table.added_in(change), F.col("error").isNotNull()
+        notify(downloads.where(failed).select(*FILE_KEY, "error"), "Failed downloads")
+        action = F.when(failed, "failed").otherwise("added").alias("action")
+        return outcome.unionByName(downloads.select(*FILE_KEY, action, "sha256", "n_bytes"))
+
+    def compact(self) -> list[str]:
+        """Rewrite the mirror without the bytes of deleted and replaced files.
+
+        Returns the folders that are no longer in use. They may be expired once no running job
+        reads them; nothing here removes them. A mirror without changes is not rewritten.
+        """
+        self._table.compact()
+        return self._table.obsolete_paths()
 
     def refresh(self, transport: Transport, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
         """Fetch every landed file again and replace those whose bytes have changed.
@@ -109,24 +116,7 @@ class Mirror:
             )
         )
         updated = checked.where(F.col("action") == "updated")
-        if notify(updated.select(*FILE_KEY), "Files changed at the source", logging.INFO):
-            self._table.upsert(updated)
+        if not updated.isEmpty():
+            notify(updated.select(*FILE_KEY), "Files changed at the source", logging.INFO)
+            self._table.upsert(updated.withColumn("error", F.lit(None)))
         return checked.drop("n_bytes", "content")
-
-    def _download(
-        self, wanted: DataFrame, n_wanted: int, transport: Transport, user_agent: str
-    ) -> DataFrame:
-        """Fetch into a log that belongs to the mirror's present state, a part at a time.
-
-        If a sync stops before it changes the mirror, the next one finds the same log and fetches
-        only what has not succeeded there.
-        """
-        attempts = self._workspace.log(f"downloads/{self._table.version():010d}", _DOWNLOAD)
-        finished = attempts.read().where("ok").join(wanted, list(FILE_KEY), "left_semi")
-        pending = wanted.join(finished.select(*FILE_KEY), list(FILE_KEY), "left_anti")
-        n_parts = math.ceil(n_wanted / self._downloads_per_write)
-        parts = [finished]
-        for part in range(n_parts):
-            share = pending.where(F.pmod(F.xxhash64("url"), F.lit(n_parts)) == part)
-            parts.append(attempts.append(fetch(share, transport, user_agent)))
-        return reduce(DataFrame.unionByName, parts)

@@ -4,13 +4,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.functions.responses import one_line_json
-from statmill.notices import notify
+from statmill.notices import Tally
 from statmill.operators.population import RESPONSE_ORDER, summarize_calls
 from statmill.operators.ranking import newer_than_stored
 from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 SNAPSHOT_FOLDER = "landing/population"
+EXPORT_FOLDER = "population_export"
 
 _SCHEMA = "url string, response_id bigint, fetched_at timestamp_ntz, body string"
 
@@ -19,24 +20,42 @@ class SnapshotStore:
     """One snapshot per url, as one line of JSON. Only a newer good response replaces it."""
 
     def __init__(self, workspace: Workspace):
+        self._workspace = workspace
         self._table = workspace.keyed(SNAPSHOT_FOLDER, _SCHEMA, ["url"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
+    def export(self) -> DataFrame:
+        """Write the snapshots as plain JSON lines, and return url, response_id and `json_line`.
+
+        Each is a file of one line in a folder of its own, named after its url's digest and its
+        response, so any JSON reader can take one or all. `population_export_index` has each url's
+        `folder`. The last export stays current until the new one is whole.
+        """
+        name = F.concat_ws("-", F.md5("url"), "response_id").alias("snapshot")
+        snapshots = self.read().select(name, "url", "response_id", "body")
+        lines = snapshots.select("snapshot", "body").repartition("snapshot")
+        root = self._workspace.snapshot(EXPORT_FOLDER).export(lines, "text", ["snapshot"])
+        folder = F.concat(F.lit(f"{root}/snapshot="), "snapshot").alias("folder")
+        index = self._workspace.snapshot(f"{EXPORT_FOLDER}_index").replace(
+            snapshots.select("snapshot", "url", "response_id", folder)
+        )
+        exported = self._workspace.spark.read.schema("value string, snapshot string").text(root)
+        return index.join(exported, "snapshot").select("url", "response_id", F.col("value").alias("json_line"))
+
     def update(self, responses: DataFrame) -> DataFrame:
         """Apply API responses and log the failed calls.
 
         Returns, per url called, the snapshot that it now has (null columns without one), the
         number of responses rejected, and whether the last one was.
         """
-        calls = materialize(summarize_calls(responses))
-        failures = calls.where(F.col("n_rejected") > 0)
-        notify(
-            failures.select("url", "n_rejected", "last_failed", "last_status"),
-            "Population urls with failed calls",
-        )
+        shown = ["url", "n_rejected", "last_failed", "last_status"]
+        failures = Tally({"Population urls with failed calls": (F.col("n_rejected") > 0, shown)})
+        calls = materialize(failures.watch(summarize_calls(responses)))
+        failures.log()
         good = calls.where(F.col("response_id").isNotNull())
-        fresh = newer_than_stored(good, self._table.read_for(good), ["url"], RESPONSE_ORDER)
-        self._table.upsert(fresh.withColumn("body", one_line_json(F.col("body"))))
+        if self._table.exists():
+            good = newer_than_stored(good, self._table.read_for(good), ["url"], RESPONSE_ORDER)
+        self._table.upsert(good.withColumn("body", one_line_json(F.col("body"))))
         return calls.select("url", "n_rejected", "last_failed").join(self.read(), "url", "left")

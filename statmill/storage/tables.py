@@ -6,10 +6,10 @@ earlier keeps showing the state it was read from. A table takes one writer at a
 """
 
 import re
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -20,6 +20,7 @@ from statmill.storage.filesystem import Folder
 _WHOLE, _PART = "whole", "part"
 _FOLDER_NAME = re.compile(rf"(\d{{10}})-({_WHOLE}|{_PART})(?:-batch(\d+))?")
 _VERSION, _DELETED = "_version", "_deleted"
+_MARK_SUCCESS = "mapreduce.fileoutputcommitter.marksuccessfuljobs"
 
 
 @dataclass(frozen=True)
@@ -90,14 +91,18 @@ class _VersionedTable:
         kind: str,
         batch_id: int | None = None,
         file_format: str = "parquet",
+        folders_by: Sequence[str] = (),
         **options: str,
     ) -> str:
-        suffix = "" if batch_id is None else f"-batch{batch_id}"
-        path = self.folder.child(f"{self._next_number():010d}-{kind}{suffix}")
-        options["mapreduce.fileoutputcommitter.marksuccessfuljobs"] = "true"
-        rows.write.format(file_format).options(**options).save(path)
+        path = self._next_path(kind, batch_id)
+        writer = rows.write.partitionBy(*folders_by) if folders_by else rows.write
+        writer.format(file_format).options(**options, **{_MARK_SUCCESS: "true"}).save(path)
         return path
 
+    def _next_path(self, kind: str, batch_id: int | None = None) -> str:
+        suffix = "" if batch_id is None else f"-batch{batch_id}"
+        return self.folder.child(f"{self._next_number():010d}-{kind}{suffix}")
+
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
 
@@ -117,9 +122,19 @@ class SnapshotTable(_VersionedTable):
         """Store the rows as Parquet in place of the old ones, and return them as stored."""
         return self._scan([self._write(rows, _WHOLE)], rows.schema)
 
-    def export(self, rows: DataFrame, file_format: str, **options: str) -> str:
+    def replace_in_parts(self, parts: Iterable[DataFrame]) -> DataFrame:
+        """Like `replace`, for one or more parts. Each is written before the next is asked for."""
+        path = self._next_path(_WHOLE)
+        for rows in parts:
+            rows.write.format("parquet").mode("append").option(_MARK_SUCCESS, "false").save(path)
+        Folder(self.spark, path).touch("_SUCCESS")
+        return self._scan([path], rows.schema)
+
+    def export(
+        self, rows: DataFrame, file_format: str, folders_by: Sequence[str] = (), **options: str
+    ) -> str:
         """Store the rows in another format in place of the old ones, and return their folder."""
-        return self._write(rows, _WHOLE, file_format=file_format, **options)
+        return self._write(rows, _WHOLE, file_format=file_format, folders_by=folders_by, **options)
 
     def location(self) -> str:
         """The folder that holds the current files."""
@@ -181,15 +196,30 @@ class KeyedTable(_VersionedTable):
         if n_versions == 0:
             self.replace(rows, batch_id)
             return
-        change = self._conform(rows).withColumn(_DELETED, F.lit(False))
-        if deleted is not None:
-            removals = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
-            change = change.unionByName(removals, allowMissingColumns=True)
-        numbered = change.withColumn(_VERSION, F.lit(self._next_number()).cast("bigint"))
-        self._write(numbered, _PART, batch_id)
+        self._write_change(rows, deleted, batch_id)
         if n_versions >= self.max_changes:
             self.replace(self.read(), batch_id)
 
+    def open_change(self, deleted: DataFrame) -> tuple[str, dict[str, Column]]:
+        """Drop the `deleted` keys, and leave the change open for rows of keys that are new.
+
+        Returns a folder and the columns that such rows need. Each Parquet file counts from the
+        moment that it is put there, so work that is stopped halfway keeps what it has finished.
+        """
+        if len(self._current()) > self.max_changes:
+            self.compact()
+        marks = {_DELETED: F.lit(False), _VERSION: F.lit(self._next_number()).cast("bigint")}
+        return self._write_change(self._scan([]), deleted), marks
+
+    def added_in(self, change: str) -> DataFrame:
+        """The rows that were put into the folder of `open_change`."""
+        return self._changes([change]).where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
+
+    def compact(self) -> None:
+        """Rewrite the table whole if it has changes, so that no folder in use holds dropped rows."""
+        if any(not version.is_whole for version in self._current()):
+            self.replace(self.read())
+
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The part of the table that a join with `rows` needs: their keys' rows, and few others."""
         return prefilter(self.read(), rows.select(*self.keys)) if self.exists() else self.read()
@@ -200,8 +230,7 @@ class KeyedTable(_VersionedTable):
         change_paths = [version.path for version in current if not version.is_whole]
         if not change_paths:
             return base
-        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
-        changes = self._scan(change_paths, schema)
+        changes = self._changes(change_paths)
         last_changes = broadcast_if_small(
             changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
         )
@@ -209,3 +238,17 @@ class KeyedTable(_VersionedTable):
         if len(change_paths) > 1:
             changes = join_on_nullable(changes, last_changes, [*self.keys, _VERSION], "left_semi")
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
+
+    def _changes(self, paths: Sequence[str]) -> DataFrame:
+        schema = StructType(list(self.schema)).add(_DELETED, "boolean").add(_VERSION, "long")
+        return self._scan(paths, schema)
+
+    def _write_change(
+        self, rows: DataFrame, deleted: DataFrame | None, batch_id: int | None = None
+    ) -> str:
+        change = self._conform(rows).withColumn(_DELETED, F.lit(False))
+        if deleted is not None:
+            removals = deleted.select(*self.keys, F.lit(True).alias(_DELETED))
+            change = change.unionByName(removals, allowMissingColumns=True)
+        numbered = change.withColumn(_VERSION, F.lit(self._next_number()).cast("bigint"))
+        return self._write(numbered, _PART, batch_id)

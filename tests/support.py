@@ -105,6 +105,25 @@ def plan_of(result) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def count_scans(spark, job, table: str, column: str = "content") -> int:
+    """How many scans of an input table's column the queries of `job()` make."""
+    history = spark._jsparkSession.sharedState().statusStore()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = history.executionsList()
+    last_before = runs.last().executionId() if runs.nonEmpty() else -1
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        job()
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs, n_scans = history.executionsList().reverseIterator(), 0
+    while runs.hasNext() and (number := runs.next().executionId()) > last_before:
+        nodes = history.planGraph(number).allNodes().iterator()
+        while nodes.hasNext():
+            described = nodes.next().desc()
+            is_scan = described.startswith("FileScan") and f"/{table}.parquet" in described
+            n_scans += is_scan and f"{column}:" in described.partition("ReadSchema")[2]
+    return n_scans
+
+
 @contextmanager
 def session_settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}

@@ -1,12 +1,14 @@
 """Syncing, refreshing and fetching, against files on disk and made-up servers."""
 
 from contextlib import nullcontext
+from dataclasses import replace
 from pathlib import Path
 from tempfile import mkstemp
 from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
+import pyarrow.parquet as pq
 import pytest
 
 from statmill.errors import FetchError
@@ -16,7 +18,15 @@ from statmill.sources.fetching import fetch
 from statmill.sources.transports import HttpTransport
 from statmill.storage.mirror import Mirror
 from statmill.storage.workspace import Workspace
-from tests.support import add_rows, at, frame, rows_of, sorted_rows, stop_before_writing
+from tests.support import (
+    add_rows,
+    at,
+    count_scans,
+    frame,
+    rows_of,
+    sorted_rows,
+    stop_before_writing,
+)
 
 
 class Source:
@@ -103,7 +113,7 @@ def test_an_empty_index_can_be_believed_but_a_failed_one_never(spark, data_dir):
 
 
 def test_a_stopped_sync_loses_no_file_and_repeats_no_download(spark, output_dir, source):
-    mirror = Mirror(Workspace(spark, output_dir), downloads_per_write=2)
+    mirror = Mirror(Workspace(spark, output_dir))
     mirror.sync(source.offer("old.1"), source.transport)
     names = ["a.1", "b.1", "c.1"]
     with stop_before_writing("landing/series"):
@@ -114,6 +124,48 @@ def test_a_stopped_sync_loses_no_file_and_repeats_no_download(spark, output_dir,
     assert source.downloads() == [*names, "old.1"]
 
 
+def stored_bodies(*folders):
+    files = [file for folder in folders for file in Path(folder).rglob("[!.]*.parquet")]
+    tables = [table for table in map(pq.read_table, files) if "content" in table.column_names]
+    return sorted(body.decode() for table in tables for body in table["content"].to_pylist() if body)
+
+
+def test_a_sync_stopped_in_mid_fetch_repeats_only_the_unit_in_flight(source, mirror, output_dir):
+    names, noting = [f"{n:02}.1" for n in range(40)], source.transport.open_url
+
+    def dying(request, timeout):
+        if request.full_url.endswith("/30.1"):
+            raise SystemError("The executor is lost")
+        return noting(request, timeout)
+
+    steady = replace(source.transport, partitions=1, threads=1, unit_urls=4)
+    with pytest.raises(Exception, match="executor is lost"):
+        mirror.sync(source.offer(*names), replace(steady, open_url=dying))
+    assert sorted(contents(mirror)) == names[:28]
+    outcome = actions(mirror.sync(source.offer(*names), steady))
+    assert outcome == {name: "kept" if name < "28" else "added" for name in names}
+    assert source.downloads() == sorted([*names, "28.1", "29.1", "31.1"])
+    assert stored_bodies(output_dir) == [f"content of {name}" for name in names]
+
+
+def test_a_recorded_log_is_scanned_once(spark, sample_dir):
+    assert count_scans(spark, lambda: jobs.sync_mirror(spark, sample_dir), "file_responses") == 1
+
+
+def test_compaction_makes_deleted_bytes_expirable(source, mirror, output_dir):
+    mirror.sync(source.offer("kept.1", "stale.1"), source.transport)
+    mirror.sync(source.offer("kept.1"), source.transport)
+    with stop_before_writing("landing/series"):
+        mirror.compact()
+    assert list(contents(mirror)) == ["kept.1"]
+    expirable = mirror.compact()
+    in_use = {str(folder) for folder in Path(output_dir, "landing/series").iterdir()} - {*expirable}
+    assert stored_bodies(*in_use) == ["content of kept.1"]
+    assert {file.rpartition("/")[0] for file in mirror.files().inputFiles()} == {f"file://{folder}" for folder in in_use}
+    assert mirror.compact() == expirable
+    assert actions(mirror.sync(source.offer("kept.1"), source.transport)) == {"kept.1": "kept"}
+
+
 def test_only_a_refresh_notices_changed_content(source, mirror):
     listings = source.offer("changed.1", "same.1", "gone.1")
     mirror.sync(listings, source.transport)

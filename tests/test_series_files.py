@@ -1,8 +1,10 @@
 """Loading the landed time-series files. Their damaged contents are made up."""
 
-from statmill.plans import files
+import pytest
+
+from statmill.plans import files, workflow
 from statmill.storage.workspace import Workspace
-from tests.support import add_rows, at, rows_of, session_settings, sorted_rows
+from tests.support import add_rows, at, count_scans, rows_of, session_settings, sorted_rows
 
 
 def land(data_dir, **contents):
@@ -53,6 +55,19 @@ def test_a_large_file_is_parsed_by_several_tasks(spark, data_dir, spread_out):
     assert rows.select("_metadata.file_name").distinct().count() > 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        files.load_series_files,
+        files.check_series_files,
+        files.corrupt_records,
+        workflow.analytics_reports,
+    ],
+)
+def test_contents_are_scanned_once(spark, sample_dir, job):
+    assert count_scans(spark, lambda: job(spark, sample_dir), "landed_files") == 1
+
+
 def test_a_long_file_is_loaded_whole(spark, data_dir):
     content = "value\n" + "".join(f"{number}\n" for number in range(1, 300_001))
     rows = files.load_series_files(spark, land(data_dir, a=content.encode()))

@@ -6,13 +6,17 @@ from urllib.request import urlopen
 
 import pytest
 
-from statmill.errors import LoadError
+from statmill.errors import LoadError, OutageError
 from statmill.models.registry import ModelRegistry
 from statmill.plans import workflow
 from statmill.plans.inputs import model_versions
 from statmill.plans.mirror import plan_mirror_sync
+from statmill.plans.plain_files import report_from_files
+from statmill.plans.population import export_population_snapshots
 from statmill.sources.transports import HttpTransport
+from statmill.storage.filesystem import Folder
 from statmill.storage.mirror import Mirror
+from statmill.storage.scratch import shared_folder
 from statmill.storage.snapshots import SnapshotStore
 from statmill.storage.workspace import Workspace
 from tests.support import add_rows, at, rows_of, sorted_rows, stop_before_writing
@@ -74,6 +78,53 @@ def test_a_failed_task_stops_the_later_ones(spark, data_dir, output_dir):
     assert not Path(output_dir, "models").exists()
 
 
+def test_an_outage_stops_the_run_only_on_request(spark, data_dir, output_dir):
+    def run(**options):
+        return workflow.run_workflow(spark, data_dir, output_dir, schema="outage", **options)
+
+    # One listed file has no answer, which is not an outage.
+    record_sources(data_dir)
+    assert rows_of(run(on_error="raise")) == BEST_YEAR
+    add_rows(data_dir, index_pages=[(2, DIRECTORY, at(5), 503, ""), (3, DIRECTORY, at(6), None, None)])
+    with pytest.raises(OutageError, match="pub/pr/.*no_answer"):
+        run(on_error="raise")
+    workspace = Workspace(spark, output_dir)
+    outages = [("directory", DIRECTORY, "no_answer", 2, at(5), at(0))]
+    assert rows_of(workspace.snapshot("outages").read()) == outages
+    assert workspace.snapshot("tables/best_year").version() == 1
+    assert registered(spark, output_dir) == [("10",)]
+    assert rows_of(spark.table("outage.best_year")) == rows_of(run()) == BEST_YEAR
+
+
+def test_the_workflow_leaves_no_scratch_data(spark, data_dir, output_dir):
+    def scratch():
+        return set(Folder(spark, f"{shared_folder(spark)}/statmill").names())
+
+    before = scratch()
+    report = workflow.run_workflow(spark, record_sources(data_dir), output_dir, schema="tidy")
+    assert scratch() == before and rows_of(report) == BEST_YEAR
+
+
+def test_an_exported_snapshot_feeds_the_reports_from_files(spark, tmp_path, data_dir, output_dir, caplog):
+    record_sources(data_dir, home_body=json.dumps(json.loads(POPULATION), indent=2))
+    export_population_snapshots(spark, data_dir, output_dir)
+    add_rows(data_dir, api_responses=[(3, HOME, at(1), 200, "{"), (4, "dead", at(1), 500, "{}")])
+    with stop_before_writing("population_export"):
+        export_population_snapshots(spark, data_dir, output_dir)
+    lines = sorted_rows(export_population_snapshots(spark, data_dir, output_dir))
+    assert [(url, n, json.loads(line), size) for url, n, line, size in lines] == [
+        (HOME, 1, json.loads(POPULATION), 2),
+        (HOME + "7", 2, {}, None),
+    ]
+    assert "without a snapshot: 1" in caplog.text
+
+    index = Workspace(spark, output_dir).snapshot("population_export_index").read()
+    (tmp_path / "series.tsv").write_bytes(CURRENT)
+    home = index.where(index.url == HOME).first().folder
+    reports = report_from_files(spark, str(tmp_path / "series.tsv"), home, schema="exported")
+    assert reports.where("report = 'stats'").first().mean_population == 110
+
+
 def test_a_landed_snapshot_stands_in_while_the_api_fails(spark, data_dir, output_dir):
     record_sources(data_dir, home_body="<html>")
     add_rows(data_dir, population_file=[("population.json", at(0), POPULATION)])
