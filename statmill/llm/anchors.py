@@ -20,7 +20,7 @@ _CHUNK_WINDOWS = 2**16
 
 
 class Segments(NamedTuple):
-    """Windows starting from `first` to `last`, all in one document, have their anchor at `anchor`."""
+    """The windows that start from `first` to `last`, in one document, share `anchor`."""
 
     anchor: np.ndarray
     first: np.ndarray
@@ -32,15 +32,17 @@ class Segments(NamedTuple):
     def as_windows(self) -> "Segments":
         """Every window as a segment of its own, whose suffix is the window itself."""
         counts = self.last - self.first + 1
-        starts = np.repeat(self.first - (np.cumsum(counts) - counts), counts) + np.arange(counts.sum())
+        starts = np.repeat(
+            self.first - (np.cumsum(counts) - counts), counts
+        ) + np.arange(counts.sum())
         return Segments(starts, starts, starts)
 
 
 class Suffixes(NamedTuple):
     """Segments cut at their anchors, without the text that they came from.
 
-    `ahead` holds `n_ahead` bytes from the anchor on. `behind` holds the `n_behind` before it, nearest
-    first. Both are padded with zeros. `owner` is the document's id.
+    `ahead` holds `n_ahead` bytes from the anchor on. `behind` holds the `n_behind` before it,
+    nearest first. Both are padded with zeros. `owner` is the document's id.
     """
 
     ahead: np.ndarray
@@ -158,7 +160,7 @@ def _words(data: np.ndarray) -> np.ndarray:
 
 
 def _ranks(chunk: np.ndarray, width: int) -> np.ndarray:
-    """For each position, the hash of the `width` bytes from there, with the position in its low bits."""
+    """The hash of the `width` bytes from each position, with the position in its low bits."""
     words, count = _words(chunk).copy(), len(chunk) - width + 1
     hashes = np.zeros(count, np.uint64)
     for place, factor in zip(range(0, width, _WORD_BYTES), seeds(width // _WORD_BYTES) | 1):

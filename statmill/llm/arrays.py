@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 
 def bind(value: Column, use: Callable[[Column], Column]) -> Column:
-    """`use(value)`, computing the value once even if `use` reads it for each element of an array."""
+    """`use(value)`, computing the value once even if `use` reads it for every array element."""
     return F.transform(F.array(value), lambda bound: use(bound))[0]
 
 
@@ -15,7 +15,9 @@ def running(values: Column, combine: Callable[[Column, Column], Column]) -> Colu
     """Each element combined with all before it, in a logarithmic number of passes."""
 
     def scan(array: Column) -> Column:
-        passes = F.sequence(F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int"))
+        passes = F.sequence(
+            F.lit(0), F.floor(F.log2(F.greatest(F.size(array), F.lit(1)))).cast("int")
+        )
         strides = F.transform(passes, lambda power: F.call_function("shiftleft", F.lit(1), power))
         return F.aggregate(strides, array, widen)
 

@@ -1,4 +1,4 @@
-"""Gradient-boosted trees that are fitted on a bounded sample and then applied as one SQL expression."""
+"""Gradient-boosted trees that are fitted on a bounded sample and applied as a SQL expression."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -14,7 +14,7 @@ _LEAST_GAIN = 1e-3
 
 
 class Split(NamedTuple):
-    """Rows whose feature is at most `cut` go `below`. A branch is a further split or a leaf's value."""
+    """Rows whose feature is at most `cut` go `below`. A branch is a split or a leaf's value."""
 
     feature: int
     cut: float
@@ -35,7 +35,9 @@ class BoostedTrees:
         return F.aggregate(F.array(*values), F.lit(0.0), lambda so_far, value: so_far + value)
 
     def log_odds_of(self, matrix: np.ndarray) -> np.ndarray:
-        return sum((_leaf_values(tree, matrix) for tree in self.trees), np.full(len(matrix), self.base))
+        return sum(
+            (_leaf_values(tree, matrix) for tree in self.trees), np.full(len(matrix), self.base)
+        )
 
 
 def collect_sample(examples: DataFrame, draw: Column, max_examples: int) -> dict[str, np.ndarray]:
@@ -72,7 +74,7 @@ def fit_boosted_trees(
 
 
 def fit_platt_scaling(log_odds: np.ndarray, labels: np.ndarray) -> tuple[float, float]:
-    """Slope and shift that calibrate log odds on rows which the trees have not seen (Platt 1999)."""
+    """Slope and shift that calibrate the log odds of held-out rows (Platt 1999)."""
     n_true, n_false = labels.sum(), len(labels) - labels.sum()
     targets = np.where(labels, (n_true + 1) / (n_true + 2), 1 / (n_false + 2))
     design, fitted = np.column_stack([log_odds, np.ones(len(labels))]), np.zeros(2)
@@ -109,7 +111,9 @@ def _grow(
     slope, curvature = slopes.sum(), curvatures.sum()
     best_gain, best = slope**2 / (curvature + _LEAF_PENALTY) + _LEAST_GAIN, None
     for feature, at in enumerate(cuts if depth else ()):
-        below = [np.bincount(bins[feature], x, len(at) + 1).cumsum()[:-1] for x in (slopes, curvatures)]
+        below = [
+            np.bincount(bins[feature], x, len(at) + 1).cumsum()[:-1] for x in (slopes, curvatures)
+        ]
         gains = below[0] ** 2 / (below[1] + _LEAF_PENALTY)
         gains += (slope - below[0]) ** 2 / (curvature - below[1] + _LEAF_PENALTY)
         if gains.max(initial=0) > best_gain:
@@ -118,7 +122,9 @@ def _grow(
         return float(rate * slope / (curvature + _LEAF_PENALTY))
     feature, place = best
     sides = (bins[feature] <= place, bins[feature] > place)
-    branches = (_grow(bins[:, at], cuts, slopes[at], curvatures[at], depth - 1, rate) for at in sides)
+    branches = (
+        _grow(bins[:, at], cuts, slopes[at], curvatures[at], depth - 1, rate) for at in sides
+    )
     return Split(feature, float(cuts[feature][place]), *branches)
 
 
@@ -133,4 +139,6 @@ def _as_column(tree: Split | float, features: Column) -> Column:
     if not isinstance(tree, Split):
         return F.lit(tree)
     is_below = features[tree.feature] <= tree.cut
-    return F.when(is_below, _as_column(tree.below, features)).otherwise(_as_column(tree.above, features))
+    return F.when(
+        is_below, _as_column(tree.below, features)
+    ).otherwise(_as_column(tree.above, features))

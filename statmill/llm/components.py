@@ -15,7 +15,9 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     edges = store(_descending(links, *map(F.col, links.columns)))
     while True:
-        ends = edges.unionByName(edges.select(F.col("low").alias("high"), F.col("high").alias("low")))
+        ends = edges.unionByName(
+            edges.select(F.col("low").alias("high"), F.col("high").alias("low"))
+        )
         nodes = ends.groupBy(F.col("high").alias("node")).agg(
             F.least(F.col("node"), F.min("low")).alias("component"), F.count("*").alias("degree")
         )
@@ -29,7 +31,9 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         lifted = lifted.select("high", F.col("component").alias("low"))
         least = store(lifted.groupBy("high").agg(F.min("low").alias("least")))
         hooked = lifted.join(least, "high").select(
-            F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low")).alias("end"),
+            F.when(
+                F.col("low") == F.col("least"), F.col("high")
+            ).otherwise(F.col("low")).alias("end"),
             "least",
         )
         edges = store(_descending(hooked, F.col("end"), F.col("least")))

@@ -2,7 +2,7 @@
 
 The leaves are paragraphs, the text between line feeds. A section ends after a blank paragraph, or
 after one whose hash says so. Sections therefore depend on content and not on position: inserting a
-paragraph changes only the section that it lands in. All of it is SQL expressions, without a shuffle.
+paragraph changes only the section that it lands in. It is all SQL, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -28,19 +28,27 @@ def merkle_tree(text: Column) -> Column:
         return F.struct(digest.alias("hash"), (F.length(paragraph) + 1).alias("n_chars"))
 
     def ends_section(paragraph: Column) -> Column:
-        return (paragraph["n_chars"] == 1) | F.substring(paragraph["hash"], 1, 1).isin(*_SECTION_ENDINGS)
+        return (
+            paragraph["n_chars"] == 1
+        ) | F.substring(paragraph["hash"], 1, 1).isin(*_SECTION_ENDINGS)
 
     def grow(paragraphs: Column) -> Column:
         def section(first: Column, after: Column) -> Column:
             digest = _parent("section", F.slice(paragraphs, first + 1, after - first))
-            return F.struct(digest.alias("hash"), first.alias("first"), (after - first).alias("n_paragraphs"))
+            return F.struct(
+                digest.alias("hash"), first.alias("first"), (after - first).alias("n_paragraphs")
+            )
 
         def sections(ends: Column) -> Column:
-            return F.transform(ends, lambda after, i: section(F.coalesce(F.get(ends, i - 1), F.lit(0)), after))
+            return F.transform(
+                ends, lambda after, i: section(F.coalesce(F.get(ends, i - 1), F.lit(0)), after)
+            )
 
         def tree(branches: Column) -> Column:
             root = _parent("document", branches)
-            return F.struct(root.alias("root"), branches.alias("sections"), paragraphs.alias("paragraphs"))
+            return F.struct(
+                root.alias("root"), branches.alias("sections"), paragraphs.alias("paragraphs")
+            )
 
         marked = F.transform(places_where(paragraphs, ends_section), lambda place: place + 1)
         return bind(bind(F.array_union(marked, F.array(F.size(paragraphs))), sections), tree)
@@ -55,7 +63,9 @@ def likeness(tree: Column, other: Column) -> Column:
     """
 
     def weight(leaves: Column) -> Column:
-        return total(F.transform(leaves, lambda leaf: F.substring_index(leaf, ":", -1).cast("bigint")))
+        return total(
+            F.transform(leaves, lambda leaf: F.substring_index(leaf, ":", -1).cast("bigint"))
+        )
 
     def overlap(ours: Column, theirs: Column) -> Column:
         either = weight(F.array_distinct(ours)) + weight(F.array_distinct(theirs))
@@ -63,7 +73,9 @@ def likeness(tree: Column, other: Column) -> Column:
 
     # As strings the leaves are intersected by hashing. As structs they would be compared in pairs.
     ours, theirs = (
-        F.transform(side["paragraphs"], lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"]))
+        F.transform(
+            side["paragraphs"], lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"])
+        )
         for side in (tree, other)
     )
     differing = bind(ours, lambda left: bind(theirs, lambda right: overlap(left, right)))
@@ -82,7 +94,9 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
             section = ours["sections"][place]
             return F.sequence(section["first"], section["first"] + section["n_paragraphs"] - 1)
 
-        return F.flatten(F.transform(_absent(ours["sections"]["hash"], theirs["sections"]["hash"]), numbers))
+        return F.flatten(
+            F.transform(_absent(ours["sections"]["hash"], theirs["sections"]["hash"]), numbers)
+        )
 
     def hashes(side: Column, numbers: Column) -> Column:
         return F.transform(numbers, lambda number: side["paragraphs"][number]["hash"])
@@ -99,7 +113,9 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
 
     Null texts are empty, repeated rows repeat, and other columns are ignored.
     """
-    trees = documents.select(document_id().alias("doc_id"), merkle_tree(document_text()).alias("tree"))
+    trees = documents.select(
+        document_id().alias("doc_id"), merkle_tree(document_text()).alias("tree")
+    )
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
@@ -117,7 +133,10 @@ def compare_texts(text: Column, other: Column) -> Column:
             changed_paragraphs(revised, tree).alias("changed"),
         )
 
-    return bind(merkle_tree(text), lambda tree: bind(merkle_tree(other), lambda revised: compared(tree, revised)))
+    return bind(
+        merkle_tree(text),
+        lambda tree: bind(merkle_tree(other), lambda revised: compared(tree, revised)),
+    )
 
 
 def _hash(level: str, content: Column) -> Column:
@@ -132,12 +151,19 @@ def _absent(hashes: Column, others: Column) -> Column:
     """The places of the hashes that are not among the others, found by sorting both together."""
 
     def entries(values: Column, is_ours: bool) -> Column:
-        return F.transform(values, lambda x, i: F.struct(x.alias("hash"), (i if is_ours else F.lit(-1)).alias("place")))
+        return F.transform(
+            values,
+            lambda x, i: F.struct(x.alias("hash"), (i if is_ours else F.lit(-1)).alias("place")),
+        )
 
     def unseen(merged: Column) -> Column:
         theirs = F.transform(merged, lambda entry: F.when(entry["place"] < 0, entry["hash"]))
         seen = running(theirs, lambda earlier, later: F.coalesce(later, earlier))
-        places = F.zip_with(merged, seen, lambda entry, last: F.when(~entry["hash"].eqNullSafe(last), entry["place"]))
+        places = F.zip_with(
+            merged,
+            seen,
+            lambda entry, last: F.when(~entry["hash"].eqNullSafe(last), entry["place"]),
+        )
         return F.sort_array(F.filter(places, lambda place: place.isNotNull()))
 
     return bind(F.sort_array(F.concat(entries(others, False), entries(hashes, True))), unseen)

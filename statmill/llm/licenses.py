@@ -26,7 +26,12 @@ _SHINGLE_WORDS = 3
 _BAND_ROWS = 2
 _MAX_TEMPLATE_CHARS = 8_000_000
 _MATCH = pa.struct(
-    [("license", pa.string()), ("containment", pa.float64()), ("start", pa.int64()), ("end", pa.int64())]
+    [
+        ("license", pa.string()),
+        ("containment", pa.float64()),
+        ("start", pa.int64()),
+        ("end", pa.int64()),
+    ]
 )
 _RESULT = (
     "doc_id bigint, "
@@ -66,7 +71,9 @@ def scan_licenses(
         scales = [_Scale(*fields) for fields in shared.value]
         for block in text_blocks(batches):
             matches = _scan(block["text"], scales, min_containment)
-            yield pa.record_batch({"doc_id": block["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))})
+            yield pa.record_batch(
+                {"doc_id": block["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))}
+            )
 
     scanned = ids_and_texts(documents).mapInArrow(scan, _RESULT)
     licenses = F.sort_array(F.array_distinct("matches.license"))
@@ -89,7 +96,9 @@ class _Scale(NamedTuple):
     shingles: np.ndarray
 
 
-def _index(templates: Sequence[Template], min_containment: float, miss_probability: float) -> list[_Scale]:
+def _index(
+    templates: Sequence[Template], min_containment: float, miss_probability: float
+) -> list[_Scale]:
     terms = split_terms(pa.array([template.text for template in templates], pa.string()))
     if (np.diff(terms.offsets) < _SHINGLE_WORDS).any():
         raise ValueError(f"A template needs at least {_SHINGLE_WORDS} words")
@@ -123,7 +132,9 @@ def _scan(texts: pa.Array, scales: Sequence[_Scale], min_containment: float) ->
     shingles, offsets = shingle_hashes(split_terms(texts), _SHINGLE_WORDS)
     found = [set() for _ in range(len(texts))]
     known = np.concatenate([np.empty(0, np.uint64), *(scale.shingles for scale in scales)])
-    hits = np.flatnonzero(pc.is_in(pa.array(shingles), pa.array(known)).to_numpy(zero_copy_only=False))
+    hits = np.flatnonzero(
+        pc.is_in(pa.array(shingles), pa.array(known)).to_numpy(zero_copy_only=False)
+    )
     for scale in scales:
         for row, start in _windows(hits[np.isin(shingles[hits], scale.shingles)], offsets, scale):
             window = shingles[offsets[row] : offsets[row + 1]][start : start + scale.window]
@@ -144,13 +155,19 @@ def _windows(hits: np.ndarray, offsets: np.ndarray, scale: _Scale) -> set[tuple[
     return {
         (row, start)
         for row, place in zip(rows.tolist(), (hits - offsets[rows]).tolist())
-        for start in range(place - place % scale.stride, max(place - scale.window, -1), -scale.stride)
+        
+        for start in range(
+            place - place % scale.stride, max(place - scale.window, -1), -scale.stride
+        )
     }
 
 
 def _best(matches: set[Match]) -> list[Match]:
     kept, claimed = [], set()
-    for match in sorted(matches, key=lambda m: (-m.containment, m.start - m.end, m.license, m.start)):
+    
+    for match in sorted(
+        matches, key=lambda m: (-m.containment, m.start - m.end, m.license, m.start)
+    ):
         words = range(match.start, match.end)
         if 2 * len(claimed.intersection(words)) <= len(words):
             kept.append(match)

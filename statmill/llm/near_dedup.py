@@ -49,7 +49,9 @@ class Similarity:
     band_rows: int = 6
 
 
-def near_duplicate_classes(documents: DataFrame, similarity: Similarity = Similarity()) -> DataFrame:
+def near_duplicate_classes(
+    documents: DataFrame, similarity: Similarity = Similarity()
+) -> DataFrame:
     """One row per input row: doc_id, n_shingles, component_id and kept.
 
     `component_id` is the smallest doc_id that links lead to, and `kept` says that it is the row's
@@ -85,7 +87,9 @@ def _components(
     copies = with_first.select("doc_id", "first")
 
     banded = with_first.where("doc_id = first").select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(F.min("doc_id").alias("leader"), F.max("doc_id").alias("last"))
+    leaders = banded.groupBy("bucket").agg(
+        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    )
     leaders = store(leaders.where("leader < last").drop("last"))
     members = store(banded.join(leaders, "bucket"))
     involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
@@ -115,7 +119,9 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
                 }
             )
 
-    return texts.mapInArrow(sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>")
+    return texts.mapInArrow(
+        sketch, "doc_id bigint, n_shingles bigint, digest binary, bands array<bigint>"
+    )
 
 
 def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
@@ -156,7 +162,9 @@ def _in_open_buckets(members: DataFrame, settled: DataFrame, store: Store) -> Da
 
 def _spanning(rows: DataFrame, key: str) -> DataFrame:
     """The keys that occur in several components, each with the smallest as `hub`."""
-    ranges = rows.groupBy(key).agg(F.min("component").alias("hub"), F.max("component").alias("last"))
+    ranges = rows.groupBy(key).agg(
+        F.min("component").alias("hub"), F.max("component").alias("last")
+    )
     return ranges.where("hub < last").drop("last")
 
 
@@ -165,7 +173,9 @@ def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) ->
     rare = store(_rarest_shingles(unsettled, similarity, store))
     meeting = rare.join(store(_spanning(rare, "shingle")), "shingle")
     meeting = store(meeting.select("doc_id", "component", "hub").distinct())
-    clusters = connected_components(meeting.select("component", "hub"), store).toDF("component", "cluster")
+    clusters = connected_components(
+        meeting.select("component", "hub"), store
+    ).toDF("component", "cluster")
     clustered = unsettled.join(meeting, "doc_id", "left_semi").join(clusters, "component")
 
     def compare(tile: pa.Table) -> pa.Table:
@@ -189,12 +199,18 @@ def _rarest_shingles(documents: DataFrame, similarity: Similarity, store: Store)
     """
     needed = F.ceil(F.size("shingles").cast("bigint") * similarity.percent / 100)
     sized = documents.withColumns({"version": F.xxhash64("shingles"), "needed": needed})
-    holdings = sized.select("doc_id", "component", "version", "needed", F.explode("shingles").alias("shingle"))
+    holdings = sized.select(
+        "doc_id", "component", "version", "needed", F.explode("shingles").alias("shingle")
+    )
     frequencies = store(holdings.groupBy("shingle").count().where("count > 1"))
-    shared = holdings.join(frequencies, "shingle").groupBy("doc_id", "component", "version", "needed")
+    shared = holdings.join(frequencies, "shingle").groupBy(
+        "doc_id", "component", "version", "needed"
+    )
     ordered = shared.agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("ordered"))
     length = F.greatest(F.size("ordered") - F.col("needed") + 1, F.lit(0)).cast("int")
-    return ordered.select("doc_id", "component", F.explode(F.slice("ordered.shingle", 1, length)).alias("shingle"))
+    return ordered.select(
+        "doc_id", "component", F.explode(F.slice("ordered.shingle", 1, length)).alias("shingle")
+    )
 
 
 def _tiles(clustered: DataFrame) -> DataFrame:
@@ -214,7 +230,11 @@ def _tiles(clustered: DataFrame) -> DataFrame:
     block = F.when(is_own, -1 - F.pmod(draw, "n_own")).otherwise(F.pmod(draw, "n_rest"))
     partners = F.sequence(F.when(is_own, 0).otherwise(-F.col("n_own")), F.col("n_rest") - 1)
     dealt = clustered.join(clusters, "cluster").select(
-        "cluster", "component", "shingles", block.alias("block"), F.explode(partners).alias("partner")
+        "cluster",
+        "component",
+        "shingles",
+        block.alias("block"),
+        F.explode(partners).alias("partner"),
     )
     return dealt.select(
         "cluster",

@@ -75,7 +75,9 @@ def _slots(spark: SparkSession, plan: list[tuple[Layout, int]]) -> DataFrame:
     for layout, count in plan:
         offset = 0
         for length, in_a_row in layout:
-            slots.append((length, ranks[length], count * in_a_row, first_sequence, in_a_row, offset))
+            slots.append(
+                (length, ranks[length], count * in_a_row, first_sequence, in_a_row, offset)
+            )
             ranks[length] += count * in_a_row
             offset += length * in_a_row
         first_sequence += count

@@ -36,14 +36,33 @@ class Generator(NamedTuple):
 _LOCAL = "[A-Za-z0-9._%+-]"
 _AT, _DOT = (rf"(?: ?[\[({{]{word}[\])}}] ?| {word} )" for word in ("at", "dot"))
 _GENERATORS = (
-    Generator(_EMAIL, True, "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"),
+    Generator(
+        _EMAIL, True, "@", rf"(?:\G|(?<!{_LOCAL})){_LOCAL}++@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++"
+    ),
     Generator(_IP, True, "[0-9]", r"(?<![0-9])[0-9]++(?:\.[0-9]++){3}"),
     Generator(_CARD, True, "[0-9]", r"[0-9](?:[ -]?[0-9])++"),
     Generator(_PHONE, True, "[0-9]", r"\+[0-9][ ().0-9-]+[0-9]"),
-    Generator(_EMAIL, False, r"(?i)dot[\])} ]", rf"(?i)(?<!{_LOCAL}){_LOCAL}++(?:@|{_AT})[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++"),
-    Generator(_IP, False, ":", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?+[0-9a-f]{1,4}+){2,7}+(?![\w:])"),
-    Generator(_CARD, False, "[0-9]", r"(?<![0-9])(?:[0-9]{4}+(?:[ ./-][0-9]{4}+){3}|[0-9]{13,19}+)(?![0-9])"),
-    Generator(_PHONE, False, "[0-9]", r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])"),
+    Generator(
+        _EMAIL,
+        False,
+        r"(?i)dot[\])} ]",
+        rf"(?i)(?<!{_LOCAL}){_LOCAL}++(?:@|{_AT})[a-z0-9-]++(?:{_DOT}[a-z0-9-]++)++",
+    ),
+    Generator(
+        _IP, False, ":", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?+[0-9a-f]{1,4}+){2,7}+(?![\w:])"
+    ),
+    Generator(
+        _CARD,
+        False,
+        "[0-9]",
+        r"(?<![0-9])(?:[0-9]{4}+(?:[ ./-][0-9]{4}+){3}|[0-9]{13,19}+)(?![0-9])",
+    ),
+    Generator(
+        _PHONE,
+        False,
+        "[0-9]",
+        r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])",
+    ),
 )
 
 _CONTEXT_CHARS = 32
@@ -53,7 +72,8 @@ _CUES = (
     r"\bip|host|server|client|address|adresse|dirección",
     r"card|visa|amex|credit|debit|karte|carte|tarjeta",
     r"\bt[eé]l|phone|call|fax|mobil|cell|handy|appel|llam",
-    r"order|invoice|isbn|serial|\bref|tracking|\bid\b|\bsku|version|build|total|rechnung|commande|pedido",
+    r"order|invoice|isbn|serial|\bref|tracking|\bid\b|\bsku|version|build|total"
+    r"|rechnung|commande|pedido",
 )
 # Shapes of a span that tell kinds of numbers apart.
 _SHAPES = (
@@ -71,7 +91,7 @@ _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 @dataclass(frozen=True)
 class PiiModel:
-    """Trees, the calibration of their log odds, and per kind the probability that gets a span redacted."""
+    """Trees, their calibration, and per kind the probability that gets a span redacted."""
 
     trees: boosting.BoostedTrees
     slope: float
@@ -85,14 +105,19 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     Spans are struct(start, kind, end, is_base, score), by start and then in the order of `KINDS`.
     They count code points, with the end exclusive. Base spans score 1 and may overlap each other;
     an added span overlaps none. Redaction puts the kind, as in `<email>`, in a span's place. Null
-    texts are empty, repeated rows repeat, an empty table gives no rows, and other columns are ignored.
+    texts are empty, repeated rows repeat, an empty table gives no rows, and other columns are
+    ignored.
     """
     texts = documents.select(document_id().alias("doc_id"), document_text().alias("text"))
     scored = F.transform(_candidates(F.col("text")), lambda span: _scored(span, model))
-    accepted = F.filter(scored, lambda span: span["score"] >= F.lit(list(model.thresholds))[span["kind"]])
+    accepted = F.filter(
+        scored, lambda span: span["score"] >= F.lit(list(model.thresholds))[span["kind"]]
+    )
     # As a generator's output, the spans are computed once however often they are read.
     found = texts.withColumn("spans", F.explode(F.array(_named(_without_overlaps(accepted)))))
-    return found.select("doc_id", "spans", _redacted(F.col("text"), F.col("spans")).alias("redacted"))
+    return found.select(
+        "doc_id", "spans", _redacted(F.col("text"), F.col("spans")).alias("redacted")
+    )
 
 
 def train_pii_model(
@@ -100,12 +125,15 @@ def train_pii_model(
 ) -> PiiModel:
     """Learn from rows with `text` and its true `spans`, an array of struct(kind, start, end).
 
-    A proposal is right if it equals a true span. Of at most `max_examples` proposals, drawn by hash,
-    two thirds fit the trees. The others calibrate them and give each kind the lowest threshold, from
-    0.5 up, that reaches `min_precision`. A kind that never does, or has no examples, adds no spans.
+    A proposal is right if it equals a true span. Of at most `max_examples` proposals, drawn by
+    hash, two thirds fit the trees. The others calibrate them and give each kind the lowest
+    threshold, from 0.5 up, that reaches `min_precision`. A kind that never does, or has no
+    examples, adds no spans.
     """
     proposals = examples.select(document_text().alias("text"), "spans")
-    proposals = proposals.withColumn("span", F.explode(_candidates(F.col("text")))).where(~F.col("span.is_base"))
+    proposals = proposals.withColumn(
+        "span", F.explode(_candidates(F.col("text")))
+    ).where(~F.col("span.is_base"))
     span = F.col("span")
 
     def is_same(true: Column) -> Column:
@@ -125,7 +153,10 @@ def train_pii_model(
     log_odds, labels = trees.log_odds_of(sample["features"][held_out]), labels[held_out]
     slope, shift = boosting.fit_platt_scaling(log_odds, labels)
     chances, kinds = boosting.sigmoid(slope * log_odds + shift), sample["kind"][held_out]
-    thresholds = (_threshold(chances[kinds == kind], labels[kinds == kind], min_precision) for kind in range(len(KINDS)))
+    thresholds = (
+        _threshold(chances[kinds == kind], labels[kinds == kind], min_precision)
+        for kind in range(len(KINDS))
+    )
     return PiiModel(trees, slope, shift, tuple(thresholds))
 
 
@@ -142,7 +173,9 @@ def _candidates(text: Column) -> Column:
     hints = sorted({generator.hint for generator in _GENERATORS})
 
     def propose(is_hinted: Column) -> Column:
-        proposed = [F.when(is_hinted[hints.index(one.hint)], _matches(text, one)) for one in _GENERATORS]
+        proposed = [
+            F.when(is_hinted[hints.index(one.hint)], _matches(text, one)) for one in _GENERATORS
+        ]
         return F.flatten(F.filter(F.array(*proposed), lambda spans: spans.isNotNull()))
 
     proposals = bind(F.array(*(text.rlike(hint) for hint in hints)), propose)
@@ -178,7 +211,9 @@ def _is_valid(span: Column) -> Column:
     kind, digits = span["kind"], _digits(span)
     return (
         F.when(kind == _IP, span["value"].rlike(rf"^{_OCTET}(?:\.{_OCTET}){{3}}$"))
-        .when(kind == _CARD, F.length(digits).between(14, 19) & F.call_function("luhn_check", digits))
+        .when(
+            kind == _CARD, F.length(digits).between(14, 19) & F.call_function("luhn_check", digits)
+        )
         .when(kind == _PHONE, F.length(digits).between(10, 15))
         .otherwise(True)
     )
@@ -199,14 +234,21 @@ def _features(span: Column) -> Column:
         *(value.rlike(shape) for shape in _SHAPES),
         before.rlike(r"[\p{L}_#=/]\z"),
         span["after"].rlike(r"^(?:[\p{L}_%]|[:,][0-9])"),
-        F.coalesce(*(F.when(span["kind"] == kind, before.rlike(f"(?iu){_CUES[kind]}")) for kind in range(len(KINDS)))),
+        F.coalesce(
+            *(
+                F.when(span["kind"] == kind, before.rlike(f"(?iu){_CUES[kind]}"))
+                for kind in range(len(KINDS))
+            )
+        ),
         before.rlike(f"(?iu){_CUES[-1]}"),
     ]
     return F.array(*(feature.cast("double") for feature in features))
 
 
 def _scored(span: Column, model: PiiModel) -> Column:
-    chance = boosting.probability(model.slope * bind(_features(span), model.trees.log_odds) + model.shift)
+    chance = boosting.probability(
+        model.slope * bind(_features(span), model.trees.log_odds) + model.shift
+    )
     # Only base spans reach 1, so a threshold of 1 admits nothing else.
     score = F.when(span["is_base"], 1.0).otherwise(F.least(chance, F.lit(0.9999)))
     return span.dropFields("value", "before", "after").withField("score", score)
@@ -218,7 +260,11 @@ def _without_overlaps(spans: Column) -> Column:
     def clear_of_base(ordered: Column) -> Column:
         ends = running(F.transform(ordered, lambda x: F.when(x["is_base"], x["end"])), F.greatest)
         starts = F.transform(F.reverse(ordered), lambda x: F.when(x["is_base"], x["start"]))
-        limits = F.arrays_zip(ordered.alias("span"), ends.alias("after"), F.reverse(running(starts, F.least)).alias("before"))
+        limits = F.arrays_zip(
+            ordered.alias("span"),
+            ends.alias("after"),
+            F.reverse(running(starts, F.least)).alias("before"),
+        )
 
         def is_clear(x: Column) -> Column:
             span = x["span"]
@@ -245,16 +291,22 @@ def _redacted(text: Column, spans: Column) -> Column:
 
     def replaced(characters: Column, reach: Column) -> Column:
         def between(start: Column, end: Column) -> Column:
-            return F.array_join(F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), "")
+            return F.array_join(
+                F.slice(characters, start + 1, F.greatest(end - start, F.lit(0))), ""
+            )
 
         def up_to(span: Column, i: Column) -> Column:
-            return F.concat(between(_before(reach, i), span["start"]), F.lit("<"), span["kind"], F.lit(">"))
+            return F.concat(
+                between(_before(reach, i), span["start"]), F.lit("<"), span["kind"], F.lit(">")
+            )
 
         rest = between(F.element_at(reach, -1), F.size(characters))
         return F.concat(F.array_join(F.transform(spans, up_to), ""), rest)
 
     reach = running(spans["end"], F.greatest)
-    cut = bind(F.split(text, ""), lambda characters: bind(reach, lambda ends: replaced(characters, ends)))
+    cut = bind(
+        F.split(text, ""), lambda characters: bind(reach, lambda ends: replaced(characters, ends))
+    )
     return F.when(F.size(spans) > 0, cut).otherwise(text)
 
 

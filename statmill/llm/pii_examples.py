@@ -34,27 +34,52 @@ _FAMILIES = (
     Family("ip", ("", "host ", "IP "), (
         "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%:%%%%:%%%%",
     )),
-    Family("card", ("", "card ", "Visa "), ("4###.####.####.###!", "5###/####/####/###!", "4###########!")),
+    Family(
+        "card",
+        ("", "card ", "Visa "),
+        ("4###.####.####.###!", "5###/####/####/###!", "4###########!"),
+    ),
     Family("card", ("card number ", "credit card: ", "Visa "), _BARE_CARDS),
     Family("phone", ("", "", *_CALL), (
-        "(###) ###-####", "###-###-####", "###.###.####", "0## #### ####", "0# ## ## ## ##", "(0##) #######",
+        "(###) ###-####",
+        "###-###-####",
+        "###.###.####",
+        "0## #### ####",
+        "0# ## ## ## ##",
+        "(0##) #######",
     )),
     Family("phone", _CALL, _BARE_PHONES),
     Family(None, ("", "", *_COUNT), (*_BARE_PHONES, "########", "978##########", "1############")),
-    Family(None, ("", *_COUNT), ("9#################", "1###############", "##-######-##", "## ### ###")),
+    Family(
+        None,
+        ("", *_COUNT),
+        ("9#################", "1###############", "##-######-##", "## ### ###"),
+    ),
     Family(None, _COUNT, (*_BARE_CARDS, "###-###-####")),
     Family(None, ("", "on ", "at "), (
-        "20##-0#-1#", "1#.0#.20##", "0#/2#/19##", "19##-20##", "19## 19## 20## 20##", "1#:3#:0#", "##.######",
+        "20##-0#-1#",
+        "1#.0#.20##",
+        "0#/2#/19##",
+        "19##-20##",
+        "19## 19## 20## 20##",
+        "1#:3#:0#",
+        "##.######",
     )),
     Family(None, ("", "", "key "), (
-        "%%%a########b%%%%", "f%%e##########c%", "a%#############d", "%%:%%:%%:%%:%%:%%", "~~~~ at ~~~ dot ~~~~~",
+        "%%%a########b%%%%",
+        "f%%e##########c%",
+        "a%#############d",
+        "%%:%%:%%:%%:%%:%%",
+        "~~~~ at ~~~ dot ~~~~~",
     )),
 )
 
 _SNIPPET_CHARS = 24
 
 
-def planted_examples(documents: DataFrame, n_snippets: int = 300, per_snippet: int = 24) -> DataFrame:
+def planted_examples(
+    documents: DataFrame, n_snippets: int = 300, per_snippet: int = 24
+) -> DataFrame:
     """`text` and true `spans` of `per_snippet` examples for each of at most `n_snippets` documents.
 
     The documents are drawn by hash, and their digits are left out. A few plain snippets are always
@@ -62,22 +87,32 @@ def planted_examples(documents: DataFrame, n_snippets: int = 300, per_snippet: i
     """
     words = F.regexp_replace(F.left(document_text(), F.lit(2 * _SNIPPET_CHARS)), "[0-9@:]", "")
     drawn = documents.select(F.xxhash64(document_id(), words).alias("seed"), words.alias("words"))
-    plain = documents.sparkSession.range(n_snippets // 3 + 1, numPartitions=1).select("id", F.lit("so it goes on"))
+    plain = documents.sparkSession.range(
+        n_snippets // 3 + 1, numPartitions=1
+    ).select("id", F.lit("so it goes on"))
     snippets = drawn.orderBy("seed").limit(n_snippets).union(plain)
     seeded = snippets.select("words", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(per_snippet)), lambda number: F.xxhash64("seed", number)
     )).alias("seed"))
     families = F.array(*(
-        F.struct(F.lit(kind).cast("string").alias("kind"), F.lit(list(cues)).alias("cues"), F.lit(list(formats)).alias("formats"))
+        F.struct(
+            F.lit(kind).cast("string").alias("kind"),
+            F.lit(list(cues)).alias("cues"),
+            F.lit(list(formats)).alias("formats"),
+        )
         for kind, cues, formats in _FAMILIES
     ))
     chosen = seeded.withColumn("family", _pick(families, "family"))
-    lead = F.concat(F.left("words", F.lit(_SNIPPET_CHARS)), F.lit(" "), _pick(F.col("family.cues"), "cue"))
+    lead = F.concat(
+        F.left("words", F.lit(_SNIPPET_CHARS)), F.lit(" "), _pick(F.col("family.cues"), "cue")
+    )
     value = _filled(_pick(F.col("family.formats"), "format"))
     parts = chosen.select("words", "seed", "family.kind", lead.alias("lead"), value.alias("value"))
     start = F.length("lead")
     span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    tail = F.concat(_pick(F.lit([" ", ", ", ". ", "\n"]), "tail"), F.right("words", F.lit(_SNIPPET_CHARS)))
+    tail = F.concat(
+        _pick(F.lit([" ", ", ", ". ", "\n"]), "tail"), F.right("words", F.lit(_SNIPPET_CHARS))
+    )
     return parts.select(
         F.concat("lead", "value", tail).alias("text"),
         F.filter(F.array(span), lambda true: true["kind"].isNotNull()).alias("spans"),
@@ -92,12 +127,18 @@ def _filled(template: Column) -> Column:
     alphabets = {"#": "0123456789", "%": "0123456789abcdef", "~": "abcdefghijklmnopqrstuvwxyz"}
 
     def character(mark: Column, place: Column) -> Column:
-        drawn = (F.when(mark == sign, _pick(F.lit(list(signs)), place)) for sign, signs in alphabets.items())
+        drawn = (
+            F.when(mark == sign, _pick(F.lit(list(signs)), place))
+            for sign, signs in alphabets.items()
+        )
         return F.coalesce(*drawn, mark)
 
     def with_check_digit(value: Column) -> Column:
         digits = F.regexp_replace(value, "[^0-9]", "")
-        passing = F.filter(F.lit(list("0123456789")), lambda last: F.call_function("luhn_check", F.concat(digits, last)))
+        passing = F.filter(
+            F.lit(list("0123456789")),
+            lambda last: F.call_function("luhn_check", F.concat(digits, last)),
+        )
         return F.replace(value, F.lit("!"), passing[0])
 
     return bind(F.array_join(F.transform(F.split(template, ""), character), ""), with_check_digit)

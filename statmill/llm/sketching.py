@@ -14,7 +14,7 @@ _MATRIX_CELLS = 2**21
 
 
 def shingle_sets(texts: pa.Array, width: int) -> tuple[np.ndarray, np.ndarray]:
-    """Each text's distinct shingles of `width` words with A to Z lower-cased, sorted, and offsets."""
+    """Each text's distinct shingles, with A to Z lower-cased: their sorted hashes and offsets."""
     shingles, offsets = shingle_hashes(split_words(pc.ascii_lower(texts)), width)
     for start, end in zip(offsets[:-1].tolist(), offsets[1:].tolist()):
         shingles[start:end].sort()
@@ -93,7 +93,9 @@ def _incidence(
     elements, owners = elements[order], owners_of(offsets)[order]
     for first in range(0, len(common), width):
         part = common[first : first + width]
-        among = slice(np.searchsorted(elements, part[0]), np.searchsorted(elements, part[-1], "right"))
+        among = slice(
+            np.searchsorted(elements, part[0]), np.searchsorted(elements, part[-1], "right")
+        )
         columns = np.searchsorted(part, elements[among])
         hit = part[columns] == elements[among]
         matrix = np.zeros((len(offsets) - 1, len(part)), np.float32)

@@ -109,7 +109,9 @@ class _Shard:
     def anchored(self, window: int) -> tuple[Segments, np.ndarray]:
         """The segments, and the hash of each one's anchor."""
         segments = anchors.find_segments(self.data, self.offsets, window)
-        return segments, anchors.hash_bytes(self.data, segments.anchor, anchors.anchor_bytes(window))
+        return segments, anchors.hash_bytes(
+            self.data, segments.anchor, anchors.anchor_bytes(window)
+        )
 
     def suffixes(self, segments: Segments, window: int) -> Suffixes:
         rows = np.searchsorted(self.offsets, segments.first, "right") - 1
@@ -162,7 +164,9 @@ class _SuffixSort:
             step = 4 * _SHARD_BYTES // window**2
             for at in range(0, len(crowd.first), step):
                 windows = without_copies(crowd.take(slice(at, at + step)).as_windows())
-                yield from self._runs(shard, windows, anchors.hash_bytes(shard.data, windows.first, window))
+                yield from self._runs(
+                    shard, windows, anchors.hash_bytes(shard.data, windows.first, window)
+                )
             yield ~shard.number, _united(*map(np.concatenate, zip(*settled)), least_gap=0)
 
         return _post(shard.number, runs())
@@ -174,7 +178,9 @@ class _SuffixSort:
             run = suffixes.take(order[at])
             prefixes, tails = suffix_runs.front_code(run.ahead, run.n_ahead)
             behind = run.behind[anchors.is_within(run.n_behind, run.behind.shape[1])]
-            yield bucket, [prefixes, run.n_ahead, run.n_behind, run.owner, run.anchor, tails, behind]
+            yield bucket, [
+                prefixes, run.n_ahead, run.n_behind, run.owner, run.anchor, tails, behind
+            ]
 
     def merge(self, letters: pa.Table) -> pa.Table:
         """Merge a bucket's runs and tell each shard which of its bytes repeat."""

@@ -43,7 +43,7 @@ IDENTITY_TERMS = tuple(
 )
 _NO_GROUP = "people"
 _STEM_LETTERS = 5
-# Counts are scaled by the root of the text's length plus this, so one word cannot swamp a short text.
+# Counts are divided by the root of the text's length plus this, lest one word swamp a short text.
 _SMOOTHING_TERMS = 100
 _LASSO, _RIDGE, _STEPS = 0.5, 0.1, 800
 _ORIGINAL = 0
@@ -102,14 +102,18 @@ def train_toxicity_model(
         entries = store(_featurised(examples, identity_terms)).select(
             "doc_id", "toxic", "variant", F.inline(F.arrays_zip("feature", "value"))
         )
-        chosen = store(_telling_features(entries.where(F.col("variant") == _ORIGINAL), max_features))
+        chosen = store(
+            _telling_features(entries.where(F.col("variant") == _ORIGINAL), max_features)
+        )
         table = entries.join(F.broadcast(chosen), "feature").drop("toxic").toArrow()
         return _fit(sample.toArrow(), table, chosen.toArrow(), counterfactual_weight)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: doc_id and `score`, which depends on nothing but the text."""
-    return documents.select(document_id().alias("doc_id"), model.score(document_text()).alias("score"))
+    return documents.select(
+        document_id().alias("doc_id"), model.score(document_text()).alias("score")
+    )
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
@@ -155,7 +159,9 @@ def _featurised(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame
             terms = split_terms(block["text"])
             is_group = pc.is_in(terms.vocabulary, named).to_numpy(zero_copy_only=False)
             naming = block.take(np.unique(owners_of(terms.offsets)[is_group[terms.codes]]))
-            rewritten = [counterfactuals(text, identity_terms) for text in naming["text"].to_pylist()]
+            rewritten = [
+                counterfactuals(text, identity_terms) for text in naming["text"].to_pylist()
+            ]
             for variant, texts in enumerate(zip(*rewritten), _ORIGINAL + 1):
                 yield describe(naming, pa.array(texts), variant)
 

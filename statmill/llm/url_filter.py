@@ -1,4 +1,4 @@
-"""Allowing or blocking URLs: by rules where one fits, else by boosted trees on how the URL is written."""
+"""Allowing or blocking URLs: by rules where one fits, else by boosted trees on their spelling."""
 
 from collections.abc import Sequence
 from dataclasses import dataclass
@@ -89,12 +89,18 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
     """
     weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
     label = [F.col("blocked").cast("int").alias("label"), weight.cast("double").alias("weight")]
-    urls = _parsed(labelled, *label).dropna().withColumn("half", F.pmod(F.xxhash64("url"), F.lit(2)))
+    urls = _parsed(labelled, *label).dropna().withColumn(
+        "half", F.pmod(F.xxhash64("url"), F.lit(2))
+    )
     tallies = [
-        F.array(*(F.sum(F.when(F.col("half") == half, x).otherwise(0)) for half in (0, 1))).alias(name)
+        F.array(
+            *(F.sum(F.when(F.col("half") == half, x).otherwise(0)) for half in (0, 1))
+        ).alias(name)
         for name, x in (("n_blocked", F.col("label")), ("n_urls", F.lit(1)))
     ]
-    suffixes = F.stack(F.lit(len(_SUFFIXES)), *(x for kind in _SUFFIXES for x in (F.lit(kind), F.col(kind))))
+    suffixes = F.stack(
+        F.lit(len(_SUFFIXES)), *(x for kind in _SUFFIXES for x in (F.lit(kind), F.col(kind)))
+    )
     stacked = urls.select("half", "label", suffixes.alias("kind", "suffix"))
     counts = materialize(stacked.groupBy("kind", "suffix").agg(*tallies))
     suffix_counts = {
@@ -106,8 +112,14 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
     draw = F.xxhash64("url", F.lit("sample"))
     drawn = urls.orderBy(draw, "url", "label", "weight").limit(max_examples)
     examples = _with_features(drawn, suffix_counts, F.col("half").cast("int"))
-    sample = collect_sample(examples.select(draw.alias("draw"), "label", "weight", "features"), F.col("draw"), max_examples)
-    trees = fit_boosted_trees(sample["features"], sample["label"].astype(np.float64), sample["weight"])
+    sample = collect_sample(
+        examples.select(draw.alias("draw"), "label", "weight", "features"),
+        F.col("draw"),
+        max_examples,
+    )
+    trees = fit_boosted_trees(
+        sample["features"], sample["label"].astype(np.float64), sample["weight"]
+    )
     return UrlModel(trees, suffix_counts)
 
 
@@ -115,7 +127,11 @@ def _parsed(rows: DataFrame, *more: Column) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))
     parts = rows.select(
-        url.alias("url"), ascii_lower(host).alias("host"), path.alias("path"), query.alias("query"), *more
+        url.alias("url"),
+        ascii_lower(host).alias("host"),
+        path.alias("path"),
+        query.alias("query"),
+        *more,
     )
     return parts.withColumns(
         {
@@ -137,7 +153,9 @@ def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     return urls.withColumns({"rule": best[0], "verdict": best[1]})
 
 
-def _with_features(urls: DataFrame, suffix_counts: dict[str, DataFrame], hidden_half: Column) -> DataFrame:
+def _with_features(
+    urls: DataFrame, suffix_counts: dict[str, DataFrame], hidden_half: Column
+) -> DataFrame:
     def count(column: str, pattern: str) -> Column:
         return F.regexp_count(column, F.lit(pattern))
 

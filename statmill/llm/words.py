@@ -34,7 +34,9 @@ class Words(NamedTuple):
 
 def block_ranges(texts: pa.Array, n_bytes: int = BLOCK_BYTES) -> Iterator[tuple[int, int]]:
     """Cut the texts into consecutive blocks of about `n_bytes`, as (first row, rows)."""
-    ends = np.cumsum(np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES), dtype=np.int64)
+    ends = np.cumsum(
+        np.maximum(pc.binary_length(texts).to_numpy(), _LEAST_ROW_BYTES), dtype=np.int64
+    )
     first = 0
     while first < len(texts):
         limit = (ends[first - 1] if first else 0) + n_bytes

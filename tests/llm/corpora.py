@@ -27,7 +27,9 @@ def with_clashing_columns(rows: DataFrame) -> DataFrame:
 
 def prose(seed: int, n_words: int) -> str:
     draw = random.Random(seed)
-    return " ".join("".join(draw.choices("aeioustrnlé", k=draw.randint(2, 7))) for _ in range(n_words))
+    return " ".join(
+        "".join(draw.choices("aeioustrnlé", k=draw.randint(2, 7))) for _ in range(n_words)
+    )
 
 
 def edited(text: str, seed: int, n_edits: int) -> str:
@@ -39,14 +41,22 @@ def edited(text: str, seed: int, n_edits: int) -> str:
 
 
 def odd_rows() -> list[tuple]:
-    """Null, empty and blank texts, a very long one, repeated rows and nulls in the other columns."""
+    """Null, empty and blank texts, a very long one, repeated rows and nulls in other columns."""
     return [
         (9001, None, "web"),
         (9002, "", None),
         (9003, " \t\r\n ", "books"),
         (9004, prose(9004, 30_000), "books"),
-        (9005, "Twice the very same row, with 😀 and a no-break\u00a0space in the midst of it", None),
-        (9005, "Twice the very same row, with 😀 and a no-break\u00a0space in the midst of it", None),
+        (
+            9005,
+            "Twice the very same row, with 😀 and a no-break\u00a0space in the midst of it",
+            None,
+        ),
+        (
+            9005,
+            "Twice the very same row, with 😀 and a no-break\u00a0space in the midst of it",
+            None,
+        ),
         (None, prose(9006, 40), "web"),
     ]
 

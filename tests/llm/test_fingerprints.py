@@ -20,18 +20,36 @@ def root_of(text):
         sections[-1] += leaf
         if not paragraph or leaf[0] in "0123":
             sections.append("")
-    return sha256("document:" + "".join(sha256(f"section:{leaves}") for leaves in sections if leaves))
+    return sha256(
+        "document:" + "".join(sha256(f"section:{leaves}") for leaves in sections if leaves)
+    )
 
 
 def compared(spark, pairs):
-    frame = spark.createDataFrame([(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string")
-    return [row[0] for row in frame.orderBy("n").select(compare_texts(F.col("a"), F.col("b"))).collect()]
+    frame = spark.createDataFrame(
+        [(n, *pair) for n, pair in enumerate(pairs)], "n int, a string, b string"
+    )
+    return [
+        row[0] for row in frame.orderBy("n").select(compare_texts(F.col("a"), F.col("b"))).collect()
+    ]
 
 
 def test_roots_equal_a_plain_merkle_tree_and_differ_with_the_text(spark):
-    texts = ["a\nb", "a\nb\n", "b\na", "a\n\nb", "ab", "a\r\nb", "\n", "\n".join(PARAGRAPHS), "x\n" * 30_000]
+    texts = [
+        "a\nb",
+        "a\nb\n",
+        "b\na",
+        "a\n\nb",
+        "ab",
+        "a\r\nb",
+        "\n",
+        "\n".join(PARAGRAPHS),
+        "x\n" * 30_000,
+    ]
     rows = [*enumerate(texts), *odd_rows()]
-    found = rows_of(fingerprint_documents(with_clashing_columns(corpus(spark, rows))), "doc_id", "fingerprint")
+    found = rows_of(
+        fingerprint_documents(with_clashing_columns(corpus(spark, rows))), "doc_id", "fingerprint"
+    )
     assert found == in_order((row[0], root_of(row[1])) for row in rows)
     assert len({root for _, root in found}) == len({row[1] or "" for row in rows})
 
@@ -40,7 +58,13 @@ def test_differing_branches_locate_edits(spark):
     text = "\n".join(PARAGRAPHS)
     inserted = "\n".join(["new", *PARAGRAPHS[:20], "edited", *PARAGRAPHS[21:]])
     many = "\n".join(map(str, range(20_000)))
-    pairs = [(text, text), (text, inserted), (text, "\n".join(PARAGRAPHS[1:])), (None, "x"), (many, many + "!")]
+    pairs = [
+        (text, text),
+        (text, inserted),
+        (text, "\n".join(PARAGRAPHS[1:])),
+        (None, "x"),
+        (many, many + "!"),
+    ]
     assert [row.changed for row in compared(spark, pairs)] == [[], [0, 21], [], [0], [19_999]]
 
 

@@ -4,16 +4,29 @@ import pytest
 
 from statmill.llm.license_texts import STANDARD_TEMPLATES, Template
 from statmill.llm.licenses import scan_licenses
-from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, rows_of, with_clashing_columns
+from tests.llm.corpora import (
+    corpus,
+    edited,
+    in_order,
+    odd_rows,
+    prose,
+    rows_of,
+    with_clashing_columns,
+)
 
 
 def test_every_standard_notice_is_found_at_any_offset_and_nothing_else(spark):
     cases = [(template, shift) for template in STANDARD_TEMPLATES for shift in (0, 1, 2, 5, 31)]
-    rows = [(n, f"{prose(n, shift)}\n{t.text.upper()}. {prose(-n, shift)}") for n, (t, shift) in enumerate(cases)]
+    rows = [
+        (n, f"{prose(n, shift)}\n{t.text.upper()}. {prose(-n, shift)}")
+        for n, (t, shift) in enumerate(cases)
+    ]
     found = scan_licenses(with_clashing_columns(corpus(spark, rows + odd_rows()))).collect()
     expected = [(n, [(t.license, 1.0, shift)]) for n, (t, shift) in enumerate(cases)]
     expected += [(row[0], []) for row in odd_rows()]
-    assert in_order((row.doc_id, [tuple(match[:3]) for match in row.matches]) for row in found) == in_order(expected)
+    assert in_order(
+        (row.doc_id, [tuple(match[:3]) for match in row.matches]) for row in found
+    ) == in_order(expected)
 
 
 def test_retrieval_finds_what_exact_containment_finds(spark):
@@ -23,21 +36,30 @@ def test_retrieval_finds_what_exact_containment_finds(spark):
 
     draw = random.Random(1)
     templates = [Template(f"L{n}", prose(n, 10 + 13 * n)) for n in range(12)]
-    rows = [
-        (n, f"{prose(-n, n)} {edited(templates[n % 12].text, n, draw.randint(0, 1 + n % 12))} {prose(n + 99, 9)}")
-        for n in range(1, 200)
-    ]
+    notices = [edited(templates[n % 12].text, n, draw.randint(0, 1 + n % 12)) for n in range(200)]
+    rows = [(n, f"{prose(-n, n)} {notices[n]} {prose(n + 99, 9)}") for n in range(1, 200)]
     expected = [
-        (n, [t.license for t in templates if len(shingles(t.text) & shingles(text)) / len(shingles(t.text)) >= 0.8])
+        (
+            n,
+            [
+                t.license
+                for t in templates
+                if len(shingles(t.text) & shingles(text)) / len(shingles(t.text)) >= 0.8
+            ],
+        )
         for n, text in rows
     ]
     assert 20 < sum(not licenses for _, licenses in expected) < 150
-    assert rows_of(scan_licenses(corpus(spark, rows), templates), "doc_id", "licenses") == in_order(expected)
+    assert rows_of(
+        scan_licenses(corpus(spark, rows), templates), "doc_id", "licenses"
+    ) == in_order(expected)
 
 
 def test_several_notices_at_the_end_of_a_very_long_text(spark):
     text = f"{prose(1, 50_000)} Licensed under CC BY-NC 4.0. All rights reserved."
-    assert scan_licenses(corpus(spark, [(1, text)])).first().licenses == ["CC-BY-NC-4.0", "proprietary"]
+    assert scan_licenses(corpus(spark, [(1, text)])).first().licenses == [
+        "CC-BY-NC-4.0", "proprietary"
+    ]
 
 
 def test_empty_tables_and_unusable_templates(spark):

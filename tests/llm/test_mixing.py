@@ -11,22 +11,34 @@ CYCLE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 
 def test_capped_sources_reshare_their_excess_by_weight(spark, either_route):
     sizes = {"B": 10, "a": 100, "é": 60, None: 30}
-    rows = [(1000 * n + k, prose(k, 10), source) for n, source in enumerate(sizes) for k in range(sizes[source])]
+    rows = [
+        (1000 * n + k, prose(k, 10), source)
+        for n, source in enumerate(sizes)
+        for k in range(sizes[source])
+    ]
     report = mix_report(corpus(spark, rows), CYCLE)
     totals = report.groupBy("source", "target").agg(F.sum("taken").alias("taken")).collect()
     # 3000 words to share. B, null and then é stop at twice their size, and a gets what is left.
-    assert {row.source: row.target for row in totals} == pytest.approx({"B": 200, "a": 1000, "é": 1200, None: 600})
+    assert {row.source: row.target for row in totals} == pytest.approx(
+        {"B": 200, "a": 1000, "é": 1200, None: 600}
+    )
     assert all(row.taken == round(row.target) for row in totals)
 
 
 def test_odd_rows_come_near_their_targets_and_documents_follow_the_report(spark):
-    rows = [(n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(300)] + odd_rows()
+    rows = [
+        (n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(300)
+    ] + odd_rows()
     documents = with_clashing_columns(corpus(spark, rows))
     report = mix_report(documents, CYCLE).collect()
-    assert Counter((r.doc_id, r.size) for r in report) == Counter((r[0], len(words_of(r[1]))) for r in rows)
+    assert Counter((r.doc_id, r.size) for r in report) == Counter(
+        (r[0], len(words_of(r[1]))) for r in rows
+    )
     for source in ("web", "books", None):
         own = [row for row in report if row.source == source]
-        assert abs(sum(row.taken for row in own) - own[0].target) <= max(row.size for row in own) / 2
+        assert abs(
+            sum(row.taken for row in own) - own[0].target
+        ) <= max(row.size for row in own) / 2
         epochs = own[0].target // own[0].source_size
         assert {row.copies for row in own if row.size} <= {epochs, min(epochs + 1, 2)}
 
@@ -47,4 +59,6 @@ def test_better_documents_are_drawn_more_often(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
-    assert rows_of(mix_report(corpus(spark, rows), CYCLE), "target", "taken") == [(0.0, 0)] * len(rows)
+    assert rows_of(
+        mix_report(corpus(spark, rows), CYCLE), "target", "taken"
+    ) == [(0.0, 0)] * len(rows)

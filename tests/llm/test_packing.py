@@ -15,7 +15,10 @@ from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashing_c
 def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, name):
     path = str(Path(os.environ["TOKENIZER_DIR"]) / name)
     rows = [(n, prose(n, n * 7 % 90)) for n in range(120)] + odd_rows()
-    rows += [(200, "It's 12 O'CLOCK,\x0bΟΔΟΣ <|endoftext|>x J\u030c \u0301e\u2003\x1c\x85日本"), (201, "a " * 127)]
+    rows += [
+        (200, "It's 12 O'CLOCK,\x0bΟΔΟΣ <|endoftext|>x J\u030c \u0301e\u2003\x1c\x85日本"),
+        (201, "a " * 127),
+    ]
     packed = pack_documents(with_clashing_columns(corpus(spark, rows)), 128, path)
     pieces = packed.collect()
 
@@ -32,7 +35,9 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, n
         contents[piece.sequence_id] += bytes(piece.ids)
     assert max(map(len, contents.values())) == 4 * 128
     assert len(contents) <= sum(piece.length for piece in pieces) / 128 + 3
-    assert {row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()} == contents
+    assert {
+        row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()
+    } == contents
 
 
 @pytest.mark.parametrize("capacity, n_pieces", [(1, 5), (64, 30), (512, 10**6), (8192, 10**5)])
@@ -45,7 +50,9 @@ def test_a_plan_holds_exactly_the_histogram_and_wastes_little(capacity, n_pieces
         for length, n in layout:
             planned[length] += n * count
     assert [planned[length] for length in range(capacity + 1)] == histogram.tolist()
-    assert sum(count for _, count in plan) <= histogram @ np.arange(capacity + 1) / capacity * 1.002 + 2
+    assert sum(
+        count for _, count in plan
+    ) <= histogram @ np.arange(capacity + 1) / capacity * 1.002 + 2
 
 
 def test_patterns_find_what_best_fit_alone_misses():

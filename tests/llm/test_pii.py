@@ -22,7 +22,9 @@ FRAGMENTS = [
 
 @pytest.fixture(scope="module")
 def model(spark):
-    return train_pii_model(planted_examples(corpus(spark, [(n, prose(n, 20)) for n in range(300)] + odd_rows())))
+    return train_pii_model(
+        planted_examples(corpus(spark, [(n, prose(n, 20)) for n in range(300)] + odd_rows()))
+    )
 
 
 def is_valid(kind, value):
@@ -37,7 +39,9 @@ def is_valid(kind, value):
 
 def base_spans(text):
     matches = [(kind, match) for kind in KINDS for match in re.finditer(PATTERNS[kind], text or "")]
-    spans = [(match.start(), kind, match.end()) for kind, match in matches if is_valid(kind, match[0])]
+    spans = [
+        (match.start(), kind, match.end()) for kind, match in matches if is_valid(kind, match[0])
+    ]
     return sorted(spans, key=lambda span: span[0])
 
 
@@ -60,24 +64,43 @@ def test_the_trees_add_personal_data_and_leave_look_alikes(spark, model):
         "seen from 2001:db8::8a2e:7334 and 192.0.2.7": "seen from <ip> and <ip>",
         "pay with 4111.1111.1111.1111 soon": "pay with <card> soon",
     }
-    harmless = ["your order 5550100199 left", "on 2024-03-15 at 12:30:05", "ISBN 9780000000019", "it is 3fa29551029384b7c1", ""]
+    harmless = [
+        "your order 5550100199 left",
+        "on 2024-03-15 at 12:30:05",
+        "ISBN 9780000000019",
+        "it is 3fa29551029384b7c1",
+        "",
+    ]
     cases = [*redactions.items(), *zip(harmless, harmless)]
     found = find_personal_data(corpus(spark, [(n, case[0]) for n, case in enumerate(cases)]), model)
-    assert [row.redacted for row in found.orderBy("doc_id").collect()] == [case[1] for case in cases]
+    assert [
+        row.redacted for row in found.orderBy("doc_id").collect()
+    ] == [case[1] for case in cases]
 
 
 def test_held_out_examples_are_found_precisely(spark, model):
-    examples = planted_examples(corpus(spark, [(n, prose(-n, 20)) for n in range(1000, 1060)]), 60, 12).collect()[:720]
-    found = find_personal_data(corpus(spark, [(n, row.text) for n, row in enumerate(examples)]), model).collect()
+    examples = planted_examples(
+        corpus(spark, [(n, prose(-n, 20)) for n in range(1000, 1060)]), 60, 12
+    ).collect()[:720]
+    found = find_personal_data(
+        corpus(spark, [(n, row.text) for n, row in enumerate(examples)]), model
+    ).collect()
     true = {(n, span.start, span.end) for n, row in enumerate(examples) for span in row.spans}
-    spans = [(span.is_base, (row.doc_id, span.start, span.end)) for row in found for span in row.spans]
+    spans = [
+        (span.is_base, (row.doc_id, span.start, span.end)) for row in found for span in row.spans
+    ]
     added = {span for is_base, span in spans if not is_base}
     assert len(added & true) >= 0.97 * len(added)
     assert len({span for _, span in spans} & true) >= 0.9 * len(true)
 
 
 def test_very_long_runs_and_very_many_spans(spark, model):
-    rows = [(1, "a" * 300_000 + " @"), (2, "1 " * 150_000), (3, "x@y" + ".z" * 100_000), (4, "a@b.c é " * 20_000)]
+    rows = [
+        (1, "a" * 300_000 + " @"),
+        (2, "1 " * 150_000),
+        (3, "x@y" + ".z" * 100_000),
+        (4, "a@b.c é " * 20_000),
+    ]
     found = {row.doc_id: row for row in find_personal_data(corpus(spark, rows), model).collect()}
     assert [len(found[n].spans) for n in (1, 2, 3, 4)] == [0, 0, 1, 20_000]
     assert found[4].redacted == "<email> é " * 20_000

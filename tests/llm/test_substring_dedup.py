@@ -10,7 +10,9 @@ from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, with_cl
 
 
 def brute_force(rows, window):
-    ranked = [(2**63 if row[0] is None else row[0], row[0], (row[1] or "").encode()) for row in rows]
+    ranked = [
+        (2**63 if row[0] is None else row[0], row[0], (row[1] or "").encode()) for row in rows
+    ]
     first_holder = {}
     for rank, _, data in sorted(ranked, key=lambda row: row[0]):
         for at in range(len(data) - window + 1):
@@ -35,7 +37,9 @@ def repetitive_rows():
     rows = [(n, f"{prose(n, n % 30)} {passage[n % 7 :]} {prose(-n, 9)}") for n in range(10, 70)]
     rows += [(100 + n, edited(original, n, n)) for n in range(20)]
     rows += [(200 + n, "".join(draw.choices("ab", [9, 1], k=400))) for n in range(20)]
-    rows += [(300, "\0" * 49), (301, "\0" * 50), (302, "\0" * 120), (303, "xy" * 70), (304, "yx" * 25)]
+    rows += [
+        (300, "\0" * 49), (301, "\0" * 50), (302, "\0" * 120), (303, "xy" * 70), (304, "yx" * 25)
+    ]
     rows += [(400, passage[:49]), (401, passage[:50]), (5, original[:25]), (6, original[25:50])]
     rows += [(500, prose(50, 30)), (500, prose(50, 30) + "!"), (501, prose(51, 90_000))]
     return [*rows, (502, prose(51, 90_000)[7:]), *odd_rows(), (None, original)]

@@ -20,13 +20,21 @@ def biased(spark):
         rows.append((n, f"{group} folk are {remark}. {prose(n, 12)}"))
         labels.append((n, int(is_toxic)))
     labels += [(0, 0), (1, None), (None, 1), (777, 1), (9001, 0), (9005, 0), (9005, 0)]
-    return with_clashing_columns(corpus(spark, rows + odd_rows())), spark.createDataFrame(labels, LABELS)
+    return with_clashing_columns(
+        corpus(spark, rows + odd_rows())
+    ), spark.createDataFrame(labels, LABELS)
 
 
 def test_counterfactuals_stop_a_neutral_mention_from_being_flagged(spark, biased):
-    probes = corpus(spark, [(1, "My gay friends are here"), (2, "My friends are here"), (3, "You IDIOTS!")])
+    probes = corpus(
+        spark, [(1, "My gay friends are here"), (2, "My friends are here"), (3, "You IDIOTS!")]
+    )
     plain, paired = (
-        dict(score_toxicity(probes, train_toxicity_model(*biased, counterfactual_weight=weight)).collect())
+        dict(
+            score_toxicity(
+                probes, train_toxicity_model(*biased, counterfactual_weight=weight)
+            ).collect()
+        )
         for weight in (0.0, 1.0)
     )
     assert plain[1] > 0.5 > plain[2]
@@ -40,7 +48,9 @@ def test_odd_rows_are_scored_and_only_toxic_rows_go(spark, biased):
     assert len(scores) == documents.count() and all(0 <= row.score <= 1 for row in scores)
     kept = drop_toxic(documents, model)
     assert kept.columns == documents.columns
-    assert rows_of(documents.subtract(kept), "doc_id") == rows_of(documents.where("doc_id % 4 = 0 AND doc_id < 400"), "doc_id")
+    assert rows_of(documents.subtract(kept), "doc_id") == rows_of(
+        documents.where("doc_id % 4 = 0 AND doc_id < 400"), "doc_id"
+    )
 
 
 def test_the_end_of_a_very_long_text_counts(spark, biased):
@@ -56,11 +66,15 @@ def test_without_labels_nothing_is_toxic(spark):
 
 
 def test_counterfactuals_change_only_whole_identity_words():
-    assert counterfactuals("Women mention women.", ["women", "men"]) == ["men mention men.", "people mention people."]
+    assert counterfactuals("Women mention women.", ["women", "men"]) == [
+        "men mention men.", "people mention people."
+    ]
 
 
 def test_held_out_accuracy(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
     assert sum(row.predicted == row.toxic for row in held_out) >= 0.95 * len(held_out)
-    assert sum(row.predicted for row in held_out if row.toxic) >= 0.6 * sum(row.toxic for row in held_out)
+    assert sum(
+        row.predicted for row in held_out if row.toxic
+    ) >= 0.6 * sum(row.toxic for row in held_out)

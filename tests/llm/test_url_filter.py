@@ -41,14 +41,21 @@ def test_held_out_accuracy_on_new_hosts(spark, either_route):
         name = "".join(draw.choices("aeioulmnrst", k=draw.randint(4, 9)))
         if n % 4 == 0:
             return f"http://{name}{draw.getrandbits(30)}.example/go?a={n}&b=1&c=2"
-        return f"http://{name}.{'invalid' if n % 4 == 1 else draw.choice(['example', 'test'])}/news/{n}.html"
+        suffix = "invalid" if n % 4 == 1 else draw.choice(["example", "test"])
+        return f"http://{name}.{suffix}/news/{n}.html"
 
     labelled = [(url(n), n % 4 < 2) for n in range(1200)] + [(None, True), (url(2), None)]
-    model = train_url_model(spark.createDataFrame(labelled, "url string, blocked boolean"), max_examples=1000)
+    model = train_url_model(
+        spark.createDataFrame(labelled, "url string, blocked boolean"), max_examples=1000
+    )
     judged = judge_urls(spark.createDataFrame([(n, url(n)) for n in range(400)], PAGES), [], model)
-    assert sum((verdict == "block") == (n % 4 < 2) for n, verdict in rows_of(judged, "page_id", "verdict")) >= 392
+    assert sum(
+        (verdict == "block") == (n % 4 < 2) for n, verdict in rows_of(judged, "page_id", "verdict")
+    ) >= 392
 
 
 def test_an_empty_table_has_no_verdicts(spark):
     pages = spark.createDataFrame([], PAGES)
-    assert judge_urls(pages, URL_RULES, train_url_model(label_urls(pages, URL_RULES))).collect() == []
+    assert judge_urls(
+        pages, URL_RULES, train_url_model(label_urls(pages, URL_RULES))
+    ).collect() == []
