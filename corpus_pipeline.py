@@ -17,7 +17,7 @@ from statmill.storage.scratch import scratch_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's `labels` rejects. Null text counts as empty."""
+    """Drop what a classifier trained on the folder's `labels` rejects. Null text is empty."""
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -27,7 +27,7 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class linked at 80% of five-word shingles, and wordless texts."""
+    """Keep the smallest id of each class (80% of five-word shingles), and all wordless texts."""
     return drop_near_duplicates(docs)
 
 
@@ -51,7 +51,7 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to `documents`, passing Parquet in the shared folder from one to the next."""
+    """Apply the stages to `documents`, handing Parquet in the shared folder on between them."""
     docs = read_corpus_table(spark, sf_dir, "documents")
     *filters, (_, pack) = STAGES
     with scratch_steps(spark) as store:
