@@ -1,5 +1,6 @@
 """Measuring and calibrating every model version on the texts that people have labelled."""
 
+import warnings
 from collections.abc import Sequence
 
 import numpy as np
@@ -122,4 +123,6 @@ def _fit_curve(histogram: pd.DataFrame) -> pd.DataFrame:
         best -= step
         if np.abs(step).max() <= _CONVERGED:
             break
+    else:
+        warnings.warn(f"A calibration had not converged after {_MAX_NEWTON_STEPS} steps")
     return fit.assign(slope=best[0], intercept=best[1], log_loss=loss(best) / counts.sum())

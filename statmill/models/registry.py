@@ -3,16 +3,16 @@
 import logging
 import uuid
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.errors import ModelError
 from statmill.functions.cells import is_finite
 from statmill.functions.clock import utc_now
-from statmill.functions.sentiment import confidence_of, label_of
+from statmill.functions.sentiment import BIAS_TOKEN, confidence_of, label_of, words
 from statmill.functions.versions import version_after, version_number
-from statmill.models.weights import MODEL_KEY, weigh_by_every_model
-from statmill.notices import log, notify
+from statmill.models.weights import MODEL_KEY
+from statmill.notices import Tally
 from statmill.operators.joins import lookup_join
 from statmill.sources.tables import SCHEMAS
 from statmill.storage.workspace import Workspace
@@ -21,7 +21,7 @@ from statmill.storage.workspace import Workspace
 SAMPLE_TEXTS = ("The new release is great and easy to use.", "It is slow and the export is broken.")
 
 _CARD = "model_name string, version string, run_id string, n_tokens bigint, inputs array<string>"
-_WEIGHT = SCHEMAS["model_weights"] + ", run_id string"
+_WEIGHT = "model_name string, run_id string, token string, weight double"
 
 
 def latest_versions(names: DataFrame, versions: DataFrame) -> DataFrame:
@@ -61,18 +61,20 @@ class ModelRegistry:
         return self._versions.exists()
 
     def versions(self) -> DataFrame:
-        """Each version once. Should both sides have taken a number, it means the one stored here."""
+        """Each version once. A number that both sides have taken means the one stored here."""
         own = self._versions.read()
         if self._given is None:
             return own
-        others = self._given.join(own, list(MODEL_KEY), "left_anti") if self.exists() else self._given
+        others = self._given.join(
+            own, list(MODEL_KEY), "left_anti"
+        ) if self.exists() else self._given
         return own.unionByName(others)
 
     def weights(self) -> DataFrame:
         """The weights of the versions registered here, in the shape of `model_weights`."""
-        key = [*MODEL_KEY, "run_id"]
-        registered = self._cards.read().join(self._versions.read(), key, "left_semi").select(*key)
-        return lookup_join(self._weights.read(), registered, key, "left_semi").drop("run_id")
+        registered = self._versions.read().select(*MODEL_KEY, "run_id")
+        weights = lookup_join(self._weights.read(), registered, ["model_name", "run_id"])
+        return weights.select(*MODEL_KEY, "token", "weight")
 
     def register(self, weights: DataFrame) -> DataFrame:
         """Try out each model in `weights`, then store it under the version after its greatest.
@@ -80,55 +82,60 @@ class ModelRegistry:
         `weights` has `model_name`, `token` and `weight`. Returns one card per new version, with
         `model_name`, `version`, `run_id`, `n_tokens` and the example `inputs`.
         """
-        self._try_out(weights)
-        greatest = _greatest_numbers(self.versions())
-        cards = self._cards.append(
-            weights.groupBy("model_name")
-            .agg(F.count("*").alias("n_tokens"))
-            .join(greatest, "model_name", "left")
-            .withColumns(
-                {
-                    "version": version_after(F.col("greatest")),
-                    "run_id": F.lit(uuid.uuid4().hex),
-                    "inputs": F.lit(list(SAMPLE_TEXTS)),
-                }
+        run_id, trials = F.lit(uuid.uuid4().hex), F.col("trials")
+        models = (
+            weights.select("model_name", "token", "weight", F.lit(1).alias("is_weight"))
+            .unionByName(self._numbers(), allowMissingColumns=True)
+            .groupBy("model_name")
+            .agg(
+                F.count("is_weight").alias("n_tokens"),
+                F.max("number").alias("greatest"),
+                F.array(*map(_trial, SAMPLE_TEXTS)).alias("trials"),
             )
+            .where("n_tokens > 0")
+            .withColumns({"version": version_after(F.col("greatest")), "run_id": run_id})
         )
-        new_versions = cards.select(*MODEL_KEY, "run_id")
-        self._weights.append(lookup_join(weights, new_versions, ["model_name"]))
-        self._versions.append(new_versions.withColumn("registered_at", utc_now()))
-        notify(cards.select(*MODEL_KEY), "Registered model versions", logging.INFO)
+        is_broken = F.exists(trials, lambda trial: ~is_finite(trial["z"]))
+        broken = Tally({"broken": (is_broken, ["model_name"])})
+        done = Tally({"Registered model versions": (F.lit(True), [*MODEL_KEY, "trials"])})
+        watched = done.watch(broken.watch(models))
+        cards = self._cards.append(watched.withColumn("inputs", F.lit(list(SAMPLE_TEXTS))))
+        n_broken, examples = broken.found("broken")
+        if n_broken:
+            raise ModelError(f"{', '.join(examples)} gives no finite score for a sample text")
+        self._weights.append(weights.withColumn("run_id", run_id))
+        self._versions.append(cards.withColumn("registered_at", utc_now()))
+        done.log(logging.INFO)
         return cards
 
     def overview(self, cards: DataFrame) -> DataFrame:
         """Every version, marking the ones on the given cards and each model's greatest."""
-        versions = self.versions().select(*MODEL_KEY)
-        new = cards.select(*MODEL_KEY, "n_tokens")
-        marked = lookup_join(versions, _greatest_numbers(versions), ["model_name"])
+        new = cards.select("model_name", F.struct("version", "n_tokens").alias("card"))
+        models = (
+            self._numbers()
+            .unionByName(new, allowMissingColumns=True)
+            .groupBy("model_name")
+            .agg(F.max("number").alias("greatest"), F.max("card").alias("card"))
+        )
+        is_new = F.col("version").eqNullSafe(F.col("card.version")) & F.col("card").isNotNull()
         is_latest = version_number(F.col("version")) == F.col("greatest")
-        return marked.join(new, list(MODEL_KEY), "left").select(
+        return lookup_join(self.versions(), models, ["model_name"]).select(
             *MODEL_KEY,
-            F.col("n_tokens").isNotNull().alias("is_new"),
+            is_new.alias("is_new"),
             F.coalesce(is_latest, F.lit(False)).alias("is_latest"),
-            "n_tokens",
+            F.when(is_new, F.col("card.n_tokens")).alias("n_tokens"),
         )
 
-    def _try_out(self, weights: DataFrame) -> None:
-        texts = self._spark.range(1).select(F.explode(F.lit(list(SAMPLE_TEXTS))).alias("text"))
-        samples = texts.withColumn("sample", F.col("text"))
-        candidates = weights.withColumn("version", F.lit("candidate"))
-        z = F.col("z")
-        verdict = F.struct("model_name", "sample", label_of(z).alias("label"), confidence_of(z).alias("score"))
-        broken, example = (
-            weigh_by_every_model(samples, candidates)
-            .agg(F.min(F.when(~is_finite(z), F.col("model_name"))), F.min(F.to_json(verdict)))
-            .first()
-        )
-        if broken:
-            raise ModelError(f"{broken} gives no finite score for a sample text")
-        log.info("A sample prediction: %s", example)
+    def _numbers(self) -> DataFrame:
+        """Every version number that is taken, here or elsewhere."""
+        own = self._versions.read()
+        taken = own if self._given is None else own.unionByName(self._given)
+        return taken.select("model_name", version_number(F.col("version")).alias("number"))
 
 
-def _greatest_numbers(versions: DataFrame) -> DataFrame:
-    greatest = F.max(version_number(F.col("version"))).alias("greatest")
-    return versions.groupBy("model_name").agg(greatest)
+def _trial(text: str) -> Column:
+    """An aggregate over a model's weights: its verdict on the text."""
+    tokens = F.array_append(words(F.lit(text)), BIAS_TOKEN)
+    n_uses = F.size(tokens) - F.size(F.array_remove(tokens, F.col("token")))
+    z = F.coalesce(F.sum(F.when(n_uses > 0, n_uses * F.col("weight"))), F.lit(0.0))
+    return F.struct(z.alias("z"), label_of(z).alias("label"), confidence_of(z).alias("score"))

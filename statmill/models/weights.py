@@ -77,7 +77,9 @@ def weigh_each(texts: DataFrame, weights: DataFrame) -> DataFrame:
     told_apart = texts.withColumn("_digest", F.xxhash64("text"))
     weighted = weighted_tokens(told_apart, weights.select("token", "weight"))
     n_copies = F.count_if(F.coalesce(F.col("token") == BIAS_TOKEN, F.lit(True))).cast("int")
-    sums = weighted.groupBy(*_keys(told_apart)).agg(F.array_repeat(total_weight(), n_copies).alias("z"))
+    sums = weighted.groupBy(*_keys(told_apart)).agg(
+        F.array_repeat(total_weight(), n_copies).alias("z")
+    )
     return sums.select(*_keys(texts), F.explode("z").alias("z"))
 
 

@@ -27,6 +27,14 @@ class Tally:
         self._observations.append(Observation())
         return rows.observe(self._observations[-1], *metrics)
 
+    def over(self, rows: DataFrame) -> "Tally":
+        """Tally rows that no other action computes, in one job without a shuffle."""
+        self.watch(rows).write.format("noop").mode("overwrite").save()
+        return self
+
+    def count(self, what: str) -> int:
+        return self.found(what)[0]
+
     def found(self, what: str) -> tuple[int, list[str]]:
         # Spark reports nothing for rows that it could tell were empty without reading them.
         seen = [metrics[what] for o in self._observations if what in (metrics := o.get)]
@@ -41,20 +49,14 @@ class Tally:
 
 
 def count_with_examples(rows: DataFrame) -> tuple[int, list[str]]:
-    """Count the rows and pick at most five of them, as JSON, in one job without a shuffle."""
-    return _tallied(rows, "Rows").found("Rows")
+    """Count the rows and pick at most five of them, as JSON."""
+    return Tally({"Rows": (F.lit(True), ["*"])}).over(rows).found("Rows")
 
 
 def notify(rows: DataFrame, what: str, level: int = logging.WARNING) -> None:
     """Log how many rows there are, with examples. Costs nothing while the level is off."""
     if log.isEnabledFor(level):
-        _tallied(rows, what).log(level)
-
-
-def _tallied(rows: DataFrame, what: str) -> Tally:
-    tally = Tally({what: (F.lit(True), ["*"])})
-    tally.watch(rows).write.format("noop").mode("overwrite").save()
-    return tally
+        Tally({what: (F.lit(True), ["*"])}).over(rows).log(level)
 
 
 def _metric(condition: Column, columns: Sequence[str]) -> Column:

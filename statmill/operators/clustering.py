@@ -8,6 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.concurrency import side_by_side
+from statmill.notices import log
 from statmill.operators.joins import lookup_join
 from statmill.operators.quarterly import quarter_values, years_wide
 from statmill.storage.scratch import materialize
@@ -71,7 +72,10 @@ def _best_model(points: DataFrame, k: int, seed: int) -> KMeansModel:
         return kmeans.setPredictionCol("cluster").fit(points)
 
     models = side_by_side(points.sparkSession, [partial(fit, start) for start in range(_N_STARTS)])
-    return min(models, key=lambda model: model.summary.trainingCost)
+    best = min(models, key=lambda model: model.summary.trainingCost)
+    if best.summary.numIter >= _MAX_ITERATIONS:
+        log.warning("K-means had not settled after %d iterations", _MAX_ITERATIONS)
+    return best
 
 
 def _distance(one: Column, other: Column) -> Column:

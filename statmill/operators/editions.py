@@ -23,16 +23,22 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
     outdated = lookup_join(old, checksums, FILE_KEY).where(F.col("sha256") != F.col("new_sha256"))
     outdated = materialize(outdated.select(*columns))
     current = lookup_join(new.select(*columns), outdated.select(*FILE_KEY), FILE_KEY, "left_semi")
-    files = outdated.withColumn("is_new", F.lit(False)).unionByName(current.withColumn("is_new", F.lit(True)))
+    files = outdated.withColumn("is_new", F.lit(False)).unionByName(
+        current.withColumn("is_new", F.lit(True))
+    )
     keys, is_new = [*FILE_KEY, "is_new"], F.col("is_new")
     figures = (
         parse_lines(split_files(files, keys), keys)
         .where(has_key() & is_calendar_year(F.col("year")))
         .groupBy(*FILE_KEY, *OBSERVATION_KEY)
         .agg(
-            F.when(F.bool_and(is_new), "added").when(~F.bool_or(is_new), "removed").otherwise("changed").alias("change"),
+            F.when(F.bool_and(is_new), "added").when(
+                ~F.bool_or(is_new), "removed"
+            ).otherwise("changed").alias("change"),
             F.max(F.when(~is_new, F.col("value"))).alias("old_value"),
             F.max(F.when(is_new, F.col("value"))).alias("new_value"),
         )
     )
-    return figures.where((F.col("change") != "changed") | ~F.col("old_value").eqNullSafe(F.col("new_value")))
+    return figures.where(
+        (F.col("change") != "changed") | ~F.col("old_value").eqNullSafe(F.col("new_value"))
+    )

@@ -2,8 +2,8 @@
 
 A series' last years give a baseline: its latest level, plus its usual growth, plus the quarter's
 usual seasonal swing, all as medians so that outliers do not count. A robust linear regression
-then learns from every earlier year of all series how to correct that baseline. Everything is measured
-in units of the series' mean absolute value, which lets large and small series share the model.
+then learns from every earlier year of all series how to correct that baseline. Everything is
+measured in units of the series' mean absolute value, so large and small series share the model.
 """
 
 import numpy as np

@@ -4,7 +4,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
@@ -20,8 +20,11 @@ _FILTER_WORDS = 2**20
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, with a job of their own, against the session's broadcast limit."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0).cast("bigint"))
-    total = rows.agg(F.sum(row_bytes)).first()[0]
-    return (total or 0) <= settings.max_broadcast_bytes(rows.sparkSession)
+    size = Observation()
+    rows.observe(
+        size, F.sum(row_bytes).alias("n_bytes")
+    ).write.format("noop").mode("overwrite").save()
+    return (size.get.get("n_bytes") or 0) <= settings.max_broadcast_bytes(rows.sparkSession)
 
 
 def broadcast_if_small(rows: DataFrame) -> DataFrame:

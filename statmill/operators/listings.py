@@ -7,7 +7,7 @@ from statmill.functions.markup import anchor_hrefs
 from statmill.functions.responses import is_ok
 from statmill.functions.urls import file_url, linked_file_names
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
-from statmill.operators.ranking import latest_per_key
+from statmill.operators.ranking import latest_with_bodies
 
 PAGE_ORDER = ("fetched_at", "page_id")
 
@@ -27,7 +27,7 @@ def current_listings(pages: DataFrame, allow_empty: bool = False) -> DataFrame:
     a ready directory has names, one per link. An older page never stands in for a failed one.
     With `allow_empty`, a page without files is believed and its directory is ready.
     """
-    newest = latest_per_key(pages, ["url"], PAGE_ORDER)
+    newest = latest_with_bodies(pages, ["url"], PAGE_ORDER)
     ok = is_ok(F.col("status"))
     names = _or_empty(F.when(ok, linked_file_names(F.col("html"))))
     is_ready = (F.size("names") > 0) | F.lit(allow_empty)

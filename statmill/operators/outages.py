@@ -15,7 +15,7 @@ def down_sources(pages: DataFrame, responses: DataFrame, landed: DataFrame) -> D
     """One row per directory or API url whose last call failed, or that has files but no call.
 
     `reason` is 'no_answer', 'http_error', 'invalid_json', 'no_files' or 'no_index'. `n_failures`
-    and `down_since` describe the calls after `last_good_at`. Bodies are judged once, where they lie.
+    and `down_since` describe the calls after `last_good_at`. Bodies are never shuffled.
     """
     no_files = F.coalesce(F.array_size(linked_file_names(F.col("html"))), F.lit(0)) == 0
     invalid = ~is_complete_json(F.col("body"))
@@ -44,6 +44,10 @@ def down_sources(pages: DataFrame, responses: DataFrame, landed: DataFrame) -> D
 
 def _judged(calls: DataFrame, kind: str, id_column: str, bad_body: Column) -> DataFrame:
     status = F.col("status")
-    reason = F.when(status.isNull(), "no_answer").when(~is_ok(status), "http_error").otherwise(bad_body)
+    reason = F.when(
+        status.isNull(), "no_answer"
+    ).when(~is_ok(status), "http_error").otherwise(bad_body)
     call = F.struct("fetched_at", F.col(id_column).alias("id"))
-    return calls.select(F.lit(kind).alias("kind"), "url", call.alias("call"), reason.alias("reason"))
+    return calls.select(
+        F.lit(kind).alias("kind"), "url", call.alias("call"), reason.alias("reason")
+    )

@@ -17,7 +17,7 @@ from statmill.functions.responses import (
     is_good_answer,
     is_ok,
 )
-from statmill.notices import log
+from statmill.notices import Tally, log
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
 
 RESPONSE_ORDER = ("fetched_at", "response_id")
@@ -66,16 +66,17 @@ def load_records(snapshot: DataFrame, require_data: bool = True) -> DataFrame:
     unless `require_data` is off; then it is logged and gives no records.
     """
     body = F.col("body")
-    found = snapshot.agg(
-        F.count("*").alias("n_snapshots"),
-        F.count_if(~is_complete_json(body)).alias("n_invalid"),
-        F.count_if(data_elements(body).isNull()).alias("n_without_data"),
-    ).first()
-    if not found.n_snapshots:
+    kinds = {
+        "any": F.lit(True),
+        "invalid": ~is_complete_json(body),
+        "without data": data_elements(body).isNull(),
+    }
+    found = Tally({kind: (condition, []) for kind, condition in kinds.items()}).over(snapshot)
+    if not found.count("any"):
         raise LoadError("Cannot load the population: there is no snapshot")
-    if found.n_invalid:
+    if found.count("invalid"):
         raise LoadError("Cannot load the population: the snapshot is not complete JSON")
-    if found.n_without_data:
+    if found.count("without data"):
         if require_data:
             raise LoadError("Cannot load the population: the snapshot has no 'data' array")
         log.warning("The population snapshot has no 'data' array, so it gives no records")

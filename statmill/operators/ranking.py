@@ -5,6 +5,9 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from statmill import settings
+from statmill.operators.joins import prefilter
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the order of the given columns.
@@ -16,6 +19,18 @@ def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -
     return rows.groupBy(*keys).agg(latest).select(*keys, "_latest.*").select(*rows.columns)
 
 
+def latest_with_bodies(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
+    """`latest_per_key` for rows with large cells, which that aggregate would have to sort.
+
+    Unless the table is small, the winners are first chosen from the narrow columns, and most
+    superseded rows are dropped as they are read.
+    """
+    estimate = rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()
+    if int(str(estimate)) > settings.max_broadcast_bytes(rows.sparkSession):
+        rows = prefilter(rows, latest_per_key(rows.select(*keys, *order), keys, order))
+    return latest_per_key(rows, keys, order)
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "place"
 ) -> DataFrame:

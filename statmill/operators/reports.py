@@ -98,6 +98,17 @@ def join_population(rows: DataFrame, records: DataFrame) -> DataFrame:
     return lookup_join(rows, _by_year_text(records), ["year"]).select(*rows.columns, "population")
 
 
+def reported_rows(
+    rows: DataFrame,
+    series_id: str = REPORT_SERIES,
+    period: str = REPORT_PERIOD,
+    more_columns: Sequence[str] = (),
+) -> DataFrame:
+    """One series' observations for one period."""
+    chosen = rows.where((F.col("series_id") == series_id) & (F.col("period") == period))
+    return chosen.select(*OBSERVATION_COLUMNS, *more_columns)
+
+
 def series_report(
     rows: DataFrame,
     records: DataFrame,
@@ -109,9 +120,8 @@ def series_report(
 
     `tie_breakers` name columns that tell equal rows apart, so that the sort can spread them.
     """
-    chosen = rows.where((F.col("series_id") == series_id) & (F.col("period") == period))
     # A sort reads its input twice. Shuffling the few chosen rows first spares it a second scan.
-    gathered = chosen.select(*OBSERVATION_COLUMNS, *tie_breakers).hint("rebalance")
+    gathered = reported_rows(rows, series_id, period, tie_breakers).hint("rebalance")
     return (
         join_population(gathered, records)
         .orderBy(F.desc("year"), "value", "population", *tie_breakers)

@@ -52,10 +52,14 @@ def corrupt_records(spark: SparkSession, data_dir: str, output_dir: str | None =
     return Workspace(spark, output_dir).snapshot("quarantine").replace_in_parts(malformed)
 
 
-def diff_file_editions(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
-    """Show the figures that the source's current edition of each data file adds, changes or drops."""
+def diff_file_editions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Show the figures that each data file's current edition adds, changes or withdraws."""
     old = _data_files(spark, data_dir, output_dir)
-    answers = fetch(with_url(old.select(*FILE_KEY, "landed_at")), recorded_transport(spark, data_dir))
+    answers = fetch(
+        with_url(old.select(*FILE_KEY, "landed_at")), recorded_transport(spark, data_dir)
+    )
     is_newer = F.col("ok") & (F.col("fetched_at") > F.col("landed_at"))
     with own_scratch(spark):
         new = materialize(answers.where(is_newer).select(*FILE_KEY, "n_bytes", "sha256", "content"))

@@ -36,7 +36,7 @@ def sync_mirror(
     mirror = _open_mirror(workspace, data_dir)
     transport = transport or recorded_transport(spark, data_dir)
     with own_scratch(spark):
-        outcome = mirror.sync(_listings(spark, data_dir, allow_empty), transport, user_agent)
+        outcome = mirror.sync(_current(spark, data_dir, allow_empty), transport, user_agent)
         return workspace.snapshot("sync_outcome").replace(outcome.drop("n_bytes"))
 
 
@@ -56,7 +56,7 @@ def compact_mirror(
     mirror = _open_mirror(workspace, data_dir)
     transport = transport or recorded_transport(spark, data_dir)
     with own_scratch(spark):
-        outcome = mirror.sync(_listings(spark, data_dir), transport, user_agent)
+        outcome = mirror.sync(_current(spark, data_dir), transport, user_agent)
         expirable = mirror.compact()
         log.info("Folders that may be expired: %s", expirable)
         paths = F.explode(F.lit(expirable).cast("array<string>")).alias("path")
@@ -167,9 +167,12 @@ def crawl_directory_tree(spark: SparkSession, data_dir: str, root_path: str = "/
     return crawling.crawl(read_table(spark, data_dir, "index_pages"), root_path)
 
 
-def _listings(spark: SparkSession, data_dir: str, allow_empty: bool = False) -> DataFrame:
-    pages = read_table(spark, data_dir, "index_pages")
-    return materialize(listings.current_listings(pages, allow_empty))
+def _current(spark: SparkSession, data_dir: str, allow_empty: bool = False) -> DataFrame:
+    return listings.current_listings(read_table(spark, data_dir, "index_pages"), allow_empty)
+
+
+def _listings(spark: SparkSession, data_dir: str) -> DataFrame:
+    return materialize(_current(spark, data_dir))
 
 
 def _compare(current: DataFrame, landed: DataFrame) -> DataFrame:

@@ -39,7 +39,9 @@ def export_population_snapshots(
     store = SnapshotStore(Workspace(spark, output_dir))
     with own_scratch(spark):
         calls = store.update(_responses(spark, data_dir))
-        notify(calls.where(F.col("body").isNull()).select("url"), "Population urls without a snapshot")
+        notify(
+            calls.where(F.col("body").isNull()).select("url"), "Population urls without a snapshot"
+        )
     return store.export().withColumn("n_records", F.array_size(data_elements(F.col("json_line"))))
 
 

@@ -17,8 +17,7 @@ from statmill.operators.mirroring import FILE_KEY, summarize_sync
 from statmill.operators.outages import down_sources
 from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, raises
 from statmill.sources.transports import Transport
-from statmill.storage.mirror import MIRROR_FOLDER, Mirror
-from statmill.storage.scratch import materialize
+from statmill.storage.mirror import MIRROR_FOLDER, Mirror, stored_listings
 from statmill.storage.snapshots import SNAPSHOT_FOLDER, SnapshotStore
 from statmill.storage.workspace import Workspace
 
@@ -59,7 +58,9 @@ class Reports:
             partial(DataFrame.unionByName, allowMissingColumns=True),
             (rows.select(F.lit(name).alias("report"), "*", place) for name, rows in parts.items()),
         )
-        return stacked.orderBy("report", "series_id", F.desc("year"), "value", "place").drop("place")
+        return stacked.orderBy(
+            "report", "series_id", F.desc("year"), "value", "place"
+        ).drop("place")
 
 
 def set_up(workspace: Workspace, schema: str) -> None:
@@ -106,15 +107,23 @@ def load_files(
     flawed_files = Tally(
         {
             "Data files without rows": (F.size("lines") == 0, FILE_KEY),
-            "Data files without a value column": (is_start & ~series_files.has_value_column(), FILE_KEY),
+            "Data files without a value column": (
+                is_start & ~series_files.has_value_column(), FILE_KEY
+            ),
         }
     )
-    flawed_lines = Tally({"Malformed lines": (F.col("is_corrupt"), [*FILE_KEY, "row_no", "raw_line"])})
-    parts = (
-        flawed_lines.watch(series_files.parse_lines(flawed_files.watch(split), FILE_KEY)).select(*columns)
-        for split in series_files.split_in_passes(files, FILE_KEY)
+    flawed_lines = Tally(
+        {"Malformed lines": (F.col("is_corrupt"), [*FILE_KEY, "row_no", "raw_line"])}
     )
+    loaded = Tally({"rows": (F.size("lines") > 0, [])})
+    splits = map(
+        flawed_files.watch, map(loaded.watch, series_files.split_in_passes(files, FILE_KEY))
+    )
+    lines = (flawed_lines.watch(series_files.parse_lines(split, FILE_KEY)) for split in splits)
+    parts = (part.select(*columns) for part in lines)
     rows = workspace.snapshot(table).replace_in_parts(parts)
+    if not loaded.count("rows"):
+        log.warning("No rows were loaded into %s", table)
     flawed_files.log()
     flawed_lines.log()
     return rows
@@ -124,22 +133,19 @@ def analyse(workspace: Workspace, files: DataFrame, records: DataFrame, schema:
     """Load the current files once and publish the three reports as tables of the schema."""
     columns = [*FILE_KEY, "row_no", "raw_line", *reports.OBSERVATION_COLUMNS]
     rows = load_files(workspace, series_files.current_files(files), "current_series", columns)
-    if rows.isEmpty():
-        log.warning("No rows were loaded from the current time-series files")
-    return publish_reports(workspace, rows, records, schema, ["row_no"])
+    return publish_reports(workspace, rows, records, schema)
 
 
 def publish_reports(
-    workspace: Workspace,
-    rows: DataFrame,
-    records: DataFrame,
-    schema: str,
-    tie_breakers: Sequence[str] = (),
+    workspace: Workspace, rows: DataFrame, records: DataFrame, schema: str
 ) -> Reports:
-    """Publish the three reports on cleaned rows and population records as tables of the schema."""
+    """Publish the three reports on cleaned rows and population records as tables of the schema.
+
+    A table has no order, so the reports are sorted only where they are shown.
+    """
     years = reports.FIRST_YEAR, reports.LAST_YEAR
     stats = reports.range_stats(records, "year", "population", *years)
-    joined = reports.series_report(rows, records, tie_breakers=tie_breakers)
+    joined = reports.join_population(reports.reported_rows(rows), records)
     tables = {
         "population_stats": stats,
         "best_year": reports.best_of_totals(reports.yearly_totals(rows)),
@@ -158,8 +164,8 @@ def _sync_directories(workspace: Workspace, sources: Sources) -> DataFrame:
     mirror = Mirror(workspace)
     if sources.landed_files is not None:
         mirror.adopt(sources.landed_files)
-    listings = materialize(current_listings(sources.index_pages))
-    outcome = mirror.sync(listings, sources.transport, sources.user_agent)
+    listings = stored_listings(current_listings(sources.index_pages))
+    outcome = mirror.follow(listings, sources.transport, sources.user_agent)
     summary = summarize_sync(listings, outcome).withColumnRenamed("dir_url", "url")
     return summary.select(F.lit("directory").alias("kind"), "*")
 

@@ -105,7 +105,9 @@ def stop_on_source_outage(
     This is the check that ingestion and the workflows make under that option. Either way the rows
     are stored in `outages` first.
     """
-    pages, responses = (read_table(spark, data_dir, name) for name in ("index_pages", "api_responses"))
+    pages, responses = (
+        read_table(spark, data_dir, name) for name in ("index_pages", "api_responses")
+    )
     landed = landed_files(spark, data_dir, output_dir)
     with own_scratch(spark):
         outages = tasks.record_outages(Workspace(spark, output_dir), pages, responses, landed)

@@ -63,7 +63,7 @@ def scan_json(
 
 
 def scan_json_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The records in the `data` arrays of JSON envelopes, under the schema that they turn out to have.
+    """The records in the `data` arrays of JSON envelopes, under an inferred schema.
 
     Broken documents and envelopes without such an array are counted and logged. An element that is
     not an object is logged too, and gives a row of nulls. The records are stored one to a line
@@ -83,7 +83,9 @@ def scan_json_records(spark: SparkSession, path: str, multi_line: bool = False)
         {
             "Broken JSON documents": (~is_whole, ["start"]),
             "JSON documents without a data array": (is_whole & records.isNull(), ["start"]),
-            "JSON documents with elements that are not records": (F.exists(records, F.isnull), ["start"]),
+            "JSON documents with elements that are not records": (
+                F.exists(records, F.isnull), ["start"]
+            ),
         }
     )
     folder = new_scratch_path(spark, "records")

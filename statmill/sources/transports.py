@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.operators.joins import prefilter
-from statmill.operators.ranking import latest_per_key
+from statmill.operators.ranking import latest_with_bodies
 
 _ANSWER = "fetched_at timestamp_ntz, status int, content binary, error string"
 _ANSWER_TYPES = {
@@ -55,7 +55,7 @@ class RecordedTransport:
 
     def get(self, requests: DataFrame) -> DataFrame:
         candidates = prefilter(self.responses, requests.select("url"))
-        answers = latest_per_key(candidates, ["url"], ["fetched_at", "response_id"])
+        answers = latest_with_bodies(candidates, ["url"], ["fetched_at", "response_id"])
         error = F.when(F.col("response_id").isNull(), "no answer was recorded").when(
             F.col("status").isNull(), "timed out"
         )

@@ -28,6 +28,15 @@ _FILE = (
 )
 
 
+def stored_listings(listings: DataFrame) -> DataFrame:
+    """Parse the index pages once, and log the directories that a sync will skip."""
+    skipped = "Directories skipped because their index failed or lists no files"
+    unready = Tally({skipped: (F.col("state") != "ready", ["dir_url", "state"])})
+    stored = materialize(unready.watch(listings))
+    unready.log()
+    return stored
+
+
 class Mirror:
     """Landed files by directory and name. A mirror that was never written is empty.
 
@@ -59,14 +68,18 @@ class Mirror:
         to the next sync. Returns each file's `action`, the `sha256` that it has afterwards, and
         its `n_bytes`, which a deleted file keeps.
         """
+        return self.follow(stored_listings(listings), transport, user_agent)
+
+    def follow(self, listings: DataFrame, transport: Transport, user_agent: str) -> DataFrame:
+        """`sync`, for a caller who keeps the `stored_listings` for further use."""
         standing = F.col("standing")
-        changes = Tally({"new": (standing == "new", FILE_KEY), "stale": (standing == "stale", FILE_KEY)})
+        changes = Tally(
+            {"new": (standing == "new", FILE_KEY), "stale": (standing == "stale", FILE_KEY)}
+        )
         comparison = compare_files(listings, self.files().drop("landed_at", "content"))
         comparison = materialize(changes.watch(comparison))
-        n_new, n_stale = changes.found("new")[0], changes.found("stale")[0]
+        n_new, n_stale = changes.count("new"), changes.count("stale")
         log.info("Files to download: %d, to delete: %d", n_new, n_stale)
-        unready = listings.where(F.col("state") != "ready").select("dir_url", "state")
-        notify(unready, "Directories skipped because their index failed or lists no files")
 
         outcome = comparison.where(standing != "new").select(
             *FILE_KEY,

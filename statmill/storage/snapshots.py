@@ -42,7 +42,9 @@ class SnapshotStore:
             snapshots.select("snapshot", "url", "response_id", folder)
         )
         exported = self._workspace.spark.read.schema("value string, snapshot string").text(root)
-        return index.join(exported, "snapshot").select("url", "response_id", F.col("value").alias("json_line"))
+        return index.join(exported, "snapshot").select(
+            "url", "response_id", F.col("value").alias("json_line")
+        )
 
     def update(self, responses: DataFrame) -> DataFrame:
         """Apply API responses and log the failed calls.

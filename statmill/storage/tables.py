@@ -216,7 +216,7 @@ class KeyedTable(_VersionedTable):
         return self._changes([change]).where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
 
     def compact(self) -> None:
-        """Rewrite the table whole if it has changes, so that no folder in use holds dropped rows."""
+        """Rewrite a table that has changes whole, so that no folder in use holds dropped rows."""
         if any(not version.is_whole for version in self._current()):
             self.replace(self.read())
 
@@ -231,12 +231,14 @@ class KeyedTable(_VersionedTable):
         if not change_paths:
             return base
         changes = self._changes(change_paths)
-        last_changes = broadcast_if_small(
-            changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
-        )
-        untouched = join_on_nullable(base, last_changes, self.keys, "left_anti")
-        if len(change_paths) > 1:
-            changes = join_on_nullable(changes, last_changes, [*self.keys, _VERSION], "left_semi")
+        if len(change_paths) == 1:
+            changed = broadcast_if_small(changes.select(*self.keys))
+        else:
+            changed = broadcast_if_small(
+                changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
+            )
+            changes = join_on_nullable(changes, changed, [*self.keys, _VERSION], "left_semi")
+        untouched = join_on_nullable(base, changed, self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
 
     def _changes(self, paths: Sequence[str]) -> DataFrame:

@@ -3,15 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from statmill.functions.clock import floor_to_minutes
 from statmill.models import serving
-from statmill.operators.joins import prefilter
+from statmill.operators.joins import broadcast_if_small, join_on_nullable
 from statmill.operators.redelivery import drop_redelivered
 from statmill.plans.inputs import model_weights
 from statmill.sources.tables import SCHEMAS, read_table
+from statmill.storage.scratch import staged
 from statmill.streaming.runner import StreamJob
 
 _PREDICTION = "request_id bigint, position int, label string, score double, version string"
 _REFUSAL = SCHEMAS["score_requests"] + ", status string"
+_SPELL_KEY = ["endpoint", "started_at"]
 _HOUR_KEY = ["endpoint", "hour_start"]
 _HOUR_SUMS = ["n_requests", "n_texts", "n_positive", "score_sum"]
 _HOUR = (
@@ -58,9 +61,12 @@ def stream_hourly_sentiment(
 
         def add(requests: DataFrame, batch_id: int) -> None:
             arrived = serving.hourly_sums(*_route(requests, data_dir, output_dir))
+            hour = floor_to_minutes(F.col("received_at"), 60).alias("hour_start")
             changed = (
                 arrived.withColumn("new", F.lit(True))
-                .unionByName(hours.read(), allowMissingColumns=True)
+                .unionByName(
+                    hours.read_for(requests.select("endpoint", hour)), allowMissingColumns=True
+                )
                 .groupBy(*_HOUR_KEY)
                 .agg(F.bool_or("new").alias("new"), *(F.sum(n).alias(n) for n in _HOUR_SUMS))
                 .where("new")
@@ -81,22 +87,35 @@ def stream_endpoint_activity(
 ) -> DataFrame:
     """Keep a table of each endpoint's busy spells; every spell is a start from zero.
 
-    A late request can unite two spells, so an endpoint that a batch touched has its spells
-    formed again from its stored slots.
+    A late request can unite two spells, so the spells that a batch touched are formed again from
+    their stored slots. The rest of an endpoint's history is left alone.
     """
     with StreamJob(spark, output_dir, max_files_per_batch, interval) as job:
         activity = serving.activity_slots(job.read(data_dir, "score_requests"))
         slots = job.workspace.keyed("activity_slots", activity.schema, ["endpoint", "slot"])
-        spells = job.workspace.keyed("spells", serving.spells(slots.read()).schema, ["endpoint"])
+        spells = job.workspace.keyed("spells", serving.spells(slots.read()).schema, _SPELL_KEY)
 
         def form_again(changed: DataFrame, _: int) -> None:
             slots.upsert(changed)
-            spells.upsert(serving.spells(prefilter(slots.read(), changed.select("endpoint"))))
+            with staged(_near(spells.read(), changed, serving.IDLE_MINUTES), spark) as touched:
+                spans = changed.unionByName(touched, allowMissingColumns=True)
+                spells.upsert(serving.spells(_near(slots.read(), spans, 0)), deleted=touched)
 
         job.handle(activity, "spells", form_again)
     return spells.read()
 
 
+def _near(rows: DataFrame, spans: DataFrame, minutes: int) -> DataFrame:
+    """The rows that come within `minutes` of the time that their endpoint's `spans` cover."""
+    margin = F.make_dt_interval(mins=F.lit(minutes))
+    reach = spans.groupBy("endpoint").agg(
+        (F.min("started_at") - margin).alias("since"), (F.max("ended_at") + margin).alias("until")
+    )
+    overlaps = (F.col("ended_at") >= F.col("since")) & (F.col("started_at") <= F.col("until"))
+    paired = join_on_nullable(rows, broadcast_if_small(reach), ["endpoint"], "inner")
+    return paired.where(overlaps).drop("since", "until")
+
+
 def _requests(job: StreamJob, data_dir: str) -> DataFrame:
     return drop_redelivered(job.read(data_dir, "score_requests"), "request_id")
 

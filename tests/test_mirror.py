@@ -127,7 +127,9 @@ def test_a_stopped_sync_loses_no_file_and_repeats_no_download(spark, output_dir,
 def stored_bodies(*folders):
     files = [file for folder in folders for file in Path(folder).rglob("[!.]*.parquet")]
     tables = [table for table in map(pq.read_table, files) if "content" in table.column_names]
-    return sorted(body.decode() for table in tables for body in table["content"].to_pylist() if body)
+    return sorted(
+        body.decode() for table in tables for body in table["content"].to_pylist() if body
+    )
 
 
 def test_a_sync_stopped_in_mid_fetch_repeats_only_the_unit_in_flight(source, mirror, output_dir):
@@ -161,7 +163,9 @@ def test_compaction_makes_deleted_bytes_expirable(source, mirror, output_dir):
     expirable = mirror.compact()
     in_use = {str(folder) for folder in Path(output_dir, "landing/series").iterdir()} - {*expirable}
     assert stored_bodies(*in_use) == ["content of kept.1"]
-    assert {file.rpartition("/")[0] for file in mirror.files().inputFiles()} == {f"file://{folder}" for folder in in_use}
+    assert {
+        file.rpartition("/")[0] for file in mirror.files().inputFiles()
+    } == {f"file://{folder}" for folder in in_use}
     assert mirror.compact() == expirable
     assert actions(mirror.sync(source.offer("kept.1"), source.transport)) == {"kept.1": "kept"}
 

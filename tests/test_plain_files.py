@@ -115,7 +115,9 @@ def test_broken_json_is_counted_and_a_stray_element_spoils_only_itself(spark, wr
     record = {"Year": 2013, "Population": 100}
     whole = json.dumps({"data": [record, 5, json.dumps(record)]})
     records = plain_files.load_json_records(spark, write(whole, whole[:-9], "", "<html>", "{}"))
-    assert rows_of(records.select("Year", "Population")) == [(2013, 100), (None, None), (None, None)]
+    assert rows_of(records.select("Year", "Population")) == [
+        (2013, 100), (None, None), (None, None)
+    ]
     assert "Broken JSON documents: 2" in caplog.text and "without a data array: 1" in caplog.text
     assert "elements that are not records: 1" in caplog.text
 

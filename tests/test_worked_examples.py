@@ -176,7 +176,10 @@ EXPECTED = {
     "series_per_capita": [
         *(
             (series, "2013", f"Q0{quarter}", float(value), people, value * 1e6 / people)
-            for series, quarter, value in zip([*"AAAAAAB", None], "11234511", [1, 1, 2, 3, 4, 3, 14, 5])
+            
+            for series, quarter, value in zip(
+                [*"AAAAAAB", None], "11234511", [1, 1, 2, 3, 4, 3, 14, 5]
+            )
             for people in (100, 200)
         ),
         *(("A", "2014", f"Q0{n}", 5.0 - n, 400, (5 - n) * 2500.0) for n in (1, 2, 3, 4)),
@@ -185,7 +188,9 @@ EXPECTED = {
         ("A", "2019", "Q01", None, 0, None),
         ("B", "2019", "Q01", 14.0, 0, None),
     ],
-    "best_year_per_capita": [("A", "2013", 14.0, 200, 70_000.0), ("B", "2013", 14.0, 200, 70_000.0)],
+    "best_year_per_capita": [
+        ("A", "2013", 14.0, 200, 70_000.0), ("B", "2013", 14.0, 200, 70_000.0)
+    ],
     "population_year_coverage": [
         ("2013", 8, 2, 2, 16, "multiplied"),
         ("2014", 5, 2, 1, 5, "matched"),

@@ -85,7 +85,9 @@ def test_an_outage_stops_the_run_only_on_request(spark, data_dir, output_dir):
     # One listed file has no answer, which is not an outage.
     record_sources(data_dir)
     assert rows_of(run(on_error="raise")) == BEST_YEAR
-    add_rows(data_dir, index_pages=[(2, DIRECTORY, at(5), 503, ""), (3, DIRECTORY, at(6), None, None)])
+    add_rows(
+        data_dir, index_pages=[(2, DIRECTORY, at(5), 503, ""), (3, DIRECTORY, at(6), None, None)]
+    )
     with pytest.raises(OutageError, match="pub/pr/.*no_answer"):
         run(on_error="raise")
     workspace = Workspace(spark, output_dir)
@@ -96,6 +98,17 @@ def test_an_outage_stops_the_run_only_on_request(spark, data_dir, output_dir):
     assert rows_of(spark.table("outage.best_year")) == rows_of(run()) == BEST_YEAR
 
 
+@pytest.mark.parametrize("job, most", [(workflow.run_workflow, 39), (workflow.register_model, 14)])
+def test_few_spark_jobs_are_started(spark, sample_dir, output_dir, job, most):
+    context = spark.sparkContext
+    context.setJobGroup(output_dir, "counted")
+    try:
+        job(spark, sample_dir, output_dir).collect()
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert len(context.statusTracker().getJobIdsForGroup(output_dir)) <= most
+
+
 def test_the_workflow_leaves_no_scratch_data(spark, data_dir, output_dir):
     def scratch():
         return set(Folder(spark, f"{shared_folder(spark)}/statmill").names())
@@ -105,7 +118,9 @@ def test_the_workflow_leaves_no_scratch_data(spark, data_dir, output_dir):
     assert scratch() == before and rows_of(report) == BEST_YEAR
 
 
-def test_an_exported_snapshot_feeds_the_reports_from_files(spark, tmp_path, data_dir, output_dir, caplog):
+def test_an_exported_snapshot_feeds_the_reports_from_files(
+    spark, tmp_path, data_dir, output_dir, caplog
+):
     record_sources(data_dir, home_body=json.dumps(json.loads(POPULATION), indent=2))
     export_population_snapshots(spark, data_dir, output_dir)
     add_rows(data_dir, api_responses=[(3, HOME, at(1), 200, "{"), (4, "dead", at(1), 500, "{}")])
