@@ -18,15 +18,14 @@ def snapshot_population(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Save each url's newest good answer as its snapshot. A bad answer leaves the old one."""
-    store = SnapshotStore(Workspace(spark, output_dir))
-    return store.update(_responses(spark, data_dir)).select(
-        "url",
-        "response_id",
-        "fetched_at",
-        F.array_size(data_elements(F.col("body"))).alias("n_records"),
-        "n_rejected",
-        "last_failed",
-    )
+    workspace = Workspace(spark, output_dir)
+    n_records = F.array_size(data_elements(F.col("body"))).alias("n_records")
+    with own_scratch(spark):
+        calls = SnapshotStore(workspace).update(_responses(spark, data_dir))
+        outcome = calls.select(
+            "url", "response_id", "fetched_at", n_records, "n_rejected", "last_failed"
+        )
+        return workspace.snapshot("snapshot_outcome").replace(outcome)
 
 
 def export_population_snapshots(

@@ -15,7 +15,7 @@ from statmill.functions.responses import data_objects, is_complete_json, one_lin
 from statmill.notices import Tally
 from statmill.operators.cleaning import CORRUPT_RECORD
 from statmill.sources.tables import SCHEMAS
-from statmill.storage.scratch import materialize, new_scratch_path
+from statmill.storage.scratch import materialize, new_step_path
 
 _ENTRIES = "dir_url string, name string, landed_at timestamp_ntz"
 
@@ -88,7 +88,7 @@ def scan_json_records(spark: SparkSession, path: str, multi_line: bool = False)
             ),
         }
     )
-    folder = new_scratch_path(spark, "records")
+    folder = new_step_path(spark)
     exploded = flaws.watch(parsed).select(F.explode(records).alias("record"))
     exploded.select(one_line_json(F.coalesce("record", F.lit("{}")))).write.text(folder)
     flaws.log()

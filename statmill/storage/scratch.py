@@ -39,6 +39,12 @@ def new_scratch_path(spark: SparkSession, purpose: str) -> str:
     return f"{shared_folder(spark)}/statmill/{purpose}-{uuid.uuid4().hex}"
 
 
+def new_step_path(spark: SparkSession) -> str:
+    """A new path for an intermediate result, inside the folder of `own_scratch` if one is open."""
+    folder = spark.sparkContext.getLocalProperty(_OWN_FOLDER)
+    return f"{folder}/{uuid.uuid4().hex}" if folder else new_scratch_path(spark, "step")
+
+
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute the rows once, as Parquet in the shared folder, and read them back.
 
@@ -46,10 +52,7 @@ def materialize(rows: DataFrame) -> DataFrame:
     Inside `own_scratch` the files go when that block ends. Elsewhere a returned DataFrame may still
     need them, so they stay.
     """
-    spark = rows.sparkSession
-    folder = spark.sparkContext.getLocalProperty(_OWN_FOLDER)
-    path = f"{folder}/{uuid.uuid4().hex}" if folder else new_scratch_path(spark, "step")
-    return _stored(rows, path)
+    return _stored(rows, new_step_path(rows.sparkSession))
 
 
 @contextmanager
