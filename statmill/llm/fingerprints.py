@@ -1,8 +1,9 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches locate edits.
 
-The leaves are paragraphs, the text between line feeds. A section ends after a blank paragraph, or
-after one whose hash says so. Sections therefore depend on content and not on position: inserting a
-paragraph changes only the section that it lands in. It is all SQL, without a shuffle.
+A paragraph is the text between line feeds, and its sentences are the leaves. A section ends after a
+blank paragraph, or after one whose hash says so. Sections therefore depend on content and not on
+position: inserting a paragraph changes only the section that it lands in. It is all SQL, without a
+shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -12,6 +13,7 @@ from statmill.llm.arrays import bind, places_where, running, total
 from statmill.llm.corpus import document_id, document_text
 
 _LEAF_DIGITS = 32
+_AFTER_SENTENCE = "(?<=[.!?] )"
 # One paragraph in four ends its section.
 _SECTION_ENDINGS = ("0", "1", "2", "3")
 
@@ -19,18 +21,27 @@ _SECTION_ENDINGS = ("0", "1", "2", "3")
 def merkle_tree(text: Column) -> Column:
     """struct(root, sections, paragraphs) of the whole text. Null is empty: one empty paragraph.
 
-    Paragraphs are struct(hash, n_chars), counting their line feed. Sections are struct(hash, first,
-    n_paragraphs). Each level hashes with a prefix of its own, so no node can pass for another.
+    Sections are struct(hash, first, n_paragraphs) and paragraphs struct(hash, n_chars, sentences).
+    A sentence is its hash and length, as `hash:n_chars`. Each level hashes with a prefix of its
+    own, so no node can pass for another.
     """
 
-    def leaf(paragraph: Column) -> Column:
-        digest = F.substring(_hash("paragraph", paragraph), 1, _LEAF_DIGITS)
-        return F.struct(digest.alias("hash"), (F.length(paragraph) + 1).alias("n_chars"))
+    def leaf(sentence: Column) -> Column:
+        digest = F.substring(_hash("sentence", sentence), 1, _LEAF_DIGITS)
+        return F.concat_ws(":", digest, F.length(sentence))
+
+    def paragraph_of(line: Column) -> Column:
+        def node(leaves: Column) -> Column:
+            digest = _hash("paragraph", F.array_join(leaves, ","))
+            return F.struct(
+                digest.alias("hash"), F.length(line).alias("n_chars"), leaves.alias("sentences")
+            )
+
+        return bind(F.transform(F.split(line, _AFTER_SENTENCE), leaf), node)
 
     def ends_section(paragraph: Column) -> Column:
-        return (
-            paragraph["n_chars"] == 1
-        ) | F.substring(paragraph["hash"], 1, 1).isin(*_SECTION_ENDINGS)
+        is_chosen = F.substring(paragraph["hash"], 1, 1).isin(*_SECTION_ENDINGS)
+        return is_chosen | (paragraph["n_chars"] == 0)
 
     def grow(paragraphs: Column) -> Column:
         def section(first: Column, after: Column) -> Column:
@@ -53,11 +64,11 @@ def merkle_tree(text: Column) -> Column:
         marked = F.transform(places_where(paragraphs, ends_section), lambda place: place + 1)
         return bind(bind(F.array_union(marked, F.array(F.size(paragraphs))), sections), tree)
 
-    return bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), leaf), grow)
+    return bind(F.transform(F.split(F.coalesce(text, F.lit("")), "\n"), paragraph_of), grow)
 
 
 def likeness(tree: Column, other: Column) -> Column:
-    """From 0 to 1: the share of both texts' characters in distinct paragraphs that both have.
+    """From 0 to 1: the share of both texts' characters in distinct sentences that both have.
 
     Differing roots count as one more character on each side, so only equal texts reach 1.
     """
@@ -72,12 +83,7 @@ def likeness(tree: Column, other: Column) -> Column:
         return 2 * weight(F.array_intersect(ours, theirs)) / (either + 2)
 
     # As strings the leaves are intersected by hashing. As structs they would be compared in pairs.
-    ours, theirs = (
-        F.transform(
-            side["paragraphs"], lambda leaf: F.concat_ws(":", leaf["hash"], leaf["n_chars"])
-        )
-        for side in (tree, other)
-    )
+    ours, theirs = (F.flatten(side["paragraphs"]["sentences"]) for side in (tree, other))
     differing = bind(ours, lambda left: bind(theirs, lambda right: overlap(left, right)))
     return F.when(tree["root"] == other["root"], 1.0).otherwise(differing)
 
@@ -89,7 +95,7 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     of the sections which only `other` has.
     """
 
-    def differing_leaves(ours: Column, theirs: Column) -> Column:
+    def in_differing_sections(ours: Column, theirs: Column) -> Column:
         def numbers(place: Column) -> Column:
             section = ours["sections"][place]
             return F.sequence(section["first"], section["first"] + section["n_paragraphs"] - 1)
@@ -102,10 +108,10 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
         return F.transform(numbers, lambda number: side["paragraphs"][number]["hash"])
 
     def unmatched(numbers: Column) -> Column:
-        places = _absent(hashes(tree, numbers), hashes(other, differing_leaves(other, tree)))
+        places = _absent(hashes(tree, numbers), hashes(other, in_differing_sections(other, tree)))
         return F.transform(places, lambda place: numbers[place])
 
-    return bind(differing_leaves(tree, other), unmatched)
+    return bind(in_differing_sections(tree, other), unmatched)
 
 
 def fingerprint_documents(documents: DataFrame) -> DataFrame:

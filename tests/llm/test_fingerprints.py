@@ -1,4 +1,5 @@
 import hashlib
+import re
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,9 +17,13 @@ def sha256(text):
 def root_of(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        leaf = sha256(f"paragraph:{paragraph}")[:32]
-        sections[-1] += leaf
-        if not paragraph or leaf[0] in "0123":
+        sentences = re.split("(?<=[.!?] )", paragraph)
+        leaves = (
+            f"{sha256(f'sentence:{sentence}')[:32]}:{len(sentence)}" for sentence in sentences
+        )
+        node = sha256("paragraph:" + ",".join(leaves))
+        sections[-1] += node
+        if not paragraph or node[0] in "0123":
             sections.append("")
     return sha256(
         "document:" + "".join(sha256(f"section:{leaves}") for leaves in sections if leaves)
@@ -46,6 +51,7 @@ def test_roots_equal_a_plain_merkle_tree_and_differ_with_the_text(spark):
         "\n".join(PARAGRAPHS),
         "x\n" * 30_000,
     ]
+    texts += ["One. Two! ", "One. Two!", "One.\nTwo!", "So. " * 30_000]
     rows = [*enumerate(texts), *odd_rows()]
     found = rows_of(
         fingerprint_documents(with_clashing_columns(corpus(spark, rows))), "doc_id", "fingerprint"
@@ -68,9 +74,10 @@ def test_differing_branches_locate_edits(spark):
     assert [row.changed for row in compared(spark, pairs)] == [[], [0, 21], [], [0], [19_999]]
 
 
-def test_likeness_weighs_shared_paragraphs_by_their_length(spark):
-    pairs = [(None, ""), ("aaa\nb", "aaa\nc"), ("a", "b"), ("a\nb", "b\na")]
-    assert [row.likeness for row in compared(spark, pairs)] == pytest.approx([1, 8 / 14, 0, 8 / 10])
+def test_likeness_weighs_shared_sentences_by_their_length(spark):
+    pairs = [(None, ""), ("aaa\nb", "aaa\nc"), ("a", "b"), ("a\nb", "b\na"), ("Aa. B", "Aa. C")]
+    found = [row.likeness for row in compared(spark, pairs)]
+    assert found == pytest.approx([1, 6 / 10, 0, 4 / 6, 8 / 12])
 
 
 def test_an_empty_table_has_no_fingerprints(spark):
