@@ -15,9 +15,7 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
     """
     edges = store(_descending(links, *map(F.col, links.columns)))
     while True:
-        ends = edges.unionByName(
-            edges.select(F.col("low").alias("high"), F.col("high").alias("low"))
-        )
+        ends = edges.union(edges.select("low", "high"))
         nodes = ends.groupBy(F.col("high").alias("node")).agg(
             F.least(F.col("node"), F.min("low")).alias("component"), F.count("*").alias("degree")
         )
@@ -27,16 +25,13 @@ def connected_components(links: DataFrame, store: Store) -> DataFrame:
         nodes = store(nodes.observe(progress, unfinished.alias("unfinished"))).drop("degree")
         if not progress.get["unfinished"]:
             return nodes
+        # Large star: each edge's lower end moves to the least node that it sees.
         lifted = edges.join(nodes, F.col("low") == F.col("node"))
         lifted = lifted.select("high", F.col("component").alias("low"))
+        # Small star: each higher end, and its other lower ends, hook onto the least of them.
         least = store(lifted.groupBy("high").agg(F.min("low").alias("least")))
-        hooked = lifted.join(least, "high").select(
-            F.when(
-                F.col("low") == F.col("least"), F.col("high")
-            ).otherwise(F.col("low")).alias("end"),
-            "least",
-        )
-        edges = store(_descending(hooked, F.col("end"), F.col("least")))
+        end = F.when(F.col("low") == F.col("least"), F.col("high")).otherwise(F.col("low"))
+        edges = store(_descending(lifted.join(least, "high"), end, F.col("least")))
 
 
 def _descending(links: DataFrame, one: Column, other: Column) -> DataFrame:

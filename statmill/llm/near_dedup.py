@@ -20,7 +20,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmill.llm import sketching
@@ -87,15 +87,16 @@ def _components(
     copies = with_first.select("doc_id", "first")
 
     banded = with_first.where("doc_id = first").select("doc_id", F.explode("bands").alias("bucket"))
-    leaders = banded.groupBy("bucket").agg(
-        F.min("doc_id").alias("leader"), F.max("doc_id").alias("last")
+    sizes = store(banded.groupBy("bucket").count().where("count > 1"))
+    members = banded.join(sizes, "bucket")
+    members = store(
+        members.withColumn("standing", F.sum("count").over(Window.partitionBy("doc_id")))
     )
-    leaders = store(leaders.where("leader < last").drop("last"))
-    members = store(banded.join(leaders, "bucket"))
     involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
     sets = store(_with_sets(involved, similarity))
 
-    settled = connected_components(copies.union(_leader_links(members, sets, similarity)), store)
+    led = _leader_links(members, sets, similarity, store)
+    settled = connected_components(copies.union(led), store)
     unsettled = store(_in_open_buckets(members, settled, store))
     if unsettled.isEmpty():
         return settled
@@ -136,8 +137,14 @@ def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     return texts.mapInArrow(shingle, "doc_id bigint, shingles array<bigint>")
 
 
-def _leader_links(members: DataFrame, sets: DataFrame, similarity: Similarity) -> DataFrame:
-    meetings = members.where("doc_id != leader").groupBy("doc_id", "leader").count()
+def _leader_links(
+    members: DataFrame, sets: DataFrame, similarity: Similarity, store: Store
+) -> DataFrame:
+    """A bucket's leader is the member with the fullest buckets: of edited copies, the original."""
+    central = F.max_by("doc_id", F.struct("standing", F.bitwise_not("doc_id")))
+    leaders = store(members.groupBy("bucket").agg(central.alias("leader")))
+    led = members.join(leaders, "bucket").where("doc_id != leader")
+    meetings = led.groupBy("doc_id", "leader").count()
     closest = F.max_by("leader", F.struct("count", F.bitwise_not("leader")))
     pairs = meetings.groupBy("doc_id").agg(closest.alias("leader"))
     both = pairs.join(sets.toDF("leader", "theirs"), "leader").join(sets, "doc_id")
@@ -173,9 +180,8 @@ def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) ->
     rare = store(_rarest_shingles(unsettled, similarity, store))
     meeting = rare.join(store(_spanning(rare, "shingle")), "shingle")
     meeting = store(meeting.select("doc_id", "component", "hub").distinct())
-    clusters = connected_components(
-        meeting.select("component", "hub"), store
-    ).toDF("component", "cluster")
+    clusters = connected_components(meeting.select("component", "hub"), store)
+    clusters = clusters.toDF("component", "cluster")
     clustered = unsettled.join(meeting, "doc_id", "left_semi").join(clusters, "component")
 
     def compare(tile: pa.Table) -> pa.Table:
