@@ -32,9 +32,8 @@ class Segments(NamedTuple):
     def as_windows(self) -> "Segments":
         """Every window as a segment of its own, whose suffix is the window itself."""
         counts = self.last - self.first + 1
-        starts = np.repeat(
-            self.first - (np.cumsum(counts) - counts), counts
-        ) + np.arange(counts.sum())
+        shifts = np.repeat(self.first - (np.cumsum(counts) - counts), counts)
+        starts = shifts + np.arange(len(shifts))
         return Segments(starts, starts, starts)
 
 

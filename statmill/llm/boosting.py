@@ -138,7 +138,5 @@ def _leaf_values(tree: Split | float, matrix: np.ndarray) -> np.ndarray | float:
 def _as_column(tree: Split | float, features: Column) -> Column:
     if not isinstance(tree, Split):
         return F.lit(tree)
-    is_below = features[tree.feature] <= tree.cut
-    return F.when(
-        is_below, _as_column(tree.below, features)
-    ).otherwise(_as_column(tree.above, features))
+    below, above = _as_column(tree.below, features), _as_column(tree.above, features)
+    return F.when(features[tree.feature] <= tree.cut, below).otherwise(above)

@@ -130,17 +130,15 @@ def train_pii_model(
     threshold, from 0.5 up, that reaches `min_precision`. A kind that never does, or has no
     examples, adds no spans.
     """
-    proposals = examples.select(document_text().alias("text"), "spans")
-    proposals = proposals.withColumn(
-        "span", F.explode(_candidates(F.col("text")))
-    ).where(~F.col("span.is_base"))
+    texts = examples.select(document_text().alias("text"), "spans")
     span = F.col("span")
+    proposals = texts.withColumn("span", F.explode(_candidates(F.col("text"))))
 
     def is_same(true: Column) -> Column:
         is_kind = true["kind"] == F.lit(list(KINDS))[span["kind"]]
         return is_kind & (true["start"] == span["start"]) & (true["end"] == span["end"])
 
-    described = proposals.select(
+    described = proposals.where(~span["is_base"]).select(
         F.xxhash64("text", span["start"], span["kind"]).alias("draw"),
         (F.pmod(F.xxhash64("text"), F.lit(3)) == 0).alias("is_held_out"),
         span["kind"].alias("kind"),

@@ -87,9 +87,8 @@ def planted_examples(
     """
     words = F.regexp_replace(F.left(document_text(), F.lit(2 * _SNIPPET_CHARS)), "[0-9@:]", "")
     drawn = documents.select(F.xxhash64(document_id(), words).alias("seed"), words.alias("words"))
-    plain = documents.sparkSession.range(
-        n_snippets // 3 + 1, numPartitions=1
-    ).select("id", F.lit("so it goes on"))
+    plain_seeds = documents.sparkSession.range(n_snippets // 3 + 1, numPartitions=1)
+    plain = plain_seeds.select("id", F.lit("so it goes on"))
     snippets = drawn.orderBy("seed").limit(n_snippets).union(plain)
     seeded = snippets.select("words", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(per_snippet)), lambda number: F.xxhash64("seed", number)

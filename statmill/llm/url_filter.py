@@ -92,12 +92,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
     urls = _parsed(labelled, *label).dropna().withColumn(
         "half", F.pmod(F.xxhash64("url"), F.lit(2))
     )
-    tallies = [
-        F.array(
-            *(F.sum(F.when(F.col("half") == half, x).otherwise(0)) for half in (0, 1))
-        ).alias(name)
-        for name, x in (("n_blocked", F.col("label")), ("n_urls", F.lit(1)))
-    ]
+    tallies = [_by_half(F.col("label")).alias("n_blocked"), _by_half(F.lit(1)).alias("n_urls")]
     suffixes = F.stack(
         F.lit(len(_SUFFIXES)), *(x for kind in _SUFFIXES for x in (F.lit(kind), F.col(kind)))
     )
@@ -123,6 +118,10 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
     return UrlModel(trees, suffix_counts)
 
 
+def _by_half(amount: Column) -> Column:
+    return F.array(*(F.sum(F.when(F.col("half") == half, amount).otherwise(0)) for half in (0, 1)))
+
+
 def _parsed(rows: DataFrame, *more: Column) -> DataFrame:
     url = F.coalesce(F.col("url").cast("string"), F.lit(""))
     host, path, query = (F.regexp_extract(url, _URL_PARTS, group) for group in (1, 2, 3))

@@ -24,9 +24,8 @@ def test_every_standard_notice_is_found_at_any_offset_and_nothing_else(spark):
     found = scan_licenses(with_clashing_columns(corpus(spark, rows + odd_rows()))).collect()
     expected = [(n, [(t.license, 1.0, shift)]) for n, (t, shift) in enumerate(cases)]
     expected += [(row[0], []) for row in odd_rows()]
-    assert in_order(
-        (row.doc_id, [tuple(match[:3]) for match in row.matches]) for row in found
-    ) == in_order(expected)
+    matches = ((row.doc_id, [tuple(match[:3]) for match in row.matches]) for row in found)
+    assert in_order(matches) == in_order(expected)
 
 
 def test_retrieval_finds_what_exact_containment_finds(spark):
@@ -50,9 +49,8 @@ def test_retrieval_finds_what_exact_containment_finds(spark):
         for n, text in rows
     ]
     assert 20 < sum(not licenses for _, licenses in expected) < 150
-    assert rows_of(
-        scan_licenses(corpus(spark, rows), templates), "doc_id", "licenses"
-    ) == in_order(expected)
+    found = scan_licenses(corpus(spark, rows), templates)
+    assert rows_of(found, "doc_id", "licenses") == in_order(expected)
 
 
 def test_several_notices_at_the_end_of_a_very_long_text(spark):

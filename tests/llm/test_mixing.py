@@ -26,9 +26,8 @@ def test_capped_sources_reshare_their_excess_by_weight(spark, either_route):
 
 
 def test_odd_rows_come_near_their_targets_and_documents_follow_the_report(spark):
-    rows = [
-        (n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(300)
-    ] + odd_rows()
+    rows = [(n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(300)]
+    rows += odd_rows()
     documents = with_clashing_columns(corpus(spark, rows))
     report = mix_report(documents, CYCLE).collect()
     assert Counter((r.doc_id, r.size) for r in report) == Counter(
@@ -36,9 +35,8 @@ def test_odd_rows_come_near_their_targets_and_documents_follow_the_report(spark)
     )
     for source in ("web", "books", None):
         own = [row for row in report if row.source == source]
-        assert abs(
-            sum(row.taken for row in own) - own[0].target
-        ) <= max(row.size for row in own) / 2
+        miss = abs(sum(row.taken for row in own) - own[0].target)
+        assert miss <= max(row.size for row in own) / 2
         epochs = own[0].target // own[0].source_size
         assert {row.copies for row in own if row.size} <= {epochs, min(epochs + 1, 2)}
 
@@ -59,6 +57,5 @@ def test_better_documents_are_drawn_more_often(spark):
 
 @pytest.mark.parametrize("rows", [[], [(1, None)]])
 def test_a_corpus_without_words_gives_nothing(spark, rows):
-    assert rows_of(
-        mix_report(corpus(spark, rows), CYCLE), "target", "taken"
-    ) == [(0.0, 0)] * len(rows)
+    report = mix_report(corpus(spark, rows), CYCLE)
+    assert rows_of(report, "target", "taken") == [(0.0, 0)] * len(rows)

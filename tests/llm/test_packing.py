@@ -35,9 +35,8 @@ def test_pieces_hold_the_tokenizers_ids_and_fill_sequences_without_gaps(spark, n
         contents[piece.sequence_id] += bytes(piece.ids)
     assert max(map(len, contents.values())) == 4 * 128
     assert len(contents) <= sum(piece.length for piece in pieces) / 128 + 3
-    assert {
-        row.sequence_id: bytes(row.ids) for row in assemble_sequences(packed).collect()
-    } == contents
+    sequences = assemble_sequences(packed).collect()
+    assert {row.sequence_id: bytes(row.ids) for row in sequences} == contents
 
 
 @pytest.mark.parametrize("capacity, n_pieces", [(1, 5), (64, 30), (512, 10**6), (8192, 10**5)])
@@ -50,9 +49,8 @@ def test_a_plan_holds_exactly_the_histogram_and_wastes_little(capacity, n_pieces
         for length, n in layout:
             planned[length] += n * count
     assert [planned[length] for length in range(capacity + 1)] == histogram.tolist()
-    assert sum(
-        count for _, count in plan
-    ) <= histogram @ np.arange(capacity + 1) / capacity * 1.002 + 2
+    fewest = histogram @ np.arange(capacity + 1) / capacity
+    assert sum(count for _, count in plan) <= fewest * 1.002 + 2
 
 
 def test_patterns_find_what_best_fit_alone_misses():

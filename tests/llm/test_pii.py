@@ -73,18 +73,15 @@ def test_the_trees_add_personal_data_and_leave_look_alikes(spark, model):
     ]
     cases = [*redactions.items(), *zip(harmless, harmless)]
     found = find_personal_data(corpus(spark, [(n, case[0]) for n, case in enumerate(cases)]), model)
-    assert [
-        row.redacted for row in found.orderBy("doc_id").collect()
-    ] == [case[1] for case in cases]
+    redacted = [row.redacted for row in found.orderBy("doc_id").collect()]
+    assert redacted == [case[1] for case in cases]
 
 
 def test_held_out_examples_are_found_precisely(spark, model):
-    examples = planted_examples(
-        corpus(spark, [(n, prose(-n, 20)) for n in range(1000, 1060)]), 60, 12
-    ).collect()[:720]
-    found = find_personal_data(
-        corpus(spark, [(n, row.text) for n, row in enumerate(examples)]), model
-    ).collect()
+    unseen = corpus(spark, [(n, prose(-n, 20)) for n in range(1000, 1060)])
+    examples = planted_examples(unseen, 60, 12).collect()[:720]
+    texts = corpus(spark, [(n, row.text) for n, row in enumerate(examples)])
+    found = find_personal_data(texts, model).collect()
     true = {(n, span.start, span.end) for n, row in enumerate(examples) for span in row.spans}
     spans = [
         (span.is_base, (row.doc_id, span.start, span.end)) for row in found for span in row.spans

@@ -6,9 +6,8 @@ from tests.llm.corpora import corpus, edited, odd_rows, prose, with_clashing_col
 
 def write_tables(spark, folder, rows, labels):
     with_clashing_columns(corpus(spark, rows)).write.parquet(f"{folder}/documents.parquet")
-    spark.createDataFrame(
-        labels, "doc_id long, toxic int"
-    ).write.parquet(f"{folder}/labels.parquet")
+    labelled = spark.createDataFrame(labels, "doc_id long, toxic int")
+    labelled.write.parquet(f"{folder}/labels.parquet")
 
 
 def test_every_stage_takes_effect_and_clean_documents_reach_the_sequences(spark, data_dir):

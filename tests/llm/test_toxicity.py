@@ -29,14 +29,8 @@ def test_counterfactuals_stop_a_neutral_mention_from_being_flagged(spark, biased
     probes = corpus(
         spark, [(1, "My gay friends are here"), (2, "My friends are here"), (3, "You IDIOTS!")]
     )
-    plain, paired = (
-        dict(
-            score_toxicity(
-                probes, train_toxicity_model(*biased, counterfactual_weight=weight)
-            ).collect()
-        )
-        for weight in (0.0, 1.0)
-    )
+    models = (train_toxicity_model(*biased, counterfactual_weight=weight) for weight in (0.0, 1.0))
+    plain, paired = (dict(score_toxicity(probes, model).collect()) for model in models)
     assert plain[1] > 0.5 > plain[2]
     assert paired[1] == pytest.approx(paired[2], abs=0.02) and paired[1] < 0.1 < 0.5 < paired[3]
 
@@ -75,6 +69,5 @@ def test_held_out_accuracy(spark, sample_dir):
     labels = spark.read.parquet(f"{sample_dir}/labels.parquet")
     held_out = toxicity_scores(spark, sample_dir).where("held_out").join(labels, "doc_id").collect()
     assert sum(row.predicted == row.toxic for row in held_out) >= 0.95 * len(held_out)
-    assert sum(
-        row.predicted for row in held_out if row.toxic
-    ) >= 0.6 * sum(row.toxic for row in held_out)
+    caught = sum(row.predicted for row in held_out if row.toxic)
+    assert caught >= 0.6 * sum(row.toxic for row in held_out)

@@ -49,13 +49,11 @@ def test_held_out_accuracy_on_new_hosts(spark, either_route):
         spark.createDataFrame(labelled, "url string, blocked boolean"), max_examples=1000
     )
     judged = judge_urls(spark.createDataFrame([(n, url(n)) for n in range(400)], PAGES), [], model)
-    assert sum(
-        (verdict == "block") == (n % 4 < 2) for n, verdict in rows_of(judged, "page_id", "verdict")
-    ) >= 392
+    verdicts = rows_of(judged, "page_id", "verdict")
+    assert sum((verdict == "block") == (n % 4 < 2) for n, verdict in verdicts) >= 392
 
 
 def test_an_empty_table_has_no_verdicts(spark):
     pages = spark.createDataFrame([], PAGES)
-    assert judge_urls(
-        pages, URL_RULES, train_url_model(label_urls(pages, URL_RULES))
-    ).collect() == []
+    model = train_url_model(label_urls(pages, URL_RULES))
+    assert judge_urls(pages, URL_RULES, model).collect() == []
