@@ -65,10 +65,7 @@ class ModelRegistry:
         own = self._versions.read()
         if self._given is None:
             return own
-        others = self._given.join(
-            own, list(MODEL_KEY), "left_anti"
-        ) if self.exists() else self._given
-        return own.unionByName(others)
+        return own.unionByName(self._given.join(own, list(MODEL_KEY), "left_anti"))
 
     def weights(self) -> DataFrame:
         """The weights of the versions registered here, in the shape of `model_weights`."""

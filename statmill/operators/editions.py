@@ -32,9 +32,10 @@ def changed_figures(old: DataFrame, new: DataFrame) -> DataFrame:
         .where(has_key() & is_calendar_year(F.col("year")))
         .groupBy(*FILE_KEY, *OBSERVATION_KEY)
         .agg(
-            F.when(F.bool_and(is_new), "added").when(
-                ~F.bool_or(is_new), "removed"
-            ).otherwise("changed").alias("change"),
+            F.when(F.bool_and(is_new), "added")
+            .when(~F.bool_or(is_new), "removed")
+            .otherwise("changed")
+            .alias("change"),
             F.max(F.when(~is_new, F.col("value"))).alias("old_value"),
             F.max(F.when(is_new, F.col("value"))).alias("new_value"),
         )

@@ -21,9 +21,8 @@ def fits_broadcast(rows: DataFrame) -> bool:
     """Measure the rows, with a job of their own, against the session's broadcast limit."""
     row_bytes = sum((_field_bytes(field) for field in rows.schema), F.lit(0).cast("bigint"))
     size = Observation()
-    rows.observe(
-        size, F.sum(row_bytes).alias("n_bytes")
-    ).write.format("noop").mode("overwrite").save()
+    measured = rows.observe(size, F.sum(row_bytes).alias("n_bytes"))
+    measured.write.format("noop").mode("overwrite").save()
     return (size.get.get("n_bytes") or 0) <= settings.max_broadcast_bytes(rows.sparkSession)
 
 

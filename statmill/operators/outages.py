@@ -44,9 +44,8 @@ def down_sources(pages: DataFrame, responses: DataFrame, landed: DataFrame) -> D
 
 def _judged(calls: DataFrame, kind: str, id_column: str, bad_body: Column) -> DataFrame:
     status = F.col("status")
-    reason = F.when(
-        status.isNull(), "no_answer"
-    ).when(~is_ok(status), "http_error").otherwise(bad_body)
+    bad_status = F.when(status.isNull(), "no_answer").when(~is_ok(status), "http_error")
+    reason = F.coalesce(bad_status, bad_body)
     call = F.struct("fetched_at", F.col(id_column).alias("id"))
     return calls.select(
         F.lit(kind).alias("kind"), "url", call.alias("call"), reason.alias("reason")

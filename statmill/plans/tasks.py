@@ -58,9 +58,8 @@ class Reports:
             partial(DataFrame.unionByName, allowMissingColumns=True),
             (rows.select(F.lit(name).alias("report"), "*", place) for name, rows in parts.items()),
         )
-        return stacked.orderBy(
-            "report", "series_id", F.desc("year"), "value", "place"
-        ).drop("place")
+        ordered = stacked.orderBy("report", "series_id", F.desc("year"), "value", "place")
+        return ordered.drop("place")
 
 
 def set_up(workspace: Workspace, schema: str) -> None:

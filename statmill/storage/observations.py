@@ -37,9 +37,8 @@ class ObservationStore:
             F.col("value").alias("stored_value"),
             F.when(F.col("in_archive"), F.struct("archive_value")).alias("known"),
         )
-        both = archive.join(
-            stored, list(OBSERVATION_KEY), "full"
-        ).withColumn("archive_value", F.col("value"))
+        both = archive.join(stored, list(OBSERVATION_KEY), "full")
+        both = both.withColumn("archive_value", F.col("value"))
         now = F.when(F.col("in_archive"), F.struct("archive_value"))
         is_revised = F.col("revision_id").isNotNull()
         changes = both.where(~now.eqNullSafe(F.col("known"))).fillna(False, ["in_archive"])

@@ -163,9 +163,8 @@ def test_compaction_makes_deleted_bytes_expirable(source, mirror, output_dir):
     expirable = mirror.compact()
     in_use = {str(folder) for folder in Path(output_dir, "landing/series").iterdir()} - {*expirable}
     assert stored_bodies(*in_use) == ["content of kept.1"]
-    assert {
-        file.rpartition("/")[0] for file in mirror.files().inputFiles()
-    } == {f"file://{folder}" for folder in in_use}
+    read_from = {file.rpartition("/")[0] for file in mirror.files().inputFiles()}
+    assert read_from == {f"file://{folder}" for folder in in_use}
     assert mirror.compact() == expirable
     assert actions(mirror.sync(source.offer("kept.1"), source.transport)) == {"kept.1": "kept"}
 
