@@ -25,11 +25,12 @@ from pyspark.sql import functions as F
 
 from statmill.llm import sketching
 from statmill.llm.components import connected_components
-from statmill.llm.corpus import document_id, ids_and_texts
+from statmill.llm.corpus import document_id, ids_and_texts, shuffle_partitions
 from statmill.llm.words import binary_column, list_column, offsets_of, text_blocks
 from statmill.storage.scratch import Store, materialize, scratch_steps
 
 _LINKS = "one bigint, other bigint"
+_TILE = ("cluster", "left", "right")
 # A tile compares two blocks. Each has about this many shingles, and at most about 512 documents.
 _BLOCK_SHINGLES = 2**18
 _LEAST_WEIGHT = _BLOCK_SHINGLES // 512
@@ -193,8 +194,9 @@ def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) ->
         links = sketching.spanning_links(*(end.tolist() for end in ends))
         return pa.table(list(np.array(links, np.int64).reshape(-1, 2).T), ["one", "other"])
 
-    tiles = _tiles(store(clustered))
-    return tiles.groupBy("cluster", "left", "right").applyInArrow(compare, _LINKS)
+    # Left to itself, Spark would keep the partitioning by cluster, and all its tiles in one task.
+    tiles = _tiles(store(clustered), store).repartition(shuffle_partitions(unsettled), *_TILE)
+    return tiles.groupBy(*_TILE).applyInArrow(compare, _LINKS)
 
 
 def _rarest_shingles(documents: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
@@ -219,7 +221,7 @@ def _rarest_shingles(documents: DataFrame, similarity: Similarity, store: Store)
     )
 
 
-def _tiles(clustered: DataFrame) -> DataFrame:
+def _tiles(clustered: DataFrame, store: Store) -> DataFrame:
     """Deal each cluster into blocks, and copy each document to the tiles that its block is in.
 
     The largest component fills blocks of its own, numbered below 0. They are compared with the
@@ -235,7 +237,7 @@ def _tiles(clustered: DataFrame) -> DataFrame:
     draw, is_own = F.xxhash64("doc_id"), F.col("component") == F.col("largest")
     block = F.when(is_own, -1 - F.pmod(draw, "n_own")).otherwise(F.pmod(draw, "n_rest"))
     partners = F.sequence(F.when(is_own, 0).otherwise(-F.col("n_own")), F.col("n_rest") - 1)
-    dealt = clustered.join(clusters, "cluster").select(
+    dealt = clustered.join(store(clusters), "cluster").select(
         "cluster",
         "component",
         "shingles",
