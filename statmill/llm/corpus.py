@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,7 @@ from statmill.sources.tables import table_path
 # The characters that separate words, for use inside a regular expression's brackets.
 BLANKS = r"\x20\x09-\x0D"
 
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+BATCH_BYTES = 6 * 1024 * 1024
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -44,12 +44,23 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-@contextmanager
-def shuffles_released(spark: SparkSession) -> Iterator[None]:
+def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
     """Have Spark free each query's shuffle files when it ends, not at some garbage collection."""
-    before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
-    spark.conf.set(_SHUFFLE_CLEANUP, "true")
+    return _session_setting(
+        spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
+    )
+
+
+def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand texts to Python a few megabytes at a time. Both sides buffer them off the heap."""
+    return _session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+
+
+@contextmanager
+def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
+    before = spark.conf.get(key)
+    spark.conf.set(key, value)
     try:
         yield
     finally:
-        spark.conf.set(_SHUFFLE_CLEANUP, before)
+        spark.conf.set(key, before)

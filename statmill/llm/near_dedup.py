@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from statmill.llm import sketching
 from statmill.llm.components import connected_components
-from statmill.llm.corpus import document_id, ids_and_texts, shuffle_partitions
+from statmill.llm.corpus import document_id, ids_and_texts, shuffle_partitions, small_batches
 from statmill.llm.words import binary_column, list_column, offsets_of, text_blocks
 from statmill.storage.scratch import Store, materialize, scratch_steps
 
@@ -61,7 +61,8 @@ def near_duplicate_classes(
     null id. Rows that share an id are versions of one document and get one component. An empty
     table gives no rows, and other columns are ignored.
     """
-    with scratch_steps(documents.sparkSession) as store:
+    spark = documents.sparkSession
+    with scratch_steps(spark) as store, small_batches(spark):
         texts = ids_and_texts(documents)
         sketched = store(_sketched(texts, similarity))
         components = _components(texts, sketched, similarity, store)

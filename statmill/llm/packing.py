@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statmill.llm.corpus import shuffle_partitions
+from statmill.llm.corpus import shuffle_partitions, small_batches
 from statmill.llm.patterns import Layout, plan_layouts
 from statmill.llm.tokens import tokenize_pieces
 from statmill.llm.totals import with_total_before
@@ -34,7 +34,8 @@ def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
     own place, repeated rows too, and an empty table gives no rows. A length that is null or not
     from 1 to `max_tokens` is a ValueError.
     """
-    stored = materialize(pieces.drop("sequence_id", "offset"))
+    with small_batches(pieces.sparkSession):
+        stored = materialize(pieces.drop("sequence_id", "offset"))
     rows = stored.select("doc_id", "piece", "length", F.struct("*").alias("row"))
     slots = _slots(pieces.sparkSession, plan_layouts(_histogram(rows, max_tokens)))
     # One length, such as that of full pieces, may be very common. Buckets spread it over tasks.

@@ -11,7 +11,7 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from statmill.llm.corpus import ids_and_texts
+from statmill.llm.corpus import BATCH_BYTES, ids_and_texts
 from statmill.llm.words import binary_column, offsets_of, owners_of, split_words, text_blocks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -19,7 +19,8 @@ DEFAULT_TOKENIZER = "word_bpe_49k.json"
 _ID = np.dtype("<u4")
 _ID_LISTS = pa.large_list(pa.uint32())
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-_BLOCK_BYTES = 6 * 1024 * 1024
+# Large enough for a whole small batch, since each block costs a pass over the cache.
+_BLOCK_BYTES = BATCH_BYTES * 4 // 3
 _MAX_CACHED_WORDS = 1_500_000
 _TEXTS_PER_CALL = 500
 _SPACING_PROBE = " One two,  three\tfour\r\n5 6 's \x0b\x0ćé .\n"
@@ -47,6 +48,8 @@ def tokenize_pieces(
             ids, offsets = shared.value["encoder"].encode(block["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
             yield _pieces(block["doc_id"], ids, offsets + np.arange(len(offsets)), max_tokens)
+        # The worker may now idle beside other stages' tasks.
+        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(documents).mapInArrow(cut, _PIECES)
 

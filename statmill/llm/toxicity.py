@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.corpus import document_id, document_text, ids_and_texts
+from statmill.llm.corpus import document_id, document_text, ids_and_texts, small_batches
 from statmill.llm.words import (
     Words,
     block_ranges,
@@ -94,7 +94,8 @@ def train_toxicity_model(
     )
     present = documents.select(document_id().alias("doc_id")).distinct()
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    with scratch_steps(documents.sparkSession) as store:
+    spark = documents.sparkSession
+    with scratch_steps(spark) as store, small_batches(spark):
         drawn = verdicts.join(present, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
         sample = store(drawn.limit(max_examples))
         texts = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
