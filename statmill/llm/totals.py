@@ -21,5 +21,7 @@ def with_total_before(
     starts = sums.select(*keys, (up_to_bucket - F.col("_sum")).alias("_start"))
     in_bucket = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, 0)
     before = F.col("_start") + F.sum("_amount").over(in_bucket) - F.col("_amount")
-    totalled = bucketed.join(starts, keys).withColumn("total_before", before)
+    # A shuffled join deals the rows by bucket, as the window needs them. Were they broadcast, the
+    # window would run where the sums are: in one task per group.
+    totalled = bucketed.join(starts.hint("merge"), keys).withColumn("total_before", before)
     return totalled.drop("_bucket", "_amount", "_start")
