@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from statmill.llm.arrays import bind
 from statmill.llm.corpus import document_id, document_text
+from statmill.llm.sampling import first_by_hash
 
 
 class Family(NamedTuple):
@@ -89,7 +90,7 @@ def planted_examples(
     drawn = documents.select(F.xxhash64(document_id(), words).alias("seed"), words.alias("words"))
     plain_seeds = documents.sparkSession.range(n_snippets // 3 + 1, numPartitions=1)
     plain = plain_seeds.select("id", F.lit("so it goes on"))
-    snippets = drawn.orderBy("seed").limit(n_snippets).union(plain)
+    snippets = first_by_hash(drawn, F.col("seed"), n_snippets).union(plain)
     seeded = snippets.select("words", F.explode(F.transform(
         F.sequence(F.lit(1), F.lit(per_snippet)), lambda number: F.xxhash64("seed", number)
     )).alias("seed"))

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.llm.corpus import document_id, document_text, ids_and_texts, small_batches
+from statmill.llm.sampling import first_by_hash
 from statmill.llm.words import (
     Words,
     block_ranges,
@@ -96,8 +97,8 @@ def train_toxicity_model(
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     spark = documents.sparkSession
     with scratch_steps(spark) as store, small_batches(spark):
-        drawn = verdicts.join(present, "doc_id").orderBy(F.xxhash64("doc_id"), "doc_id")
-        sample = store(drawn.limit(max_examples))
+        labelled = store(verdicts.join(present, "doc_id"))
+        sample = store(first_by_hash(labelled, F.xxhash64("doc_id"), max_examples))
         texts = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
         examples = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
         entries = store(_featurised(examples, identity_terms)).select(

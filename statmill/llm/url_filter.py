@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from statmill.llm.arrays import bind
 from statmill.llm.boosting import BoostedTrees, collect_sample, fit_boosted_trees, probability
 from statmill.llm.corpus import ascii_lower
+from statmill.llm.sampling import first_by_hash
 from statmill.operators.joins import lookup_join
 from statmill.storage.scratch import materialize
 
@@ -105,7 +106,7 @@ def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel
         for kind in _SUFFIXES
     }
     draw = F.xxhash64("url", F.lit("sample"))
-    drawn = urls.orderBy(draw, "url", "label", "weight").limit(max_examples)
+    drawn = first_by_hash(urls, draw, max_examples)
     examples = _with_features(drawn, suffix_counts, F.col("half").cast("int"))
     sample = collect_sample(
         examples.select(draw.alias("draw"), "label", "weight", "features"),
