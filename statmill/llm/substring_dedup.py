@@ -2,8 +2,8 @@
 
 The corpus is dealt into shards of a few megabytes, and three exchanges follow:
 
-1. The shards count their anchors (see `anchors`) by hash. A suffix whose anchor occurs once cannot
-   repeat, which spares most of the corpus the sort. A collision only adds suffixes.
+1. The shards count their anchors (see `anchors`) by hash. A suffix whose anchor is in no other
+   document cannot match one, which spares most of the corpus the sort. A collision only adds work.
 2. Each shard sorts its other suffixes and sends one front-coded run to each bucket. A loser tree
    merges a bucket's runs, and its common prefixes show which windows repeat. Only bytes decide.
 3. The repeated stretches go back to their shards, which cut them out.
@@ -113,9 +113,11 @@ class _Shard:
             self.data, segments.anchor, anchors.anchor_bytes(window)
         )
 
+    def rows_at(self, places: np.ndarray) -> np.ndarray:
+        return np.searchsorted(self.offsets, places, "right") - 1
+
     def suffixes(self, segments: Segments, window: int) -> Suffixes:
-        rows = np.searchsorted(self.offsets, segments.first, "right") - 1
-        owners = self.doc_ids.fill_null(_LAST_ID).to_numpy()[rows]
+        owners = self.doc_ids.fill_null(_LAST_ID).to_numpy()[self.rows_at(segments.first)]
         return anchors.cut_suffixes(self.data, segments, owners, window)
 
 
@@ -127,17 +129,22 @@ class _SuffixSort:
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         shard = _Shard(rows)
-        hashes, counts = np.unique(shard.anchored(self.window)[1], return_counts=True)
+        segments, hashes = shard.anchored(self.window)
+        order = np.argsort(hashes)
+        hashes, firsts, counts = np.unique(hashes[order], return_index=True, return_counts=True)
+        holders = shard.rows_at(segments.first)[order]
+        in_several = np.minimum.reduceat(holders, firsts) < np.maximum.reduceat(holders, firsts)
         counts = np.minimum(counts, self.max_anchor_count + 1).astype(np.int32)
         parts = _grouped(self._bucket(hashes))
-        return _post(shard.number, ((bucket, [hashes[at], counts[at]]) for bucket, at in parts))
+        letters = ((bucket, [hashes[at], counts[at], in_several[at]]) for bucket, at in parts)
+        return _post(shard.number, letters)
 
     def find_shared(self, letters: pa.Table) -> pa.Table:
-        """Tell each shard which of its anchors occur more than once, and which are crowded."""
-        senders, (hashes, counts), _ = _open(letters, [np.uint64, np.int32])
-        codes = np.unique(hashes, return_inverse=True)[1]
-        totals = np.bincount(codes, counts)[codes]
-        is_shared, is_crowded = totals > 1, totals > self.max_anchor_count
+        """Tell each shard which of its anchors are in several documents, and which are crowded."""
+        senders, (hashes, counts, in_several), _ = _open(letters, [np.uint64, np.int32, np.bool_])
+        _, codes, n_shards = np.unique(hashes, return_inverse=True, return_counts=True)
+        is_shared = in_several | (n_shards[codes] > 1)
+        is_crowded = np.bincount(codes, counts)[codes] > self.max_anchor_count
         hashes, is_crowded = hashes[is_shared], is_crowded[is_shared]
         parts = _grouped(senders[is_shared])
         return _post(0, ((shard, [hashes[at], is_crowded[at]]) for shard, at in parts))
@@ -203,7 +210,7 @@ class _SuffixSort:
         shard = _Shard(rows)
         starts, ends = _open(letters, [np.int64, np.int64])[1]
         # Spacing the documents one apart keeps spans at their borders from being united.
-        owners = np.searchsorted(shard.offsets, starts, "right") - 1
+        owners = shard.rows_at(starts)
         starts, ends = _united(starts + owners, ends + owners, least_gap=1)
         spaced = shard.offsets + np.arange(len(shard.offsets))
         owners = np.searchsorted(spaced, starts, "right") - 1

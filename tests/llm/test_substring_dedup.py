@@ -58,6 +58,15 @@ def test_tables_without_repeats_lose_nothing(spark, rows):
     assert cleaned(corpus(spark, rows)) == in_order(brute_force(rows, 50))
 
 
+def test_a_very_long_text_that_only_repeats_itself_is_not_sorted(spark, monkeypatch):
+    def refuse(*_):
+        raise AssertionError("A run was merged")
+
+    monkeypatch.setattr(suffix_runs, "merge_runs", refuse)
+    text = "so on " * 1_000_000
+    assert cleaned(corpus(spark, [(1, text)])) == [(1, len(text), [], text.encode())]
+
+
 @pytest.mark.parametrize("n_runs", [1, 2, 7, 16])
 def test_front_coded_runs_merge_into_sorted_order_with_true_prefixes(n_runs):
     draw = np.random.default_rng(n_runs)
