@@ -2,7 +2,7 @@
 
 import string
 from collections.abc import Iterator
-from contextlib import AbstractContextManager, contextmanager
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -12,7 +12,10 @@ from statmill.sources.tables import table_path
 # The characters that separate words, for use inside a regular expression's brackets.
 BLANKS = r"\x20\x09-\x0D"
 
-BATCH_BYTES = 6 * 1024 * 1024
+BATCH_BYTES = 4 * 1024 * 1024
+
+_BATCH_SIZE = "spark.sql.execution.arrow.maxBytesPerBatch"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
@@ -30,7 +33,8 @@ def document_text(column: str = "text") -> Column:
 
 
 def ids_and_texts(documents: DataFrame) -> DataFrame:
-    """Only `doc_id` and `text`, the latter never null and always valid UTF-8."""
+    """What Python tasks read: `doc_id`, and a `text` that is never null and always valid UTF-8."""
+    use_small_batches(documents.sparkSession)
     text = F.make_valid_utf8(document_text())
     return documents.select(document_id().alias("doc_id"), text.alias("text"))
 
@@ -44,23 +48,22 @@ def shuffle_partitions(rows: DataFrame) -> int:
     return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def shuffles_released(spark: SparkSession) -> AbstractContextManager[None]:
-    """Have Spark free each query's shuffle files when it ends, not at some garbage collection."""
-    return _session_setting(
-        spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true"
-    )
-
+def use_small_batches(spark: SparkSession) -> None:
+    """Hand texts to Python a few megabytes at a time, unless the session has chosen a size.
 
-def small_batches(spark: SparkSession) -> AbstractContextManager[None]:
-    """Hand texts to Python a few megabytes at a time. Both sides buffer them off the heap."""
-    return _session_setting(spark, "spark.sql.execution.arrow.maxBytesPerBatch", str(BATCH_BYTES))
+    Both sides buffer a batch off the heap, and Spark's default is 64 MB. The setting has to stay,
+    since a returned DataFrame is computed later.
+    """
+    if spark.conf.get(_BATCH_SIZE, None) is None:
+        spark.conf.set(_BATCH_SIZE, str(BATCH_BYTES))
 
 
 @contextmanager
-def _session_setting(spark: SparkSession, key: str, value: str) -> Iterator[None]:
-    before = spark.conf.get(key)
-    spark.conf.set(key, value)
+def shuffles_released(spark: SparkSession) -> Iterator[None]:
+    """Have Spark free each query's shuffle files when it ends, not at some garbage collection."""
+    before = spark.conf.get(_SHUFFLE_CLEANUP)
+    spark.conf.set(_SHUFFLE_CLEANUP, "true")
     try:
         yield
     finally:
-        spark.conf.set(key, before)
+        spark.conf.set(_SHUFFLE_CLEANUP, before)

@@ -63,8 +63,9 @@ class Encoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._words = pa.array([], pa.string())
-        self._ids = self._encoded([])
+        # The cache grows by chunks, so that it is never copied whole.
+        self._words = pa.chunked_array([], pa.string())
+        self._ids = pa.chunked_array([], _ID_LISTS)
         whole, *words = self._encoded([_SPACING_PROBE, *_SPACING_PROBE.split()]).to_pylist()
         self._by_word = whole == list(chain.from_iterable(words))
 
@@ -80,14 +81,17 @@ class Encoder:
             kept = slice(_MAX_CACHED_WORDS // 2)
             self._words, self._ids = self._words[kept], self._ids[kept]
         # Hashing the block's few words and probing with the cache's many needs the smaller table.
-        matches = pc.index_in(self._words, vocabulary).fill_null(-1).to_numpy()
-        places = np.full(len(vocabulary), -1)
-        places[matches[matches >= 0]] = np.flatnonzero(matches >= 0)
-        new = vocabulary.filter(places < 0)
-        places[places < 0] = len(self._words) + np.arange(len(new))
-        self._words = pa.concat_arrays([self._words, new])
-        self._ids = pa.concat_arrays([self._ids, self._encoded(new.to_pylist())])
-        return words.replaced(self._ids.take(places))
+        matches = pc.index_in(self._words, vocabulary)
+        known = matches.drop_null().to_numpy()
+        unknown = np.delete(np.arange(len(vocabulary)), known)
+        new_words = vocabulary.take(unknown)
+        new_ids = self._encoded(new_words.to_pylist())
+        lists = pa.concat_arrays([*self._ids.filter(matches.is_valid()).chunks, new_ids])
+        self._words = pa.chunked_array([*self._words.chunks, new_words])
+        self._ids = pa.chunked_array([*self._ids.chunks, new_ids])
+        places = np.empty(len(vocabulary), np.int64)
+        places[np.concatenate([known, unknown])] = np.arange(len(vocabulary))
+        return words.replaced(lists.take(places))
 
     def _encoded(self, texts: list[str]) -> pa.Array:
         lists = []

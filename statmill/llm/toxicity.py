@@ -16,7 +16,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.corpus import document_id, document_text, ids_and_texts, small_batches
+from statmill.llm.corpus import document_id, document_text, ids_and_texts, use_small_batches
 from statmill.llm.sampling import first_by_hash
 from statmill.llm.words import (
     Words,
@@ -95,8 +95,7 @@ def train_toxicity_model(
     )
     present = documents.select(document_id().alias("doc_id")).distinct()
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
-    spark = documents.sparkSession
-    with scratch_steps(spark) as store, small_batches(spark):
+    with scratch_steps(documents.sparkSession) as store:
         labelled = store(verdicts.join(present, "doc_id"))
         sample = store(first_by_hash(labelled, F.xxhash64("doc_id"), max_examples))
         texts = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
@@ -113,6 +112,7 @@ def train_toxicity_model(
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
     """One row per input row: doc_id and `score`, which depends on nothing but the text."""
+    use_small_batches(documents.sparkSession)
     return documents.select(
         document_id().alias("doc_id"), model.score(document_text()).alias("score")
     )
@@ -120,6 +120,7 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
     """The rows that score below `threshold`, with all their columns."""
+    use_small_batches(documents.sparkSession)
     return documents.where(model.score(document_text()) < threshold)
 
 
