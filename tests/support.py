@@ -79,7 +79,7 @@ def sorted_rows(result) -> list[tuple]:
 def run_sql(select: str, data_dir) -> pa.Table:
     """Run a statement in DuckDB over the input tables that a folder holds."""
     with duckdb.connect() as connection:
-        for name in SCHEMAS:
+        for name in (*SCHEMAS, "documents"):
             path = Path(table_path(data_dir, name))
             if path.exists():
                 files = path / "*.parquet" if path.is_dir() else path
