@@ -27,6 +27,7 @@ from statmill.llm import sketching
 from statmill.llm.components import connected_components
 from statmill.llm.corpus import document_id, ids_and_texts, shuffle_partitions
 from statmill.llm.words import binary_column, list_column, offsets_of, text_blocks
+from statmill.operators.joins import broadcast_if_small
 from statmill.storage.scratch import Store, materialize, scratch_steps
 
 _LINKS = "one bigint, other bigint"
@@ -76,7 +77,7 @@ def drop_near_duplicates(documents: DataFrame, similarity: Similarity = Similari
     """The rows that `near_duplicate_classes` keeps, with all their columns unchanged."""
     dropped = near_duplicate_classes(documents, similarity).where(~F.col("kept")).select("doc_id")
     rows = documents.select(document_id().alias("doc_id"), F.struct("*").alias("row"))
-    return rows.join(dropped, "doc_id", "left_anti").select("row.*")
+    return rows.join(broadcast_if_small(dropped), "doc_id", "left_anti").select("row.*")
 
 
 def _components(
@@ -93,15 +94,15 @@ def _components(
     members = store(
         members.withColumn("standing", F.sum("count").over(Window.partitionBy("doc_id")))
     )
-    involved = texts.join(members.select("doc_id").distinct(), "doc_id", "left_semi")
-    sets = store(_with_sets(involved, similarity))
+    involved = broadcast_if_small(store(members.select("doc_id").distinct()))
+    sets = store(_with_sets(texts.join(involved, "doc_id", "left_semi"), similarity))
 
     led = _leader_links(members, sets, similarity, store)
     settled = connected_components(copies.union(led), store)
     unsettled = store(_in_open_buckets(members, settled, store))
     if unsettled.isEmpty():
         return settled
-    more = _exact_links(sets.join(unsettled, "doc_id"), similarity, store)
+    more = _exact_links(sets.join(broadcast_if_small(unsettled), "doc_id"), similarity, store)
     return connected_components(settled.union(more), store)
 
 
