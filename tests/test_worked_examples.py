@@ -176,7 +176,6 @@ EXPECTED = {
     "series_per_capita": [
         *(
             (series, "2013", f"Q0{quarter}", float(value), people, value * 1e6 / people)
-            
             for series, quarter, value in zip(
                 [*"AAAAAAB", None], "11234511", [1, 1, 2, 3, 4, 3, 14, 5]
             )
