@@ -155,7 +155,6 @@ def _windows(hits: np.ndarray, offsets: np.ndarray, scale: _Scale) -> set[tuple[
     return {
         (row, start)
         for row, place in zip(rows.tolist(), (hits - offsets[rows]).tolist())
-        
         for start in range(
             place - place % scale.stride, max(place - scale.window, -1), -scale.stride
         )
@@ -164,7 +163,6 @@ def _windows(hits: np.ndarray, offsets: np.ndarray, scale: _Scale) -> set[tuple[
 
 def _best(matches: set[Match]) -> list[Match]:
     kept, claimed = [], set()
-    
     for match in sorted(
         matches, key=lambda m: (-m.containment, m.start - m.end, m.license, m.start)
     ):
