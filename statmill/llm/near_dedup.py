@@ -26,6 +26,7 @@ from pyspark.sql import functions as F
 from statmill.llm import sketching
 from statmill.llm.components import connected_components
 from statmill.llm.corpus import document_id, ids_and_texts, shuffle_partitions
+from statmill.llm.memory import on_one_heap
 from statmill.llm.words import binary_column, list_column, offsets_of, text_blocks
 from statmill.operators.joins import broadcast_if_small
 from statmill.storage.scratch import Store, materialize, scratch_steps
@@ -107,6 +108,7 @@ def _components(
 
 
 def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
+    @on_one_heap
     def sketch(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             sets = sketching.shingle_sets(block["text"], similarity.shingle_words)
@@ -130,6 +132,7 @@ def _sketched(texts: DataFrame, similarity: Similarity) -> DataFrame:
 def _with_sets(texts: DataFrame, similarity: Similarity) -> DataFrame:
     """The shingle sets, which are larger than their texts and so are made only for candidates."""
 
+    @on_one_heap
     def shingle(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             elements, offsets = sketching.shingle_sets(block["text"], similarity.shingle_words)

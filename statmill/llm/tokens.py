@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
 from statmill.llm.corpus import BATCH_BYTES, ids_and_texts
+from statmill.llm.memory import on_one_heap
 from statmill.llm.words import binary_column, offsets_of, owners_of, split_words, text_blocks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
@@ -41,6 +42,7 @@ def tokenize_pieces(
     # A worker keeps a broadcast value between its tasks, and with it the encoder put there.
     shared = documents.sparkSession.sparkContext.broadcast({"definition": path.read_text("utf-8")})
 
+    @on_one_heap
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches, _BLOCK_BYTES):
             if "encoder" not in shared.value:
@@ -48,8 +50,6 @@ def tokenize_pieces(
             ids, offsets = shared.value["encoder"].encode(block["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
             yield _pieces(block["doc_id"], ids, offsets + np.arange(len(offsets)), max_tokens)
-        # The worker may now idle beside other stages' tasks.
-        pa.default_memory_pool().release_unused()
 
     return ids_and_texts(documents).mapInArrow(cut, _PIECES)
 

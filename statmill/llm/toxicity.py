@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.llm.corpus import document_id, document_text, ids_and_texts, use_small_batches
+from statmill.llm.memory import on_one_heap
 from statmill.llm.sampling import first_by_hash
 from statmill.llm.words import (
     Words,
@@ -62,9 +63,11 @@ class ToxicityModel:
         """The probability of being toxic, from the whole text. Null and empty get the baseline."""
 
         @F.arrow_udf("double")
-        def toxicity(texts: pa.Array) -> pa.Array:
-            blocks = [self._logits(texts.slice(*rows)) for rows in block_ranges(texts)]
-            return pa.array(_sigmoid(np.concatenate([np.empty(0), *blocks])))
+        @on_one_heap
+        def toxicity(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+            for texts in batches:
+                blocks = [self._logits(texts.slice(*rows)) for rows in block_ranges(texts)]
+                yield pa.array(_sigmoid(np.concatenate([np.empty(0), *blocks])))
 
         return toxicity(F.make_valid_utf8(F.coalesce(text, F.lit(""))))
 
@@ -156,6 +159,7 @@ def _featurised(examples: DataFrame, identity_terms: Sequence[str]) -> DataFrame
             }
         )
 
+    @on_one_heap
     def featurise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for block in text_blocks(batches):
             yield describe(block, block["text"], _ORIGINAL)
