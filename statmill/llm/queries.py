@@ -18,6 +18,8 @@ from statmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_
 from statmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_urls, train_url_model
 
 SEQUENCE_TOKENS = 2048
+# A job that only tokenizes has room for a large cache. The pipeline's executors do not.
+_CACHED_WORDS = 1_500_000
 MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
 URL_RULES = (
     Rule(BLOCK, "net", "/"),
@@ -29,7 +31,8 @@ URL_RULES = (
 
 def packed_pieces(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every piece's place in a 2048-token sequence, with a checksum standing for its ids."""
-    pieces = tokenize_pieces(_documents(spark, data_dir), SEQUENCE_TOKENS)
+    documents = _documents(spark, data_dir)
+    pieces = tokenize_pieces(documents, SEQUENCE_TOKENS, cached_words=_CACHED_WORDS)
     checksummed = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
     return pack_pieces(checksummed, SEQUENCE_TOKENS)
 

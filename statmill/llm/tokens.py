@@ -11,24 +11,28 @@ import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from tokenizers import Tokenizer
 
-from statmill.llm.corpus import BATCH_BYTES, ids_and_texts
+from statmill.llm.corpus import ids_and_texts
 from statmill.llm.memory import on_one_heap
 from statmill.llm.words import binary_column, offsets_of, owners_of, split_words, text_blocks
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
+DEFAULT_CACHED_WORDS = 150_000
 
 _ID = np.dtype("<u4")
 _ID_LISTS = pa.large_list(pa.uint32())
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids binary"
-# Large enough for a whole small batch, since each block costs a pass over the cache.
-_BLOCK_BYTES = BATCH_BYTES * 4 // 3
-_MAX_CACHED_WORDS = 1_500_000
+# Each block of text costs a pass over the cache, so blocks grow with it.
+_BLOCK_BYTES_PER_WORD = 4
 _TEXTS_PER_CALL = 500
 _SPACING_PROBE = " One two,  three\tfour\r\n5 6 's \x0b\x0ćé .\n"
 
 
 def tokenize_pieces(
-    documents: DataFrame, max_tokens: int, tokenizer_path: str | None = None, end_id: int = 0
+    documents: DataFrame,
+    max_tokens: int,
+    tokenizer_path: str | None = None,
+    end_id: int = 0,
+    cached_words: int = DEFAULT_CACHED_WORDS,
 ) -> DataFrame:
     """One row per piece: doc_id, piece, start, length and ids (unsigned 32-bit, little-endian).
 
@@ -36,7 +40,8 @@ def tokenize_pieces(
     is that id alone. Only documents above `max_tokens` are cut, into full pieces and a last one.
     Repeated rows give repeated pieces, an empty table none, and other columns are ignored.
     `tokenizer_path` is a `tokenizers` file on the machine that starts the job, by default
-    `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names.
+    `word_bpe_49k.json` in the folder that `TOKENIZER_DIR` names. Each Python worker remembers the
+    ids of about `cached_words` words: more save time and cost memory, and never change the result.
     """
     path = Path(tokenizer_path or Path(os.environ["TOKENIZER_DIR"]) / DEFAULT_TOKENIZER)
     # A worker keeps a broadcast value between its tasks, and with it the encoder put there.
@@ -44,9 +49,9 @@ def tokenize_pieces(
 
     @on_one_heap
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for block in text_blocks(batches, _BLOCK_BYTES):
+        for block in text_blocks(batches, _BLOCK_BYTES_PER_WORD * cached_words):
             if "encoder" not in shared.value:
-                shared.value["encoder"] = Encoder(shared.value["definition"])
+                shared.value["encoder"] = Encoder(shared.value["definition"], cached_words)
             ids, offsets = shared.value["encoder"].encode(block["text"])
             ids = np.insert(ids, offsets[1:], end_id).astype(_ID, copy=False)
             yield _pieces(block["doc_id"], ids, offsets + np.arange(len(offsets)), max_tokens)
@@ -57,12 +62,13 @@ def tokenize_pieces(
 class Encoder:
     """A tokenizer that encodes each distinct word only once, if white space means nothing to it."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, cached_words: int):
         # Spark already runs a task on every core.
         os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._cached_words = cached_words
         # The cache grows by chunks, so that it is never copied whole.
         self._words = pa.chunked_array([], pa.string())
         self._ids = pa.chunked_array([], _ID_LISTS)
@@ -76,9 +82,9 @@ class Encoder:
             return lists.flatten().to_numpy(), lists.offsets.to_numpy()
         words = split_words(texts)
         vocabulary = words.vocabulary.cast(pa.string())
-        if len(self._words) > _MAX_CACHED_WORDS:
+        if len(self._words) > self._cached_words:
             # The words that were met first tend to be the frequent ones.
-            kept = slice(_MAX_CACHED_WORDS // 2)
+            kept = slice(self._cached_words // 2)
             self._words, self._ids = self._words[kept], self._ids[kept]
         # Hashing the block's few words and probing with the cache's many needs the smaller table.
         matches = pc.index_in(self._words, vocabulary)

@@ -8,6 +8,7 @@ from tokenizers import Tokenizer
 
 from statmill.llm import patterns
 from statmill.llm.packing import assemble_sequences, pack_documents, pack_pieces
+from statmill.llm.tokens import tokenize_pieces
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashing_columns
 
 
@@ -63,3 +64,14 @@ def test_an_empty_table_gives_no_pieces_and_a_piece_too_long_is_refused(spark):
     assert pack_documents(corpus(spark, []), 2048).collect() == []
     with pytest.raises(ValueError, match="length from 1 to 8"):
         pack_pieces(spark.createDataFrame([(1, 0, 9)], "doc_id long, piece int, length long"), 8)
+
+
+@pytest.mark.parametrize("cached_words", [1, 40])
+def test_a_cache_that_overflows_gives_the_same_pieces(spark, cached_words):
+    documents = corpus(spark, [(n, prose(n, n * 7 % 90)) for n in range(60)] + odd_rows())
+
+    def pieces(**options):
+        rows = tokenize_pieces(documents.coalesce(1), 128, **options).collect()
+        return in_order((row.doc_id, row.piece, bytes(row.ids)) for row in rows)
+
+    assert pieces(cached_words=cached_words) == pieces()
