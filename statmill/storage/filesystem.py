@@ -1,9 +1,14 @@
-"""The few folder operations that DataFrame readers and writers lack, on any Hadoop file system."""
+"""The few file operations that DataFrame readers and writers lack.
+
+A `Folder` serves the job itself, on any Hadoop file system. Python tasks use Arrow's file systems.
+"""
 
 import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
+import pyarrow as pa
+from pyarrow import fs
 from pyspark.sql import SparkSession
 
 
@@ -43,6 +48,29 @@ class Folder:
         """The absolute path with its scheme."""
         return self._system.makeQualified(self._path).toString()
 
+    def uri(self) -> str:
+        """`qualified` with spaces and other special characters escaped, as Arrow expects it."""
+        return self._system.makeQualified(self._path).toUri().toASCIIString()
+
+
+@contextmanager
+def written_whole(
+    system: fs.FileSystem, path: str, drafts: str | None = None
+) -> Iterator[pa.NativeFile]:
+    """A stream whose file appears at `path`, in place of any before it, only once it is complete.
+
+    Until then it is a hidden draft beside it, or in the folder `drafts`.
+    """
+    draft = f"{drafts or path.rpartition('/')[0]}/.draft-{uuid.uuid4().hex}"
+    stream = system.open_output_stream(draft, compression=None)
+    try:
+        with stream:
+            yield stream
+        system.move(draft, path)
+    except BaseException:
+        system.delete_file(draft)
+        raise
+
 
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
