@@ -4,6 +4,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.llm.arrays import total
+from statmill.llm.collocations import mine_collocations
 from statmill.llm.corpus import document_id, read_corpus_table
 from statmill.llm.exact_dedup import mark_exact_duplicates
 from statmill.llm.licenses import scan_licenses
@@ -13,11 +14,14 @@ from statmill.llm.packing import pack_pieces
 from statmill.llm.pii import KINDS, find_personal_data, train_pii_model
 from statmill.llm.pii_examples import planted_examples
 from statmill.llm.substring_dedup import remove_repeated_passages
+from statmill.llm.token_files import read_token_files, write_token_files
 from statmill.llm.tokens import tokenize_pieces
 from statmill.llm.toxicity import ToxicityModel, score_toxicity, train_toxicity_model
 from statmill.llm.url_filter import ALLOW, BLOCK, Rule, judge_urls, label_urls, train_url_model
+from statmill.storage.scratch import new_step_path
 
 SEQUENCE_TOKENS = 2048
+TOKEN_FILE_END_ID = 2
 # A job that only tokenizes has room for a large cache. The pipeline's executors do not.
 _CACHED_WORDS = 1_500_000
 MIXTURE = Mixture(weights=(3, 1, 2), total_share=1.5, max_epochs=2)
@@ -105,6 +109,18 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select("doc_id", _is_held_out().alias("held_out"), "score", predicted)
 
 
+def collocations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each language's 2000 strongest phrases of two to four words."""
+    return mine_collocations(_documents(spark, data_dir))
+
+
+def stored_token_ids(spark: SparkSession, data_dir: str, folder: str | None = None) -> DataFrame:
+    """Write the corpus as token files, and checksum every document's ids as they are read back."""
+    folder = folder or new_step_path(spark)
+    write_token_files(_documents(spark, data_dir), folder, TOKEN_FILE_END_ID)
+    return read_token_files(spark, folder).withColumn("ids_crc32", F.crc32("ids")).drop("ids")
+
+
 def toxicity_model(spark: SparkSession, documents: DataFrame, data_dir: str) -> ToxicityModel:
     """A classifier trained on four fifths of the folder's labels. The rest can measure it."""
     labels = read_corpus_table(spark, data_dir, "labels")
