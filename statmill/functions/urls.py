@@ -29,6 +29,11 @@ def file_url(dir_url: Column, name: Column) -> Column:
     return F.concat(dir_url, name)
 
 
+def url_host(url: Column) -> Column:
+    """A URL's host in lower case, without user and port; empty if it has none."""
+    return F.lower(F.regexp_replace(_part(url, _AUTHORITY), r"\A//(.*@)?|:[0-9]*\z", ""))
+
+
 def url_path(url: Column) -> Column:
     """The path of a URL, without its host, query and fragment."""
     return _part(url, _PATH)

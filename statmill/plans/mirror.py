@@ -9,14 +9,18 @@ from statmill.notices import log, notify
 from statmill.operators import crawling, listings, mirroring
 from statmill.operators.mirroring import FILE_KEY
 from statmill.plans.inputs import landed_files, recorded_transport
-from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, fetch, handle_failures
-from statmill.sources.files import scan_folders
-from statmill.sources.tables import has_table, read_table
+from statmill.sources.fetching import DEFAULT_USER_AGENT, OnError, handle_failures
+from statmill.sources.folders import inspect_files, list_folders
+from statmill.sources.tables import has_table, read_table, table_of
 from statmill.sources.transports import Transport
+from statmill.storage.bodies import BodyStore
 from statmill.storage.mirror import Mirror
+from statmill.storage.plain_files import MirrorExport
 from statmill.storage.scratch import materialize, own_scratch
 from statmill.storage.workspace import Workspace
 
+FETCHED_FOLDER = "fetched"
+
 
 def sync_mirror(
     spark: SparkSession,
@@ -46,25 +50,50 @@ def compact_mirror(
     output_dir: str | None = None,
     user_agent: str = DEFAULT_USER_AGENT,
     transport: Transport | None = None,
+    min_dead_share: float = 0.0,
+    min_pack_bytes: int = 0,
 ) -> DataFrame:
-    """Sync, then rewrite the mirror so that the space of deleted files can be given back.
+    """Sync, then rewrite the mirror's Parquet files that hold bytes of deleted files.
 
-    The folders that may now be expired are logged and stored in `expirable_paths`. Returns, per
-    directory, the files and bytes that stay and those that this sync deleted.
+    The files and folders that may now be expired are stored in `expirable_paths`. Returns, per
+    directory, the files and bytes that stay and those that this sync deleted. `min_dead_share`
+    spares Parquet files that would free less than that share; those below `min_pack_bytes` merge.
     """
     workspace = Workspace(spark, output_dir)
     mirror = _open_mirror(workspace, data_dir)
     transport = transport or recorded_transport(spark, data_dir)
     with own_scratch(spark):
         outcome = mirror.sync(_current(spark, data_dir), transport, user_agent)
-        expirable = mirror.compact()
-        log.info("Folders that may be expired: %s", expirable)
-        paths = F.explode(F.lit(expirable).cast("array<string>")).alias("path")
-        workspace.snapshot("expirable_paths").replace(spark.range(1).select(paths))
+        expirable = mirror.compact(min_dead_share, min_pack_bytes)
+        log.info("Paths that may be expired: %d", len(expirable))
+        workspace.snapshot("expirable_paths").replace(table_of(spark, "path", expirable))
         usage = mirroring.space_by_directory(mirror.files(), outcome)
         return workspace.snapshot("compaction").replace(usage)
 
 
+def export_mirror_files(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    user_agent: str = DEFAULT_USER_AGENT,
+    transport: Transport | None = None,
+) -> DataFrame:
+    """Sync, and keep the mirror as ordinary files below `mirror_files`, writing only what is new.
+
+    Returns each file's path in that folder, and its size and checksum as read back. Files that an
+    earlier run exported and the mirror no longer has are stored in `expirable_exports`.
+    """
+    workspace = Workspace(spark, output_dir)
+    mirror, export = _open_mirror(workspace, data_dir), MirrorExport(workspace)
+    transport = transport or recorded_transport(spark, data_dir)
+    with own_scratch(spark):
+        mirror.sync(_current(spark, data_dir), transport, user_agent)
+    export.update(mirror.files())
+    expirable = workspace.snapshot("expirable_exports").replace(export.expirable_paths())
+    notify(expirable, "Exported files that were deleted at the source and may be expired")
+    return export.files()
+
+
 def refresh_changed_files(
     spark: SparkSession,
     data_dir: str,
@@ -112,12 +141,17 @@ def fetch_urls(
     on_error: OnError = "skip",
     transport: Transport | None = None,
 ) -> DataFrame:
-    """Download every landed file anew, storing each body or the reason why there is none."""
+    """Download every landed file anew, storing each body or the reason why there is none.
+
+    The bodies are a `BodyStore` by url, in `fetched`. A later run asks only for those that have
+    changed, and one that was stopped goes on where it was.
+    """
     urls = mirroring.with_url(landed_files(spark, data_dir, output_dir)).select("url").distinct()
-    answers = fetch(urls, transport or recorded_transport(spark, data_dir), user_agent)
-    stored = Workspace(spark, output_dir).snapshot("fetched").replace(answers)
-    handle_failures(stored, on_error)
-    return stored.select("url", "ok", "status", "n_bytes", "sha256", "error")
+    store = BodyStore(Workspace(spark, output_dir), FETCHED_FOLDER, ["url"])
+    answers = store.renew(urls, transport or recorded_transport(spark, data_dir), user_agent)
+    answers = answers.withColumn("ok", F.col("error").isNull())
+    handle_failures(answers, on_error)
+    return answers.select("url", "ok", "status", "n_bytes", "sha256", "error")
 
 
 def extract_links(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -139,7 +173,7 @@ def list_landed_files(
 ) -> DataFrame:
     """Take stock of the landed files, or of plain `folders` if any are given."""
     if folders:
-        files = mirroring.with_checksums(scan_folders(spark, folders))
+        files = inspect_files(list_folders(spark, folders), F.col("uri"), F.col("name"))
     else:
         files = landed_files(spark, data_dir, output_dir)
     return files.select(*FILE_KEY, "n_bytes", "sha256")

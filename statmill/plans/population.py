@@ -7,10 +7,16 @@ from statmill.functions.responses import data_elements
 from statmill.notices import notify
 from statmill.operators import population
 from statmill.operators.reports import FIRST_YEAR, LAST_YEAR, range_stats
-from statmill.plans.inputs import home_population
-from statmill.sources.tables import read_table
+from statmill.plans.inputs import HOME_URL_SUFFIX, home_population
+from statmill.sources.tables import SCHEMAS, empty_table, has_table, read_table
 from statmill.storage.scratch import own_scratch
-from statmill.storage.snapshots import SnapshotStore
+from statmill.storage.snapshots import (
+    BUCKET_BYTES,
+    POPULATION_FILE,
+    SnapshotExport,
+    SnapshotFile,
+    SnapshotStore,
+)
 from statmill.storage.workspace import Workspace
 
 
@@ -29,19 +35,51 @@ def snapshot_population(
 
 
 def export_population_snapshots(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    bucket_bytes: int = BUCKET_BYTES,
 ) -> DataFrame:
     """Update the snapshots and export each as one line of plain JSON; log the urls without one.
 
-    Returns the lines as read back from the files.
+    The lines go into files of about `bucket_bytes`. Returns them as read back from there.
     """
-    store = SnapshotStore(Workspace(spark, output_dir))
+    workspace = Workspace(spark, output_dir)
+    store, export = SnapshotStore(workspace), SnapshotExport(workspace)
     with own_scratch(spark):
         calls = store.update(_responses(spark, data_dir))
         notify(
             calls.where(F.col("body").isNull()).select("url"), "Population urls without a snapshot"
         )
-    return store.export().withColumn("n_records", F.array_size(data_elements(F.col("json_line"))))
+    export.replace(store.read(), bucket_bytes)
+    return export.read().withColumn("n_records", F.array_size(data_elements(F.col("json_line"))))
+
+
+def extract_population_snapshot(spark: SparkSession, output_dir: str, url: str) -> DataFrame:
+    """Copy one url's exported snapshot into a file that `report_from_files` reads; give its path."""
+    return SnapshotExport(Workspace(spark, output_dir)).extract(url)
+
+
+def publish_population_file(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    url_suffix: str = HOME_URL_SUFFIX,
+) -> DataFrame:
+    """Keep one nation's snapshot at `population_data/population_data.json`, for any reader.
+
+    Its responses are those whose url ends in `url_suffix`, which may be a whole url. The file starts
+    from `population_file`, if there is one. Returns its records as read back.
+    """
+    workspace = Workspace(spark, output_dir)
+    file, landed = SnapshotFile(workspace), empty_table(spark, SCHEMAS["population_file"])
+    if has_table(spark, data_dir, "population_file"):
+        landed = read_table(spark, data_dir, "population_file")
+    file.update(_responses(spark, data_dir).where(F.col("url").endswith(url_suffix)), landed)
+    records = population.flatten_records(file.read()).select(
+        "position", "year", "population", "response_id", F.lit(POPULATION_FILE).alias("path")
+    )
+    return workspace.snapshot("population_data_records").replace(records)
 
 
 def load_population(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

@@ -2,14 +2,14 @@
 
 from typing import Literal, get_args
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill import __version__
 from statmill.errors import FetchError
 from statmill.functions.responses import is_downloaded, is_ok
 from statmill.notices import count_with_examples, notify
-from statmill.sources.transports import HttpTransport, Transport
+from statmill.sources.transports import NOT_MODIFIED, HttpTransport, Transport
 from statmill.storage.filesystem import Folder
 from statmill.storage.scratch import materialize
 
@@ -18,17 +18,28 @@ DEFAULT_USER_AGENT = f"statmill/{__version__}"
 
 OnError = Literal["skip", "raise"]
 
+# What a request may say of the body that its sender has already.
+_KNOWN = {
+    "known_etag": "string",
+    "known_last_modified": "string",
+    "known_sha256": "string",
+    "known_since": "timestamp_ntz",
+}
+
 
 def fetch(urls: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
     """Request each row's `url` and check the status. Store the result before using it twice.
 
     Rows gain `user_agent`, `fetched_at`, `status` and `ok`; then `content`, `n_bytes` and
-    `sha256` if they are ok, and an `error` if they are not.
+    `sha256` if they are ok, and an `error` if they are not. A row with a `known_etag` or
+    `known_last_modified` asks only for a changed body, and is ok without one if the status is 304.
     """
     answers = transport.get(urls.withColumn("user_agent", F.lit(user_agent)))
-    status = F.col("status")
-    ok = is_downloaded(status, F.col("content"))
-    content = F.when(ok, F.col("content"))
+    status, known = F.col("status"), _known(urls)
+    has_content = is_downloaded(status, F.col("content"))
+    is_conditional = F.coalesce(known["known_etag"], known["known_last_modified"]).isNotNull()
+    ok = has_content | (is_conditional & status.eqNullSafe(NOT_MODIFIED))
+    content = F.when(has_content, F.col("content"))
     reason = F.when(is_ok(status), "the answer has no body").otherwise(
         F.concat(F.lit("HTTP status "), status.cast("string"))
     )
@@ -44,18 +55,31 @@ def fetch(urls: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_
 
 
 def fetch_into(
-    urls: DataFrame, folder: str, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
+    urls: DataFrame, folder: Folder, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
 ) -> None:
-    """Add the rows of `fetch` to a Parquet folder, with `landed_at` for `fetched_at`.
+    """Write the rows of `fetch` to a new Parquet folder, with `landed_at` for `fetched_at`.
 
-    Real downloads are committed a few at a time. Any other transport is answered by one write.
+    A body is left out if it has the row's `known_sha256` or is no newer than its `known_since`;
+    `has_body` marks the others. The folder may be read once it has its `_SUCCESS` mark. For real
+    downloads that is from the start, as they are committed a few at a time. Any other transport is
+    answered by one write.
     """
+    known = _known(urls)
     if isinstance(transport, HttpTransport):
-        requests = urls.withColumn("user_agent", F.lit(user_agent))
-        transport.get_into(requests, Folder(urls.sparkSession, folder).qualified())
-    else:
-        answers = fetch(urls, transport, user_agent).withColumnRenamed("fetched_at", "landed_at")
-        answers.write.format("parquet").mode("append").save(folder)
+        folder.touch("_SUCCESS")
+        requests = urls.withColumns({**known, "user_agent": F.lit(user_agent)})
+        transport.get_into(requests, folder.uri())
+        return
+    is_newer = F.coalesce(F.col("fetched_at") > known["known_since"], F.lit(True))
+    differs = F.col("sha256").isNotNull() & ~F.col("sha256").eqNullSafe(known["known_sha256"])
+    answers = (
+        fetch(urls, transport, user_agent)
+        .withColumn("has_body", is_newer & differs)
+        .withColumn("content", F.when(F.col("has_body"), F.col("content")))
+        .withColumnRenamed("fetched_at", "landed_at")
+    )
+    answers.write.format("parquet").mode("append").save(folder.path)
+    folder.touch("_SUCCESS")
 
 
 def raises(on_error: OnError) -> bool:
@@ -93,3 +117,10 @@ def fetch_texts(
             F.make_valid_utf8(F.col("content").cast("string")).alias(text_column),
         )
     )
+
+
+def _known(urls: DataFrame) -> dict[str, Column]:
+    return {
+        name: F.col(name) if name in urls.columns else F.lit(None).cast(kind)
+        for name, kind in _KNOWN.items()
+    }

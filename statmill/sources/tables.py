@@ -1,9 +1,13 @@
 """The input tables. Each lies in the data folder as `<name>.parquet`, a file or a folder."""
 
+import json
 import re
+from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from statmill.errors import LoadError
 from statmill.storage.filesystem import Folder
@@ -57,3 +61,16 @@ def stream_table(
         reader = reader.option("maxFilesPerTrigger", max_files_per_batch)
     # The file source takes a plain path only if it is a folder; a pattern may also match a file.
     return reader.parquet(re.sub(r"parquet\Z", "{parquet}", table_path(data_dir, name)))
+
+
+def empty_table(spark: SparkSession, schema: StructType | str) -> DataFrame:
+    """A table that Spark knows to have no rows, and so leaves out of its plans."""
+    fields = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in fields]
+    return spark.range(0).select(*nulls).limit(0)
+
+
+def table_of(spark: SparkSession, column: str, texts: Iterable[str]) -> DataFrame:
+    """A table of one text column, made without a Python worker."""
+    cells = F.from_json(F.lit(json.dumps(sorted(texts))), "array<string>")
+    return spark.range(0, 1, 1, 1).select(F.explode(cells).alias(column))

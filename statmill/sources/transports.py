@@ -2,14 +2,15 @@
 
 import hashlib
 import time
-import uuid
 from collections import deque
 from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from datetime import UTC, datetime
+from email.utils import parsedate_to_datetime
 from http.client import HTTPException
 from itertools import chain, islice
+from threading import Lock
 from typing import Any, Protocol
 from urllib.error import HTTPError
 from urllib.parse import quote
@@ -18,19 +19,33 @@ from urllib.request import Request, urlopen
 import pyarrow as pa
 import pyarrow.parquet as pq
 from pyarrow import fs
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmill.functions.urls import url_host
 from statmill.operators.joins import prefilter
 from statmill.operators.ranking import latest_with_bodies
+from statmill.storage.filesystem import written_whole
 
-_ANSWER = "fetched_at timestamp_ntz, status int, content binary, error string"
+# Each validator's column, the header that a server gives it in, and the one that sends it back.
+VALIDATORS = {
+    "etag": ("etag", "If-None-Match"),
+    "last_modified": ("last-modified", "If-Modified-Since"),
+}
+NOT_MODIFIED = 304
+
+_ANSWER = (
+    "fetched_at timestamp_ntz, status int, content binary, error string, "
+    "etag string, last_modified string"
+)
 _ANSWER_TYPES = {
     "fetched_at": pa.timestamp("us"),
     "status": pa.int32(),
     "content": pa.binary(),
     "error": pa.string(),
+    "etag": pa.string(),
+    "last_modified": pa.string(),
 }
 # The statuses with which a server asks the client to come back later.
 _TRANSIENT_STATUSES = frozenset({429, 500, 502, 503, 504})
@@ -44,6 +59,9 @@ class Transport(Protocol):
 
         The rows keep their columns and gain `fetched_at`, `status`, `content` and `error`. The
         error says why there was no answer at all; an answer with a bad status has none.
+
+        A transport may also give the `etag` and `last_modified` of an answer. It then gets them
+        back as `known_etag` and `known_last_modified`, and may answer 304 without content.
         """
 
 
@@ -68,7 +86,12 @@ class RecordedTransport:
 class HttpTransport:
     """Downloads on the executors, at most `partitions * threads` URLs at a time.
 
-    Timeouts and transient statuses are tried `attempts` times, with a doubling pause between.
+    A host gets at most `requests_per_second` from the whole cluster, retries included. Its URLs are
+    dealt into `lanes_per_host` lanes, each of which keeps to its share of that rate, so tasks need
+    not talk to each other. A task takes turns between its lanes. None lifts the limit.
+
+    Timeouts and transient statuses are tried `attempts` times, with a doubling pause between. A
+    server's Retry-After holds back its whole lane, for `timeout_seconds` at most.
     `get_into` commits every `unit_urls` downloads of a task, which is the most that a stop loses.
     """
 
@@ -80,87 +103,159 @@ class HttpTransport:
     unit_urls: int = 32
     headers: Mapping[str, str] = field(default_factory=dict)
     open_url: Callable[..., Any] = urlopen
+    requests_per_second: float | None = 10.0
+    lanes_per_host: int = 4
 
     def get(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
-        return requests.repartition(self.partitions, "url").mapInArrow(self._download, schema)
+        return self._dealt(requests).mapInArrow(lambda b: self._download(b, _Pace()), schema)
 
     def get_into(self, requests: DataFrame, folder: str) -> None:
         """Download into Parquet files of `folder`, a URI that Arrow's file systems can write to.
 
-        Rows gain `landed_at`, `status`, and either `content`, `n_bytes` and `sha256` or an `error`.
-        A unit is named after its URLs and appears whole, so a task that is retried skips the units
-        that it had finished and doubles none.
+        The rows are those of `fetch_into`. A unit is named after its requests and appears whole, so
+        a task that is retried skips the units that it had finished and doubles none.
         """
 
         def land(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-            system, path = fs.FileSystem.from_uri(folder)
+            (system, path), pace = fs.FileSystem.from_uri(folder), _Pace()
             rows = (batch.slice(index, 1) for batch in batches for index in range(batch.num_rows))
             while unit := list(islice(rows, self.unit_urls)):
-                urls = repr([row["url"][0].as_py() for row in unit]).encode()
-                name = f"{path}/unit-{hashlib.sha256(urls).hexdigest()[:32]}.parquet"
+                asked = repr([row.to_pylist() for row in unit]).encode()
+                name = f"{path}/unit-{hashlib.sha256(asked).hexdigest()[:32]}.parquet"
                 if not system.get_file_info(name).is_file:
-                    draft = f"{path}/.draft-{uuid.uuid4().hex}"
-                    _write_parquet(map(_as_landed, self._download(unit)), system, draft)
-                    system.move(draft, name)
+                    with written_whole(system, name) as stream:
+                        _write_parquet(map(_as_landed, self._download(unit, pace)), stream)
             yield from ()
 
-        dealt = requests.repartition(self.partitions, "url").sortWithinPartitions("url")
-        dealt.mapInArrow(land, "url string").write.format("noop").mode("overwrite").save()
+        landing = self._dealt(requests).mapInArrow(land, "url string")
+        landing.write.format("noop").mode("overwrite").save()
+
+    def _dealt(self, requests: DataFrame) -> DataFrame:
+        """Add each request's `_lane` and the `_seconds` that it uses up, and put them in turn."""
+        host, draw = url_host(F.col("url")), F.xxhash64("url")
+        is_limited = F.lit(self.requests_per_second is not None) & (host != "")
+        shared = F.xxhash64(host, F.pmod(draw, F.lit(self.lanes_per_host)))
+        seconds = self.lanes_per_host / (self.requests_per_second or 1)
+        laned = requests.withColumns(
+            {
+                "_lane": F.when(is_limited, shared).otherwise(draw),
+                "_seconds": F.when(is_limited, seconds).otherwise(0.0),
+            }
+        ).repartition(self.partitions, "_lane")
+        order = ["url", *requests.drop("url").columns]
+        turn = F.row_number().over(Window.partitionBy("_lane").orderBy(*order))
+        return laned.withColumn("_turn", turn).sortWithinPartitions("_turn", *order).drop("_turn")
 
-    def _download(self, batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _download(
+        self, batches: Iterable[pa.RecordBatch], pace: "_Pace"
+    ) -> Iterator[pa.RecordBatch]:
         # Bodies are handed on one by one, so a task holds only those that are in flight.
         with ThreadPoolExecutor(self.threads) as pool:
             in_flight = deque()
             for batch in batches:
                 for index in range(batch.num_rows):
-                    in_flight.append(pool.submit(self._answer_row, batch.slice(index, 1)))
+                    in_flight.append(pool.submit(self._answer_row, batch.slice(index, 1), pace))
                     if len(in_flight) >= 2 * self.threads:
                         yield in_flight.popleft().result()
             for download in in_flight:
                 yield download.result()
 
-    def _answer_row(self, row: pa.RecordBatch) -> pa.RecordBatch:
+    def _answer_row(self, row: pa.RecordBatch, pace: "_Pace") -> pa.RecordBatch:
+        (request,) = row.to_pylist()
         for attempt in range(self.attempts):
             if attempt:
                 time.sleep(self.pause_seconds * 2 ** (attempt - 1))
-            answer = self._request(row["url"][0].as_py(), row["user_agent"][0].as_py())
+            pace.take_turn(request["_lane"], request["_seconds"])
+            answer = self._request(request)
             if "error" not in answer and answer["status"] not in _TRANSIENT_STATUSES:
                 break
+            pace.hold(request["_lane"], min(answer.get("retry_after", 0), self.timeout_seconds))
         answer["fetched_at"] = datetime.now(UTC).replace(tzinfo=None)
+        row = row.drop_columns(["_lane", "_seconds"])
         for name, data_type in _ANSWER_TYPES.items():
             row = row.append_column(name, pa.array([answer.get(name)], data_type))
         return row
 
-    def _request(self, url: str | None, user_agent: str) -> dict[str, Any]:
+    def _request(self, row: Mapping[str, Any]) -> dict[str, Any]:
+        known = {name: row[f"known_{name}"] for name in VALIDATORS if row.get(f"known_{name}")}
+        conditions = {VALIDATORS[name][1]: value for name, value in known.items()}
         try:
-            headers = {**self.headers, "User-Agent": user_agent}
-            request = Request(quote(url or "", safe=_URL_PUNCTUATION), headers=headers)
+            headers = {**self.headers, **conditions, "User-Agent": row["user_agent"]}
+            request = Request(quote(row["url"] or "", safe=_URL_PUNCTUATION), headers=headers)
             with self.open_url(request, timeout=self.timeout_seconds) as response:
                 # Schemes without a status, such as file:, succeed by not raising.
-                return {"status": response.status or 200, "content": response.read()}
+                status, content = response.status or 200, response.read()
+                told = _read_headers(getattr(response, "headers", None))
         except HTTPError as refusal:
+            status, content, told = refusal.code, None, _read_headers(refusal.headers)
             refusal.close()
-            return {"status": refusal.code}
         except (OSError, HTTPException, ValueError) as failure:
             return {"error": f"{type(failure).__name__}: {failure}"}
+        if status == NOT_MODIFIED:
+            return {"status": status, **known, **told}
+        return {"status": status, "content": content if status < 400 else None, **told}
+
+
+class _Pace:
+    """When each of a task's lanes may send its next request."""
+
+    def __init__(self) -> None:
+        self._free_at: dict[int, float] = {}
+        self._lock = Lock()
+
+    def take_turn(self, lane: int, seconds: float) -> None:
+        """Wait until the lane is free, and keep it for that long."""
+        while True:
+            with self._lock:
+                now = time.monotonic()
+                wait = self._free_at.get(lane, now) - now
+                if wait <= 0:
+                    busy = {other: until for other, until in self._free_at.items() if until > now}
+                    self._free_at = busy | {lane: now + seconds}
+                    return
+            time.sleep(wait)
+
+    def hold(self, lane: int, seconds: float) -> None:
+        with self._lock:
+            self._free_at[lane] = max(self._free_at.get(lane, 0), time.monotonic() + seconds)
+
+
+def _read_headers(headers: Mapping[str, str] | None) -> dict[str, Any]:
+    """An answer's validators, and the seconds of its Retry-After, which may be given as a date."""
+    given = {name.lower(): value for name, value in (headers or {}).items()}
+    told = {name: given[header] for name, (header, _) in VALIDATORS.items() if given.get(header)}
+    delay = given.get("retry-after", "").strip()
+    if delay.isdecimal():
+        return told | {"retry_after": int(delay)}
+    try:
+        return told | {"retry_after": parsedate_to_datetime(delay).timestamp() - time.time()}
+    except ValueError:
+        return told
 
 
 def _as_landed(answer: pa.RecordBatch) -> pa.RecordBatch:
-    status, content, error = (answer[name][0].as_py() for name in ("status", "content", "error"))
-    ok = content is not None
+    (row,) = answer.to_pylist()
+    content, status, since = row["content"], row["status"], row["known_since"]
+    is_confirmed = status == NOT_MODIFIED and any(row[f"known_{name}"] for name in VALIDATORS)
+    has_failed = content is None and not is_confirmed
+    sha256 = None if content is None else hashlib.sha256(content).hexdigest()
+    is_new = sha256 not in (None, row["known_sha256"]) and (not since or row["fetched_at"] > since)
+    error = row["error"] or f"HTTP status {status}"
     outcome = {
         "landed_at": answer["fetched_at"],
-        "n_bytes": pa.array([len(content) if ok else None], pa.int64()),
-        "sha256": pa.array([hashlib.sha256(content).hexdigest() if ok else None], pa.string()),
-        "error": pa.array([None if ok else error or f"HTTP status {status}"], pa.string()),
+        "n_bytes": pa.array([None if content is None else len(content)], pa.int64()),
+        "sha256": pa.array([sha256], pa.string()),
+        "error": pa.array([error if has_failed else None], pa.string()),
+        "has_body": [is_new],
+        "content": answer["content"] if is_new else pa.nulls(1, pa.binary()),
     }
-    kept = answer.drop_columns(["fetched_at", "error"])
+    kept = answer.drop_columns(["fetched_at"])
     return pa.record_batch(dict(zip(kept.schema.names, kept.columns)) | outcome)
 
 
-def _write_parquet(batches: Iterator[pa.RecordBatch], system: fs.FileSystem, path: str) -> None:
+def _write_parquet(batches: Iterator[pa.RecordBatch], stream: pa.NativeFile) -> None:
     first = next(batches)
-    with pq.ParquetWriter(path, first.schema, filesystem=system) as writer:
+    with pq.ParquetWriter(stream, first.schema) as writer:
         for batch in chain([first], batches):
             writer.write_batch(batch)

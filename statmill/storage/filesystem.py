@@ -36,6 +36,14 @@ class Folder:
             return []
         return sorted(entry.getPath().getName() for entry in self._system.listStatus(self._path))
 
+    def file_names(self) -> Iterator[str]:
+        """The files directly inside the folder, which stores with a paged listing give in pages."""
+        entries = self._system.listStatusIterator(self._path) if self.exists() else None
+        while entries is not None and entries.hasNext():
+            entry = entries.next()
+            if entry.isFile():
+                yield entry.getPath().getName()
+
     def create(self) -> None:
         """Create the folder and its parents if they are missing."""
         self._system.mkdirs(self._path)
@@ -53,6 +61,18 @@ class Folder:
         return self._system.makeQualified(self._path).toUri().toASCIIString()
 
 
+class NewFolder(Folder):
+    """A folder with a unique name that this run makes, and is therefore free to remove."""
+
+    def __init__(self, spark: SparkSession, parent: str, prefix: str):
+        self.name = f"{prefix}-{uuid.uuid4().hex}"
+        super().__init__(spark, f"{parent}/{self.name}")
+        self.create()
+
+    def discard(self) -> None:
+        self._system.delete(self._path, True)
+
+
 @contextmanager
 def written_whole(
     system: fs.FileSystem, path: str, drafts: str | None = None
@@ -75,9 +95,8 @@ def written_whole(
 @contextmanager
 def temporary_folder(spark: SparkSession, parent: str) -> Iterator[Folder]:
     """Make a folder with a unique name inside `parent`, and remove that folder afterwards."""
-    folder = Folder(spark, f"{parent}/temporary-{uuid.uuid4().hex}")
-    folder.create()
+    folder = NewFolder(spark, parent, "temporary")
     try:
         yield folder
     finally:
-        folder._system.delete(folder._path, True)
+        folder.discard()

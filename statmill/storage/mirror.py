@@ -10,23 +10,17 @@ from statmill.operators.mirroring import (
     FILE_KEY,
     compare_files,
     new_files,
-    stale_files,
     with_checksums,
     with_url,
 )
-from statmill.sources.fetching import DEFAULT_USER_AGENT, fetch, fetch_into
-from statmill.sources.transports import Transport
+from statmill.sources.fetching import DEFAULT_USER_AGENT
+from statmill.sources.transports import VALIDATORS, Transport
+from statmill.storage.bodies import BodyStore
 from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 MIRROR_FOLDER = "landing/series"
 
-# A download that failed stays as a row with its `error`, which is not a file.
-_FILE = (
-    "dir_url string, name string, landed_at timestamp_ntz, n_bytes bigint, sha256 string, "
-    "content binary, error string"
-)
-
 
 def stored_listings(listings: DataFrame) -> DataFrame:
     """Parse the index pages once, and log the directories that a sync will skip."""
@@ -46,18 +40,18 @@ class Mirror:
     """
 
     def __init__(self, workspace: Workspace):
-        self._table = workspace.keyed(MIRROR_FOLDER, _FILE, FILE_KEY)
+        self._store = BodyStore(workspace, MIRROR_FOLDER, FILE_KEY)
 
     def exists(self) -> bool:
-        return self._table.exists()
+        return self._store.exists()
 
     def adopt(self, landed: DataFrame) -> None:
         """Start from files that were landed elsewhere, unless the mirror has been written."""
         if not self.exists():
-            self._table.replace(with_checksums(landed).withColumn("error", F.lit(None)))
+            self._store.put(with_checksums(landed))
 
     def files(self) -> DataFrame:
-        return self._table.read().where(F.col("error").isNull()).drop("error")
+        return self._store.read().drop("pack", *VALIDATORS)
 
     def sync(
         self, listings: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
@@ -76,8 +70,8 @@ class Mirror:
         changes = Tally(
             {"new": (standing == "new", FILE_KEY), "stale": (standing == "stale", FILE_KEY)}
         )
-        comparison = compare_files(listings, self.files().drop("landed_at", "content"))
-        comparison = materialize(changes.watch(comparison))
+        landed = self._store.read().select(*FILE_KEY, "n_bytes", "sha256", "pack")
+        comparison = materialize(changes.watch(compare_files(listings, landed)))
         n_new, n_stale = changes.count("new"), changes.count("stale")
         log.info("Files to download: %d, to delete: %d", n_new, n_stale)
 
@@ -87,49 +81,38 @@ class Mirror:
             F.when(standing != "stale", F.col("sha256")).alias("sha256"),
             "n_bytes",
         )
-        if not n_new and not n_stale:
+        if n_stale:
+            self._store.remove(comparison.where(standing == "stale"))
+        if not n_new:
             return outcome
-        change, marks = self._table.open_change(deleted=stale_files(comparison))
-        if n_new:
-            fetch_into(new_files(comparison).withColumns(marks), change, transport, user_agent)
-        downloads, failed = self._table.added_in(change), F.col("error").isNotNull()
-        notify(downloads.where(failed).select(*FILE_KEY, "error"), "Failed downloads")
-        action = F.when(failed, "failed").otherwise("added").alias("action")
+        downloads = self._store.download(new_files(comparison), transport, user_agent)
+        action = F.when(F.col("error").isNotNull(), "failed").otherwise("added").alias("action")
         return outcome.unionByName(downloads.select(*FILE_KEY, action, "sha256", "n_bytes"))
 
-    def compact(self) -> list[str]:
-        """Rewrite the mirror without the bytes of deleted and replaced files.
+    def compact(self, min_dead_share: float = 0.0, min_pack_bytes: int = 0) -> list[str]:
+        """Rewrite the Parquet files that hold bytes of deleted or replaced files, and no others.
 
-        Returns the folders that are no longer in use. They may be expired once no running job
-        reads them; nothing here removes them. A mirror without changes is not rewritten.
+        Returns the files and folders that are no longer in use. They may be expired once no running
+        job reads them; nothing here removes them. The options are those of `BodyStore.compact`.
         """
-        self._table.compact()
-        return self._table.obsolete_paths()
+        self._store.compact(min_dead_share, min_pack_bytes)
+        return self._store.expirable_paths()
 
     def refresh(self, transport: Transport, user_agent: str = DEFAULT_USER_AGENT) -> DataFrame:
-        """Fetch every landed file again and replace those whose bytes have changed.
+        """Ask for every landed file again and replace those whose bytes have changed.
 
-        An answer counts only if it succeeded and is newer than the landed file. Returns each
+        An answer counts only if it succeeded and is newer than the landed file. A server that gives
+        validators sends no unchanged body, and a stopped refresh goes on where it was. Returns each
         file's `action` and its `landed_at` and `sha256` afterwards.
         """
-        landed = self.files().select(*FILE_KEY, "landed_at", F.col("sha256").alias("landed_sha256"))
-        is_usable = F.col("ok") & (F.col("fetched_at") > F.col("landed_at"))
-        changed = is_usable & (F.col("sha256") != F.col("landed_sha256"))
-        checked = materialize(
-            fetch(with_url(landed), transport, user_agent).select(
-                *FILE_KEY,
-                F.when(changed, "updated")
-                .when(is_usable, "unchanged")
-                .otherwise("unverified")
-                .alias("action"),
-                F.coalesce(F.when(changed, F.col("fetched_at")), "landed_at").alias("landed_at"),
-                F.coalesce(F.when(changed, F.col("sha256")), "landed_sha256").alias("sha256"),
-                "n_bytes",
-                F.when(changed, F.col("content")).alias("content"),
-            )
+        answers = self._store.renew(with_url(self.files().select(*FILE_KEY)), transport, user_agent)
+        changed = F.col("has_body")
+        notify(answers.where(changed).select(*FILE_KEY), "Files changed at the source", logging.INFO)
+        is_usable = F.col("error").isNull() & (F.col("landed_at") > F.col("known_since"))
+        action = F.when(changed, "updated").when(is_usable, "unchanged").otherwise("unverified")
+        return answers.select(
+            *FILE_KEY,
+            action.alias("action"),
+            F.coalesce(F.when(changed, F.col("landed_at")), "known_since").alias("landed_at"),
+            F.coalesce(F.when(changed, F.col("sha256")), "known_sha256").alias("sha256"),
         )
-        updated = checked.where(F.col("action") == "updated")
-        if not updated.isEmpty():
-            notify(updated.select(*FILE_KEY), "Files changed at the source", logging.INFO)
-            self._table.upsert(updated.withColumn("error", F.lit(None)))
-        return checked.drop("n_bytes", "content")

@@ -1,51 +1,39 @@
-"""The last good answer of each population URL."""
+"""The last good answer of each population URL, as a table and as plain JSON files."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statmill.functions.responses import one_line_json
-from statmill.notices import Tally
+from statmill.errors import LoadError
+from statmill.functions.responses import is_good_answer, one_line_json
+from statmill.notices import Tally, log
 from statmill.operators.population import RESPONSE_ORDER, summarize_calls
-from statmill.operators.ranking import newer_than_stored
+from statmill.operators.ranking import newer_than_stored, number_rows
+from statmill.sources.tables import empty_table
+from statmill.storage.filesystem import Folder
+from statmill.storage.plain_files import stand_in_name, write_files
 from statmill.storage.scratch import materialize
 from statmill.storage.workspace import Workspace
 
 SNAPSHOT_FOLDER = "landing/population"
 EXPORT_FOLDER = "population_export"
+EXTRACT_FOLDER = "population_extracts"
+POPULATION_FILE = "population_data/population_data.json"
+BUCKET_BYTES = 64 * 1024 * 1024
 
 _SCHEMA = "url string, response_id bigint, fetched_at timestamp_ntz, body string"
+_PLACE = "n_buckets int, bucket int"
+_INDEX = "url string, response_id bigint, sha256 string, line_no int"
 
 
 class SnapshotStore:
     """One snapshot per url, as one line of JSON. Only a newer good response replaces it."""
 
     def __init__(self, workspace: Workspace):
-        self._workspace = workspace
         self._table = workspace.keyed(SNAPSHOT_FOLDER, _SCHEMA, ["url"])
 
     def read(self) -> DataFrame:
         return self._table.read()
 
-    def export(self) -> DataFrame:
-        """Write the snapshots as plain JSON lines, and return url, response_id and `json_line`.
-
-        Each is a file of one line in a folder of its own, named after its url's digest and its
-        response, so any JSON reader can take one or all. `population_export_index` has each url's
-        `folder`. The last export stays current until the new one is whole.
-        """
-        name = F.concat_ws("-", F.md5("url"), "response_id").alias("snapshot")
-        snapshots = self.read().select(name, "url", "response_id", "body")
-        lines = snapshots.select("snapshot", "body").repartition("snapshot")
-        root = self._workspace.snapshot(EXPORT_FOLDER).export(lines, "text", ["snapshot"])
-        folder = F.concat(F.lit(f"{root}/snapshot="), "snapshot").alias("folder")
-        index = self._workspace.snapshot(f"{EXPORT_FOLDER}_index").replace(
-            snapshots.select("snapshot", "url", "response_id", folder)
-        )
-        exported = self._workspace.spark.read.schema("value string, snapshot string").text(root)
-        return index.join(exported, "snapshot").select(
-            "url", "response_id", F.col("value").alias("json_line")
-        )
-
     def update(self, responses: DataFrame) -> DataFrame:
         """Apply API responses and log the failed calls.
 
@@ -61,3 +49,115 @@ class SnapshotStore:
             good = newer_than_stored(good, self._table.read_for(good), ["url"], RESPONSE_ORDER)
         self._table.upsert(good.withColumn("body", one_line_json(F.col("body"))))
         return calls.select("url", "n_rejected", "last_failed").join(self.read(), "url", "left")
+
+
+class SnapshotExport:
+    """The snapshots as plain JSON lines, in as many files as their bytes need.
+
+    Urls are hashed into buckets. `lines/n_buckets=N/bucket=B` holds one file with a bucket's lines
+    in url order, and the same folder below `index` says which url has which line. The folder names
+    are all that a lookup needs to open only its url's bucket. An export replaces the last as a whole.
+    """
+
+    def __init__(self, workspace: Workspace):
+        self._workspace, self._spark = workspace, workspace.spark
+        self._versions = workspace.snapshot(EXPORT_FOLDER)
+
+    def replace(self, snapshots: DataFrame, bucket_bytes: int = BUCKET_BYTES) -> None:
+        """Export the rows of a `SnapshotStore` into buckets of about `bucket_bytes`."""
+        n_bytes = snapshots.agg(F.sum(F.octet_length("body") + 1)).first()[0] or 1
+        n_buckets = -(-n_bytes // bucket_bytes)
+        placed = snapshots.withColumn("bucket", _bucket(F.col("url"), F.lit(n_buckets)))
+        lines = placed.repartition(n_buckets, "bucket").sortWithinPartitions("bucket", "url")
+        entries = placed.select("bucket", "url", "response_id", F.sha2("body", 256).alias("sha256"))
+        parts = [
+            ("lines", "text", lines.select("bucket", "body")),
+            ("index", "parquet", number_rows(entries, ["bucket"], [F.asc("url")], "line_no")),
+        ]
+        with self._versions.replacing() as folder:
+            for name, file_format, rows in parts:
+                writer = rows.write.format(file_format).partitionBy("bucket")
+                writer.save(f"{folder}/{name}/n_buckets={n_buckets}")
+
+    def index(self) -> DataFrame:
+        """Each url's response_id, bucket, `line_no` from 1 and the `sha256` of that line."""
+        reader = self._spark.read.schema(f"{_INDEX}, {_PLACE}")
+        return reader.parquet(f"{self._versions.location()}/index")
+
+    def read(self, url: str | None = None) -> DataFrame:
+        """url, response_id and `json_line` as the files have it, for all urls or for one."""
+        reader = self._spark.read.schema("json_line string")
+        index, lines = self.index(), reader.text(f"{self._versions.location()}/lines")
+        if "bucket" not in lines.columns:
+            lines = empty_table(self._spark, f"json_line string, {_PLACE}")
+        if url is not None:
+            is_its_bucket = F.col("bucket") == _bucket(F.lit(url), F.col("n_buckets"))
+            index = index.where(is_its_bucket & (F.col("url") == url))
+            lines = lines.where(is_its_bucket)
+        place = ["bucket", "sha256"]
+        lines = lines.withColumn("sha256", F.sha2("json_line", 256)).dropDuplicates(place)
+        return index.join(lines, place).select("url", "response_id", "json_line")
+
+    def extract(self, url: str) -> DataFrame:
+        """Copy one url's line into a file of its own. Returns its url, response_id and `path`."""
+        name = F.concat(stand_in_name(F.col("url")), F.lit(".json"))
+        found = materialize(self.read(url).withColumn("path", name))
+        if found.isEmpty():
+            raise LoadError(f"No snapshot of {url} has been exported")
+        folder = Folder(self._spark, self._workspace.path(EXTRACT_FOLDER))
+        write_files(found.withColumn("content", _as_file(F.col("json_line"))), folder)
+        path = F.concat(F.lit(folder.child("")), "path").alias("path")
+        return found.select("url", "response_id", path)
+
+
+class SnapshotFile:
+    """One source's snapshot as one line of JSON in an ordinary file, whose path never changes."""
+
+    def __init__(self, workspace: Workspace):
+        self.path = workspace.path(POPULATION_FILE)
+        self._spark = workspace.spark
+        self._held = workspace.snapshot("population_data_origin")
+
+    def update(self, responses: DataFrame, landed: DataFrame) -> None:
+        """Let the file hold the newest of its own snapshot, the `landed` one and the good responses.
+
+        A response must be later than the landed snapshot to win. The choice is stored first and the
+        file then replaced in one step, so a rerun finishes what a stop left undone.
+        """
+        is_good = is_good_answer(F.col("status"), F.col("body"))
+        offers = responses.withColumn("is_good", is_good).unionByName(
+            landed.select(F.col("landed_at").alias("fetched_at"), "body"), allowMissingColumns=True
+        )
+        if self._held.exists():
+            offers = offers.unionByName(self._held.read().select("kept.*"), allowMissingColumns=True)
+        order = F.struct("fetched_at", F.isnull("response_id"), "response_id")
+        counts = F.coalesce("is_good", F.isnotnull("body"))
+        choice = offers.agg(
+            F.max_by(F.struct(*RESPONSE_ORDER, "body"), F.when(counts, order)).alias("kept"),
+            F.max_by(
+                F.struct("is_good", "url", "status"), F.when(F.isnotnull("is_good"), order)
+            ).alias("last_call"),
+        )
+        held = self._held.replace(choice)
+        is_missing, last_call = held.select(F.isnull("kept"), "last_call").first()
+        if last_call and not last_call.is_good:
+            log.warning("The newest call to %s failed, with status %s", *last_call[1:])
+        if is_missing:
+            raise LoadError("Cannot publish the population: there is no snapshot and no good answer")
+        folder, _, name = self.path.rpartition("/")
+        content = _as_file(one_line_json(F.col("kept.body"))).alias("content")
+        write_files(held.select(F.lit(name).alias("path"), content), Folder(self._spark, folder))
+
+    def read(self) -> DataFrame:
+        """The file's `body`, and the `response_id` that it came from; null for a landed snapshot."""
+        (response_id,) = self._held.read().select("kept.response_id").first()
+        text = self._spark.read.text(self.path, wholetext=True).toDF("body")
+        return text.withColumn("response_id", F.lit(response_id).cast("bigint"))
+
+
+def _bucket(url: Column, n_buckets: Column) -> Column:
+    return F.pmod(F.xxhash64(url), n_buckets).cast("int")
+
+
+def _as_file(line: Column) -> Column:
+    return F.concat(line, F.lit("\n")).cast("binary")

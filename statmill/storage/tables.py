@@ -7,14 +7,16 @@ earlier keeps showing the state it was read from. A table takes one writer at a
 
 import re
 from collections.abc import Iterable, Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.errors import LoadError
 from statmill.operators.joins import broadcast_if_small, join_on_nullable, prefilter
+from statmill.sources.tables import empty_table
 from statmill.storage.filesystem import Folder
 
 _WHOLE, _PART = "whole", "part"
@@ -85,23 +87,12 @@ class _VersionedTable:
     def _next_number(self) -> int:
         return max((version.number for version in self._listed()), default=0) + 1
 
-    def _write(
-        self,
-        rows: DataFrame,
-        kind: str,
-        batch_id: int | None = None,
-        file_format: str = "parquet",
-        folders_by: Sequence[str] = (),
-        **options: str,
-    ) -> str:
-        path = self._next_path(kind, batch_id)
-        writer = rows.write.partitionBy(*folders_by) if folders_by else rows.write
-        writer.format(file_format).options(**options, **{_MARK_SUCCESS: "true"}).save(path)
-        return path
+    def _write(self, rows: DataFrame, kind: str, batch_id: int | None = None) -> str:
+        return _saved(rows, self._path(self._next_number(), kind, batch_id))
 
-    def _next_path(self, kind: str, batch_id: int | None = None) -> str:
+    def _path(self, number: int, kind: str, batch_id: int | None = None) -> str:
         suffix = "" if batch_id is None else f"-batch{batch_id}"
-        return self.folder.child(f"{self._next_number():010d}-{kind}{suffix}")
+        return self.folder.child(f"{number:010d}-{kind}{suffix}")
 
     def _conform(self, rows: DataFrame) -> DataFrame:
         return rows.select(*(F.col(f.name).cast(f.dataType) for f in self.schema))
@@ -109,8 +100,7 @@ class _VersionedTable:
     def _scan(self, paths: Sequence[str], schema: StructType | None = None) -> DataFrame:
         schema = schema or self.schema
         if not paths:
-            nulls = [F.lit(None).cast(field.dataType).alias(field.name) for field in schema]
-            return self.spark.range(0).select(*nulls).limit(0)
+            return empty_table(self.spark, schema)
         reader = self.spark.read.schema(schema) if schema else self.spark.read
         return reader.parquet(*paths)
 
@@ -124,17 +114,22 @@ class SnapshotTable(_VersionedTable):
 
     def replace_in_parts(self, parts: Iterable[DataFrame]) -> DataFrame:
         """Like `replace`, for one or more parts. Each is written before the next is asked for."""
-        path = self._next_path(_WHOLE)
-        for rows in parts:
-            rows.write.format("parquet").mode("append").option(_MARK_SUCCESS, "false").save(path)
-        Folder(self.spark, path).touch("_SUCCESS")
+        with self.replacing() as path:
+            for rows in parts:
+                writer = rows.write.format("parquet").option(_MARK_SUCCESS, "false")
+                writer.mode("append").save(path)
         return self._scan([path], rows.schema)
 
-    def export(
-        self, rows: DataFrame, file_format: str, folders_by: Sequence[str] = (), **options: str
-    ) -> str:
+    @contextmanager
+    def replacing(self) -> Iterator[str]:
+        """A new folder for several writes, which together replace the old one as the block ends."""
+        path = self._path(self._next_number(), _WHOLE)
+        yield path
+        Folder(self.spark, path).touch("_SUCCESS")
+
+    def export(self, rows: DataFrame, file_format: str, **options: str) -> str:
         """Store the rows in another format in place of the old ones, and return their folder."""
-        return self._write(rows, _WHOLE, file_format=file_format, folders_by=folders_by, **options)
+        return _saved(rows, self._path(self._next_number(), _WHOLE), file_format, **options)
 
     def location(self) -> str:
         """The folder that holds the current files."""
@@ -150,11 +145,23 @@ class SnapshotTable(_VersionedTable):
 class AppendTable(_VersionedTable):
     """A log that only grows. A missing one reads as empty."""
 
+    _batch_number: int | None = None
+    _last_batch: _Version | None = None
+
     def append(self, rows: DataFrame, batch_id: int | None = None) -> DataFrame:
-        """Add the rows and return them as stored. A replayed micro-batch adds nothing."""
-        if self.has_batch(batch_id):
-            return self._scan([self._newest().path])
-        return self._scan([self._write(self._conform(rows), _PART, batch_id)])
+        """Add the rows and return them as stored. A replayed micro-batch adds nothing.
+
+        A stream is its log's only writer, so just its first batch lists the earlier folders.
+        """
+        if batch_id is None:
+            return self._scan([self._write(self._conform(rows), _PART)])
+        if self._batch_number is None:
+            self._batch_number, self._last_batch = self._next_number() - 1, self._newest()
+        if self._last_batch is None or self._last_batch.batch_id != batch_id:
+            self._batch_number += 1
+            path = _saved(self._conform(rows), self._path(self._batch_number, _PART, batch_id))
+            self._last_batch = _Version(self._batch_number, False, batch_id, path)
+        return self._scan([self._last_batch.path])
 
     def read(self) -> DataFrame:
         return self._scan([version.path for version in self._current()])
@@ -200,26 +207,6 @@ class KeyedTable(_VersionedTable):
         if n_versions >= self.max_changes:
             self.replace(self.read(), batch_id)
 
-    def open_change(self, deleted: DataFrame) -> tuple[str, dict[str, Column]]:
-        """Drop the `deleted` keys, and leave the change open for rows of keys that are new.
-
-        Returns a folder and the columns that such rows need. Each Parquet file counts from the
-        moment that it is put there, so work that is stopped halfway keeps what it has finished.
-        """
-        if len(self._current()) > self.max_changes:
-            self.compact()
-        marks = {_DELETED: F.lit(False), _VERSION: F.lit(self._next_number()).cast("bigint")}
-        return self._write_change(self._scan([]), deleted), marks
-
-    def added_in(self, change: str) -> DataFrame:
-        """The rows that were put into the folder of `open_change`."""
-        return self._changes([change]).where(~F.col(_DELETED)).drop(_DELETED, _VERSION)
-
-    def compact(self) -> None:
-        """Rewrite a table that has changes whole, so that no folder in use holds dropped rows."""
-        if any(not version.is_whole for version in self._current()):
-            self.replace(self.read())
-
     def read_for(self, rows: DataFrame) -> DataFrame:
         """The part of the table that a join with `rows` needs: their keys' rows, and few others."""
         return prefilter(self.read(), rows.select(*self.keys)) if self.exists() else self.read()
@@ -254,3 +241,8 @@ class KeyedTable(_VersionedTable):
             change = change.unionByName(removals, allowMissingColumns=True)
         numbered = change.withColumn(_VERSION, F.lit(self._next_number()).cast("bigint"))
         return self._write(numbered, _PART, batch_id)
+
+
+def _saved(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> str:
+    rows.write.format(file_format).options(**options, **{_MARK_SUCCESS: "true"}).save(path)
+    return path

@@ -30,8 +30,13 @@ class Workspace:
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 
-    def snapshot(self, name: str) -> SnapshotTable:
-        return SnapshotTable(self.spark, self.path(name))
+    def snapshot(self, name: str, schema: StructType | str | None = None) -> SnapshotTable:
+        """A declared `schema` spares each read the job that would infer it."""
+        return SnapshotTable(self.spark, self.path(name), schema)
+
+    def published(self, name: str) -> SnapshotTable:
+        """The files behind a table of `publish`, which can be read without its catalog."""
+        return self.snapshot(f"tables/{name}")
 
     def log(self, name: str, schema: StructType | str) -> AppendTable:
         return AppendTable(self.spark, self.path(name), schema)
@@ -52,7 +57,7 @@ class Workspace:
         The table moves to the new files only after they are complete, so it is never half
         replaced, and publishing again doubles nothing.
         """
-        files = self.snapshot(f"tables/{name}")
+        files = self.published(name)
         columns = files.replace(rows).schema
         location = _literal(Folder(self.spark, files.location()).qualified())
         table = f"{_identifier(schema)}.{_identifier(name)}"

@@ -23,6 +23,7 @@ SPREAD_OUT = {
     "spark.sql.autoBroadcastJoinThreshold": "-1",
 }
 
+_HALF_WRITTEN = b"half written"
 _ARROW_TYPES = {
     "string": pa.string(),
     "int": pa.int32(),
@@ -76,6 +77,22 @@ def sorted_rows(result) -> list[tuple]:
     return sorted(rows_of(result), key=_sort_key)
 
 
+def file_states(folder) -> dict[Path, tuple[int, int]]:
+    """Every file below a folder, with what would tell that it was written again."""
+    files = (path for path in Path(folder).rglob("*") if path.is_file())
+    return {path: (path.stat().st_ino, path.stat().st_mtime_ns) for path in files}
+
+
+def stored_bodies(*paths) -> list[str]:
+    """Every non-empty `content` in the Parquet files at or below the paths, in use or not."""
+    below = (p.rglob("[!.]*.parquet") if p.is_dir() else [p] for p in map(Path, paths))
+    files = [file for some in below for file in some if file.read_bytes() != _HALF_WRITTEN]
+    tables = [table for table in map(pq.read_table, files) if "content" in table.column_names]
+    return sorted(
+        body.decode() for table in tables for body in table["content"].to_pylist() if body
+    )
+
+
 def run_sql(select: str, data_dir) -> pa.Table:
     """Run a statement in DuckDB over the input tables that a folder holds."""
     with duckdb.connect() as connection:
@@ -151,7 +168,7 @@ def stop_before_writing(table: str):
     def save_or_stop(writer, path=None):
         if f"/{table}/" in (path or ""):
             Path(path).mkdir(parents=True)
-            (Path(path) / "part-00000.parquet").write_bytes(b"half written")
+            (Path(path) / "part-00000.parquet").write_bytes(_HALF_WRITTEN)
             raise Stopped(path)
         save(writer, path)
 

@@ -8,7 +8,6 @@ from types import SimpleNamespace
 from urllib.error import HTTPError
 from urllib.request import urlopen
 
-import pyarrow.parquet as pq
 import pytest
 
 from statmill.errors import FetchError
@@ -16,6 +15,7 @@ from statmill.operators.listings import current_listings
 from statmill.plans import mirror as jobs
 from statmill.sources.fetching import fetch
 from statmill.sources.transports import HttpTransport
+from statmill.storage.bodies import BodyStore
 from statmill.storage.mirror import Mirror
 from statmill.storage.workspace import Workspace
 from tests.support import (
@@ -26,6 +26,7 @@ from tests.support import (
     rows_of,
     sorted_rows,
     stop_before_writing,
+    stored_bodies,
 )
 
 
@@ -124,14 +125,6 @@ def test_a_stopped_sync_loses_no_file_and_repeats_no_download(spark, output_dir,
     assert source.downloads() == [*names, "old.1"]
 
 
-def stored_bodies(*folders):
-    files = [file for folder in folders for file in Path(folder).rglob("[!.]*.parquet")]
-    tables = [table for table in map(pq.read_table, files) if "content" in table.column_names]
-    return sorted(
-        body.decode() for table in tables for body in table["content"].to_pylist() if body
-    )
-
-
 def test_a_sync_stopped_in_mid_fetch_repeats_only_the_unit_in_flight(source, mirror, output_dir):
     names, noting = [f"{n:02}.1" for n in range(40)], source.transport.open_url
 
@@ -161,10 +154,10 @@ def test_compaction_makes_deleted_bytes_expirable(source, mirror, output_dir):
         mirror.compact()
     assert list(contents(mirror)) == ["kept.1"]
     expirable = mirror.compact()
-    in_use = {str(folder) for folder in Path(output_dir, "landing/series").iterdir()} - {*expirable}
+    packs = Path(output_dir, "landing/series/packs").glob("*/[!.]*.parquet")
+    in_use = {pack for pack in packs if not {str(pack), str(pack.parent)} & {*expirable}}
     assert stored_bodies(*in_use) == ["content of kept.1"]
-    read_from = {file.rpartition("/")[0] for file in mirror.files().inputFiles()}
-    assert read_from == {f"file://{folder}" for folder in in_use}
+    assert set(mirror.files().inputFiles()) == {pack.as_uri() for pack in in_use}
     assert mirror.compact() == expirable
     assert actions(mirror.sync(source.offer("kept.1"), source.transport)) == {"kept.1": "kept"}
 
@@ -233,8 +226,8 @@ def test_fetched_bodies_are_stored_and_failures_can_raise(spark, source, data_di
     add_rows(data_dir, landed_files=landed)
     fetched = jobs.fetch_urls(spark, data_dir, output_dir, transport=source.transport)
     assert fetched.count() == 2 and fetched.where("ok").count() == 1
-    stored = Workspace(spark, output_dir).snapshot("fetched").read()
-    assert rows_of(stored.where("ok").select("content")) == [(b"content of a.1",)]
+    stored = BodyStore(Workspace(spark, output_dir), jobs.FETCHED_FOLDER, ["url"]).read()
+    assert rows_of(stored.select("content")) == [(b"content of a.1",)]
     assert source.downloads() == ["a.1", "b.1"]
     with pytest.raises(FetchError, match="1 downloads failed"):
         jobs.fetch_urls(spark, data_dir, on_error="raise", transport=source.transport)
