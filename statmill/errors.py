@@ -1,5 +1,7 @@
 """The errors that jobs raise on purpose."""
 
+from pyspark.sql import DataFrame
+
 
 class StatmillError(Exception):
     """Base class of this package's errors."""
@@ -14,7 +16,15 @@ class FetchError(StatmillError):
 
 
 class OutageError(FetchError):
-    """Sources are down, and the caller asked not to go on with what had landed before."""
+    """Sources are down, and the caller asked not to go on with what had landed before.
+
+    `outages` has a row for every such source, as stored in the folder `path`.
+    """
+
+    def __init__(self, message: str, outages: DataFrame, path: str):
+        super().__init__(message)
+        self.outages = outages
+        self.path = path
 
 
 class ModelError(StatmillError):

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statmill.concurrency import side_by_side
 from statmill.errors import OutageError
 from statmill.models.registry import ModelRegistry
-from statmill.notices import Tally, count_with_examples, log
+from statmill.notices import Tally, log
 from statmill.operators import reports, series_files
 from statmill.operators.listings import current_listings
 from statmill.operators.mirroring import FILE_KEY, summarize_sync
@@ -78,7 +78,8 @@ def ingest(workspace: Workspace, sources: Sources, on_error: OnError = "skip") -
     directories, apis = side_by_side(workspace.spark, steps)
     if stops:
         landed = Mirror(workspace).files()
-        stop_if_down(record_outages(workspace, sources.index_pages, sources.api_responses, landed))
+        record_outages(workspace, sources.index_pages, sources.api_responses, landed)
+        stop_if_down(workspace)
     return directories.unionByName(apis, allowMissingColumns=True)
 
 
@@ -89,10 +90,21 @@ def record_outages(
     return workspace.snapshot("outages").replace(down_sources(pages, responses, landed))
 
 
-def stop_if_down(outages: DataFrame) -> None:
-    n_down, examples = count_with_examples(outages.select("url", "reason", "down_since"))
-    if n_down:
-        raise OutageError(f"{n_down} sources are down, as `outages` lists: {', '.join(examples)}")
+def stop_if_down(workspace: Workspace, max_named: int = 1000) -> None:
+    """Raise an `OutageError` that carries all recorded outages, if there are any.
+
+    Its message counts them all by reason, and names the first `max_named` one to a line.
+    """
+    stored = workspace.snapshot("outages")
+    outages = stored.read()
+    counts = dict(sorted(outages.groupBy("reason").count().collect()))
+    if counts:
+        reasons = ", ".join(f"{n_sources} {reason}" for reason, n_sources in counts.items())
+        lines = [f"{sum(counts.values())} sources are down ({reasons}); see {stored.location()}"]
+        for source in outages.orderBy("kind", "url").head(max_named):
+            since = f" since {source.down_since}" if source.down_since else ""
+            lines.append(f"{source.url}: {source.reason}{since}")
+        raise OutageError("\n".join(lines), outages, stored.location())
 
 
 def load_files(

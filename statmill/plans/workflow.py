@@ -103,16 +103,16 @@ def stop_on_source_outage(
     """List the sources that are down, why and since when. With `on_error="raise"`, fail if any is.
 
     This is the check that ingestion and the workflows make under that option. Either way the rows
-    are stored in `outages` first.
+    are stored in `outages` first, and the `OutageError` carries them.
     """
     pages, responses = (
         read_table(spark, data_dir, name) for name in ("index_pages", "api_responses")
     )
-    landed = landed_files(spark, data_dir, output_dir)
+    workspace, landed = Workspace(spark, output_dir), landed_files(spark, data_dir, output_dir)
     with own_scratch(spark):
-        outages = tasks.record_outages(Workspace(spark, output_dir), pages, responses, landed)
+        outages = tasks.record_outages(workspace, pages, responses, landed)
     if raises(on_error):
-        tasks.stop_if_down(outages)
+        tasks.stop_if_down(workspace)
     notify(outages.select("url", "reason"), "Sources that are down")
     return outages
 

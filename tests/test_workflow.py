@@ -12,7 +12,7 @@ from statmill.plans import workflow
 from statmill.plans.inputs import model_versions
 from statmill.plans.mirror import plan_mirror_sync
 from statmill.plans.plain_files import report_from_files
-from statmill.plans.population import export_population_snapshots
+from statmill.plans.population import export_population_snapshots, extract_population_snapshot
 from statmill.sources.transports import HttpTransport
 from statmill.storage.filesystem import Folder
 from statmill.storage.mirror import Mirror
@@ -98,6 +98,17 @@ def test_an_outage_stops_the_run_only_on_request(spark, data_dir, output_dir):
     assert rows_of(spark.table("outage.best_year")) == rows_of(run()) == BEST_YEAR
 
 
+def test_the_outage_error_names_and_carries_every_source(spark, data_dir):
+    urls = [f"{HOME}{number:02}" for number in range(19)]
+    answers = [(n, url, at(0), 500 if n else None, "") for n, url in enumerate(urls)]
+    add_rows(data_dir, index_pages=[], landed_files=[], api_responses=answers)
+    with pytest.raises(OutageError, match="18 http_error, 1 no_answer") as raised:
+        workflow.stop_on_source_outage(spark, data_dir, on_error="raise")
+    assert all(f"{url}: " in str(raised.value) for url in urls)
+    assert sorted(row.url for row in raised.value.outages.collect()) == urls
+    assert sorted_rows(spark.read.parquet(raised.value.path)) == sorted_rows(raised.value.outages)
+
+
 @pytest.mark.parametrize("job, most", [(workflow.run_workflow, 39), (workflow.register_model, 14)])
 def test_few_spark_jobs_are_started(spark, sample_dir, output_dir, job, most):
     context = spark.sparkContext
@@ -133,9 +144,8 @@ def test_an_exported_snapshot_feeds_the_reports_from_files(
     ]
     assert "without a snapshot: 1" in caplog.text
 
-    index = Workspace(spark, output_dir).snapshot("population_export_index").read()
     (tmp_path / "series.tsv").write_bytes(CURRENT)
-    home = index.where(index.url == HOME).first().folder
+    home = extract_population_snapshot(spark, output_dir, HOME).first().path
     reports = report_from_files(spark, str(tmp_path / "series.tsv"), home, schema="exported")
     assert reports.where("report = 'stats'").first().mean_population == 110
 
