@@ -4,11 +4,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.operators import estimates, revisions, series_quality
-from statmill.operators.cleaning import clean_series, trim_values
+from statmill.operators.cleaning import trim_values
 from statmill.operators.ordering import number_in_order
 from statmill.operators.reports import OBSERVATION_COLUMNS
 from statmill.plans.inputs import ROW_INDEX, archive_rows, indexed_archive_rows, released_rows
 from statmill.sources.tables import read_table
+from statmill.storage.clean_series import DEFAULT_TABLE, CleanSeries
 from statmill.storage.observations import ObservationStore
 from statmill.storage.scratch import own_scratch
 from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
@@ -28,17 +29,17 @@ def publish_clean_series(
     data_dir: str,
     output_dir: str | None = None,
     schema: str = DEFAULT_SCHEMA,
-    table: str = "clean_series",
+    table: str = DEFAULT_TABLE,
     strict: bool = False,
 ) -> DataFrame:
     """Clean the archive once and publish it as a catalog table that reports can share.
 
+    Its rows are clustered by series, so a report on one series skips nearly all of it.
     With `strict`, an unreadable value fails the job and leaves the published table as it was.
     """
     workspace = Workspace(spark, output_dir)
     workspace.ensure_namespace(schema)
-    rows = clean_series(read_table(spark, data_dir, "series_rows"), strict)
-    return workspace.publish(rows, schema, table)
+    return CleanSeries(workspace, data_dir, table).publish(schema, strict)
 
 
 def export_sorted_series(

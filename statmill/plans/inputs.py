@@ -15,11 +15,13 @@ from statmill.operators.mirroring import with_checksums
 from statmill.operators.population import load_records
 from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import RecordedTransport
+from statmill.storage.clean_series import CleanSeries
 from statmill.storage.mirror import Mirror
 from statmill.storage.snapshots import SnapshotStore
 from statmill.storage.workspace import Workspace
 
 ROW_INDEX = "row_index"
+ENDPOINTS_TABLE = "serving_endpoints"
 
 # The end of the population url that asks for the home nation.
 HOME_URL_SUFFIX = "nation=0"
@@ -30,17 +32,30 @@ def archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     return clean_series(read_table(spark, data_dir, "series_rows"))
 
 
-def indexed_archive_rows(spark: SparkSession, data_dir: str, series_id: str = "") -> DataFrame:
+def indexed_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """`archive_rows` with each row's place in its Parquet file.
 
     As a last sort key it lets a sort spread many equal rows over tasks, and unlike a random
-    number it is the same when a task is retried. With `series_id`, only rows whose raw id contains
-    it are read: Parquet can skip row groups by that test, but not by one on the trimmed cell.
+    number it is the same when a task is retried.
     """
-    rows = read_table(spark, data_dir, "series_rows")
-    if series_id:
-        rows = rows.where(F.col("series_id").contains(series_id))
-    return clean_series(rows.withColumn(ROW_INDEX, F.col("_metadata.row_index")))
+    return clean_series(_indexed(read_table(spark, data_dir, "series_rows")))
+
+
+def rows_of_series(
+    spark: SparkSession, data_dir: str, series_id: str, output_dir: str | None = None
+) -> DataFrame:
+    """The `indexed_archive_rows` of one series, from the published table as far as that goes.
+
+    There Parquet skips other series by their minima and maxima. Raw ids are padded, so in the
+    archive it can only skip the row groups whose dictionary has no id that contains this one.
+    """
+    published, raw = None, read_table(spark, data_dir, "series_rows")
+    if output_dir:
+        published, raw = CleanSeries(Workspace(spark, output_dir), data_dir).parts()
+    rows = clean_series(_indexed(raw.where(F.col("series_id").contains(series_id))))
+    if published is not None:
+        rows = _indexed(published).unionByName(rows)
+    return rows.where(F.col("series_id") == series_id)
 
 
 def released_rows(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -100,6 +115,19 @@ def model_weights(spark: SparkSession, data_dir: str, output_dir: str | None = N
     return lookup_join(given, versions, MODEL_KEY, "left_anti").unionByName(registered)
 
 
+def serving_endpoints(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """The given endpoints, each on the version of its model that it was last moved to."""
+    given = read_table(spark, data_dir, "serving_endpoints")
+    stored = output_dir and Workspace(spark, output_dir).snapshot(ENDPOINTS_TABLE, given.schema)
+    if not stored or not stored.exists():
+        return given
+    moved = stored.read().withColumnRenamed("version", "moved_to")
+    pins = given.join(moved, ["endpoint", "model_name"], "left")
+    return pins.select("endpoint", "model_name", F.coalesce("moved_to", "version").alias("version"))
+
+
 def recorded_transport(spark: SparkSession, data_dir: str) -> RecordedTransport:
     """Answers downloads from the `file_responses` table instead of the network."""
     return RecordedTransport(read_table(spark, data_dir, "file_responses"))
@@ -108,3 +136,7 @@ def recorded_transport(spark: SparkSession, data_dir: str) -> RecordedTransport:
 def _registry(spark: SparkSession, output_dir: str | None) -> ModelRegistry | None:
     registry = ModelRegistry(Workspace(spark, output_dir)) if output_dir else None
     return registry if registry and registry.exists() else None
+
+
+def _indexed(rows: DataFrame) -> DataFrame:
+    return rows.withColumn(ROW_INDEX, F.col("_metadata.row_index"))

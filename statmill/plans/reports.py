@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from statmill.operators import reports
-from statmill.plans.inputs import ROW_INDEX, archive_rows, home_population, indexed_archive_rows
+from statmill.plans.inputs import ROW_INDEX, archive_rows, home_population, rows_of_series
 
 
 def best_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -16,10 +16,15 @@ def series_population_report(
     data_dir: str,
     series_id: str = reports.REPORT_SERIES,
     period: str = reports.REPORT_PERIOD,
+    output_dir: str | None = None,
 ) -> DataFrame:
-    """Report one series' values for one period beside the year's population, newest year first."""
-    rows = indexed_archive_rows(spark, data_dir, series_id)
-    records = home_population(spark, data_dir)
+    """Report one series' values for one period beside the year's population, newest year first.
+
+    If `publish_clean_series` has run in `output_dir`, only that series' part of its table is read,
+    and of the archive only the files that were added since.
+    """
+    rows = rows_of_series(spark, data_dir, series_id, output_dir)
+    records = home_population(spark, data_dir, output_dir)
     return reports.series_report(rows, records, series_id, period, [ROW_INDEX])
 
 
