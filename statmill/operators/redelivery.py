@@ -1,17 +1,36 @@
 """Logs that may deliver the same row many times under one id."""
 
 from collections.abc import Iterator
+from datetime import timedelta
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+ARRIVED_AT = "_arrived_at"
 
 
 def drop_redelivered(rows: DataFrame, id_column: str) -> DataFrame:
-    """One row per id, in a table or over the whole life of a stream.
+    """One row per id, in a table or over the whole life of a stream."""
+    return (_thinned(rows, id_column) if rows.isStreaming else rows).dropDuplicates([id_column])
+
+
+def drop_recent_copies(stream: DataFrame, id_column: str, horizon: timedelta) -> DataFrame:
+    """Drop the copies that arrive within `horizon` of the first, and add `ARRIVED_AT`.
+
+    An id leaves the state after twice that time at most. The watermark follows the time of arrival
+    and not any time in the rows, so no row is ever too late. Later copies pass; see `SeenIds`.
+    """
+    stamped = _thinned(stream, id_column).withColumn(ARRIVED_AT, F.current_timestamp())
+    delay = f"{-(-horizon // timedelta(milliseconds=1))} milliseconds"
+    return stamped.withWatermark(ARRIVED_AT, delay).dropDuplicatesWithinWatermark([id_column])
+
+
+def _thinned(stream: DataFrame, id_column: str) -> DataFrame:
+    """On a stream, Spark would send every copy of a row to the same task before it drops any.
 
-    On a stream, Spark would send every copy of a row to the same task before it drops any. So
-    the copies that lie close together are dropped first, where they were read.
+    So the copies that lie close together are dropped first, where they were read.
     """
 
     def first_of_each(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -19,5 +38,4 @@ def drop_redelivered(rows: DataFrame, id_column: str) -> DataFrame:
             ids = batch[id_column].to_numpy(zero_copy_only=False)
             yield batch.take(np.unique(ids, return_index=True)[1])
 
-    thinned = rows.mapInArrow(first_of_each, rows.schema) if rows.isStreaming else rows
-    return thinned.dropDuplicates([id_column])
+    return stream.mapInArrow(first_of_each, stream.schema)

@@ -1,6 +1,7 @@
 """The Spark session that the command line uses. Jobs also accept any other session."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -31,3 +32,16 @@ def build_session(
 def is_local(spark: SparkSession) -> bool:
     """Whether all tasks run in this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"
+
+
+@contextmanager
+def as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """For the block, apply the settings that the session lacks. Queries started there keep them."""
+    lacking = [key for key in settings if spark.conf.get(key, None) is None]
+    for key in lacking:
+        spark.conf.set(key, settings[key])
+    try:
+        yield
+    finally:
+        for key in lacking:
+            spark.conf.unset(key)

@@ -1,15 +1,19 @@
 """Starting the streaming queries of a job and waiting for them."""
 
-from collections.abc import Callable, Iterator, Mapping
-from contextlib import contextmanager
+from collections.abc import Callable
+from datetime import timedelta
+from functools import partial
 from types import TracebackType
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from statmill.session import is_local
+from statmill.concurrency import side_by_side
+from statmill.operators.redelivery import ARRIVED_AT, drop_recent_copies
+from statmill.session import as_defaults, is_local
 from statmill.sources.tables import stream_table
 from statmill.storage.scratch import staged
+from statmill.storage.seen import SeenIds
 from statmill.storage.tables import KeyedTable
 from statmill.storage.workspace import Workspace
 
@@ -87,6 +91,32 @@ class StreamJob:
 
         self.for_each_batch(rows, name, handle_staged)
 
+    def handle_once(
+        self,
+        rows: DataFrame,
+        name: str,
+        handler: BatchHandler,
+        id_column: str,
+        time_column: str,
+        horizon: timedelta,
+    ) -> None:
+        """Like `handle`, for a log that redelivers rows: each id is handed over in one batch only.
+
+        The state holds the ids that arrived within the `horizon`, and older ones are looked up in
+        `<name>_ids`. So the horizon trades state for lookups, and never changes the result. Keep it
+        the same for the life of an output folder.
+        """
+        if horizon <= timedelta(0):
+            raise ValueError("Ids must be remembered for some time")
+        seen = SeenIds(self.workspace, f"{name}_ids", id_column, time_column, horizon)
+
+        def handle_unseen(batch: DataFrame, batch_id: int) -> None:
+            with seen.unseen(batch, batch_id) as new:
+                handling = partial(handler, new.drop(ARRIVED_AT), batch_id)
+                side_by_side(self.spark, [handling, partial(seen.record, new, batch_id)])
+
+        self.handle(drop_recent_copies(rows, id_column, horizon), name, handle_unseen)
+
     def for_each_batch(self, rows: DataFrame, name: str, handler: BatchHandler) -> None:
         """Call `handler` with each micro-batch's new or changed rows and the batch's id.
 
@@ -97,12 +127,12 @@ class StreamJob:
     def _start(self, writer: DataStreamWriter, name: str) -> None:
         location = self.workspace.path(f"checkpoints/{name}")
         writer = writer.option("checkpointLocation", location).trigger(**self._trigger)
-        with _as_defaults(self.spark, _state_settings(self.spark)):
+        with as_defaults(self.spark, _state_settings(self.spark)):
             self._queries.append(writer.start())
 
 
 def _state_settings(spark: SparkSession) -> dict[str, str]:
-    """No late row is dropped, so the state grows with the keys and must live off the heap.
+    """No late row is dropped, so the state can be large and must live off the heap.
 
     Its partitions are fixed at the first start, when a cluster may not have all its executors yet.
     """
@@ -112,17 +142,6 @@ def _state_settings(spark: SparkSession) -> dict[str, str]:
         "spark.sql.shuffle.partitions": str(n_partitions),
         "spark.sql.streaming.stateStore.providerClass": _ROCKSDB,
         "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
+        # No result waits for a watermark, so expired state can go with the next rows that arrive.
+        "spark.sql.streaming.noDataMicroBatches.enabled": "false",
     }
-
-
-@contextmanager
-def _as_defaults(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
-    """For the block, apply the settings that the session lacks. Queries started there keep them."""
-    lacking = [key for key in settings if spark.conf.get(key, None) is None]
-    for key in lacking:
-        spark.conf.set(key, settings[key])
-    try:
-        yield
-    finally:
-        for key in lacking:
-            spark.conf.unset(key)

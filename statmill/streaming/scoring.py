@@ -1,16 +1,20 @@
 """Streams of requests to the scoring endpoints."""
 
+from datetime import timedelta
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.functions.clock import floor_to_minutes
 from statmill.models import serving
 from statmill.operators.joins import broadcast_if_small, join_on_nullable
-from statmill.operators.redelivery import drop_redelivered
-from statmill.plans.inputs import model_weights
-from statmill.sources.tables import SCHEMAS, read_table
+from statmill.plans.inputs import model_weights, serving_endpoints
+from statmill.sources.tables import SCHEMAS
 from statmill.storage.scratch import staged
-from statmill.streaming.runner import StreamJob
+from statmill.streaming.runner import BatchHandler, StreamJob
+
+# How long a request's id is kept in the state, where most redeliveries find it.
+REMEMBER_MINUTES = 60.0
 
 _PREDICTION = "request_id bigint, position int, label string, score double, version string"
 _REFUSAL = SCHEMAS["score_requests"] + ", status string"
@@ -29,11 +33,13 @@ def stream_score_requests(
     output_dir: str | None = None,
     max_files_per_batch: int | None = None,
     interval: str | None = None,
+    remember_minutes: float = REMEMBER_MINUTES,
 ) -> DataFrame:
     """Score each arriving request's texts with the version that its endpoint is pinned to.
 
     Requests that cannot be scored are set aside in `refused_requests`, with the reason. Pins and
-    weights are read anew for every micro-batch.
+    weights are read anew for every micro-batch. A request is scored once, however late it or its
+    copies come: ids stay in the state for `remember_minutes`, and older ones are looked up.
     """
     with StreamJob(spark, output_dir, max_files_per_batch, interval) as job:
         predictions = job.workspace.log("request_predictions", _PREDICTION)
@@ -44,7 +50,7 @@ def stream_score_requests(
             refused.append(routed.where(F.col("status") != "ok"), batch_id)
             predictions.append(serving.predictions(routed, weights), batch_id)
 
-        job.handle(_requests(job, data_dir), "request_predictions", score)
+        _handle_requests(job, data_dir, "request_predictions", score, remember_minutes)
     return predictions.read()
 
 
@@ -54,6 +60,7 @@ def stream_hourly_sentiment(
     output_dir: str | None = None,
     max_files_per_batch: int | None = None,
     interval: str | None = None,
+    remember_minutes: float = REMEMBER_MINUTES,
 ) -> DataFrame:
     """Keep a table of each endpoint's traffic and sentiment by the hour, as requests arrive."""
     with StreamJob(spark, output_dir, max_files_per_batch, interval) as job:
@@ -73,7 +80,7 @@ def stream_hourly_sentiment(
             )
             hours.upsert(changed, batch_id=batch_id)
 
-        job.handle(_requests(job, data_dir), "hourly_sentiment", add)
+        _handle_requests(job, data_dir, "hourly_sentiment", add, remember_minutes)
     mean_score = F.try_divide("score_sum", "n_texts")
     return hours.read().withColumn("mean_score", mean_score).drop("score_sum")
 
@@ -116,13 +123,16 @@ def _near(rows: DataFrame, spans: DataFrame, minutes: int) -> DataFrame:
     return paired.where(overlaps).drop("since", "until")
 
 
-def _requests(job: StreamJob, data_dir: str) -> DataFrame:
-    return drop_redelivered(job.read(data_dir, "score_requests"), "request_id")
+def _handle_requests(
+    job: StreamJob, data_dir: str, name: str, handler: BatchHandler, remember_minutes: float
+) -> None:
+    requests, horizon = job.read(data_dir, "score_requests"), timedelta(minutes=remember_minutes)
+    job.handle_once(requests, name, handler, "request_id", "received_at", horizon)
 
 
 def _route(
     requests: DataFrame, data_dir: str, output_dir: str | None
 ) -> tuple[DataFrame, DataFrame]:
     weights = model_weights(requests.sparkSession, data_dir, output_dir)
-    endpoints = read_table(requests.sparkSession, data_dir, "serving_endpoints")
+    endpoints = serving_endpoints(requests.sparkSession, data_dir, output_dir)
     return serving.route(requests, endpoints, weights), weights
