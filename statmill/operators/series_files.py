@@ -1,16 +1,18 @@
 """Parsing and auditing the tab-separated time-series files that a table holds as `content`.
 
 Every file is read by its own header, so files whose columns are reordered, missing or added load
-together. An ordinary file is parsed where it is read; only the lines of large ones are shuffled.
+together. An ordinary file is parsed where it is read. A large one is cut, still as bytes, into
+ranges of whole lines, which are shuffled and then decoded by many tasks.
 """
 
 from collections.abc import Iterator, Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation, Window
 from pyspark.sql import functions as F
 
 from statmill import settings
 from statmill.functions.cells import cast_double, is_unreadable
+from statmill.functions.lines import line_ranges
 
 # How the publisher names its time-series files, and each directory's current one.
 DATA_FILE_MARK = ".data."
@@ -22,6 +24,7 @@ SERIES_COLUMNS = (*REQUIRED_COLUMNS, "footnote_codes")
 _NOT_BLANK = r"(?U)\S"
 # The first line with something other than white space on it. CR and LF both end a line.
 _HEADER_LINE = r"(?U)(?<![^\r\n])[^\S\r\n]*+\S[^\r\n]*+"
+_HEADER_BYTES = 4096
 _SURROUNDING_WHITE_SPACE = r"(?U)\A\s+|(?<!\s)\s+\z"
 
 
@@ -129,8 +132,7 @@ def audit_files(split: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 def layouts(files: DataFrame) -> DataFrame:
     """One row per sequence of cleaned header names, to catch schema drift and colliding names."""
-    header = F.nullif(F.regexp_extract(_text(), _HEADER_LINE, 0), F.lit(""))
-    headers = files.groupBy(header.alias("header")).agg(F.count("*").alias("n_files"))
+    headers = files.groupBy(_header_line().alias("header")).agg(F.count("*").alias("n_files"))
     raw_names = _fields(F.col("header"))
     cleaned = headers.withColumn(
         "names", F.transform(raw_names, lambda n: F.regexp_replace(n, _SURROUNDING_WHITE_SPACE, ""))
@@ -151,33 +153,62 @@ def _is_large(files: DataFrame) -> Column:
 
 
 def _split_ordinary(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    return _header_and_lines(files.where(~_is_large(files)), keys).withColumn("n_before", F.lit(0))
+    lines = F.col("lines")
+    return files.where(~_is_large(files)).select(*keys, _lines().alias("lines")).select(
+        *keys,
+        _names(F.get(lines, 0)).alias("header"),
+        F.slice(lines, 2, F.size(lines)).alias("lines"),
+        F.lit(0).cast("bigint").alias("n_before"),
+    )
 
 
 def _split_large(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    step = settings.max_group_rows(files.sparkSession)
-    starts = F.sequence(F.lit(0), F.greatest(F.size("lines") - 1, F.lit(0)), F.lit(step))
-    return (
-        _header_and_lines(files.where(_is_large(files)), keys)
-        .withColumn("n_before", F.explode_outer(starts))
-        .withColumn("lines", F.slice("lines", F.col("n_before") + 1, step))
-        .repartition(*keys, "n_before")
+    """Each range counts its lines; only those counts and its first line meet per file."""
+    range_key, n_bytes = [*keys, "range_no"], max(settings.max_file_bytes(files.sparkSession), 1)
+    cut = F.posexplode(line_ranges(F.col("content"), n_bytes)).alias("range_no", "content")
+    ranges = files.where(_is_large(files)).select(*keys, cut).repartition(*range_key)
+    counted = ranges.withColumn("lines", _lines()).select(
+        *range_key, F.size("lines").alias("n_lines"), F.get("lines", 0).alias("first_line")
     )
-
-
-def _header_and_lines(files: DataFrame, keys: Sequence[str]) -> DataFrame:
-    all_lines = F.split(F.replace(_text(), F.lit("\r"), F.lit("\n")), "\n")
-    not_blank = F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))
-    lines = F.col("lines")
-    return files.select(*keys, not_blank.alias("lines")).select(
+    so_far = Window.partitionBy(*keys).orderBy("range_no")
+    in_file = so_far.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    placed = counted.select(
+        *range_key,
+        "n_lines",
+        (F.sum("n_lines").over(so_far) - F.col("n_lines")).alias("n_earlier"),
+        F.sum("n_lines").over(in_file).alias("n_in_file"),
+        F.first("first_line", ignorenulls=True).over(in_file).alias("header_line"),
+    )
+    n_header_lines = (F.col("n_earlier") == 0).cast("int")
+    stands_for_empty_file = (F.col("n_in_file") <= 1) & (F.col("range_no") == 0)
+    needed = placed.where((F.col("n_lines") > n_header_lines) | stands_for_empty_file)
+    return ranges.join(needed.hint("merge"), range_key).select(
         *keys,
-        F.transform(_fields(F.get(lines, 0)), lambda name: F.trim(name)).alias("header"),
-        F.slice(lines, 2, F.size(lines)).alias("lines"),
+        _names(F.col("header_line")).alias("header"),
+        F.slice(_lines(), n_header_lines + 1, F.col("n_lines")).alias("lines"),
+        F.greatest(F.col("n_earlier") - 1, F.lit(0)).alias("n_before"),
     )
 
 
-def _text() -> Column:
-    return F.make_valid_utf8(F.col("content").cast("string"))
+def _lines() -> Column:
+    all_lines = F.split(F.replace(_text(F.col("content")), F.lit("\r"), F.lit("\n")), "\n")
+    return F.filter(all_lines, lambda line: line.rlike(_NOT_BLANK))
+
+
+def _names(header_line: Column) -> Column:
+    return F.transform(_fields(header_line), lambda name: F.trim(name))
+
+
+def _header_line() -> Column:
+    """A file's first non-blank line. Only if its start holds no whole one is the rest decoded."""
+    start = _text(F.substring("content", 1, _HEADER_BYTES))
+    near = F.regexp_extract(start, _HEADER_LINE + r"(?=[\r\n])", 0)
+    anywhere = F.regexp_extract(_text(F.col("content")), _HEADER_LINE, 0)
+    return F.nullif(F.when(near != "", near).otherwise(anywhere), F.lit(""))
+
+
+def _text(content: Column) -> Column:
+    return F.make_valid_utf8(content.cast("string"))
 
 
 def _fields(line: Column) -> Column:

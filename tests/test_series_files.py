@@ -1,10 +1,15 @@
 """Loading the landed time-series files. Their damaged contents are made up."""
 
+import random
+import re
+
 import pytest
 
+from statmill import settings
+from statmill.functions.lines import line_ranges
 from statmill.plans import files, workflow
 from statmill.storage.workspace import Workspace
-from tests.support import add_rows, at, count_scans, rows_of, session_settings, sorted_rows
+from tests.support import add_rows, apply, at, count_scans, rows_of, session_settings, sorted_rows
 
 
 def land(data_dir, **contents):
@@ -68,6 +73,38 @@ def test_contents_are_scanned_once(spark, sample_dir, job):
     assert count_scans(spark, lambda: job(spark, sample_dir), "landed_files") == 1
 
 
+def ragged_files(n_files):
+    draw = random.Random(0)
+    bits = [b"\n", b"\r\n", b"\r", b"\n \n", b"\t", b"\t", b"value", b"1", b"x" * 40]
+    bits += ["é😀\u00a0".encode(), b"\xf0\x9f", b"\xff"]
+    return [b"".join(draw.choices(bits, k=draw.randrange(40))) for _ in range(n_files)]
+
+
+@pytest.mark.parametrize("n_bytes", [1, 7, 50])
+def test_ranges_make_up_the_file_and_pass_their_size_by_one_line_at_most(spark, n_bytes):
+    contents = [b"", *ragged_files(100)]
+    cut = apply(spark, lambda content: line_ranges(content, n_bytes), contents, "binary")
+    for content, ranges in zip(contents, cut):
+        assert b"".join(ranges) == content
+        assert all(part[:1] in (b"\r", b"\n") for part in ranges[1:])
+        assert not any(re.search(b"[\r\n]", part[n_bytes:]) for part in ranges)
+
+
+@pytest.mark.parametrize("job", [files.load_series_files, files.check_series_files])
+def test_cutting_files_into_ranges_changes_no_row_and_no_number(spark, data_dir, job):
+    land(data_dir, **{f"f{n}": content for n, content in enumerate(ragged_files(100))})
+    whole = sorted_rows(job(spark, data_dir))
+    with session_settings(spark, {settings.MAX_FILE_BYTES: "7"}):
+        assert sorted_rows(job(spark, data_dir)) == whole
+        assert count_scans(spark, lambda: job(spark, data_dir), "landed_files") == 2
+
+
+def test_a_header_is_found_however_late_or_long_it_is(spark, data_dir):
+    land(data_dir, late=b" \n" * 3000 + b"a\tb\n1", long=b"a" * 5000 + b"\tb\n1", bare=b"a\tb")
+    layouts = files.series_file_layouts(spark, data_dir).select("layout", "n_files")
+    assert dict(rows_of(layouts)) == {"a|b": 2, "a" * 5000 + "|b": 1}
+
+
 def test_a_long_file_is_loaded_whole(spark, data_dir):
     content = "value\n" + "".join(f"{number}\n" for number in range(1, 300_001))
     rows = files.load_series_files(spark, land(data_dir, a=content.encode()))
@@ -78,3 +115,22 @@ def test_malformed_lines_are_quarantined(spark, data_dir, output_dir):
     files.corrupt_records(spark, land(data_dir, a=b"a\tb\n1\t2\n1\t2\t\n"), output_dir)
     quarantine = Workspace(spark, output_dir).snapshot("quarantine").read()
     assert rows_of(quarantine) == [("d/", "a.data.1", 2, 3, 2, "1\t2\t")]
+
+
+def test_the_changes_between_two_editions_by_hand(spark, data_dir):
+    header = "series_id\tyear\tperiod\tvalue\n"
+    old = header + "A\t2020\tQ01\t1\nA\t2020\tQ02\t2\nA\t2020\tQ03\t3\nB\t2020\tQ01\t-\n"
+    new = "value\tperiod\tyear\tseries_id\n1.0\tQ01\t2020\t A\n2\tQ02\t2020\tA\n5\tQ02\t2020\tA\n"
+    new += "4\tQ04\t2020\tA\n\tQ01\t2020\tB\n9\tQ01\t20\tC\n"
+    land(data_dir, a=old.encode(), failed=old.encode(), older=old.encode())
+    answers = [("a", 1, 200), ("failed", 1, 500), ("older", 0, 200)]
+    responses = [
+        (number, f"d/{name}.data.1", at(minute), status, new.encode())
+        for number, (name, minute, status) in enumerate(answers)
+    ]
+    changes = files.diff_file_editions(spark, add_rows(data_dir, file_responses=responses))
+    assert sorted_rows(changes.drop("dir_url")) == [
+        ("a.data.1", "A", "2020", "Q02", "changed", 2.0, 5.0),
+        ("a.data.1", "A", "2020", "Q03", "removed", 3.0, None),
+        ("a.data.1", "A", "2020", "Q04", "added", None, 4.0),
+    ]
