@@ -22,10 +22,28 @@ def is_complete_json(body: Column) -> Column:
     Spark's JSON parsers stop after the first value. So the text is parsed as the first element
     of an array whose second, the text's own checksum, is reached only if the text is whole.
     """
-    end_mark = F.xxhash64(body).cast("string")
-    wrapped = F.concat(F.lit("["), body, F.lit(',"'), end_mark, F.lit('"]'))
-    elements = F.from_json(wrapped, "array<string>", _STRICT_JSON)
-    return F.get(elements, 1).eqNullSafe(end_mark) & body.isNotNull()
+    elements = F.from_json(_marked(body), "array<string>", _STRICT_JSON)
+    return F.get(elements, 1).eqNullSafe(_end_mark(body)) & body.isNotNull()
+
+
+def parse_marked(body: Column) -> Column:
+    """A text with its checksum, as in `is_complete_json`, parsed into one variant for many uses."""
+    return F.try_parse_json(_marked(body))
+
+
+def is_whole(marked: Column, body: Column) -> Column:
+    """`is_complete_json`, read off the body's `parse_marked`."""
+    return F.try_variant_get(marked, "$[1]", "string").eqNullSafe(_end_mark(body))
+
+
+def records_of(marked: Column) -> Column:
+    """The elements of the `data` array in a `parse_marked` envelope; null without one."""
+    return F.try_variant_get(marked, "$[0].data", "array<variant>")
+
+
+def object_or_null(value: Column) -> Column:
+    """A variant itself if it is a JSON object, the only kind that casts to a struct."""
+    return F.when(F.try_variant_get(value, "$", "struct<any: variant>").isNotNull(), value)
 
 
 def is_good_answer(status: Column, body: Column) -> Column:
@@ -65,3 +83,11 @@ def data_records(body: Column, fields: str) -> Column:
     at_once = F.from_json(body, f"data array<struct<{fields}>>", _STRICT_JSON)["data"]
     one_by_one = F.transform(data_objects(body), lambda text: F.from_json(text, fields))
     return F.coalesce(at_once, one_by_one)
+
+
+def _end_mark(body: Column) -> Column:
+    return F.xxhash64(body).cast("string")
+
+
+def _marked(body: Column) -> Column:
+    return F.concat(F.lit("["), body, F.lit(',"'), _end_mark(body), F.lit('"]'))

@@ -42,13 +42,16 @@ def check_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFram
     return cleaning.check_load(rows, REQUIRED_COLUMNS)
 
 
-def load_json_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
+def load_json_records(
+    spark: SparkSession, path: str, multi_line: bool = False, fields: str | None = None
+) -> DataFrame:
     """Flatten JSON envelopes into their records, with whatever fields those turn out to have.
 
     `Year` and `Population` become whole numbers. Pretty-printed files need `multi_line`. Broken
-    documents and stray elements are logged, and spoil nothing else.
+    documents and stray elements are logged, and spoil nothing else. `fields`, such as
+    "Year int, Population bigint, Nation string", declares the records' schema instead.
     """
-    return typed_records(scan_json_records(spark, path, multi_line))
+    return typed_records(scan_json_records(spark, path, multi_line, fields))
 
 
 def report_from_files(

@@ -1,23 +1,32 @@
-"""Delimited files, JSON files and plain folders."""
+"""Delimited files and JSON files."""
 
-from collections.abc import Iterator, Sequence
+import re
 
-import pyarrow as pa
-from pyarrow import fs
 from py4j.protocol import Py4JJavaError
 from pyspark.errors import AnalysisException
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StringType, StructField, StructType
+from pyspark.sql.types import (
+    ArrayType,
+    DataType,
+    DecimalType,
+    DoubleType,
+    NullType,
+    StringType,
+    StructField,
+    StructType,
+    VariantType,
+)
 
 from statmill.errors import LoadError
-from statmill.functions.responses import data_objects, is_complete_json, one_line_json
+from statmill.functions.responses import is_whole, object_or_null, parse_marked, records_of
 from statmill.notices import Tally
 from statmill.operators.cleaning import CORRUPT_RECORD
-from statmill.sources.tables import SCHEMAS
-from statmill.storage.scratch import materialize, new_step_path
+from statmill.session import as_defaults
+from statmill.storage.scratch import materialize
 
-_ENTRIES = "dir_url string, name string, landed_at timestamp_ntz"
+# Of a key that an object repeats, the last value counts, as in most JSON libraries.
+_LAST_KEY_WINS = {"spark.sql.variant.allowDuplicateKeys": "true"}
 
 
 def scan_delimited(spark: SparkSession, path: str, sep: str = "\t") -> DataFrame:
@@ -62,83 +71,68 @@ def scan_json(
     return documents
 
 
-def scan_json_records(spark: SparkSession, path: str, multi_line: bool = False) -> DataFrame:
-    """The records in the `data` arrays of JSON envelopes, under an inferred schema.
+def scan_json_records(
+    spark: SparkSession, path: str, multi_line: bool = False, schema: StructType | str | None = None
+) -> DataFrame:
+    """The records in the `data` arrays of JSON envelopes, under a given or an inferred schema.
 
-    Broken documents and envelopes without such an array are counted and logged. An element that is
-    not an object is logged too, and gives a row of nulls. The records are stored one to a line
-    first, so that neither can spoil the schema of the rest.
+    One job reads the files, parses each document once, stores the records as variants and infers
+    their schema on the way. Broken documents and envelopes without such an array are counted and
+    logged. An element that is not an object is logged too, and gives a row of nulls. Under a given
+    `schema`, a value that cannot be cast is null, and files without records give an empty table.
     """
     try:
         lines = spark.read.text(path, wholetext=multi_line).toDF("document")
     except AnalysisException as error:
         raise LoadError(f"Cannot load JSON from {path}") from error
-    document, records = F.col("document"), F.col("records")
-    is_whole = F.col("is_whole")
-    parsed = lines.where(document.rlike(r"\S")).withColumn("is_whole", is_complete_json(document))
-    parsed = parsed.withColumns(
-        {"records": F.when(is_whole, data_objects(document)), "start": F.left(document, F.lit(80))}
-    )
-    flaws = Tally(
-        {
-            "Broken JSON documents": (~is_whole, ["start"]),
-            "JSON documents without a data array": (is_whole & records.isNull(), ["start"]),
-            "JSON documents with elements that are not records": (
-                F.exists(records, F.isnull), ["start"]
-            ),
-        }
-    )
-    folder = new_step_path(spark)
-    exploded = flaws.watch(parsed).select(F.explode(records).alias("record"))
-    exploded.select(one_line_json(F.coalesce("record", F.lit("{}")))).write.text(folder)
+    whole, records = F.col("is_whole"), F.col("records")
+    conditions = {
+        "Broken JSON documents": ~whole,
+        "JSON documents without a data array": whole & records.isNull(),
+        "JSON documents with elements that are not records": F.exists(records, F.isnull),
+    }
+    flaws = Tally({what: (condition, ["start"]) for what, condition in conditions.items()})
+    shape = Observation()
+    with as_defaults(spark, _LAST_KEY_WINS):
+        found = flaws.watch(_envelopes(lines)).select(F.explode(records).alias("record"))
+        if schema is None:
+            found = found.observe(shape, F.schema_of_variant_agg("record").alias("shape"))
+        stored = materialize(found)
     flaws.log()
-    found = scan_json(spark, folder)
-    if not found.columns:
-        raise LoadError(f"{path} holds no records; pretty-printed files need multi_line")
-    return found
-
+    if schema is None:
+        schema = _record_type(shape.get.get("shape") or "VOID")
+        if not isinstance(schema, StructType):
+            raise LoadError(f"{path} holds no records; pretty-printed files need multi_line")
+    record_type = StructType.fromDDL(schema) if isinstance(schema, str) else schema
+    typed = stored.select(F.col("record").try_cast(record_type.toNullable()).alias("record"))
+    return typed.select("record.*")
+
+
+def _envelopes(lines: DataFrame) -> DataFrame:
+    """Per document that is not blank: whether it `is_whole`, its `records` and its `start`."""
+    document, marked = F.col("document"), F.col("marked")
+    parsed = lines.where(document.rlike(r"\S")).withColumn("marked", parse_marked(document))
+    return parsed.withColumn("is_whole", is_whole(marked, document)).select(
+        "is_whole",
+        F.when(F.col("is_whole"), F.transform(records_of(marked), object_or_null)).alias("records"),
+        F.left(document, F.lit(80)).alias("start"),
+    )
 
-def scan_folders(spark: SparkSession, folders: Sequence[str]) -> DataFrame:
-    """The files directly inside plain folders, in the shape of `landed_files`.
 
-    Folders are absolute paths or URIs, and a missing one counts as empty. Unlike Spark's
-    `binaryFile` source this includes empty files and names that start with '_' or '.'. Tasks list
-    the folders and read the files.
-    """
-    dir_urls = [str(folder).rstrip("/") + "/" for folder in folders]
-    parallelism = spark.sparkContext.defaultParallelism
-    return (
-        spark.range(1)
-        .select(F.explode(F.lit(dir_urls).cast("array<string>")).alias("dir_url"))
-        .repartition(max(1, min(len(dir_urls), parallelism)), "dir_url")
-        .mapInArrow(_list_entries, _ENTRIES)
-        .repartition(parallelism, "dir_url", "name")
-        .mapInArrow(_read_entries, SCHEMAS["landed_files"])
-    )
+def _record_type(shape: str) -> DataType:
+    """A variant's schema as the types that Spark's JSON reader would infer."""
 
+    def plain(kind: DataType) -> DataType:
+        if isinstance(kind, StructType):
+            return StructType([StructField(field.name, plain(field.dataType)) for field in kind])
+        if isinstance(kind, ArrayType):
+            return ArrayType(plain(kind.elementType))
+        if isinstance(kind, DecimalType):
+            is_huge_integer = kind.scale == 0 and kind.precision > 20
+            return kind if is_huge_integer else DoubleType()
+        return StringType() if isinstance(kind, (VariantType, NullType)) else kind
 
-def _list_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        for dir_url in batch["dir_url"].to_pylist():
-            system, path = fs.FileSystem.from_uri(dir_url)
-            entries = system.get_file_info(fs.FileSelector(path, allow_not_found=True))
-            files = [entry for entry in entries if entry.is_file]
-            yield pa.record_batch(
-                {
-                    "dir_url": pa.array([dir_url] * len(files), pa.string()),
-                    "name": pa.array([file.base_name for file in files], pa.string()),
-                    "landed_at": pa.array([f.mtime_ns // 1000 for f in files], pa.timestamp("us")),
-                }
-            )
-
-
-def _read_entries(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    opened = {}
-    for batch in batches:
-        for index, entry in enumerate(batch.select(["dir_url", "name"]).to_pylist()):
-            if entry["dir_url"] not in opened:
-                opened[entry["dir_url"]] = fs.FileSystem.from_uri(entry["dir_url"])
-            system, path = opened[entry["dir_url"]]
-            with system.open_input_stream(f"{path.rstrip('/')}/{entry['name']}", None) as stream:
-                content = pa.array([stream.read()], pa.binary())
-            yield batch.slice(index, 1).append_column("content", content)
+    # An object without fields cannot be stored as a struct, so it is kept as its JSON text.
+    words = {"OBJECT<>": "STRING", "OBJECT<": "STRUCT<"}
+    ddl = re.sub(r"`[^`]*`|OBJECT<>?", lambda match: words.get(match[0], match[0]), shape)
+    return plain(DataType.fromDDL(ddl))

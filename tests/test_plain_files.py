@@ -9,7 +9,7 @@ from statmill.operators.cleaning import corrupt_rows, trim_values
 from statmill.operators.reports import best_year, range_stats
 from statmill.plans import plain_files
 from statmill.plans.mirror import list_landed_files
-from statmill.sources.files import scan_json
+from statmill.sources.files import scan_json, scan_json_records
 from tests.support import frame, rows_of, sorted_rows
 
 HEADER = "series_id   \tyear\tperiod\t     value\tnote"
@@ -122,6 +122,42 @@ def test_broken_json_is_counted_and_a_stray_element_spoils_only_itself(spark, wr
     assert "elements that are not records: 1" in caplog.text
 
 
+def test_records_get_the_schema_and_values_that_sparks_own_reader_gives(spark, write):
+    records = [
+        {"Nation ID": "N1", "n": 1, "x": 1, "mixed": 1, "OBJECT<a.`b": {"in": [1, 2]}, "none": None},
+        {"n": 2**40, "x": 2.5, "mixed": "two", "flag": True, "list": [], "huge": 10**25},
+        {"x": 1e-300, "mixed": {"a": [None]}},
+    ]
+    found = scan_json_records(spark, write(json.dumps({"data": records})))
+    lines = (json.dumps(record, separators=",:") for record in records)
+    expected = spark.read.json(write(*lines, name="records.json"))
+    assert found.dtypes == expected.dtypes and found.collect() == expected.collect()
+
+
+def test_declared_fields_are_cast_and_all_others_left_out(spark, write):
+    body = '{"data": [{"Year": "2013", "Population": 1, "Population": 110.7, "more": {}}, '
+    path = write(body + '{"Year": "n/a", "Population": [1]}, null]}')
+    records = plain_files.load_json_records(spark, path, fields="Year int, Population bigint")
+    assert rows_of(records) == [(2013, 110), (None, None), (None, None)]
+    assert rows_of(plain_files.load_json_records(spark, path))[0] == (110, 2013, "{}")
+    assert rows_of(scan_json_records(spark, write('{"data": []}'), schema="Year int")) == []
+
+
+def test_records_are_parsed_stored_and_typed_by_one_job(spark, write):
+    path, context = write(json.dumps(ENVELOPE), json.dumps(ENVELOPE) + " x"), spark.sparkContext
+    context.setJobGroup(path, "counted")
+    try:
+        records = scan_json_records(spark, path)
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    context._jsc.sc().listenerBus().waitUntilEmpty()
+    assert len(context.statusTracker().getJobIdsForGroup(path)) == 1
+    last = spark._jsparkSession.sharedState().statusStore().executionsList().last()
+    assert last.physicalPlanDescription().count("parseJson") == 1
+    assert spark.read.parquet(*records.inputFiles()).dtypes == [("record", "variant")]
+    assert records.count() == len(FIGURES)
+
+
 def test_a_declared_schema_reads_an_empty_array(spark, write):
     envelopes = scan_json(spark, write('{"data": []}'), "data array<struct<Year: int>>")
     assert rows_of(envelopes) == [([],)]
