@@ -7,13 +7,21 @@ from statmill.errors import ModelError
 from statmill.models import evaluation, monitoring, serving, training
 from statmill.models.classifiers import Classifier, WeightsClassifier, score_text
 from statmill.models.predictions import PredictionStore
+from statmill.models.promotion import decide_promotions
 from statmill.models.registry import latest_versions
 from statmill.models.transformer import EXPORT_FILES, transformer_classifier
 from statmill.models.weights import DEFAULT_MODEL, DEFAULT_VERSION, greatest_version, weights_of
-from statmill.notices import log
-from statmill.plans.inputs import model_versions, model_weights, open_registry
+from statmill.notices import log, notify
+from statmill.plans.inputs import (
+    ENDPOINTS_TABLE,
+    model_versions,
+    model_weights,
+    open_registry,
+    serving_endpoints,
+)
 from statmill.sources.tables import read_table
 from statmill.storage.filesystem import Folder
+from statmill.storage.scratch import own_scratch
 from statmill.storage.workspace import Workspace
 
 
@@ -79,7 +87,7 @@ def rescore_predictions(
 def answer_requests(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """Answer a log of scoring requests in bulk, and store the responses as JSON lines."""
     weights = model_weights(spark, data_dir, output_dir)
-    endpoints = read_table(spark, data_dir, "serving_endpoints")
+    endpoints = serving_endpoints(spark, data_dir, output_dir)
     routed = serving.route(_requests(spark, data_dir), endpoints, weights)
     responses = serving.responses(routed, weights)
     folder = Workspace(spark, output_dir).snapshot("responses").export(responses, "json")
@@ -90,7 +98,7 @@ def latest_model_version(
     spark: SparkSession, data_dir: str, output_dir: str | None = None
 ) -> DataFrame:
     """Find the latest version of every model that is registered or served."""
-    endpoints = read_table(spark, data_dir, "serving_endpoints")
+    endpoints = serving_endpoints(spark, data_dir, output_dir)
     return latest_versions(endpoints, model_versions(spark, data_dir, output_dir))
 
 
@@ -99,12 +107,36 @@ def endpoint_version_lag(
 ) -> DataFrame:
     """Show which endpoints serve an old version, and how many requests they took since."""
     return monitoring.version_lag(
-        read_table(spark, data_dir, "serving_endpoints"),
+        serving_endpoints(spark, data_dir, output_dir),
         model_versions(spark, data_dir, output_dir),
         _requests(spark, data_dir),
     )
 
 
+def promote_model_versions(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None
+) -> DataFrame:
+    """Move each endpoint to its model's latest version, unless that does worse on labelled texts.
+
+    The new pins are stored in `serving_endpoints`, where scoring jobs with the same `output_dir`
+    find them. Endpoints that are held back or have no version to serve are logged.
+    """
+    workspace = Workspace(spark, output_dir)
+    with own_scratch(spark):
+        decisions = decide_promotions(
+            serving_endpoints(spark, data_dir, output_dir),
+            model_versions(spark, data_dir, output_dir),
+            model_weights(spark, data_dir, output_dir),
+            _texts(spark, data_dir),
+        )
+        decisions = workspace.snapshot("promotions").replace(decisions)
+    pins = decisions.select("endpoint", "model_name", F.col("new_version").alias("version"))
+    workspace.snapshot(ENDPOINTS_TABLE).replace(pins)
+    stuck = decisions.where(F.col("action").isin("held", "not_ready")).select("endpoint", "action")
+    notify(stuck, "Endpoints that are held or not ready")
+    return decisions.drop("model_name")
+
+
 def compare_model_versions(
     spark: SparkSession,
     data_dir: str,
