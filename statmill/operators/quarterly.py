@@ -21,6 +21,9 @@ from statmill.functions.cells import (
 
 # A trend's intercept is its value at the start of this year.
 _TREND_ORIGIN = 2000
+# The weights of a centred moving average over one year, by distance in quarters.
+_MOVING_AVERAGE = {-2: 1 / 8, -1: 1 / 4, 0: 1 / 4, 1: 1 / 4, 2: 1 / 8}
+_ROUNDING_NOISE = 1e-9
 
 
 def years_wide(rows: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
@@ -143,6 +146,35 @@ def fit_trends(rows: DataFrame) -> DataFrame:
     )
 
 
+def seasonally_adjust(rows: DataFrame) -> DataFrame:
+    """Split each observation into `trend` and `seasonal`, by classical additive decomposition.
+
+    The trend needs the two quarters on either side. A quarter's season is its mean distance from
+    the trend, less the mean of all four such distances, and `adjusted` is the value without it.
+    Both are null unless the series has a trend in each of the four quarters.
+    """
+    series = Window.partitionBy("series_id")
+    in_time, value = series.orderBy("tick"), F.col("value")
+    has_all_five = F.lead("tick", 2).over(in_time) - F.lag("tick", 2).over(in_time) == 4
+    average = sum(F.lead(value, step).over(in_time) * w for step, w in _MOVING_AVERAGE.items())
+    effects = [
+        F.avg(F.when(F.col("quarter") == number, value - F.col("trend"))).over(series)
+        for number in range(1, len(QUARTERS) + 1)
+    ]
+    seasonal = F.element_at(F.array(*effects), F.col("quarter")) - sum(effects) / len(effects)
+    split = (
+        _timeline(rows)
+        .withColumn("trend", F.when(has_all_five, average))
+        .withColumn("seasonal", seasonal)
+        .withColumn("adjusted", value - F.col("seasonal"))
+    )
+    parts = (
+        F.when(F.abs(name) <= _ROUNDING_NOISE, 0.0).otherwise(F.col(name)).alias(name)
+        for name in ("trend", "seasonal", "adjusted")
+    )
+    return split.select("series_id", "year", "quarter", "value", *parts)
+
+
 def _sum_of_quarters() -> Column:
     first, *others = quarter_values()
     return sum(others, first)

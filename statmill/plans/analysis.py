@@ -31,6 +31,11 @@ def fit_series_trends(spark: SparkSession, data_dir: str) -> DataFrame:
     return quarterly.fit_trends(archive_rows(spark, data_dir))
 
 
+def seasonally_adjust_series(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Take the season out of every series, so that neighbouring quarters can be compared."""
+    return quarterly.seasonally_adjust(archive_rows(spark, data_dir))
+
+
 def clipped_series_stats(spark: SparkSession, data_dir: str, deviations: float = 3.0) -> DataFrame:
     """Compute each series' mean and sample deviation without its outliers."""
     return clipping.clipped_stats(archive_rows(spark, data_dir), deviations)

@@ -13,6 +13,7 @@ from statmill.definitions import with_views
 from statmill.operators.clipping import clipped_stats
 from statmill.operators.clustering import cluster_series
 from statmill.operators.forecasting import forecast
+from statmill.operators.quarterly import seasonally_adjust
 from statmill.plans import analysis
 from tests.support import assert_same_rows, frame, rows_of, run_sql
 
@@ -143,3 +144,15 @@ def test_clustering_copes_with_fewer_shapes_than_clusters(spark, n_rising):
     rows += quarters("short", 2014, [1.0]) + quarters("short", 2015, [2.0])
     found = cluster_series(frame(spark, rows, CLEAN), 2014, 2023, 5).drop("cluster")
     assert_same_rows(found, [(f"S{n}", 0.0) for n in range(n_rising)])
+
+
+def test_a_line_with_a_fixed_season_is_taken_apart_exactly(spark):
+    season, ticks = [3.0, -1.0, 0.0, -2.0], [*range(9), *range(10, 14)]
+    rows = [("A", str(2020 + t // 4), f"Q0{t % 4 + 1}", 2.0 * t + season[t % 4]) for t in ticks]
+    rows += [("A", "2020", "Q01", -50.0), ("A", "2020", "Q05", 9.0), ("short", "2020", "Q01", 1.0)]
+    expected = [
+        ("A", 2020 + t // 4, t % 4 + 1, row[3], 2.0 * t if 2 <= t <= 6 else None, season[t % 4], 2.0 * t)
+        for t, row in zip(ticks, rows)
+    ]
+    expected.append(("short", 2020, 1, 1.0, None, None, None))
+    assert_same_rows(seasonally_adjust(frame(spark, rows, CLEAN)), expected)
