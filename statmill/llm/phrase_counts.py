@@ -4,7 +4,7 @@ The texts are split into words only once, into blocks of word numbers that later
 Each block counts its own phrases, so even the commonest sends one row per task to the shuffle.
 """
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from itertools import repeat
 from typing import NamedTuple
 
@@ -15,19 +15,22 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statmill.llm.corpus import document_text, use_small_batches
+from statmill.llm.corpus import BATCH_BYTES, document_text, use_small_batches
 from statmill.llm.memory import on_one_heap
-from statmill.llm.words import scramble, split_words
+from statmill.llm.words import scramble, split_words, text_blocks
 
 UNKNOWN_LANGUAGE = "und"
 
 # The characters that no phrase crosses. They are all replaced by the first, which no word holds.
 _STOPS = r"[.,;:!?\x0A-\x0D]+"
 _STOP = "."
-_BLOCK_BYTES = 12 * 1024 * 1024
+# A little over one of Spark's batches, which pass their limit by a row.
+_BLOCK_BYTES = BATCH_BYTES * 5 // 4
+_BATCH_ROWS = 20_000
 _BLOCKS = "lang string, vocabulary string, codes binary"
 _COUNTS = "lang string, phrase string, a bigint"
 _CODE = np.dtype("<u4")
+_CODE_BITS = 32
 _SPARK_HASH_SEED = 42
 _SIEVE_BITS = 23
 
@@ -45,10 +48,9 @@ def encode_blocks(documents: DataFrame) -> DataFrame:
 
     @on_one_heap
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for texts in _gathered(batches):
+        for texts in text_blocks(batches, _BLOCK_BYTES):
             for lang in texts["lang"].unique():
-                own = texts["text"].filter(pc.equal(texts["lang"], lang)).combine_chunks()
-                yield _encoded(lang.as_py(), own)
+                yield _encoded(lang.as_py(), texts["text"].filter(pc.equal(texts["lang"], lang)))
 
     use_small_batches(documents.sparkSession)
     lang = F.coalesce(F.col("lang").cast("string"), F.lit(UNKNOWN_LANGUAGE))
@@ -136,34 +138,27 @@ def _summed(
         for batch in batches:
             for row in range(batch.num_rows):
                 for table in count(_decoded(batch.slice(row, 1))):
-                    yield from table.to_batches(100_000)
+                    yield from table.to_batches(_BATCH_ROWS)
 
     counts = blocks.mapInArrow(count_each, schema)
     return counts.groupBy(*counts.drop("a").columns).agg(F.sum("a").alias("a"))
 
 
 def _counted(block: _Block, starts: np.ndarray, width: int) -> pa.Table:
-    runs = pa.table({str(place): block.codes[starts + place] for place in range(width)})
-    counts = runs.group_by(runs.column_names, use_threads=False).aggregate([([], "count_all")])
-    words = (block.vocabulary.take(counts[name]) for name in runs.column_names)
-    return pa.table(
-        {
-            "lang": pa.repeat(block.lang, len(counts)),
-            "phrase": pc.binary_join_element_wise(*words, " "),
-            "a": counts["count_all"],
-        }
-    )
-
-
-def _gathered(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.Table]:
-    held = []
-    for batch in batches:
-        held.append(batch)
-        if sum(batch.nbytes for batch in held) >= _BLOCK_BYTES:
-            yield pa.Table.from_batches(held)
-            held = []
-    if held:
-        yield pa.Table.from_batches(held)
+    """Runs are numbered anew with each further word, so their keys stay exact within 64 bits."""
+    keys, distinct = block.codes[starts].astype(np.int64), []
+    for place in range(1, width):
+        if place > 1:
+            beginnings, keys = np.unique(keys, return_inverse=True)
+            distinct.append(beginnings)
+        keys = keys << _CODE_BITS | block.codes[starts + place]
+    keys, counts = np.unique(keys, return_counts=True)
+    words = []
+    for _ in range(width):
+        words.insert(0, block.vocabulary.take(keys.astype(_CODE)))
+        keys = distinct.pop()[keys >> _CODE_BITS] if distinct else keys >> _CODE_BITS
+    phrases = pc.binary_join_element_wise(*words, " ")
+    return pa.table({"lang": pa.repeat(block.lang, len(counts)), "phrase": phrases, "a": counts})
 
 
 def _encoded(lang: str, texts: pa.Array) -> pa.RecordBatch:
