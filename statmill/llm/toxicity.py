@@ -3,6 +3,9 @@
 It is a sparse logistic regression on words and word stems. Labelled sentences that name a group
 are rewritten to name another group, or none, and every change in score that this causes is
 penalised (counterfactual logit pairing, Garg et al. 2019).
+
+Few features end up with a weight, so the fit works on a growing set of them. After each fit Spark
+computes the gradient of all others and admits those that would gain a weight, until none is left.
 """
 
 import re
@@ -29,7 +32,8 @@ from statmill.llm.words import (
     split_terms,
     text_blocks,
 )
-from statmill.storage.scratch import scratch_steps
+from statmill.notices import log
+from statmill.storage.scratch import Store, scratch_steps
 
 # Words that name groups of people, in English, German, French and Spanish.
 IDENTITY_TERMS = tuple(
@@ -47,7 +51,8 @@ _NO_GROUP = "people"
 _STEM_LETTERS = 5
 # Counts are divided by the root of the text's length plus this, lest one word swamp a short text.
 _SMOOTHING_TERMS = 100
-_LASSO, _RIDGE, _STEPS = 0.5, 0.1, 800
+_LASSO, _RIDGE = 0.5, 0.1
+_MAX_STEPS, _FLAT_GRADIENT = 20_000, 1e-2
 _ORIGINAL = 0
 
 
@@ -82,7 +87,8 @@ def train_toxicity_model(
     labels: DataFrame,
     *,
     max_examples: int = 20_000,
-    max_features: int = 2048,
+    max_values: int = 2_000_000,
+    features_per_round: int = 2048,
     counterfactual_weight: float = 1.0,
     identity_terms: Sequence[str] = IDENTITY_TERMS,
 ) -> ToxicityModel:
@@ -90,8 +96,11 @@ def train_toxicity_model(
 
     `labels` has doc_id and toxic (0 or 1). Null labels, null ids and labels without a document are
     ignored, and a document labelled both ways is toxic. Of rows with one id, the greatest text
-    counts. Without any label every score is just below 0.5. Spark counts the features and picks
-    the `max_features` that speak most for toxicity; only their values are collected for the fit.
+    counts. Without any label every score is just below 0.5.
+
+    Every feature that is commoner in toxic examples can get a weight; `features_per_round` only says
+    how many join the fit at once. Of those, at most `max_values` values of 24 bytes are collected.
+    If they have more, the sample of documents is halved and the fit begins again.
     """
     verdicts = labels.select(
         document_id().alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic")
@@ -100,21 +109,24 @@ def train_toxicity_model(
     verdicts = verdicts.dropna().groupBy("doc_id").agg(F.max("toxic").alias("toxic"))
     with scratch_steps(documents.sparkSession) as store:
         labelled = store(verdicts.join(present, "doc_id"))
-        sample = store(first_by_hash(labelled, F.xxhash64("doc_id"), max_examples))
-        texts = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
-        examples = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
-        entries = store(_featurised(examples, identity_terms)).select(
-            "doc_id", "toxic", "variant", F.inline(F.arrays_zip("feature", "value"))
-        )
-        chosen = store(
-            _telling_features(entries.where(F.col("variant") == _ORIGINAL), max_features)
-        )
-        table = entries.join(F.broadcast(chosen), "feature").drop("toxic").toArrow()
-        return _fit(sample.toArrow(), table, chosen.toArrow(), counterfactual_weight)
+        while True:
+            sample = store(first_by_hash(labelled, F.xxhash64("doc_id"), max_examples))
+            texts = ids_and_texts(documents).join(F.broadcast(sample), "doc_id")
+            examples = texts.groupBy("doc_id", "toxic").agg(F.max("text").alias("text"))
+            described = store(_featurised(examples, identity_terms))
+            model = _fit(described, store, counterfactual_weight, features_per_round, max_values)
+            if model:
+                return model
+            max_examples = sample.count() // 2
+            log.warning("Too many feature values, so only %d examples are used", max_examples)
 
 
 def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
-    """One row per input row: doc_id and `score`, which depends on nothing but the text."""
+    """One row per input row: doc_id and `score`, which depends on nothing but the text.
+
+    Null and empty texts get the baseline, repeated rows repeat, other columns are ignored, and an
+    empty table gives no rows. A very long text is scored whole, in time and memory linear in it.
+    """
     use_small_batches(documents.sparkSession)
     return documents.select(
         document_id().alias("doc_id"), model.score(document_text()).alias("score")
@@ -122,7 +134,11 @@ def score_toxicity(documents: DataFrame, model: ToxicityModel) -> DataFrame:
 
 
 def drop_toxic(documents: DataFrame, model: ToxicityModel, threshold: float = 0.5) -> DataFrame:
-    """The rows that score below `threshold`, with all their columns."""
+    """The rows whose `score_toxicity` is below `threshold`, with all their columns.
+
+    A score equal to the threshold goes. Repeated rows share one fate, as do null and empty texts,
+    and an empty table stays empty.
+    """
     use_small_batches(documents.sparkSession)
     return documents.where(model.score(document_text()) < threshold)
 
@@ -195,34 +211,74 @@ def _features(
     return rows, hashes[codes], (1 + np.log(counts)) * scale[rows]
 
 
-def _telling_features(entries: DataFrame, max_features: int) -> DataFrame:
-    """The features that toxic examples hold most surprisingly often, with their log odds ratios."""
+def _fit(
+    described: DataFrame, store: Store, pair_weight: float, per_round: int, max_values: int
+) -> ToxicityModel | None:
+    """Fit and admit features in turns. None if that would collect more than `max_values`."""
+    is_paired = (F.max("variant") > _ORIGINAL).alias("is_paired")
+    examples = described.groupBy("doc_id", "toxic").agg(is_paired).toArrow().sort_by("doc_id")
+    entries = described.select("doc_id", "toxic", "variant", _values())
+    waiting = store(_eligible_features(entries.where(F.col("variant") == _ORIGINAL)))
+    due, chosen, collected = waiting.orderBy(F.desc("surprise"), "feature"), [], []
+    model = ToxicityModel(np.empty(0, np.int64), np.empty(0), _prior_logit(examples))
+    while True:
+        admitted = store(due.limit(per_round).select("feature", "ratio"))
+        chosen.append(admitted.toArrow())
+        if not chosen[-1].num_rows:
+            return model
+        names = F.broadcast(admitted.select("feature"))
+        values = store(entries.drop("toxic").join(names, "feature", "left_semi"))
+        if values.count() + sum(map(len, collected)) > max_values:
+            return None
+        collected.append(values.toArrow())
+        tables = map(pa.concat_tables, (collected, chosen))
+        model, slopes = _descend(examples, *tables, pair_weight, model)
+
+        sloped = F.broadcast(described.sparkSession.createDataFrame(slopes))
+        pulled = described.join(sloped, ["doc_id", "variant"]).select("slope", _values())
+        pulls = pulled.groupBy("feature").agg(F.sum(-F.col("slope") * F.col("value")).alias("pull"))
+        waiting, gain = waiting.join(names, "feature", "left_anti"), F.col("pull") * F.col("ratio")
+        due = waiting.join(pulls, "feature").where(gain > _LASSO + _FLAT_GRADIENT)
+        due = due.orderBy(gain.desc(), "feature")
+
+
+def _values() -> Column:
+    return F.inline(F.arrays_zip("feature", "value"))
+
+
+def _eligible_features(entries: DataFrame) -> DataFrame:
+    """The features that toxic examples hold more often, how surprisingly, and their log odds ratio."""
     n_toxic, n_all = entries.agg(F.count_if("toxic"), F.count("*")).first()
     share = (n_toxic + 1) / (n_all + 2)
     toxic, total = F.count_if("toxic"), F.count("*")
     surprise = (toxic - share * total) / F.sqrt(total + 1)
     ratio = F.log((toxic + share) / (total - toxic + 1 - share) * ((1 - share) / share))
     counted = entries.groupBy("feature").agg(surprise.alias("surprise"), ratio.alias("ratio"))
-    ranked = counted.where("surprise > 0").orderBy(F.desc("surprise"), "feature")
-    return ranked.limit(max_features).select("feature", "ratio")
+    return counted.where("surprise > 0")
 
 
-def _fit(
-    sample: pa.Table, entries: pa.Table, chosen: pa.Table, counterfactual_weight: float
-) -> ToxicityModel:
-    """Minimise log loss plus the squared score changes, by accelerated projected gradient."""
-    sample, chosen = sample.sort_by("doc_id"), chosen.sort_by("feature")
+def _prior_logit(examples: pa.Table) -> float:
+    n_toxic = examples["toxic"].to_numpy().sum()
+    return float(np.log((n_toxic + 1) / (len(examples) - n_toxic + 2)))
+
+
+def _descend(
+    examples: pa.Table, entries: pa.Table, chosen: pa.Table, pair_weight: float, start: ToxicityModel
+) -> tuple[ToxicityModel, pa.Table]:
+    """Minimise log loss plus the squared score changes, by accelerated projected gradient.
+
+    Returns the model, and the loss's `slope` in the logit of each variant of each example.
+    """
+    chosen, ids = chosen.sort_by("feature"), examples["doc_id"].to_numpy()
     entries = entries.sort_by([(name, "ascending") for name in ("doc_id", "variant", "feature")])
-    labels, features = sample["toxic"].to_numpy().astype(float), chosen["feature"].to_numpy()
+    labels, features = examples["toxic"].to_numpy().astype(float), chosen["feature"].to_numpy()
     ratios, n = chosen["ratio"].to_numpy(), len(labels)
     columns = np.searchsorted(features, entries["feature"].to_numpy())
     # Row `variant * n + i` of the matrix is that variant of example i.
-    rows = np.searchsorted(sample["doc_id"].to_numpy(), entries["doc_id"].to_numpy())
+    rows = np.searchsorted(ids, entries["doc_id"].to_numpy())
     rows += entries["variant"].to_numpy().astype(np.int64) * n
     values = entries["value"].to_numpy() * ratios[columns]
-    is_paired = np.zeros(3 * n, bool)
-    is_paired[rows[rows >= n]] = True
-    pairing = counterfactual_weight * is_paired.reshape(3, n)[1:].any(axis=0)
+    pairing = pair_weight * examples["is_paired"].to_numpy()
 
     def by_row(weights: np.ndarray) -> np.ndarray:
         return np.bincount(rows, values * weights[columns], 3 * n).reshape(3, n)
@@ -230,24 +286,37 @@ def _fit(
     def by_column(per_row: np.ndarray) -> np.ndarray:
         return np.bincount(columns, values * per_row.ravel()[rows], len(features))
 
+    def slopes_at(point: np.ndarray) -> np.ndarray:
+        logits = by_row(point[:-1])
+        changes = 2 * pairing * (logits[1:] - logits[0])
+        return np.vstack([_sigmoid(logits[0] + point[-1]) - labels - changes.sum(axis=0), changes])
+
     # Row sums bound the curvature, which gives each weight a step size that cannot overshoot.
     sums = by_row(np.ones(len(features)))
     curvature = np.vstack([(sums[0] + 1) / 4, 2 * pairing * (sums[0] + sums[1:])])
     curvature[0] += curvature[1:].sum(axis=0)
     steps = 1 / np.append(by_column(curvature) + _RIDGE, (sums[0] + 1).sum() / 4 + 1)
     floor = np.append(np.zeros(len(features)), -np.inf)
-    fitted = np.append(np.zeros(len(features)), np.log((labels.sum() + 1) / (n - labels.sum() + 2)))
-    ahead = fitted
-    for turn in range(_STEPS):
-        logits = by_row(ahead[:-1])
-        errors = _sigmoid(logits[0] + ahead[-1]) - labels
-        changes = 2 * pairing * (logits[1:] - logits[0])
-        slope = by_column(np.vstack([errors - changes.sum(axis=0), changes]))
-        gradient = np.append(slope + _RIDGE * ahead[:-1] + _LASSO, errors.sum())
+    fitted = np.append(np.zeros(len(features)), start.intercept)
+    known = np.searchsorted(features, start.features)
+    fitted[known] = start.weights / ratios[known]
+    ahead, turn = fitted, 0
+    for _ in range(_MAX_STEPS):
+        slopes = slopes_at(ahead)
+        gradient = np.append(by_column(slopes) + _RIDGE * ahead[:-1] + _LASSO, slopes.sum())
         moved = np.maximum(ahead - steps * gradient, floor)
+        uphill = (ahead - moved) / steps
+        # Momentum that points uphill is dropped.
+        turn = 0 if uphill @ (moved - fitted) > 0 else turn + 1
         ahead, fitted = moved + turn / (turn + 3) * (moved - fitted), moved
+        if np.abs(uphill).max() < _FLAT_GRADIENT:
+            break
+    else:
+        log.warning("The toxicity model had not settled after %d steps", _MAX_STEPS)
     used = fitted[:-1] > 0
-    return ToxicityModel(features[used], (fitted[:-1] * ratios)[used], float(fitted[-1]))
+    model = ToxicityModel(features[used], (fitted[:-1] * ratios)[used], float(fitted[-1]))
+    variants = {"doc_id": np.tile(ids, 3), "variant": np.arange(3, dtype=np.int32).repeat(n)}
+    return model, pa.table(variants | {"slope": slopes_at(fitted).ravel()})
 
 
 def _sigmoid(logits: np.ndarray) -> np.ndarray:

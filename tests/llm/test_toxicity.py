@@ -1,7 +1,10 @@
 import random
 
+import numpy as np
+import pyarrow as pa
 import pytest
 
+from statmill.llm import toxicity
 from statmill.llm.queries import toxicity_scores
 from statmill.llm.toxicity import counterfactuals, drop_toxic, score_toxicity, train_toxicity_model
 from tests.llm.corpora import corpus, odd_rows, prose, rows_of, with_clashing_columns
@@ -35,6 +38,57 @@ def test_counterfactuals_stop_a_neutral_mention_from_being_flagged(spark, biased
     assert paired[1] == pytest.approx(paired[2], abs=0.02) and paired[1] < 0.1 < 0.5 < paired[3]
 
 
+def test_the_penalty_applies_where_the_group_is_the_only_telling_word(spark):
+    rows = [(n, f"those {'gay ' * (n % 2)}people are here") for n in range(400)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(400)], LABELS)
+    model = train_toxicity_model(corpus(spark, rows), labels, counterfactual_weight=100)
+    probes = corpus(spark, [(1, "my gay friends"), (2, "my friends")])
+    scores = dict(score_toxicity(probes, model).collect())
+    assert scores[1] == pytest.approx(scores[2], abs=0.05)
+
+
+def dense_fit(texts, labels, pair_weight):
+    """The training scores of the same objective, minimised over all features at once."""
+    variants = zip(*(counterfactuals(text, toxicity.IDENTITY_TERMS) for text in texts))
+    described = [toxicity._features(pa.array(some)) for some in (texts, *variants)]
+    names = np.unique(np.concatenate([features for _, features, _ in described]))
+    x = np.zeros((3, len(texts), len(names)))
+    for matrix, (rows, features, values) in zip(x, described):
+        matrix[rows, np.searchsorted(names, features)] = values
+    toxic, total = labels @ (x[0] > 0), (x[0] > 0).sum(axis=0)
+    share = (toxic.sum() + 1) / (total.sum() + 2)
+    ratios = np.log((toxic + share) / (total - toxic + 1 - share) * (1 - share) / share)
+    x = (x * ratios)[:, :, toxic > share * total]
+    changes = np.vstack(x[1:] - x[0])
+    penalty = 2 * pair_weight * changes.T @ changes + 0.1 * np.eye(x.shape[2])
+    step = 1 / ((np.linalg.norm(x[0], 2) ** 2 + len(texts)) / 4 + np.linalg.norm(penalty, 2))
+    weights, intercept = np.zeros(x.shape[2]), 0.0
+    for _ in range(50_000):
+        errors = 1 / (1 + np.exp(-x[0] @ weights - intercept)) - labels
+        weights = np.maximum(weights - step * (errors @ x[0] + penalty @ weights + 0.5), 0)
+        intercept -= step * errors.sum()
+    return errors + labels
+
+
+def test_admitting_a_few_features_at_a_time_equals_a_fit_on_all_of_them(spark):
+    draw, labels = random.Random(2), np.arange(90) % 3 // 2
+    words = ["women", "gay", *(f"w{n}" for n in range(20))]
+    texts = [" ".join(draw.sample(words, 5) + [f"bad{draw.randrange(9)}"] * y) for y in labels]
+    documents = corpus(spark, list(enumerate(texts)))
+    verdicts = spark.createDataFrame(list(enumerate(labels.tolist())), LABELS)
+    model = train_toxicity_model(documents, verdicts, features_per_round=8)
+    scores = [row.score for row in score_toxicity(documents, model).orderBy("doc_id").collect()]
+    assert len(model.features) > 8
+    assert scores == pytest.approx(dense_fit(texts, labels, 1.0), abs=0.005)
+
+
+def test_too_many_values_shrink_the_sample_and_not_the_features(spark, caplog):
+    rows = [(n, "you idiots" if n % 2 else "you are welcome") for n in range(200)]
+    labels = spark.createDataFrame([(n, n % 2) for n in range(200)], LABELS)
+    model = train_toxicity_model(corpus(spark, rows), labels, max_values=150)
+    assert "only 100 examples" in caplog.text and len(model.features) == 2
+
+
 def test_odd_rows_are_scored_and_only_toxic_rows_go(spark, biased):
     documents, labels = biased
     model = train_toxicity_model(documents, labels, max_examples=300)
