@@ -1,62 +1,141 @@
-"""The notices by which texts commonly declare their licence."""
+"""The notices by which texts commonly declare their licence.
 
+The wordings are the licences' own public notices. Variants that differ only in a name or a version
+are made from one wording.
+"""
+
+from collections.abc import Iterator
+from itertools import product
 from typing import NamedTuple
 
 
 class Template(NamedTuple):
-    """One wording of a licence's notice. A licence may have several."""
+    """One wording of a licence's notice. A licence may have several.
+
+    `marks` are the parts that tell it from its siblings, and must stand in a text word for word. A
+    template that `is_family` names no version, and gives way to any version that the text names.
+    """
 
     license: str
     text: str
+    marks: tuple[str, ...] = ()
+    is_family: bool = False
+
+
+# Each GNU licence's identifier, the word that names it, and its versions.
+_GNU = (
+    ("GPL", "", ("1", "2", "3")),
+    ("LGPL", "Library", ("2",)),
+    ("LGPL", "Lesser", ("2", "2.1", "3")),
+    ("AGPL", "Affero", ("3",)),
+)
+_GNU_GRANT = "{name} as published by the Free Software Foundation, either version {version}"
+_GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the "
+    "{grant} of the License, or (at your option) any later version. This program is distributed in "
+    "the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
+    "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
+    "should have received a copy of the {name} along with this program"
+)
+# The Creative Commons licences' codes and names, and their versions.
+_COMMONS = {
+    "BY": "Attribution",
+    "BY-SA": "Attribution-ShareAlike",
+    "BY-ND": "Attribution-{no_changes}",
+    "BY-NC": "Attribution-NonCommercial",
+    "BY-NC-SA": "Attribution-NonCommercial-ShareAlike",
+    "BY-NC-ND": "Attribution-NonCommercial-{no_changes}",
+}
+_COMMONS_VERSIONS = ("1.0", "2.0", "2.5", "3.0", "4.0")
+
+_MIT_GRANT = (
+    "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
+    'software and associated documentation files (the "Software"), to deal in the Software '
+    "without restriction, including without limitation the rights to use, copy, modify, merge, "
+    "publish, distribute, sublicense, and/or sell copies of the Software"
+)
+_ISC_GRANT = (
+    "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
+    "without fee is hereby granted"
+)
+_BSD_GRANT = (
+    "Redistribution and use in source and binary forms, with or without modification, are "
+    "permitted provided that the following conditions are met"
+)
+_BSD_CLAUSES = (
+    f"{_BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this "
+    "list of conditions and the following disclaimer. Redistributions in binary form must reproduce "
+    "the above copyright notice, this list of conditions and the following disclaimer in the "
+    "documentation and/or other materials provided with the distribution."
+)
+_BSD_ADVERTISING = (
+    "All advertising materials mentioning features or use of this software must display the "
+    "following acknowledgement: This product includes software developed by the copyright holder."
+)
+_BSD_ENDORSEMENT = (
+    "Neither the name of the copyright holder nor the names of its contributors may be used to "
+    "endorse or promote products derived from this software without specific prior written permission"
+)
+
+
+def _statement(identifier: str, text: str, is_family: bool = False) -> Template:
+    """A notice so short that every word of it counts."""
+    return Template(identifier, text, (text,), is_family)
+
+
+def _gnu() -> Iterator[Template]:
+    for family, word, versions in _GNU:
+        name = f"GNU {word} General Public License"
+        yield _statement(family, name, is_family=True)
+        for version in versions:
+            identifier = f"{family}-{float(version)}"
+            grant = _GNU_GRANT.format(name=name, version=version)
+            yield Template(identifier, _GNU_NOTICE.format(name=name, grant=grant), (grant,))
+            for text in (grant, grant.replace("either ", ""), f"{name}, version {version}"):
+                yield _statement(identifier, text)
+            yield _statement(identifier, f"{name} v{version}")
+
+
+def _commons() -> Iterator[Template]:
+    for (code, name), version in product(_COMMONS.items(), _COMMONS_VERSIONS):
+        spelled = name.format(no_changes="NoDerivatives" if version == "4.0" else "NoDerivs")
+        for text in (f"CC {code} {version}", f"Creative Commons {spelled} {version}"):
+            yield _statement(f"CC-{code}-{version}", text)
+    yield _statement("CC0-1.0", "CC0 1.0 Universal")
+
+
+def _others() -> Iterator[Template]:
+    yield _statement("MIT", "under the MIT License")
+    yield Template("MIT", _MIT_GRANT)
+    # These two are MIT and ISC with the disclaimer in the place of the condition.
+    ending = "furnished to do so. THE SOFTWARE IS PROVIDED"
+    text = f"{_MIT_GRANT}, and to permit persons to whom the Software is {ending}"
+    yield Template("MIT-0", text, (ending,))
+    yield Template("0BSD", f"{_ISC_GRANT}. THE SOFTWARE IS", ("granted. THE SOFTWARE IS",))
+    yield Template("ISC", _ISC_GRANT)
+
+    yield Template("BSD", _BSD_GRANT, is_family=True)
+    yield Template("BSD-2-Clause", _BSD_CLAUSES)
+    yield Template("BSD-3-Clause", f"{_BSD_CLAUSES} {_BSD_ENDORSEMENT}", ("endorse or promote",))
+    text = f"{_BSD_CLAUSES} {_BSD_ADVERTISING} {_BSD_ENDORSEMENT}"
+    yield Template("BSD-4-Clause", text, ("All advertising materials",))
+
+    for version in ("1.0", "1.1", "2.0"):
+        yield _statement(f"Apache-{version}", f"Apache License, Version {version}")
+        yield _statement(f"Apache-{version}", f"Apache Software License, Version {version}")
+        yield _statement(f"MPL-{version}", f"Mozilla Public License, v. {version}")
+        yield _statement(f"MPL-{version}", f"Mozilla Public License Version {version}")
+    text = "This is free and unencumbered software released into the public domain"
+    yield Template("Unlicense", text)
+
+
+def _with_tags(templates: list[Template]) -> Iterator[Template]:
+    yield from templates
+    for identifier in dict.fromkeys(t.license for t in templates if not t.is_family):
+        yield _statement(identifier, f"SPDX-License-Identifier: {identifier}")
 
 
-# Short statements, and the opening words of each licence's own standard notice.
 STANDARD_TEMPLATES = (
-    Template("MIT", "Released under the MIT License"),
-    Template("MIT", "Licensed under the MIT License"),
-    Template(
-        "MIT",
-        "Permission is hereby granted, free of charge, to any person obtaining a copy of this "
-        'software and associated documentation files (the "Software"), to deal in the Software '
-        "without restriction, including without limitation the rights to use, copy, modify, merge, "
-        "publish, distribute, sublicense, and/or sell copies of the Software",
-    ),
-    Template("Apache-2.0", "Licensed under the Apache License, Version 2.0"),
-    Template(
-        "BSD",
-        "Redistribution and use in source and binary forms, with or without modification, are "
-        "permitted provided that the following conditions are met",
-    ),
-    Template(
-        "ISC",
-        "Permission to use, copy, modify, and/or distribute this software for any purpose with or "
-        "without fee is hereby granted",
-    ),
-    Template(
-        "MPL-2.0",
-        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
-    ),
-    Template("GPL-2.0", "GNU General Public License, version 2"),
-    Template("GPL-3.0", "GNU General Public License, version 3"),
-    Template(
-        "GPL-2.0",
-        "GNU General Public License as published by the Free Software Foundation; either version 2 "
-        "of the License",
-    ),
-    Template(
-        "GPL-3.0",
-        "GNU General Public License as published by the Free Software Foundation, either version 3 "
-        "of the License",
-    ),
-    Template("LGPL", "GNU Lesser General Public License"),
-    Template("AGPL", "GNU Affero General Public License"),
-    Template("CC-BY-4.0", "CC BY 4.0"),
-    Template("CC-BY-4.0", "Creative Commons Attribution 4.0 International"),
-    Template("CC-BY-SA-4.0", "CC BY-SA 4.0"),
-    Template("CC-BY-SA-4.0", "Creative Commons Attribution-ShareAlike 4.0 International"),
-    Template("CC-BY-NC-4.0", "CC BY-NC 4.0"),
-    Template("CC-BY-NC-4.0", "Creative Commons Attribution-NonCommercial 4.0 International"),
-    Template("CC0-1.0", "CC0 1.0 Universal"),
-    Template("Unlicense", "This is free and unencumbered software released into the public domain"),
-    Template("proprietary", "All rights reserved"),
+    *_with_tags([*_gnu(), *_commons(), *_others()]),
+    _statement("proprietary", "All rights reserved"),
 )

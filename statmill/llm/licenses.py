@@ -24,7 +24,6 @@ from statmill.llm.words import scramble, seeds, shingle_hashes, split_terms, tex
 
 _SHINGLE_WORDS = 3
 _BAND_ROWS = 2
-_MAX_TEMPLATE_CHARS = 8_000_000
 _MATCH = pa.struct(
     [
         ("license", pa.string()),
@@ -51,26 +50,29 @@ def scan_licenses(
     templates: Sequence[Template] = STANDARD_TEMPLATES,
     min_containment: float = 0.8,
     miss_probability: float = 1e-6,
+    max_template_chars: int = 8_000_000,
 ) -> DataFrame:
     """One row per input row: doc_id, its sorted `licenses` and their `matches` in text order.
 
-    A template matches where one window holds `min_containment` of its three-word shingles, ignoring
-    case and punctuation. Each such place is missed with at most `miss_probability`. Matches are
-    struct(license, containment, start, end), in words from 0 with the end exclusive. Of matches
-    that mostly overlap, such as two versions of one notice, the one with most containment stays,
-    then the longest, then the first by name. Null and empty texts match nothing, repeated rows
-    repeat, an empty table gives no rows, and other columns are ignored.
+    A template matches where one window holds `min_containment` of its three-word shingles and each
+    of its marks unbroken, ignoring case and punctuation. Each such place is missed with at most
+    `miss_probability`. Matches are struct(license, containment, start, end), in words from 0 with
+    the end exclusive. Of matches that mostly overlap, the one with most matching shingles claims the
+    notice, then the one with most containment, then the first by name. Null and empty texts match
+    nothing, repeated rows repeat, an empty table gives no rows, and other columns are ignored. A
+    very long text is scanned whole in linear time. `max_template_chars` bounds the broadcast index.
     """
-    if sum(len(template.text) for template in templates) > _MAX_TEMPLATE_CHARS:
-        raise ValueError(f"Templates of over {_MAX_TEMPLATE_CHARS} characters cannot be broadcast")
+    if sum(len(template.text) for template in templates) > max_template_chars:
+        raise ValueError(f"Templates of over {max_template_chars} characters cannot be broadcast")
     index = _index(templates, min_containment, miss_probability)
     # Plain tuples, so that executors can read the broadcast without having this package.
     shared = documents.sparkSession.sparkContext.broadcast([tuple(scale) for scale in index])
+    families = {template.license for template in templates if template.is_family}
 
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scales = [_Scale(*fields) for fields in shared.value]
         for block in text_blocks(batches):
-            matches = _scan(block["text"], scales, min_containment)
+            matches = [_best(some, families) for some in _scan(block["text"], scales, min_containment)]
             yield pa.record_batch(
                 {"doc_id": block["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))}
             )
@@ -86,12 +88,12 @@ def bands_needed(similarity: float, miss_probability: float) -> int:
 
 
 class _Scale(NamedTuple):
-    """The templates of one size, as (license, shingles), and the windows that find them."""
+    """The templates of one size, as (license, shingles, marks), and the windows that find them."""
 
     window: int
     stride: int
     hash_seeds: np.ndarray
-    templates: list[tuple[str, np.ndarray]]
+    templates: list[tuple[str, np.ndarray, list[bytes]]]
     buckets: dict[int, list[int]]
     shingles: np.ndarray
 
@@ -99,38 +101,47 @@ class _Scale(NamedTuple):
 def _index(
     templates: Sequence[Template], min_containment: float, miss_probability: float
 ) -> list[_Scale]:
-    terms = split_terms(pa.array([template.text for template in templates], pa.string()))
-    if (np.diff(terms.offsets) < _SHINGLE_WORDS).any():
-        raise ValueError(f"A template needs at least {_SHINGLE_WORDS} words")
-    shingles, offsets = shingle_hashes(terms, _SHINGLE_WORDS)
     by_size = defaultdict(list)
-    for template, own in zip(templates, np.split(shingles, offsets[1:-1])):
-        by_size[1 << (len(own) - 1).bit_length()].append((template.license, np.unique(own)))
+    for template in templates:
+        own, *marks = _shingles_of([template.text, *template.marks])
+        entry = template.license, np.unique(own), [mark.tobytes() for mark in marks]
+        by_size[1 << (len(own) - 1).bit_length()].append(entry)
     scales = []
     for longest, members in sorted(by_size.items()):
         # The spare quarter leaves room for words that were put into a notice.
         stride = max(longest // 2, 1)
         window = longest + longest // 4 + stride - 1
-        least = min(len(own) for _, own in members)
+        least = min(len(own) for _, own, _ in members)
         similarity = min_containment * least / (window + (1 - min_containment) * least)
         hash_seeds = seeds(_BAND_ROWS * bands_needed(similarity, miss_probability))
         buckets = defaultdict(list)
-        for number, (_, own) in enumerate(members):
+        for number, (_, own, _) in enumerate(members):
             for key in _bands(own, hash_seeds):
                 buckets[key].append(number)
-        known = np.unique(np.concatenate([own for _, own in members]))
+        known = np.unique(np.concatenate([own for _, own, _ in members]))
         scales.append(_Scale(window, stride, hash_seeds, members, dict(buckets), known))
     return scales
 
 
+def _shingles_of(texts: Sequence[str]) -> list[np.ndarray]:
+    terms = split_terms(pa.array(texts, pa.string()))
+    if (np.diff(terms.offsets) < _SHINGLE_WORDS).any():
+        raise ValueError(f"A template or mark needs at least {_SHINGLE_WORDS} words")
+    shingles, offsets = shingle_hashes(terms, _SHINGLE_WORDS)
+    return np.split(shingles, offsets[1:-1])
+
+
 def _bands(shingles: np.ndarray, hash_seeds: np.ndarray) -> list[int]:
     signature = scramble(shingles[:, None] ^ hash_seeds).min(axis=0, keepdims=True)
     return band_keys(signature, _BAND_ROWS)[0].tolist()
 
 
-def _scan(texts: pa.Array, scales: Sequence[_Scale], min_containment: float) -> list[list[Match]]:
+def _scan(
+    texts: pa.Array, scales: Sequence[_Scale], min_containment: float
+) -> list[dict[Match, int]]:
+    """Each text's verified matches, with the number of shingles that match."""
     shingles, offsets = shingle_hashes(split_terms(texts), _SHINGLE_WORDS)
-    found = [set() for _ in range(len(texts))]
+    found = [{} for _ in range(len(texts))]
     known = np.concatenate([np.empty(0, np.uint64), *(scale.shingles for scale in scales)])
     hits = np.flatnonzero(
         pc.is_in(pa.array(shingles), pa.array(known)).to_numpy(zero_copy_only=False)
@@ -140,13 +151,15 @@ def _scan(texts: pa.Array, scales: Sequence[_Scale], min_containment: float) ->
             window = shingles[offsets[row] : offsets[row + 1]][start : start + scale.window]
             keys = _bands(window, scale.hash_seeds)
             for number in {number for key in keys for number in scale.buckets.get(key, ())}:
-                name, own = scale.templates[number]
+                name, own, marks = scale.templates[number]
+                if not all(mark in window.tobytes() for mark in marks):
+                    continue
                 places = np.flatnonzero(np.isin(window, own))
-                containment = len(np.unique(window[places])) / len(own)
-                if containment >= min_containment:
-                    first, last = start + int(places[0]), start + int(places[-1])
-                    found[row].add(Match(name, containment, first, last + _SHINGLE_WORDS))
-    return [_best(matches) for matches in found]
+                n_shared = len(np.unique(window[places]))
+                if n_shared / len(own) >= min_containment:
+                    first, end = start + int(places[0]), start + int(places[-1]) + _SHINGLE_WORDS
+                    found[row][Match(name, n_shared / len(own), first, end)] = n_shared
+    return found
 
 
 def _windows(hits: np.ndarray, offsets: np.ndarray, scale: _Scale) -> set[tuple[int, int]]:
@@ -161,13 +174,13 @@ def _windows(hits: np.ndarray, offsets: np.ndarray, scale: _Scale) -> set[tuple[
     }
 
 
-def _best(matches: set[Match]) -> list[Match]:
+def _best(matches: dict[Match, int], families: set[str]) -> list[Match]:
     kept, claimed = [], set()
-    for match in sorted(
-        matches, key=lambda m: (-m.containment, m.start - m.end, m.license, m.start)
-    ):
+    for match in sorted(matches, key=lambda m: (-matches[m], -m.containment, m)):
         words = range(match.start, match.end)
         if 2 * len(claimed.intersection(words)) <= len(words):
             kept.append(match)
             claimed.update(words)
+    refined = {name for name in families for match in kept if match.license.startswith(f"{name}-")}
+    kept = [match for match in kept if match.license not in refined]
     return sorted(kept, key=lambda match: (match.start, match.license))

@@ -28,6 +28,37 @@ def test_every_standard_notice_is_found_at_any_offset_and_nothing_else(spark):
     assert in_order(matches) == in_order(expected)
 
 
+def test_a_notice_gives_its_own_licence_and_no_siblings(spark):
+    def header(word, version):
+        name = f"GNU {word} General Public License"
+        return (
+            "This library is free software; you can redistribute it and/or modify it under the "
+            f"terms of the {name} as published by the Free Software Foundation; either version "
+            f"{version}, or (at your option) any later version. {prose(1, 9)} See the {name}."
+        )
+
+    texts = {template.license: template.text for template in reversed(STANDARD_TEMPLATES)}
+    numbered = texts["BSD-3-Clause"].replace(". ", ". 2. ").replace("the copyright holder", "Jo")
+    cases = {
+        header("Lesser", "3 of the License"): ["LGPL-3.0"],
+        header("Lesser", "2.1 of the License"): ["LGPL-2.1"],
+        header("Affero", "3 of the License"): ["AGPL-3.0"],
+        header("Library", "2 of the License"): ["LGPL-2.0"],
+        header("", "1"): ["GPL-1.0"],
+        header("", "9 of the License"): ["GPL"],
+        header("", "2") + header("Lesser", "3"): ["GPL-2.0", "LGPL-3.0"],
+        "subject to the terms of the Mozilla Public License, v. 1.1. If a copy": ["MPL-1.1"],
+        "CC BY-NC-SA 4.0": ["CC-BY-NC-SA-4.0"],
+        "Photo: CC BY-NC-ND 4.0, text: CC BY-SA 3.0": ["CC-BY-NC-ND-4.0", "CC-BY-SA-3.0"],
+        "// SPDX-License-Identifier: MIT": ["MIT"],
+        "# SPDX-License-Identifier: GPL-2.0-or-later": ["GPL-2.0"],
+        numbered: ["BSD-3-Clause"],
+        "Licensed under the Apache License, Version 3.0": [],
+    }
+    found = scan_licenses(corpus(spark, list(enumerate(cases))))
+    assert rows_of(found, "doc_id", "licenses") == in_order(enumerate(cases.values()))
+
+
 def test_retrieval_finds_what_exact_containment_finds(spark):
     def shingles(text):
         words = text.split()
