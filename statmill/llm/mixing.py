@@ -28,38 +28,52 @@ class Mixture:
     `weights` maps sources to weights (others get 0), or is a cycle that is dealt to the sources in
     code-point order with null last. Together the sources get `total_share` times the corpus's
     words. None gets more than `max_epochs` times its own: the excess is reshared by weight.
+
+    With `split_last`, the document that a source's budget ends in gives just the words that are
+    still missing, so even a source of few documents meets its target. Otherwise none is cut.
     """
 
     weights: Mapping[str | None, float] | Sequence[float]
     total_share: float = 1.0
     max_epochs: float = 2.0
     seed: int = 0
+    split_last: bool = False
 
 
 def mix_report(documents: DataFrame, mixture: Mixture, quality: Column | None = None) -> DataFrame:
     """One row per input row: doc_id, size, source_size, target, taken, copies and source.
 
-    `size` counts words, and `taken` is `copies` times that: documents are never cut. A source
-    misses its target by at most half a document. `quality` is a positive sampling weight; by
+    `size` counts words. `taken` is `copies` times that, plus the part that `split_last` takes.
+    Without it a source may miss its target by half a document. `quality` is a sampling weight; by
     default texts full of symbols weigh less, and null weighs least. Null sources form one source.
     Null and empty texts have size 0 and no copies. Repeated rows each count and share one fate.
     The result depends only on the rows and the seed. An empty table gives no rows.
     """
     profile = materialize(_profile(documents, mixture, quality))
     mixed = _with_copies(profile, _plan(profile, mixture))
-    taken = (F.col("copies") * F.col("size")).alias("taken")
+    taken = (F.col("copies") * F.col("size") + F.col("part")).alias("taken")
     return mixed.select("doc_id", "size", "source_size", "target", taken, "copies", "origin.source")
 
 
 def mix_documents(
     documents: DataFrame, mixture: Mixture, quality: Column | None = None
 ) -> DataFrame:
-    """Each row, with all its columns, as often as `mix_report` gives it copies."""
+    """Each row, with all its columns, as often as `mix_report` gives it copies.
+
+    A document that is split comes once more, with its `text` ending after the words taken.
+    """
     with scratch_steps(documents.sparkSession) as store:
         plan = _plan(store(_profile(documents, mixture, quality)), mixture)
     rows = _profile(documents, mixture, quality, F.struct("*").alias("row"))
-    repeats = F.explode(F.array_repeat(F.lit(0), F.col("copies").cast("int")))
-    return _with_copies(rows, plan).select("row", repeats).select("row.*")
+    wholes = F.array_repeat(F.lit(False), F.col("copies").cast("int"))
+    parts = F.array_repeat(F.lit(True), (F.col("part") > 0).cast("int"))
+    mixed = _with_copies(rows, plan).withColumn("is_part", F.explode(F.concat(wholes, parts)))
+    if mixture.split_last:
+        first_words = F.format_string(rf"\A(?:[{BLANKS}]*+[^{BLANKS}]++){{%d}}+", "part")
+        start = F.call_function("regexp_extract", F.col("row.text"), first_words, F.lit(0))
+        text = F.when(F.col("is_part"), start).otherwise(F.col("row.text"))
+        mixed = mixed.withColumn("row", F.col("row").withField("text", text))
+    return mixed.select("row.*")
 
 
 def _profile(
@@ -86,7 +100,8 @@ def _plan(profile: DataFrame, mixture: Mixture) -> DataFrame:
     """Per source: its size, target and epochs, and the cut-off keys of the fractional epoch.
 
     All documents up to `cutoff` fit the budget. The next one may be far too long for the gap that
-    is left, so later documents no longer than `gap` fill it, up to `gap_cutoff`.
+    is left, so later documents no longer than `gap` fill it, up to `gap_cutoff`. Or else that one
+    is split: the rows with `split_key` each give `split_words`.
     """
     with scratch_steps(profile.sparkSession) as store:
         sources = _targets(profile, mixture, store)
@@ -105,9 +120,25 @@ def _plan(profile: DataFrame, mixture: Mixture) -> DataFrame:
         plan = store(plan.drop("filled", "last_key"))
 
         waiting = lookup_join(profile, plan.select("origin", "gap", "cutoff"), ["origin"])
-        top_up = _fill(waiting.where((F.col("key") > F.col("cutoff")) & _fits_gap()), overshoot=0.5)
-        gap_cutoffs = top_up.select("origin", F.col("last_key").alias("gap_cutoff"))
-        return materialize(plan.join(gap_cutoffs, "origin", "left"))
+        waiting = waiting.where(F.col("key") > F.col("cutoff"))
+        ending = _split_next(waiting) if mixture.split_last else _top_up(waiting)
+        return materialize(plan.join(ending, "origin", "left"))
+
+
+def _top_up(waiting: DataFrame) -> DataFrame:
+    filled = _fill(waiting.where(_fits_gap()), overshoot=0.5)
+    unsplit = {"split_key": F.lit(0.0), "split_words": F.lit(0)}
+    return filled.select("origin", F.col("last_key").alias("gap_cutoff")).withColumns(unsplit)
+
+
+def _split_next(waiting: DataFrame) -> DataFrame:
+    draws = waiting.where("gap > 0 AND size > 0").groupBy("origin", "gap", "key").count()
+    words = F.round(F.col("gap") / F.col("count")).cast("bigint")
+    return draws.groupBy("origin").agg(
+        F.lit(0.0).alias("gap_cutoff"),
+        F.min("key").alias("split_key"),
+        F.min_by(words, "key").alias("split_words"),
+    )
 
 
 def _fits_gap() -> Column:
@@ -169,4 +200,5 @@ def _with_copies(profile: DataFrame, plan: DataFrame) -> DataFrame:
     tops_up = _fits_gap() & (key <= F.coalesce("gap_cutoff", F.lit(0.0)))
     is_drawn = (key <= F.col("cutoff")) | tops_up
     copies = F.when(F.col("size") > 0, F.col("epochs") + is_drawn.cast("bigint")).otherwise(0)
-    return lookup_join(profile, plan, ["origin"]).withColumn("copies", copies)
+    part = F.when(key == F.col("split_key"), F.col("split_words")).otherwise(0)
+    return lookup_join(profile, plan, ["origin"]).withColumns({"copies": copies, "part": part})

@@ -1,4 +1,6 @@
+import math
 from collections import Counter
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -46,6 +48,29 @@ def test_odd_rows_come_near_their_targets_and_documents_follow_the_report(spark)
     assert Counter(row.doc_id for row in mixed.select("doc_id").collect()) == copies
 
 
+def test_splitting_the_last_document_equals_walking_down_each_sources_keys(spark):
+    rows = [(n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(30)]
+    rows += odd_rows() + [(77, " five\twords are\nright here ", "zoo")] * 2
+    documents = with_clashing_columns(corpus(spark, rows))
+    mixture = replace(CYCLE, weights={"web": 90, "books": 700, None: 5, "zoo": 0.5}, split_last=True)
+    mixture, quality = replace(mixture, total_share=0.65), F.pmod("doc_id", F.lit(3)) + 1
+    report = mix_report(documents, mixture, quality).collect()
+    draws = documents.select("doc_id", "text", "source", F.xxhash64("doc_id", "text", F.lit(0)))
+
+    def key(row):
+        weight = 0.01 if row.doc_id is None else row.doc_id % 3 + 1
+        return -math.log(((row[3] % 2**64 >> 12) + 0.5) / 2**52) / weight
+
+    expected, plans = Counter(), {r.source: divmod(r.target, r.source_size) for r in report}
+    for row, n_rows in sorted(Counter(draws.collect()).items(), key=lambda item: key(item[0])):
+        (epochs, gap), size = plans[row.source], len(words_of(row.text))
+        expected[row.doc_id] += n_rows * (epochs * size + min(size, round(gap / n_rows)))
+        plans[row.source] = epochs, max(gap - n_rows * size, 0)
+    assert sum((Counter({row.doc_id: row.taken}) for row in report), Counter()) == +expected
+    mixed = mix_documents(documents, mixture, quality).select("doc_id", "text").collect()
+    assert Counter(row.doc_id for row in mixed for _ in words_of(row.text)) == +expected
+
+
 def test_better_documents_are_drawn_more_often(spark):
     rows = [(n, prose(n, 5), "web") for n in range(600)] + [(600, "unwanted", "spam")]
     quality = F.when(F.col("doc_id") % 2 == 0, 9.0).otherwise(1.0)
