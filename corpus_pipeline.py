@@ -1,7 +1,8 @@
 """From raw documents to packed training sequences, in five stages.
 
 Each stage takes (spark, docs, sf_dir) and works on all that its predecessor kept. All but the last
-return the columns that they were given. An empty table passes through every stage as one.
+return the columns that they were given. An empty table passes through every stage as one, and a
+text of any length is handled whole.
 """
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,7 +18,10 @@ from statmill.storage.scratch import scratch_steps
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what a classifier trained on the folder's `labels` rejects. Null text is empty."""
+    """Drop what a classifier trained on the folder's `labels` rejects.
+
+    Null text is empty, repeated rows share one fate, and a score of exactly 0.5 goes.
+    """
     return drop_toxic(docs, toxicity_model(spark, docs, sf_dir))
 
 
@@ -27,12 +31,18 @@ def remove_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the smallest id of each class (80% of five-word shingles), and all wordless texts."""
+    """Keep the smallest id of each class (80% of five-word shingles), and all wordless texts.
+
+    A pair at exactly 80% is linked, and rows with one id stay or go together.
+    """
     return drop_near_duplicates(docs)
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Give each document zero, one or two times, under its own id. Wordless texts are left out."""
+    """Give each document zero, one or two times, under its own id. Wordless texts are left out.
+
+    No document is cut. Repeated rows tie in the draw and share one fate; null is a source too.
+    """
     return mix_documents(docs, MIXTURE)
 
 

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statmill.llm.corpus import shuffle_partitions
-from statmill.llm.patterns import Layout, plan_layouts
+from statmill.llm.patterns import MAX_PATTERN_LENGTHS, Layout, plan_layouts
 from statmill.llm.tokens import tokenize_pieces
 from statmill.llm.totals import with_total_before
 from statmill.storage.scratch import materialize
@@ -27,16 +27,20 @@ def pack_documents(
     return pack_pieces(tokenize_pieces(documents, max_tokens, tokenizer_path, end_id), max_tokens)
 
 
-def pack_pieces(pieces: DataFrame, max_tokens: int) -> DataFrame:
+def pack_pieces(
+    pieces: DataFrame, max_tokens: int, max_pattern_lengths: int = MAX_PATTERN_LENGTHS
+) -> DataFrame:
     """Add `sequence_id` and `offset` to rows with doc_id, piece and length, replacing older ones.
 
     Sequences are numbered from 0, hold at most `max_tokens` and have no gaps. Every row gets its
     own place, repeated rows too, and an empty table gives no rows. A length that is null or not
-    from 1 to `max_tokens` is a ValueError.
+    from 1 to `max_tokens` is a ValueError. If there are more than `max_pattern_lengths` different
+    lengths, the rarest are left to the best-fit step; the patterns grow with its square.
     """
     stored = materialize(pieces.drop("sequence_id", "offset"))
     rows = stored.select("doc_id", "piece", "length", F.struct("*").alias("row"))
-    slots = _slots(pieces.sparkSession, plan_layouts(_histogram(rows, max_tokens)))
+    layouts = plan_layouts(_histogram(rows, max_tokens), max_pattern_lengths)
+    slots = _slots(pieces.sparkSession, layouts)
     # One length, such as that of full pieces, may be very common. Buckets spread it over tasks.
     bucket = F.pmod(F.xxhash64("doc_id", "piece"), F.lit(shuffle_partitions(rows)))
     ranked = with_total_before(rows, "length", bucket, ["doc_id", "piece"], F.lit(1))

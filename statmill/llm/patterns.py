@@ -11,18 +11,21 @@ import numpy as np
 # A layout is a sequence's content from its start, as (length, pieces of that length in a row).
 Layout = tuple[tuple[int, int], ...]
 
-_MAX_PATTERN_LENGTHS = 2048
+MAX_PATTERN_LENGTHS = 2048
+
 _ROUNDS = 24
 _STEPS_PER_ROUND = 80
 
 
-def plan_layouts(histogram: np.ndarray) -> list[tuple[Layout, int]]:
+def plan_layouts(
+    histogram: np.ndarray, max_lengths: int = MAX_PATTERN_LENGTHS
+) -> list[tuple[Layout, int]]:
     """Layouts and their repeat counts that hold exactly `histogram[n]` pieces of each length n.
 
     The capacity is the histogram's last index. Patterns that fill it exactly are fitted to the
     histogram and rounded. Whatever they leave over is packed best-fit, longest first.
     """
-    patterns = enumerate_patterns(histogram)
+    patterns = enumerate_patterns(histogram, max_lengths)
     repeats = fit_repeats(patterns, histogram)
     left = histogram.tolist()
     plan = []
@@ -36,13 +39,13 @@ def plan_layouts(histogram: np.ndarray) -> list[tuple[Layout, int]]:
     return plan + pack_residuals(left)
 
 
-def enumerate_patterns(histogram: np.ndarray) -> np.ndarray:
+def enumerate_patterns(histogram: np.ndarray, max_lengths: int) -> np.ndarray:
     """Every way to fill the capacity with up to three pieces: descending lengths, padded with 0.
 
-    Only the 2048 most frequent lengths take part, which bounds the patterns at any capacity.
+    Only the `max_lengths` most frequent lengths take part, which bounds the patterns' number.
     """
     capacity = len(histogram) - 1
-    frequent = np.argsort(-histogram, kind="stable")[:_MAX_PATTERN_LENGTHS]
+    frequent = np.argsort(-histogram, kind="stable")[:max_lengths]
     lengths = np.union1d(frequent[histogram[frequent] > 0], [0])
     is_usable = np.isin(np.arange(capacity + 1), lengths)
     patterns = [np.empty((0, 3), np.int64)]
