@@ -1,10 +1,10 @@
 """Finding personal data: generous patterns propose spans, and boosted trees choose among them.
 
 Four strict patterns with validity checks give base spans, which are always redacted. Looser
-generators propose overlapping spans that may or may not be personal, such as digits that could be
-a phone number or an order number. Trees judge these by their format and the words before them, and
-a threshold per kind, calibrated on held-out examples, decides. A document is handled by SQL
-expressions on its own row, without a shuffle.
+generators propose overlapping spans that may or may not be personal, such as every few consecutive
+groups in a run of digits. Trees judge these by their format and surroundings, and a threshold per
+kind, calibrated on held-out examples, decides. Where chosen spans overlap, the higher score wins.
+A document is handled by SQL expressions on its own row, without a shuffle.
 """
 
 from dataclasses import dataclass
@@ -15,11 +15,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.llm import boosting
-from statmill.llm.arrays import bind, running
+from statmill.llm.arrays import bind, places_where, running
 from statmill.llm.corpus import document_id, document_text
 
-KINDS = ("email", "ip", "card", "phone")
-_EMAIL, _IP, _CARD, _PHONE = range(len(KINDS))
+BASE_KINDS = ("email", "ip", "card", "phone")
+KINDS = (*BASE_KINDS, "id", "secret")
+_EMAIL, _IP, _CARD, _PHONE, _ID, _SECRET = range(len(KINDS))
+# A run of digit groups is no kind itself. Its parts are proposed as the kinds that they could be.
+_NUMBERS = -1
 
 
 class Generator(NamedTuple):
@@ -34,6 +37,7 @@ class Generator(NamedTuple):
 # Quantifiers are possessive and matches start only where a run starts, so that a very long run of
 # letters or digits takes linear time and no stack.
 _LOCAL = "[A-Za-z0-9._%+-]"
+_KEY = "[A-Za-z0-9_+/-]"
 _AT, _DOT = (rf"(?: ?[\[({{]{word}[\])}}] ?| {word} )" for word in ("at", "dot"))
 _GENERATORS = (
     Generator(
@@ -51,19 +55,21 @@ _GENERATORS = (
     Generator(
         _IP, False, ":", r"(?i)(?<![\w:])[0-9a-f]{1,4}+(?:::?+[0-9a-f]{1,4}+){2,7}+(?![\w:])"
     ),
+    Generator(_NUMBERS, False, "[0-9]", r"\(?[0-9]++(?:(?:\) ?|[ ./-]\(?)[0-9]++)*+"),
     Generator(
-        _CARD,
+        _SECRET,
         False,
         "[0-9]",
-        r"(?<![0-9])(?:[0-9]{4}+(?:[ ./-][0-9]{4}+){3}|[0-9]{13,19}+)(?![0-9])",
-    ),
-    Generator(
-        _PHONE,
-        False,
-        "[0-9]",
-        r"(?<![0-9])(?:\([0-9]{2,5}\) ?|[0-9]{2,5}[ ./-]?)(?:[ ./-]?[0-9]{2,4}){2,4}(?![0-9])",
+        rf"(?<!{_KEY})(?={_KEY}{{20}})(?=[A-Za-z_+/-]*+[0-9])(?=[0-9_+/-]*+[A-Za-z]){_KEY}++=*+",
     ),
+    Generator(_SECRET, False, "[=:] ?[\"']", r"""(?<=[=:] ?["'])[^\s"']{8,}+(?=["'])"""),
 )
+_NUMBER_SHAPES = {
+    _CARD: r"^(?:[0-9][ ./-]?){13,19}$",
+    _PHONE: r"^(?=(?:\D*+[0-9]){7,15}$)(?:\([0-9]{2,5}\) ?)?[0-9]{2,}+(?:[ ./-][0-9]{2,}+)*+$",
+    _ID: r"^[0-9]{3}([ -]?)[0-9]{2}\1[0-9]{4}$",
+}
+_MAX_GROUPS, _LEAST_DIGITS = 5, 7
 
 _CONTEXT_CHARS = 32
 # Words before a span that hint at what it is, in English, German, French and Spanish.
@@ -72,8 +78,10 @@ _CUES = (
     r"\bip|host|server|client|address|adresse|dirección",
     r"card|visa|amex|credit|debit|karte|carte|tarjeta",
     r"\bt[eé]l|phone|call|fax|mobil|cell|handy|appel|llam",
+    r"\bssn|social security|tax ?(id|n)|passport|national id|steuer|ausweis|\bdni\b",
+    r"token|secret|passw|api.?key|access.?key|bearer|credential",
     r"order|invoice|isbn|serial|\bref|tracking|\bid\b|\bsku|version|build|total"
-    r"|rechnung|commande|pedido",
+    r"|commit|\bsha|md5|checksum|uuid|rechnung|commande|pedido",
 )
 # Shapes of a span that tell kinds of numbers apart.
 _SHAPES = (
@@ -85,7 +93,14 @@ _SHAPES = (
     r"[\[{]|\([A-Za-z]|@",
     r"::",
     r"(?i)\b(com|org|net|edu|gov|de|fr|es|uk|io)$",
+    r"^[0-9]{3}-[0-9]{2}-[0-9]{4}$",
+    r"^[0-9]{4}(?:(?:\D[0-9]{4}){3}|\D[0-9]{6}\D[0-9]{5})$",
+    r"^(?:AKIA|gh[pousr]_|[sp]k[_-]|xox[a-z]-|eyJ)",
+    r"[0-9]([ ./-])[0-9]+(?!\1)[ ./-][0-9]",
 )
+# What stands before and after a span that is only a part of a word, of a number or of a row of them.
+_LEADS = (r"[\p{L}_#=/]\z", r"[0-9](?:[./-]|\) ?)\z", r"[0-9] \z")
+_TRAILS = (r"^(?:[\p{L}_%]|[:,][0-9])", r"^[./-][0-9]", r"^ [0-9]")
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 
@@ -106,7 +121,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     They count code points, with the end exclusive. Base spans score 1 and may overlap each other;
     an added span overlaps none. Redaction puts the kind, as in `<email>`, in a span's place. Null
     texts are empty, repeated rows repeat, an empty table gives no rows, and other columns are
-    ignored.
+    ignored. A very long text takes about linear time, except that one unbroken chain of chosen spans
+    which overlap each other takes time in its square.
     """
     texts = documents.select(document_id().alias("doc_id"), document_text().alias("text"))
     scored = F.transform(_candidates(F.col("text")), lambda span: _scored(span, model))
@@ -132,7 +148,7 @@ def train_pii_model(
     """
     texts = examples.select(document_text().alias("text"), "spans")
     span = F.col("span")
-    proposals = texts.withColumn("span", F.explode(_candidates(F.col("text"))))
+    proposals = texts.withColumn("span", F.explode(_clear_of_base(_candidates(F.col("text")))))
 
     def is_same(true: Column) -> Column:
         is_kind = true["kind"] == F.lit(list(KINDS))[span["kind"]]
@@ -147,7 +163,7 @@ def train_pii_model(
     )
     sample = boosting.collect_sample(described, F.col("draw"), max_examples)
     held_out, labels = sample["is_held_out"], sample["label"].astype(np.float64)
-    trees = boosting.fit_boosted_trees(sample["features"][~held_out], labels[~held_out])
+    trees = boosting.fit_boosted_trees(sample["features"][~held_out], labels[~held_out], depth=6)
     log_odds, labels = trees.log_odds_of(sample["features"][held_out]), labels[held_out]
     slope, shift = boosting.fit_platt_scaling(log_odds, labels)
     chances, kinds = boosting.sigmoid(slope * log_odds + shift), sample["kind"][held_out]
@@ -158,6 +174,11 @@ def train_pii_model(
     return PiiModel(trees, slope, shift, tuple(thresholds))
 
 
+def has_cue(text: Column) -> Column:
+    """Whether a text has a word that may announce personal data."""
+    return text.rlike("(?iu)" + "|".join(_CUES[: len(KINDS)]))
+
+
 def _threshold(chances: np.ndarray, labels: np.ndarray, min_precision: float) -> float:
     for threshold in np.linspace(0.5, 0.99, 50):
         chosen = labels[chances >= threshold]
@@ -177,7 +198,60 @@ def _candidates(text: Column) -> Column:
         return F.flatten(F.filter(F.array(*proposed), lambda spans: spans.isNotNull()))
 
     proposals = bind(F.array(*(text.rlike(hint) for hint in hints)), propose)
-    return F.filter(proposals, lambda span: ~span["is_base"] | _is_valid(span))
+    valid = F.filter(proposals, lambda span: ~span["is_base"] | _is_valid(span))
+    return F.flatten(
+        F.transform(valid, lambda x: F.when(x["kind"] == _NUMBERS, _parts(x)).otherwise(F.array(x)))
+    )
+
+
+def _parts(run: Column) -> Column:
+    """Every few consecutive groups of a run of digits, once for each kind whose shape they have."""
+
+    def windows(groups: Column, ends: Column) -> Column:
+        def joined(first: Column, last: Column) -> Column:
+            return F.array_join(F.slice(groups, first + 1, last - first + 1), "")
+
+        def spans(first: Column, last: Column, value: Column) -> Column:
+            lead = F.concat(run["before"], joined(F.greatest(first - _CONTEXT_CHARS, F.lit(0)), last))
+            before = F.right(F.left(lead, F.length(lead) - F.length(value)), F.lit(_CONTEXT_CHARS))
+            after = F.left(F.coalesce(F.get(groups, last + 1), run["after"]), F.lit(2))
+            fits = (F.when(value.rlike(shape), kind) for kind, shape in _NUMBER_SHAPES.items())
+            return F.transform(
+                F.filter(F.array(*fits), F.isnotnull),
+                lambda kind: _span(kind, run["start"] + ends[last], False, value, before, after),
+            )
+
+        def starting_at(_: Column, first: Column) -> Column:
+            def up_to(last: Column) -> Column:
+                value = F.btrim(joined(first, last), F.lit(" ./)-"))
+                return bind(value, lambda bound: spans(first, last, bound))
+
+            lasts = F.sequence(first, F.least(first + _MAX_GROUPS, F.size(groups)) - 1)
+            return F.flatten(F.transform(lasts, up_to))
+
+        return F.flatten(F.transform(groups, starting_at))
+
+    def located(groups: Column) -> Column:
+        ends = running(F.transform(groups, F.length), lambda earlier, later: earlier + later)
+        return bind(ends, lambda bound: windows(groups, bound))
+
+    is_long = F.length(run["value"]) >= _LEAST_DIGITS
+    parts = bind(F.regexp_extract_all(run["value"], F.lit(r"\D*+[0-9]++"), 0), located)
+    return F.when(is_long, parts).otherwise(F.array())
+
+
+def _span(
+    kind: Column, end: Column, is_base: bool, value: Column, before: Column, after: Column
+) -> Column:
+    return F.struct(
+        (end - F.length(value)).alias("start"),
+        kind.alias("kind"),
+        end.alias("end"),
+        F.lit(is_base).alias("is_base"),
+        value.alias("value"),
+        before.alias("before"),
+        after.alias("after"),
+    )
 
 
 def _matches(text: Column, generator: Generator) -> Column:
@@ -185,15 +259,8 @@ def _matches(text: Column, generator: Generator) -> Column:
 
     def located(values: Column, gaps: Column) -> Column:
         def span(end: Column, i: Column) -> Column:
-            return F.struct(
-                (end - F.length(values[i])).alias("start"),
-                F.lit(generator.kind).alias("kind"),
-                end.alias("end"),
-                F.lit(generator.is_base).alias("is_base"),
-                values[i].alias("value"),
-                F.right(gaps[i], F.lit(_CONTEXT_CHARS)).alias("before"),
-                F.left(gaps[i + 1], F.lit(2)).alias("after"),
-            )
+            before, after = F.right(gaps[i], F.lit(_CONTEXT_CHARS)), F.left(gaps[i + 1], F.lit(2))
+            return _span(F.lit(generator.kind), end, generator.is_base, values[i], before, after)
 
         strides = F.transform(values, lambda value, i: F.length(gaps[i]) + F.length(value))
         return F.transform(running(strides, lambda earlier, later: earlier + later), span)
@@ -228,10 +295,11 @@ def _features(span: Column) -> Column:
         F.length(value),
         F.length(_digits(span)),
         F.call_function("luhn_check", _digits(span)),
-        *(F.regexp_count(value, F.lit(marks)) for marks in ("[ ./:-]+", r"\.", ":")),
+        *(F.regexp_count(value, F.lit(marks)) for marks in ("[ ./:-]+", r"\.", ":", " ")),
+        *(F.length(F.regexp_extract(value, group, 0)) for group in ("^[0-9]+", "(?<![0-9])[0-9]++$")),
         *(value.rlike(shape) for shape in _SHAPES),
-        before.rlike(r"[\p{L}_#=/]\z"),
-        span["after"].rlike(r"^(?:[\p{L}_%]|[:,][0-9])"),
+        *map(before.rlike, _LEADS),
+        *map(span["after"].rlike, _TRAILS),
         F.coalesce(
             *(
                 F.when(span["kind"] == kind, before.rlike(f"(?iu){_CUES[kind]}"))
@@ -252,8 +320,8 @@ def _scored(span: Column, model: PiiModel) -> Column:
     return span.dropFields("value", "before", "after").withField("score", score)
 
 
-def _without_overlaps(spans: Column) -> Column:
-    """Base spans, and the added ones that touch neither a base span nor an earlier added one."""
+def _clear_of_base(spans: Column) -> Column:
+    """In order, the base spans and the others that touch none of them."""
 
     def clear_of_base(ordered: Column) -> Column:
         ends = running(F.transform(ordered, lambda x: F.when(x["is_base"], x["end"])), F.greatest)
@@ -271,13 +339,41 @@ def _without_overlaps(spans: Column) -> Column:
 
         return F.filter(limits, is_clear)["span"]
 
-    def clear_of_earlier(ordered: Column) -> Column:
-        def first_ones(reach: Column) -> Column:
-            return F.filter(ordered, lambda x, i: x["is_base"] | (_before(reach, i) <= x["start"]))
+    return bind(F.sort_array(spans), clear_of_base)
+
+
+def _without_overlaps(spans: Column) -> Column:
+    """Base spans, and the added ones that touch neither one of them nor a kept one of higher score.
+
+    Each chain of overlapping spans is settled by itself. Ties go to the longer, then the earlier.
+    """
+
+    def with_rank(span: Column) -> Column:
+        return F.struct(-span["score"], span["start"] - span["end"], span.alias("span"))
+
+    def keep_if_clear(kept: Column, span: Column) -> Column:
+        touches = F.exists(kept, lambda x: (x["start"] < span["end"]) & (span["start"] < x["end"]))
+        return F.when(span["is_base"] | ~touches, F.concat(kept, F.array(span))).otherwise(kept)
+
+    def settled(chain: Column) -> Column:
+        best_first = F.sort_array(F.transform(chain, with_rank))["span"]
+        return bind(best_first, lambda x: F.aggregate(x, F.slice(x, 1, 0), keep_if_clear))
+
+    def by_chains(ordered: Column) -> Column:
+        def firsts(reach: Column) -> Column:
+            gaps = F.transform(ordered, lambda span, i: _before(reach, i) <= span["start"])
+            return places_where(gaps, lambda is_gap: is_gap)
+
+        def chains(starts: Column) -> Column:
+            def chain(first: Column, i: Column) -> Column:
+                end = F.coalesce(F.get(starts, i + 1), F.size(ordered))
+                return settled(F.slice(ordered, first + 1, end - first))
+
+            return F.flatten(F.transform(starts, chain))
 
-        return bind(running(ordered["end"], F.greatest), first_ones)
+        return bind(bind(running(ordered["end"], F.greatest), firsts), chains)
 
-    return bind(bind(F.sort_array(spans), clear_of_base), clear_of_earlier)
+    return F.sort_array(bind(_clear_of_base(spans), by_chains))
 
 
 def _named(spans: Column) -> Column:

@@ -1,10 +1,13 @@
 """Labelled examples for the personal-data model, for users who have no annotated text.
 
 Made-up values and harmless look-alikes are written into snippets of the corpus itself, with or
-without a telling word before them, so their places are known. In a format, `#` stands for a digit,
-`%` for a hex digit, `~` for a letter and `!` for the digit that makes the number pass Luhn's check.
+without a telling word before them, so their places are known. The corpus's own numbers serve as
+harmless examples where no such word is near. In a format, `#` stands for a digit, `%` for a hex
+digit, `~` for a letter, `^` for a capital or digit, and `!` for the digit that passes Luhn's check.
 """
 
+import json
+import string
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -12,21 +15,29 @@ from pyspark.sql import functions as F
 
 from statmill.llm.arrays import bind
 from statmill.llm.corpus import document_id, document_text
+from statmill.llm.pii import has_cue
 from statmill.llm.sampling import first_by_hash
+from statmill.storage.scratch import materialize
 
 
 class Family(NamedTuple):
-    """Values of one kind, or of none, and the words that may lead up to them."""
+    """Values of one kind, or of none, and the words that may lead up to them.
+
+    With `neighbours`, they may come in a row of three, and one of those formats may follow.
+    """
 
     kind: str | None
     cues: tuple[str, ...]
     formats: tuple[str, ...]
+    neighbours: tuple[str, ...] = ()
 
 
 _CALL = ("call ", "phone: ", "Tel. ", "fax ", "mobile ", "teléfono ")
 _COUNT = ("order ", "invoice no. ", "ISBN ", "serial ", "ref ", "tracking id ", "total ")
-_BARE_PHONES = ("##########", "0#########", "### ####", "###-####", "#### ######")
+_BARE_PHONES = ("##########", "0#########", "### ####", "###-####", "#### ######", "### ### ####")
 _BARE_CARDS = ("4###############", "5###############", "#### #### #### ####")
+_KEYS = ("%" * 31 + "#", "#" + "%" * 39, "%" * 64, "~^#^" * 7, "%%%%%%%#-%%%%-%%%%-%%%%-" + "%" * 12)
+_NEIGHBOURS = (" ###", " ####", " ##/##")
 _FAMILIES = (
     Family("email", ("", "contact ", "mail: "), (
         "~~~~ [at] ~~~~~ [dot] com", "~~~.~~~~(at)~~~~(dot)org", "~~~~~@~~~~ dot net",
@@ -35,21 +46,26 @@ _FAMILIES = (
     Family("ip", ("", "host ", "IP "), (
         "2001:db8:%%%%:%%%%:%%%%:%%%%:%%%%:%%%%", "2001:db8::%%%%:%%", "fe80::%%%%:%%%:%%%%:%%%%",
     )),
-    Family(
-        "card",
-        ("", "card ", "Visa "),
-        ("4###.####.####.###!", "5###/####/####/###!", "4###########!"),
-    ),
+    Family("card", ("", "card ", "Visa ", "Amex "), (
+        "4###.####.####.###!", "5###/####/####/###!", "4###########!",
+    )),
+    Family("card", ("card ", "Visa ", "Amex "), (
+        "4### #### #### ###!", "5###-####-####-###!", "37## ###### ####!", "4##############!",
+    ), _NEIGHBOURS),
     Family("card", ("card number ", "credit card: ", "Visa "), _BARE_CARDS),
     Family("phone", ("", "", *_CALL), (
-        "(###) ###-####",
-        "###-###-####",
-        "###.###.####",
-        "0## #### ####",
-        "0# ## ## ## ##",
-        "(0##) #######",
-    )),
+        "(###) ###-####", "###-###-####", "###.###.####", "(0##) #######",
+    ), _NEIGHBOURS),
+    Family("phone", ("", "", *_CALL), ("0## #### ####", "0# ## ## ## ##")),
     Family("phone", _CALL, _BARE_PHONES),
+    Family("id", ("", "ssn ", "SSN: "), ("###-##-####",), _NEIGHBOURS),
+    Family("id", ("ssn ", "social security no. ", "passport "), ("#########", "### ## ####")),
+    Family("secret", ('token = "', "api_key=", "Bearer ", "secret: ", "ACCESS_KEY = '"), _KEYS),
+    Family("secret", ('password = "', "passwd: '", 'token="'), ("~~~~~~##", "^~#~^~~#~^~~")),
+    Family("secret", ("", "use "), ("AKIA#" + "^" * 15, "ghp_#" + "^~" * 18, "sk-#" + "~^" * 16)),
+    Family(None, ("", "commit ", "sha256: ", 'checksum = "', 'id: "', "uuid="), _KEYS),
+    Family(None, ('name = "', "file: '", 'class="'), ("~~~~~~##", "~~~~~~~~~.~~~", "~~~~-~~~~~")),
+    Family(None, ("", "sizes ", "of "), ("##", "###", "####", "### ###", "#.##"), _NEIGHBOURS),
     Family(None, ("", "", *_COUNT), (*_BARE_PHONES, "########", "978##########", "1############")),
     Family(
         None,
@@ -76,46 +92,74 @@ _FAMILIES = (
 )
 
 _SNIPPET_CHARS = 24
+# Up to six words that hold digits, with three words before them and one after.
+_OWN_NUMBER = r"(?<!\S)(?:\S{1,64}+ ){0,3}(?:(?=\S{0,63}[0-9])\S{1,64}+ ?){1,6}\S{0,64}"
 
 
 def planted_examples(
     documents: DataFrame, n_snippets: int = 300, per_snippet: int = 24
 ) -> DataFrame:
-    """`text` and true `spans` of `per_snippet` examples for each of at most `n_snippets` documents.
+    """`text` and true `spans` of examples from at most `n_snippets` documents, drawn by hash.
 
-    The documents are drawn by hash, and their digits are left out. A few plain snippets are always
-    added, so that a tiny or empty corpus still trains a model.
+    Each gives `per_snippet` planted examples, set in places from all over its text whose digits are
+    left out, and up to as many of its own numbers. A few plain snippets are always added, so that a
+    tiny or empty corpus still trains a model.
     """
-    words = F.regexp_replace(F.left(document_text(), F.lit(2 * _SNIPPET_CHARS)), "[0-9@:]", "")
-    drawn = documents.select(F.xxhash64(document_id(), words).alias("seed"), words.alias("words"))
-    plain_seeds = documents.sparkSession.range(n_snippets // 3 + 1, numPartitions=1)
-    plain = plain_seeds.select("id", F.lit("so it goes on"))
-    snippets = first_by_hash(drawn, F.col("seed"), n_snippets).union(plain)
-    seeded = snippets.select("words", F.explode(F.transform(
-        F.sequence(F.lit(1), F.lit(per_snippet)), lambda number: F.xxhash64("seed", number)
-    )).alias("seed"))
-    families = F.array(*(
-        F.struct(
-            F.lit(kind).cast("string").alias("kind"),
-            F.lit(list(cues)).alias("cues"),
-            F.lit(list(formats)).alias("formats"),
-        )
-        for kind, cues, formats in _FAMILIES
-    ))
-    chosen = seeded.withColumn("family", _pick(families, "family"))
-    lead = F.concat(
-        F.left("words", F.lit(_SNIPPET_CHARS)), F.lit(" "), _pick(F.col("family.cues"), "cue")
-    )
-    value = _filled(_pick(F.col("family.formats"), "format"))
-    parts = chosen.select("words", "seed", "family.kind", lead.alias("lead"), value.alias("value"))
-    start = F.length("lead")
-    span = F.struct("kind", start.alias("start"), (start + F.length("value")).alias("end"))
-    tail = F.concat(
-        _pick(F.lit([" ", ", ", ". ", "\n"]), "tail"), F.right("words", F.lit(_SNIPPET_CHARS))
+    spark, text = documents.sparkSession, document_text()
+    seed = F.xxhash64(document_id(), text)
+    seeds = F.transform(F.sequence(F.lit(1), F.lit(per_snippet)), lambda n: F.xxhash64("seed", n))
+
+    def snippet(own_seed: Column) -> Column:
+        place = F.pmod(own_seed, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
+        words = F.substring("text", place.cast("int"), 2 * _SNIPPET_CHARS)
+        return F.struct(own_seed.alias("seed"), F.translate(words, "0123456789@:", "").alias("words"))
+
+    numbers = F.filter(F.regexp_extract_all("text", F.lit(_OWN_NUMBER), 0), lambda x: ~has_cue(x))
+    by_hash = F.sort_array(F.transform(numbers, lambda x: F.struct(F.xxhash64(x), x.alias("text"))))
+    columns = [
+        F.transform(seeds, snippet).alias("snippets"),
+        F.slice(by_hash["text"], 1, per_snippet).alias("numbers"),
+    ]
+    drawn = documents.select(seed.alias("seed"), text.alias("text")).select("seed", *columns)
+    plain = spark.range(n_snippets // 3 + 1, numPartitions=1).toDF("seed")
+    plain = plain.withColumn("text", F.lit("so it goes on")).select("seed", *columns)
+    sample = materialize(first_by_hash(drawn, F.col("seed"), n_snippets).union(plain))
+    planted = _planted(sample.select(F.inline("snippets")))
+    return planted.union(sample.select(F.explode("numbers"), F.array()))
+
+
+def _planted(snippets: DataFrame) -> DataFrame:
+    listed = json.dumps([family._asdict() for family in _FAMILIES])
+    lists = ", ".join(f"{name}: array<string>" for name in Family._fields[1:])
+    families = F.from_json(F.lit(listed), f"array<struct<kind: string, {lists}>>")
+    chosen = snippets.select("*", F.inline(F.array(_pick(families, "family"))))
+
+    def now_and_then(purpose: str) -> Column:
+        return (F.size("neighbours") > 0) & _pick(F.lit([True, False, False]), purpose)
+
+    cue, form = _pick(F.col("cues"), "cue"), _pick(F.col("formats"), "format")
+    n_values = F.when(now_and_then("row") & ~form.rlike("^[3-5].* "), 3).otherwise(1)
+    neighbour = _filled(_pick(F.col("neighbours"), "neighbour"), F.lit(0))
+    parts = chosen.select(
+        "kind",
+        F.concat(F.left("words", F.lit(_SNIPPET_CHARS)), F.lit(" "), cue).alias("lead"),
+        F.transform(F.sequence(F.lit(1), n_values), lambda n: _filled(form, n)).alias("values"),
+        F.concat_ws(
+            "",
+            F.regexp_extract(cue, "[\"']$", 0),
+            F.when(now_and_then("followed"), neighbour),
+            _pick(F.lit([" ", ", ", ". ", "\n"]), "tail"),
+            F.right("words", F.lit(_SNIPPET_CHARS)),
+        ).alias("tail"),
     )
+
+    def span(value: Column, place: Column) -> Column:
+        start = F.length("lead") + place * (F.length(value) + 1)
+        return F.struct("kind", start.alias("start"), (start + F.length(value)).alias("end"))
+
     return parts.select(
-        F.concat("lead", "value", tail).alias("text"),
-        F.filter(F.array(span), lambda true: true["kind"].isNotNull()).alias("spans"),
+        F.concat("lead", F.array_join("values", " "), "tail").alias("text"),
+        F.filter(F.transform("values", span), lambda true: true["kind"].isNotNull()).alias("spans"),
     )
 
 
@@ -123,12 +167,17 @@ def _pick(options: Column, purpose: str | Column) -> Column:
     return options[F.pmod(F.xxhash64("seed", F.lit(purpose)), F.size(options)).cast("int")]
 
 
-def _filled(template: Column) -> Column:
-    alphabets = {"#": "0123456789", "%": "0123456789abcdef", "~": "abcdefghijklmnopqrstuvwxyz"}
+def _filled(template: Column, number: Column) -> Column:
+    alphabets = {
+        "#": string.digits,
+        "%": string.digits + "abcdef",
+        "~": string.ascii_lowercase,
+        "^": string.ascii_uppercase + string.digits,
+    }
 
     def character(mark: Column, place: Column) -> Column:
         drawn = (
-            F.when(mark == sign, _pick(F.lit(list(signs)), place))
+            F.when(mark == sign, _pick(F.split(F.lit(signs), ""), F.array(number, place)))
             for sign, signs in alphabets.items()
         )
         return F.coalesce(*drawn, mark)

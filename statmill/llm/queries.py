@@ -1,5 +1,7 @@
 """The corpus operators with production settings, over the tables of a data folder."""
 
+from dataclasses import replace
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -11,7 +13,7 @@ from statmill.llm.licenses import scan_licenses
 from statmill.llm.mixing import Mixture, mix_report
 from statmill.llm.near_dedup import Similarity, near_duplicate_classes
 from statmill.llm.packing import pack_pieces
-from statmill.llm.pii import KINDS, find_personal_data, train_pii_model
+from statmill.llm.pii import BASE_KINDS, find_personal_data, train_pii_model
 from statmill.llm.pii_examples import planted_examples
 from statmill.llm.substring_dedup import remove_repeated_passages
 from statmill.llm.token_files import read_token_files, write_token_files
@@ -69,9 +71,10 @@ def personal_data(spark: SparkSession, data_dir: str) -> DataFrame:
     base = F.filter("spans", lambda span: span["is_base"])
     return found.select(
         "doc_id",
-        *(counted(kind).alias(f"n_{kind}") for kind in KINDS),
+        *(counted(kind).alias(f"n_{kind}") for kind in BASE_KINDS),
         F.sha2(listed(base), 256).alias("base_sha256"),
         listed(F.col("spans")).alias("spans"),
+        F.size("spans").cast("bigint").alias("n_spans"),
     )
 
 
@@ -98,7 +101,7 @@ def exact_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def source_mix(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many of each document's words go into a mix of one and a half times the corpus."""
-    return mix_report(_documents(spark, data_dir), MIXTURE)
+    return mix_report(_documents(spark, data_dir), replace(MIXTURE, split_last=True))
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:

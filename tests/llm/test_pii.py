@@ -3,7 +3,7 @@ import re
 
 import pytest
 
-from statmill.llm.pii import KINDS, find_personal_data, train_pii_model
+from statmill.llm.pii import BASE_KINDS, find_personal_data, train_pii_model
 from statmill.llm.pii_examples import planted_examples
 from tests.llm.corpora import corpus, in_order, odd_rows, prose, with_clashing_columns
 
@@ -38,7 +38,7 @@ def is_valid(kind, value):
 
 
 def base_spans(text):
-    matches = [(kind, match) for kind in KINDS for match in re.finditer(PATTERNS[kind], text or "")]
+    matches = [(kind, match) for kind in BASE_KINDS for match in re.finditer(PATTERNS[kind], text)]
     spans = [
         (match.start(), kind, match.end()) for kind, match in matches if is_valid(kind, match[0])
     ]
@@ -50,7 +50,7 @@ def test_base_spans_equal_the_plain_patterns_and_added_ones_overlap_nothing(spar
     rows = [(n, "".join(draw.choices(FRAGMENTS, k=n % 25))) for n in range(600)] + odd_rows()
     found = find_personal_data(with_clashing_columns(corpus(spark, rows)), model).collect()
     base = ((row.doc_id, [tuple(span[:3]) for span in row.spans if span.is_base]) for row in found)
-    assert in_order(base) == in_order((row[0], base_spans(row[1])) for row in rows)
+    assert in_order(base) == in_order((row[0], base_spans(row[1] or "")) for row in rows)
     for row in found:
         for added in (span for span in row.spans if not span.is_base):
             assert sum(span.start < added.end and added.start < span.end for span in row.spans) == 1
@@ -63,11 +63,17 @@ def test_the_trees_add_personal_data_and_leave_look_alikes(spark, model):
         "ask jane.doe [at] example [dot] com now": "ask <email> now",
         "seen from 2001:db8::8a2e:7334 and 192.0.2.7": "seen from <ip> and <ip>",
         "pay with 4111.1111.1111.1111 soon": "pay with <card> soon",
+        "call 555-010-0199 555-010-0188 555-010-0177 now": "call <phone> <phone> <phone> now",
+        "Amex 3782 822463 10005 1234": "Amex <card> 1234",
+        "ssn 078-05-1120": "ssn <id>",
+        f'token = "{"f0dd" * 10}"': 'token = "<secret>"',
     }
     harmless = [
         "your order 5550100199 left",
         "on 2024-03-15 at 12:30:05",
         "ISBN 9780000000019",
+        "sizes 100 200 3000 sold",
+        f"commit {'f0dd' * 10}",
         "it is 3fa29551029384b7c1",
         "",
     ]
@@ -77,6 +83,24 @@ def test_the_trees_add_personal_data_and_leave_look_alikes(spark, model):
     assert redacted == [case[1] for case in cases]
 
 
+def test_formats_that_training_never_saw_are_found_by_their_cue(spark, model):
+    redactions = {
+        "Telefon 030/1234567 bitte": "Telefon <phone> bitte",
+        "appelez le 01-23-45-67-89 ce soir": "appelez le <phone> ce soir",
+        "client_secret: Zm9vYmFyMTIzNDU2Nzg5MGFiY2RlZg== here": "client_secret: <secret> here",
+    }
+    found = find_personal_data(corpus(spark, list(enumerate(redactions))), model)
+    assert [row.redacted for row in found.orderBy("doc_id").collect()] == [*redactions.values()]
+
+
+def test_examples_come_from_anywhere_in_a_text_and_from_its_own_numbers(spark):
+    text = "start " * 10 + "later " * 900 + "we sold 120 400 5500 units. Please call 555 0100 now"
+    examples = planted_examples(corpus(spark, [(1, text)]), n_snippets=1).collect()
+    assert sum("later" in row.text for row in examples) >= 20
+    (own,) = (row for row in examples if "120 400 5500" in row.text)
+    assert own.spans == [] and not any("555 0100" in row.text for row in examples)
+
+
 def test_held_out_examples_are_found_precisely(spark, model):
     unseen = corpus(spark, [(n, prose(-n, 20)) for n in range(1000, 1060)])
     examples = planted_examples(unseen, 60, 12).collect()[:720]
