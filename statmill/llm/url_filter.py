@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statmill.llm.arrays import bind
 from statmill.llm.boosting import BoostedTrees, collect_sample, fit_boosted_trees, probability
-from statmill.llm.corpus import ascii_lower
+from statmill.llm.corpus import ascii_lower, shuffle_partitions
 from statmill.llm.sampling import first_by_hash
 from statmill.operators.joins import lookup_join
 from statmill.storage.scratch import materialize
@@ -23,9 +23,12 @@ ABUSIVE_HOST_WORDS = tuple(
 )
 
 _URL_PARTS = r"(?s)://([^/?#]*)([^?#]*)(?:\?([^#]*))?"
-_SUFFIXES = ("top_domain", "domain", "extension")
+_SUFFIXES = ("top_domain", "domain", "section", "extension")
+_WORD = "word"
+_TWIN_SHARE = 10
 _PRESUMED_WEIGHT = 0.5
 _PRIOR_URLS = 10.0
+_PRIOR_HARMLESS_USES = 1.0
 
 
 class Rule(NamedTuple):
@@ -38,7 +41,7 @@ class Rule(NamedTuple):
 
 @dataclass(frozen=True)
 class UrlModel:
-    """Trees, and per kind of suffix a table of how often each is blocked."""
+    """Trees, and for host words and each kind of suffix a table of how often each is blocked."""
 
     trees: BoostedTrees
     suffix_counts: dict[str, DataFrame]
@@ -66,47 +69,73 @@ def judge_urls(
 def label_urls(
     pages: DataFrame, rules: Sequence[Rule], abusive_words: Sequence[str] = ABUSIVE_HOST_WORDS
 ) -> DataFrame:
-    """url, blocked and weight, for a crawl that nobody has labelled by hand.
+    """url, blocked, weight and is_twin, for a crawl that nobody has labelled by hand.
 
     A rule's verdict is a label. Without one, a host with an abusive word is blocked, and the rest
     is presumed harmless at a lower weight, lest the trees block all that merely resembles a rule.
+
+    A crawl's few abusive hosts share accidents of spelling, such as a hyphen. So each gets a harmless
+    twin with the abusive words backwards, which differs from it in nothing else. One harmless URL in
+    ten gives such a pair too, so that every listed word is learnt.
     """
-    urls = _with_rule(_parsed(pages), rules)
     words = F.lit(list(abusive_words)).cast("array<string>")
-    is_abusive = F.arrays_overlap(F.split("host", "[^a-z]+"), words)
+    is_abusive = F.arrays_overlap(_host_words(), words)
     is_known = F.col("verdict").isNotNull() | is_abusive
-    return urls.select(
-        "url",
-        F.coalesce(F.col("verdict") == BLOCK, is_abusive).alias("blocked"),
-        F.when(is_known, 1.0).otherwise(_PRESUMED_WEIGHT).alias("weight"),
+
+    def labelled(url: Column, blocked: Column, is_twin: bool) -> Column:
+        weight = F.when(is_known | is_twin, 1.0).otherwise(_PRESUMED_WEIGHT)
+        cells = {"url": url, "blocked": blocked, "weight": weight, "is_twin": F.lit(is_twin)}
+        return F.struct(*(cell.alias(name) for name, cell in cells.items()))
+
+    def twin(host: Column, blocked: bool) -> Column:
+        start = F.instr("url", "://") + len("://")
+        return labelled(F.overlay("url", host, start, F.length("host")), F.lit(blocked), True)
+
+    def disarmed(host: Column) -> Column:
+        pieces = F.regexp_extract_all(host, F.lit("[a-z]+|[^a-z]+"), 0)
+        turned = F.transform(
+            pieces, lambda x: F.when(F.array_contains(words, x), F.reverse(x)).otherwise(x)
+        )
+        return F.array_join(turned, "")
+
+    draw = F.pmod(F.xxhash64("url", F.lit("twin")), F.lit(_TWIN_SHARE * len(abusive_words) or 1))
+    armed = F.concat(F.get(words, draw.cast("int")), F.regexp_replace("host", "^[a-z]+", ""))
+    twins = (
+        F.when(F.col("verdict").isNotNull() | (F.col("host") == ""), F.array())
+        .when(is_abusive, F.array(twin(disarmed(F.col("host")), False)))
+        .when(armed.isNotNull(), F.array(twin(armed, True), twin(disarmed(armed), False)))
+        .otherwise(F.array())
     )
+    own = labelled(F.col("url"), F.coalesce(F.col("verdict") == BLOCK, is_abusive), False)
+    return _with_rule(_parsed(pages), rules).select(F.inline(F.concat(F.array(own), twins)))
 
 
 def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
     """Learn from rows with url, blocked and optionally weight. Null labels are ignored.
 
-    Suffix statistics cover all labelled URLs. The trees are fitted on at most `max_examples`, drawn
-    by hash, which see only the statistics of the other half of the URLs and so not their own label.
+    The statistics of suffixes and host words cover all labelled URLs. The trees are fitted on at most
+    `max_examples`, drawn by hash, which see only those of the other half of the URLs and so not their
+    own label.
     """
     weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
     label = [F.col("blocked").cast("int").alias("label"), weight.cast("double").alias("weight")]
-    urls = _parsed(labelled, *label).dropna().withColumn(
-        "half", F.pmod(F.xxhash64("url"), F.lit(2))
-    )
+    half = F.pmod(F.xxhash64("url"), F.lit(2))
+    urls = materialize(_parsed(labelled, *label).dropna().withColumn("half", half))
     tallies = [_by_half(F.col("label")).alias("n_blocked"), _by_half(F.lit(1)).alias("n_urls")]
-    suffixes = F.stack(
-        F.lit(len(_SUFFIXES)), *(x for kind in _SUFFIXES for x in (F.lit(kind), F.col(kind)))
-    )
-    stacked = urls.select("half", "label", suffixes.alias("kind", "suffix"))
+    parts = {kind: F.array(kind) for kind in _SUFFIXES} | {_WORD: _host_words()}
+    by_kind = F.create_map(*(cell for kind, part in parts.items() for cell in (F.lit(kind), part)))
+    stacked = urls.select("half", "label", F.explode(by_kind).alias("kind", "suffixes"))
+    stacked = stacked.withColumn("suffix", F.explode("suffixes"))
     counts = materialize(stacked.groupBy("kind", "suffix").agg(*tallies))
     suffix_counts = {
         kind: counts.where(F.col("kind") == kind).select(
             F.col("suffix").alias(kind), F.struct("n_blocked", "n_urls").alias(f"{kind}_counts")
         )
-        for kind in _SUFFIXES
+        for kind in parts
     }
     draw = F.xxhash64("url", F.lit("sample"))
-    drawn = first_by_hash(urls, draw, max_examples)
+    drawn = first_by_hash(urls, draw, max_examples).repartition(shuffle_partitions(urls), draw)
+    drawn = materialize(drawn)
     examples = _with_features(drawn, suffix_counts, F.col("half").cast("int"))
     sample = collect_sample(
         examples.select(draw.alias("draw"), "label", "weight", "features"),
@@ -137,11 +166,31 @@ def _parsed(rows: DataFrame, *more: Column) -> DataFrame:
         {
             "top_domain": F.substring_index("host", ".", -1),
             "domain": F.substring_index("host", ".", -2),
+            "section": F.regexp_extract("path", "^/([^/]*)/", 1),
             "extension": F.lower(F.regexp_extract("path", r"\.([A-Za-z0-9]{1,5})\z", 1)),
         }
     )
 
 
+def _host_words() -> Column:
+    return F.array_distinct(F.regexp_extract_all("host", F.lit("[a-z]+"), 0))
+
+
+def _worst_words(urls: DataFrame, word_counts: DataFrame) -> DataFrame:
+    """Per host, the highest block rate of any of its words: in either half, and in both together.
+
+    The top-level domain has a statistic of its own, and a word that was never seen counts as 0.
+    """
+    n_blocked, n_urls = (F.col(f"{_WORD}_counts.{name}") for name in ("n_blocked", "n_urls"))
+    tallies = [(n_blocked[half], n_urls[half]) for half in (0, 1)]
+    tallies.append((n_blocked[0] + n_blocked[1], n_urls[0] + n_urls[1]))
+    rates = (F.max(blocked / (seen + _PRIOR_HARMLESS_USES)) for blocked, seen in tallies)
+    own = F.array_remove(_host_words(), F.substring_index("host", ".", -1))
+    words = urls.select("host").distinct().withColumn(_WORD, F.explode(own))
+    known = lookup_join(words, word_counts, [_WORD])
+    return materialize(known.groupBy("host").agg(F.array(*rates).alias("word_rates")))
+
+
 def _with_rule(urls: DataFrame, rules: Sequence[Rule]) -> DataFrame:
     def outcome(rule: Rule) -> Column:
         is_host = F.concat(F.lit("."), F.col("host")).endswith(f".{rule.host.lower()}")
@@ -169,9 +218,11 @@ def _with_features(
         )
         return (n_blocked + _PRIOR_URLS / 2) / (n_urls + _PRIOR_URLS)
 
-    for kind, counts in suffix_counts.items():
-        urls = lookup_join(urls, counts, [kind], "left")
+    urls = lookup_join(urls, _worst_words(urls, suffix_counts[_WORD]), ["host"], "left")
+    for kind in _SUFFIXES:
+        urls = lookup_join(urls, suffix_counts[kind], [kind], "left")
     features = [
+        F.coalesce(F.get("word_rates", F.coalesce(1 - hidden_half, F.lit(2))), F.lit(0.0)),
         *(F.length(part) for part in ("url", "host", "path", "query")),
         count("host", r"\."),
         count("host", "-"),

@@ -1,6 +1,7 @@
 import random
+import re
 
-from statmill.llm.queries import URL_RULES
+from statmill.llm.queries import URL_RULES, url_verdicts
 from statmill.llm.url_filter import judge_urls, label_urls, train_url_model
 from tests.llm.corpora import in_order, rows_of, with_clashing_columns
 
@@ -57,3 +58,35 @@ def test_an_empty_table_has_no_verdicts(spark):
     pages = spark.createDataFrame([], PAGES)
     model = train_url_model(label_urls(pages, URL_RULES))
     assert judge_urls(pages, URL_RULES, model).collect() == []
+
+
+def test_trained_on_a_crawl_the_trees_go_by_words_also_on_held_out_hosts(spark, sample_dir):
+    pages = spark.read.parquet(f"{sample_dir}/../sf0.1/pages.parquet")
+    is_held_out = "pmod(xxhash64(split_part(url, '/', 3)), 4) = 0"
+    model = train_url_model(label_urls(pages.where(f"NOT {is_held_out}"), URL_RULES))
+    labelled = label_urls(pages.where(is_held_out), URL_RULES).where("NOT is_twin")
+    judged = judge_urls(labelled.withColumnRenamed("blocked", "page_id"), [], model)
+    outcomes = rows_of(judged, "page_id", "verdict")
+    n_caught = outcomes.count((True, "block"))
+    assert n_caught >= 0.95 * (n_caught + outcomes.count((False, "block")))
+    assert n_caught >= 0.95 * (n_caught + outcomes.count((True, "allow"))) > 0
+
+    hosts = {"kids-books.example.com": "allow", "city-news.example.com": "allow"}
+    hosts |= {"porn.example.org": "block", "www.my-poker7.example.com": "block"}
+    probes = spark.createDataFrame([(0, f"http://{host}/en/1") for host in hosts], PAGES)
+    assert dict(rows_of(judge_urls(probes, URL_RULES, model), "host", "verdict")) == hosts
+
+
+def test_the_query_applies_the_rules_as_a_plain_loop_does(spark, sample_dir):
+    expected = []
+    for page in spark.read.parquet(f"{sample_dir}/pages.parquet").drop("html").collect():
+        host, path = re.search(r"://([^/?#]*)([^?#]*)", f"{page.url}#://").groups()
+        fitting = [
+            (rule.host + rule.path, rule.verdict)
+            for rule in URL_RULES
+            if f".{host.lower()}".endswith(f".{rule.host}") and path.startswith(rule.path)
+        ]
+        best = max(fitting, key=lambda fit: len(fit[0]), default=(None, None))
+        expected.append((page.page_id, host.lower(), path, *best))
+    found = url_verdicts(spark, sample_dir).collect()
+    assert in_order((*row[:4], row.rule and row.verdict) for row in found) == in_order(expected)
