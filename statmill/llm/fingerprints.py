@@ -1,9 +1,9 @@
 """Merkle trees of documents: equal roots mean equal texts, and differing branches locate edits.
 
-A paragraph is the text between line feeds, and its sentences are the leaves. A section ends after a
-blank paragraph, or after one whose hash says so. Sections therefore depend on content and not on
-position: inserting a paragraph changes only the section that it lands in. It is all SQL, without a
-shuffle.
+A paragraph is the text between line feeds, and its sentences are the leaves; a very long one is cut
+wherever the hash of three characters says so. A section ends after a blank paragraph, or after one
+whose hash says so. All cuts therefore depend on content and not on position: inserting a paragraph
+changes only the section that it lands in. It is all SQL, without a shuffle.
 """
 
 from pyspark.sql import Column, DataFrame
@@ -14,6 +14,7 @@ from statmill.llm.corpus import document_id, document_text
 
 _LEAF_DIGITS = 32
 _AFTER_SENTENCE = "(?<=[.!?] )"
+_LONGEST_SENTENCE, _MEAN_CUT_CHARS = 512, 64
 # One paragraph in four ends its section.
 _SECTION_ENDINGS = ("0", "1", "2", "3")
 
@@ -37,7 +38,8 @@ def merkle_tree(text: Column) -> Column:
                 digest.alias("hash"), F.length(line).alias("n_chars"), leaves.alias("sentences")
             )
 
-        return bind(F.transform(F.split(line, _AFTER_SENTENCE), leaf), node)
+        pieces = F.flatten(F.transform(F.split(line, _AFTER_SENTENCE), _cut_if_long))
+        return bind(F.transform(pieces, leaf), node)
 
     def ends_section(paragraph: Column) -> Column:
         is_chosen = F.substring(paragraph["hash"], 1, 1).isin(*_SECTION_ENDINGS)
@@ -114,10 +116,31 @@ def changed_paragraphs(tree: Column, other: Column) -> Column:
     return bind(in_differing_sections(tree, other), unmatched)
 
 
+def moved_paragraphs(tree: Column, other: Column) -> Column:
+    """The numbers of the paragraphs that both have, but which in `tree` follow another of those.
+
+    A paragraph that is repeated has its place where it first stands.
+    """
+    ours, theirs = (side["paragraphs"]["hash"] for side in (tree, other))
+
+    def links(order: Column) -> Column:
+        return F.transform(order, lambda x, i: F.concat_ws(">", F.get(order, i - 1), x))
+
+    def places(moved: Column) -> Column:
+        found = F.array_except(F.sequence(F.lit(0), F.size(ours) - 1), _absent(ours, moved))
+        return F.when(F.size(moved) > 0, found).otherwise(F.array())
+
+    new_links = F.array_except(
+        bind(F.array_intersect(ours, theirs), links), bind(F.array_intersect(theirs, ours), links)
+    )
+    return bind(F.transform(new_links, lambda link: F.substring_index(link, ">", -1)), places)
+
+
 def fingerprint_documents(documents: DataFrame) -> DataFrame:
     """One row per input row: doc_id, `fingerprint` (the root, in hex) and the whole `tree`.
 
-    Null texts are empty, repeated rows repeat, and other columns are ignored.
+    Null texts are empty, repeated rows repeat, an empty table gives no rows, and other columns are
+    ignored. A very long text is hashed whole, in time and memory linear in it.
     """
     trees = documents.select(
         document_id().alias("doc_id"), merkle_tree(document_text()).alias("tree")
@@ -125,24 +148,39 @@ def fingerprint_documents(documents: DataFrame) -> DataFrame:
     return trees.select("doc_id", F.col("tree.root").alias("fingerprint"), "tree")
 
 
-def compare_texts(text: Column, other: Column) -> Column:
-    """struct(fingerprint, other_fingerprint, likeness, changed) of two texts.
+def compare_trees(tree: Column, revised: Column) -> Column:
+    """struct(fingerprint, other_fingerprint, likeness, changed, removed, moved) of two trees.
 
-    `changed` numbers the paragraphs of `other` that are new or edited.
+    `changed` numbers the paragraphs of `revised` that are new or edited, and `moved` those that
+    stand elsewhere. `removed` numbers those of `tree` that are gone or edited.
     """
+    return F.struct(
+        tree["root"].alias("fingerprint"),
+        revised["root"].alias("other_fingerprint"),
+        likeness(tree, revised).alias("likeness"),
+        changed_paragraphs(revised, tree).alias("changed"),
+        changed_paragraphs(tree, revised).alias("removed"),
+        moved_paragraphs(revised, tree).alias("moved"),
+    )
 
-    def compared(tree: Column, revised: Column) -> Column:
-        return F.struct(
-            tree["root"].alias("fingerprint"),
-            revised["root"].alias("other_fingerprint"),
-            likeness(tree, revised).alias("likeness"),
-            changed_paragraphs(revised, tree).alias("changed"),
-        )
 
-    return bind(
-        merkle_tree(text),
-        lambda tree: bind(merkle_tree(other), lambda revised: compared(tree, revised)),
-    )
+def compare_texts(text: Column, other: Column) -> Column:
+    """`compare_trees` for two texts, each hashed once."""
+    trees = F.transform(F.array(text, other), merkle_tree)
+    return bind(trees, lambda both: compare_trees(both[0], both[1]))
+
+
+def _cut_if_long(sentence: Column) -> Column:
+    def cut(characters: Column) -> Column:
+        def marked(character: Column, i: Column) -> Column:
+            last_three = F.concat(F.get(characters, i - 2), F.get(characters, i - 1), character)
+            is_end = F.crc32(last_three) % _MEAN_CUT_CHARS == 0
+            return F.when(is_end, F.concat(character, F.lit("\n"))).otherwise(character)
+
+        return F.split(F.array_join(F.transform(characters, marked), ""), "\n|(?<=[。！？])")
+
+    is_long = F.octet_length(sentence) > _LONGEST_SENTENCE
+    return F.when(is_long, bind(F.split(sentence, ""), cut)).otherwise(F.array(sentence))
 
 
 def _hash(level: str, content: Column) -> Column:

@@ -1,5 +1,7 @@
 import hashlib
+import random
 import re
+import zlib
 
 import pytest
 from pyspark.sql import functions as F
@@ -14,10 +16,17 @@ def sha256(text):
     return hashlib.sha256(text.encode()).hexdigest()
 
 
+def pieces_of(sentence):
+    if len(sentence.encode()) <= 512:
+        return [sentence]
+    ends = [i for i in range(3, len(sentence) + 1) if zlib.crc32(sentence[i - 3 : i].encode()) % 64 == 0]
+    return [sentence[start:end] for start, end in zip([0, *ends], [*ends, None])]
+
+
 def root_of(text):
     sections = [""]
     for paragraph in (text or "").split("\n"):
-        sentences = re.split("(?<=[.!?] )", paragraph)
+        sentences = [x for whole in re.split("(?<=[.!?] )", paragraph) for x in pieces_of(whole)]
         leaves = (
             f"{sha256(f'sentence:{sentence}')[:32]}:{len(sentence)}" for sentence in sentences
         )
@@ -74,6 +83,22 @@ def test_differing_branches_locate_edits(spark):
     assert [row.changed for row in compared(spark, pairs)] == [[], [0, 21], [], [0], [19_999]]
 
 
+def test_removed_and_moved_paragraphs_are_located(spark):
+    revisions = [PARAGRAPHS[:7] + PARAGRAPHS[8:], PARAGRAPHS[::-1], ["new", *PARAGRAPHS]]
+    revisions.append(PARAGRAPHS[:10] + PARAGRAPHS[11:] + PARAGRAPHS[10:11])
+    found = compared(spark, [("\n".join(PARAGRAPHS), "\n".join(some)) for some in revisions])
+    assert [(row.changed, row.removed, row.moved) for row in found] == [
+        ([], [7], []), ([], [], list(range(40))), ([0], [], []), ([], [], [10, 39])
+    ]
+
+
+@pytest.mark.parametrize("stop", ["。", ""])
+def test_one_new_character_leaves_a_long_text_without_spaces_much_alike(spark, stop):
+    draw = random.Random(1)
+    text = stop.join("".join(chr(0x4E00 + draw.randrange(900)) for _ in range(20)) for _ in range(100))
+    assert 0.8 < compared(spark, [(text, f"{text[:700]}新{text[700:]}")])[0].likeness < 1
+
+
 def test_likeness_weighs_shared_sentences_by_their_length(spark):
     pairs = [(None, ""), ("aaa\nb", "aaa\nc"), ("a", "b"), ("a\nb", "b\na"), ("Aa. B", "Aa. C")]
     found = [row.likeness for row in compared(spark, pairs)]
