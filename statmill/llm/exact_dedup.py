@@ -27,7 +27,8 @@ def mark_exact_duplicates(documents: DataFrame, support: float = DEFAULT_SUPPORT
 
     Texts are equal if `text_digest` is, and null texts equal empty ones. Of equal texts exactly
     one row is kept, even if rows repeat: one with the smallest doc_id, null ids coming last.
-    An empty table gives no rows, and other columns are ignored.
+    An empty table gives no rows, and other columns are ignored. A very long text is hashed where
+    it is read, in linear time.
     """
     digests = materialize(_digests(documents))
     routed = _with_winners(digests, frequent_winners(digests, support))

@@ -61,7 +61,8 @@ def near_duplicate_classes(
     own. Words lie between ASCII white space, with A to Z lower-cased. A text with too few words is
     one shingle. Null and blank texts have none, link with nothing and are kept, as are rows with a
     null id. Rows that share an id are versions of one document and get one component. An empty
-    table gives no rows, and other columns are ignored.
+    table gives no rows, and other columns are ignored. A very long text is shingled whole, and its
+    set takes eight bytes a word wherever it is compared.
     """
     with scratch_steps(documents.sparkSession) as store:
         texts = ids_and_texts(documents)

@@ -52,7 +52,8 @@ def remove_repeated_passages(
     and in order, in bytes, with the end exclusive; they may split a character. Null texts are
     empty. Rows with one id take nothing from each other, and null ids come last. An empty table
     gives no rows, and other columns are ignored. `max_anchor_count` only decides from how many
-    occurrences an anchor is split over buckets.
+    occurrences an anchor is split over buckets. A very long text lies whole in one shard, whose
+    task needs memory in proportion to it.
     """
     if not 8 <= min_bytes <= 1024:
         raise ValueError("min_bytes must be from 8 to 1024")

@@ -1,12 +1,35 @@
 """The corpus queries on the sample tables."""
 
+import hashlib
+import os
+import re
+import zlib
+from collections import Counter
+
 import duckdb
+import numpy as np
+import pyarrow.parquet as pq
 import pytest
+from tokenizers import Tokenizer
 
 from statmill.llm import queries, sql
+from statmill.llm.pii import BASE_KINDS
+from tests.llm.corpora import in_order, rows_of
+from tests.llm.test_pii import base_spans
 from tests.support import assert_same_rows
 
 
+@pytest.fixture(scope="module")
+def small_dir():
+    return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
+
+
+@pytest.fixture(scope="module")
+def texts(small_dir):
+    rows = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+    return {row["doc_id"]: row["text"] or "" for row in rows}
+
+
 @pytest.mark.parametrize(
     "query, select",
     [
@@ -26,3 +49,46 @@ def test_licences_are_found_in_the_documents_that_mention_one(spark, sample_dir)
     mentioning = documents.where(documents.text.rlike("(?i)licensed|license|rights reserved"))
     found = queries.document_licenses(spark, sample_dir).where("size(licenses) > 0")
     assert_same_rows(found.select("doc_id"), mentioning.select("doc_id").toArrow())
+
+
+def test_pieces_have_the_checksums_of_the_tokenizers_ids(spark, small_dir, texts):
+    tokenizer, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), []
+    for doc_id, text in texts.items():
+        ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
+        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+    pieces = queries.packed_pieces(spark, small_dir)
+    assert rows_of(pieces, "doc_id", "start", "ids_crc32") == in_order(expected)
+
+
+def test_removed_bytes_equal_those_of_a_set_of_all_earlier_strings(spark, small_dir, texts):
+    earlier, expected = set(), []
+    for doc_id, text in texts.items():
+        data = text.encode()
+        strings, is_gone = [data[at : at + 50] for at in range(len(data) - 49)], bytearray(len(data))
+        for at, string in enumerate(strings):
+            if string in earlier:
+                is_gone[at : at + 50] = b"x" * 50
+        earlier.update(strings)
+        kept = bytes(byte for byte, gone in zip(data, is_gone) if not gone)
+        counts = len(data), len(data) - len(kept), len(re.findall(b"x+", is_gone))
+        expected.append((doc_id, *counts, hashlib.sha256(kept).hexdigest()))
+    assert in_order(queries.repeated_passages(spark, small_dir).collect()) == in_order(expected)
+
+
+def test_base_spans_are_counted_and_digested_as_the_plain_patterns_give(spark, small_dir, texts):
+    expected = []
+    for doc_id, text in texts.items():
+        spans = base_spans(text)
+        counts = Counter(kind for _, kind, _ in spans)
+        listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
+        digest = hashlib.sha256(listed.encode()).hexdigest()
+        expected.append((doc_id, *(counts[kind] for kind in BASE_KINDS), digest))
+    found = queries.personal_data(spark, small_dir).collect()
+    assert in_order(row[:6] for row in found) == in_order(expected)
+    with_secrets = {doc_id for doc_id, text in texts.items() if re.search('(?i)token = "', text)}
+    assert {row.doc_id for row in found if "secret" in row.spans} == with_secrets != set()
+
+
+def test_even_sources_of_a_few_documents_meet_their_targets(spark, small_dir):
+    totals = queries.source_mix(spark, small_dir).groupBy("source", "target").sum("taken").collect()
+    assert len(totals) > 10 and all(abs(taken - target) <= 0.5 for _, target, taken in totals)
