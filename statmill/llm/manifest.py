@@ -64,7 +64,7 @@ def build_manifest(
         subroots = lower.where("number = 0").select("tree", "node")
         sources = number_in_order(subroots, ["tree.source"], "number")
         sources = sources.withColumn("number", F.col("number") - 1)
-        upper = _butterfly(sources.withColumn("tree", F.lit(0)), fanout, store)
+        upper = _butterfly(store(sources.withColumn("tree", F.lit(0))), fanout, store)
         upper = upper.select("number", F.col("node").alias("root"), F.col("proof").alias("above"))
         crowns = store(sources.join(upper, "number").select("tree", "root", "above"))
 
