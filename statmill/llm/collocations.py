@@ -1,9 +1,9 @@
 """Mining each language's strongest phrases by best-first branch and bound.
 
-A phrase with count `a`, cut into parts with counts `l` and `r`, scores floor(2,000,000 a / (l + r)),
-and its weakest cut counts. Whatever starts with a phrase occurs at most `a` times, and the rest
-after its first word occurs at least as often as it does. So the counts of two prefixes, the phrase
-and its first word, bound the score of all that can grow from it.
+A phrase with count `a`, cut into parts with counts `l` and `r`, scores floor(2,000,000 a / (l +
+r)), and its weakest cut counts. Whatever starts with a phrase occurs at most `a` times, and the
+rest after its first word occurs at least as often as it does. So the counts of two prefixes, the
+phrase and its first word, bound the score of all that can grow from it.
 
 The search starts from all pairs. Its frontier holds two kinds of step, each of which counts the
 one-word extensions of a phrase over the whole corpus:
@@ -199,7 +199,7 @@ def _with_scores(known: DataFrame, store: Store) -> DataFrame:
 def _with_part_counts(parts: DataFrame, known: DataFrame) -> DataFrame:
     """One word may be part of most phrases, so it is looked up once per salt and not per phrase."""
     keys = ["lang", "part", "salt"]
-    salted = parts.withColumn("salt", F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(parts))))
+    salted = parts.withColumn("salt", _share(parts))
     counts = known.select("lang", F.col("phrase").alias("part"), F.col("a").alias("count"))
     return salted.join(salted.select(*keys).distinct().join(counts, keys[:2]), keys)
 
@@ -207,15 +207,20 @@ def _with_part_counts(parts: DataFrame, known: DataFrame) -> DataFrame:
 def _ranked(survivors: DataFrame, top_k: int) -> DataFrame:
     """Any number of phrases may tie for the last place, so each language is cut down in shares."""
     order = [F.desc("score"), F.desc("a"), F.asc("phrase")]
-    share = F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(survivors)))
-    finalists = top_per_group(survivors.withColumn("share", share), ["lang", "share"], order, top_k)
+    shared = survivors.withColumn("share", _share(survivors))
+    finalists = top_per_group(shared, ["lang", "share"], order, top_k)
     ranked = top_per_group(finalists, ["lang"], order, top_k, "rank")
     return ranked.withColumn("rank", F.col("rank").cast("bigint"))
 
 
+def _share(rows: DataFrame) -> Column:
+    return F.pmod(F.xxhash64("phrase"), F.lit(shuffle_partitions(rows)))
+
+
 def _as_facts(rows: DataFrame) -> DataFrame:
     cells = {name: F.col(name) if name in rows.columns else F.lit(None) for name in _FACTS}
-    return rows.select(*_KEY, *(cells[name].cast(kind).alias(name) for name, kind in _FACTS.items()))
+    facts = (cells[name].cast(kind).alias(name) for name, kind in _FACTS.items())
+    return rows.select(*_KEY, *facts)
 
 
 def _is_absorbed(rules: PhraseRules) -> Column:

@@ -31,11 +31,11 @@ _GNU = (
 )
 _GNU_GRANT = "{name} as published by the Free Software Foundation, either version {version}"
 _GNU_NOTICE = (
-    "This program is free software: you can redistribute it and/or modify it under the terms of the "
-    "{grant} of the License, or (at your option) any later version. This program is distributed in "
-    "the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the implied warranty "
-    "of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for more details. You "
-    "should have received a copy of the {name} along with this program"
+    "This program is free software: you can redistribute it and/or modify it under the terms of "
+    "the {grant} of the License, or (at your option) any later version. This program is "
+    "distributed in the hope that it will be useful, but WITHOUT ANY WARRANTY; without even the "
+    "implied warranty of MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE. See the {name} for "
+    "more details. You should have received a copy of the {name} along with this program"
 )
 # The Creative Commons licences' codes and names, and their versions.
 _COMMONS = {
@@ -64,9 +64,9 @@ _BSD_GRANT = (
 )
 _BSD_CLAUSES = (
     f"{_BSD_GRANT}: Redistributions of source code must retain the above copyright notice, this "
-    "list of conditions and the following disclaimer. Redistributions in binary form must reproduce "
-    "the above copyright notice, this list of conditions and the following disclaimer in the "
-    "documentation and/or other materials provided with the distribution."
+    "list of conditions and the following disclaimer. Redistributions in binary form must "
+    "reproduce the above copyright notice, this list of conditions and the following disclaimer in "
+    "the documentation and/or other materials provided with the distribution."
 )
 _BSD_ADVERTISING = (
     "All advertising materials mentioning features or use of this software must display the "
@@ -74,7 +74,8 @@ _BSD_ADVERTISING = (
 )
 _BSD_ENDORSEMENT = (
     "Neither the name of the copyright holder nor the names of its contributors may be used to "
-    "endorse or promote products derived from this software without specific prior written permission"
+    "endorse or promote products derived from this software without specific prior written "
+    "permission"
 )
 
 

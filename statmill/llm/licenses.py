@@ -57,10 +57,11 @@ def scan_licenses(
     A template matches where one window holds `min_containment` of its three-word shingles and each
     of its marks unbroken, ignoring case and punctuation. Each such place is missed with at most
     `miss_probability`. Matches are struct(license, containment, start, end), in words from 0 with
-    the end exclusive. Of matches that mostly overlap, the one with most matching shingles claims the
-    notice, then the one with most containment, then the first by name. Null and empty texts match
-    nothing, repeated rows repeat, an empty table gives no rows, and other columns are ignored. A
-    very long text is scanned whole in linear time. `max_template_chars` bounds the broadcast index.
+    the end exclusive. Of matches that mostly overlap, the one with most matching shingles claims
+    the notice, then the one with most containment, then the first by name. Null and empty texts
+    match nothing, repeated rows repeat, an empty table gives no rows, and other columns are
+    ignored. A very long text is scanned whole in linear time. `max_template_chars` bounds the
+    broadcast index.
     """
     if sum(len(template.text) for template in templates) > max_template_chars:
         raise ValueError(f"Templates of over {max_template_chars} characters cannot be broadcast")
@@ -72,7 +73,8 @@ def scan_licenses(
     def scan(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         scales = [_Scale(*fields) for fields in shared.value]
         for block in text_blocks(batches):
-            matches = [_best(some, families) for some in _scan(block["text"], scales, min_containment)]
+            verified = _scan(block["text"], scales, min_containment)
+            matches = [_best(some, families) for some in verified]
             yield pa.record_batch(
                 {"doc_id": block["doc_id"], "matches": pa.array(matches, pa.list_(_MATCH))}
             )

@@ -206,8 +206,8 @@ def _entry() -> list[Column]:
 
 
 def _step(run: Column, place: Column) -> Column:
-    before, after = F.slice(run, 1, place), F.slice(run, place + 2, F.size(run))
-    return F.struct(F.array_join(before, "").alias("before"), F.array_join(after, "").alias("after"))
+    sides = {"before": F.slice(run, 1, place), "after": F.slice(run, place + 2, F.size(run))}
+    return F.struct(*(F.array_join(nodes, "").alias(side) for side, nodes in sides.items()))
 
 
 def _parents(level: Column, fanout: int) -> Column:

@@ -98,9 +98,10 @@ _SHAPES = (
     r"^(?:AKIA|gh[pousr]_|[sp]k[_-]|xox[a-z]-|eyJ)",
     r"[0-9]([ ./-])[0-9]+(?!\1)[ ./-][0-9]",
 )
-# What stands before and after a span that is only a part of a word, of a number or of a row of them.
+# What stands before and after a span that is only part of a word, a number or a row of numbers.
 _LEADS = (r"[\p{L}_#=/]\z", r"[0-9](?:[./-]|\) ?)\z", r"[0-9] \z")
 _TRAILS = (r"^(?:[\p{L}_%]|[:,][0-9])", r"^[./-][0-9]", r"^ [0-9]")
+_OUTER_GROUPS = ("^[0-9]+", "(?<![0-9])[0-9]++$")
 _OCTET = "0*+(?:25[0-5]|2[0-4][0-9]|1[0-9][0-9]|[0-9]{1,2})?"
 
 
@@ -121,8 +122,8 @@ def find_personal_data(documents: DataFrame, model: PiiModel) -> DataFrame:
     They count code points, with the end exclusive. Base spans score 1 and may overlap each other;
     an added span overlaps none. Redaction puts the kind, as in `<email>`, in a span's place. Null
     texts are empty, repeated rows repeat, an empty table gives no rows, and other columns are
-    ignored. A very long text takes about linear time, except that one unbroken chain of chosen spans
-    which overlap each other takes time in its square.
+    ignored. A very long text takes about linear time, except that one unbroken chain of chosen
+    spans which overlap each other takes time in its square.
     """
     texts = documents.select(document_id().alias("doc_id"), document_text().alias("text"))
     scored = F.transform(_candidates(F.col("text")), lambda span: _scored(span, model))
@@ -212,7 +213,8 @@ def _parts(run: Column) -> Column:
             return F.array_join(F.slice(groups, first + 1, last - first + 1), "")
 
         def spans(first: Column, last: Column, value: Column) -> Column:
-            lead = F.concat(run["before"], joined(F.greatest(first - _CONTEXT_CHARS, F.lit(0)), last))
+            earliest = F.greatest(first - _CONTEXT_CHARS, F.lit(0))
+            lead = F.concat(run["before"], joined(earliest, last))
             before = F.right(F.left(lead, F.length(lead) - F.length(value)), F.lit(_CONTEXT_CHARS))
             after = F.left(F.coalesce(F.get(groups, last + 1), run["after"]), F.lit(2))
             fits = (F.when(value.rlike(shape), kind) for kind, shape in _NUMBER_SHAPES.items())
@@ -296,7 +298,7 @@ def _features(span: Column) -> Column:
         F.length(_digits(span)),
         F.call_function("luhn_check", _digits(span)),
         *(F.regexp_count(value, F.lit(marks)) for marks in ("[ ./:-]+", r"\.", ":", " ")),
-        *(F.length(F.regexp_extract(value, group, 0)) for group in ("^[0-9]+", "(?<![0-9])[0-9]++$")),
+        *(F.length(F.regexp_extract(value, group, 0)) for group in _OUTER_GROUPS),
         *(value.rlike(shape) for shape in _SHAPES),
         *map(before.rlike, _LEADS),
         *map(span["after"].rlike, _TRAILS),

@@ -36,7 +36,8 @@ _CALL = ("call ", "phone: ", "Tel. ", "fax ", "mobile ", "teléfono ")
 _COUNT = ("order ", "invoice no. ", "ISBN ", "serial ", "ref ", "tracking id ", "total ")
 _BARE_PHONES = ("##########", "0#########", "### ####", "###-####", "#### ######", "### ### ####")
 _BARE_CARDS = ("4###############", "5###############", "#### #### #### ####")
-_KEYS = ("%" * 31 + "#", "#" + "%" * 39, "%" * 64, "~^#^" * 7, "%%%%%%%#-%%%%-%%%%-%%%%-" + "%" * 12)
+_UUID = "%%%%%%%#-%%%%-%%%%-%%%%-%%%%%%%%%%%%"
+_KEYS = ("%" * 31 + "#", "#" + "%" * 39, "%" * 64, "~^#^" * 7, _UUID)
 _NEIGHBOURS = (" ###", " ####", " ##/##")
 _FAMILIES = (
     Family("email", ("", "contact ", "mail: "), (
@@ -112,7 +113,8 @@ def planted_examples(
     def snippet(own_seed: Column) -> Column:
         place = F.pmod(own_seed, F.greatest(F.length("text") - _SNIPPET_CHARS, F.lit(1))) + 1
         words = F.substring("text", place.cast("int"), 2 * _SNIPPET_CHARS)
-        return F.struct(own_seed.alias("seed"), F.translate(words, "0123456789@:", "").alias("words"))
+        harmless = F.translate(words, "0123456789@:", "")
+        return F.struct(own_seed.alias("seed"), harmless.alias("words"))
 
     numbers = F.filter(F.regexp_extract_all("text", F.lit(_OWN_NUMBER), 0), lambda x: ~has_cue(x))
     by_hash = F.sort_array(F.transform(numbers, lambda x: F.struct(F.xxhash64(x), x.alias("text"))))

@@ -1,8 +1,9 @@
 """Blocks of token ids, coded with a static range asymmetric numeral system (rANS).
 
 A block needs nothing but the shared frequency table. Its ids are dealt in turn to `lanes` coders
-with 64-bit states, whose 32-bit words are interleaved in one stream. The ids are cut into stretches,
-and before each stands a checkpoint from which decoding can start. All numbers are little-endian:
+with 64-bit states, whose 32-bit words are interleaved in one stream. The ids are cut into
+stretches, and before each stands a checkpoint from which decoding can start. All numbers are
+little-endian:
 
     header       "RANS", the table's crc32, ids (8 bytes), lanes, steps per stretch, stretches
     checkpoints  per stretch: its first word (8 bytes), the crc32 of its ids, each lane's state

@@ -4,8 +4,8 @@
     tokens-*.rans     blocks of whole documents; in name order they hold the ids in `doc_id` order
     index/            Parquet, one row per block; written last, so it marks the folder as complete
 
-A block is its number of documents (4 bytes), a `_DOCUMENT` entry for each, their ids as `rans` codes
-them, and the crc32 of all that (4 bytes). Tasks open the files through Arrow's file systems.
+A block is its number of documents (4 bytes), a `_DOCUMENT` entry for each, their ids as `rans`
+codes them, and the crc32 of all that (4 bytes). Tasks open the files through Arrow's file systems.
 """
 
 import os
@@ -214,8 +214,8 @@ def _write_blocks(plain: DataFrame, uri: str, id_type: np.dtype) -> DataFrame:
         ids = np.frombuffer(row["ids"], id_type)
         n_documents = len(row["documents"]) // _DOCUMENT.itemsize
         body = _number(n_documents) + row["documents"] + rans.encode(ids, table)
-        place = {"shard": row["shard"], "block": row["block"], "file": name, "offset": stream.tell()}
-        n_bytes = stream.write(body + _number(zlib.crc32(body)))
+        offset, n_bytes = stream.tell(), stream.write(body + _number(zlib.crc32(body)))
+        place = {"shard": row["shard"], "block": row["block"], "file": name, "offset": offset}
         return place | {"n_bytes": n_bytes, "n_documents": n_documents, "n_tokens": len(ids)}
 
     return plain.mapInArrow(write, _PLACED_BLOCKS)

@@ -98,9 +98,9 @@ def train_toxicity_model(
     ignored, and a document labelled both ways is toxic. Of rows with one id, the greatest text
     counts. Without any label every score is just below 0.5.
 
-    Every feature that is commoner in toxic examples can get a weight; `features_per_round` only says
-    how many join the fit at once. Of those, at most `max_values` values of 24 bytes are collected.
-    If they have more, the sample of documents is halved and the fit begins again.
+    Every feature that is commoner in toxic examples can get a weight; `features_per_round` only
+    says how many join the fit at once. Of those, at most `max_values` values of 24 bytes are
+    collected. If they have more, the sample of documents is halved and the fit begins again.
     """
     verdicts = labels.select(
         document_id().alias("doc_id"), (F.col("toxic").cast("int") > 0).alias("toxic")
@@ -247,7 +247,7 @@ def _values() -> Column:
 
 
 def _eligible_features(entries: DataFrame) -> DataFrame:
-    """The features that toxic examples hold more often, how surprisingly, and their log odds ratio."""
+    """The features that are commoner in toxic examples, with their surprise and log odds ratio."""
     n_toxic, n_all = entries.agg(F.count_if("toxic"), F.count("*")).first()
     share = (n_toxic + 1) / (n_all + 2)
     toxic, total = F.count_if("toxic"), F.count("*")
@@ -263,7 +263,11 @@ def _prior_logit(examples: pa.Table) -> float:
 
 
 def _descend(
-    examples: pa.Table, entries: pa.Table, chosen: pa.Table, pair_weight: float, start: ToxicityModel
+    examples: pa.Table,
+    entries: pa.Table,
+    chosen: pa.Table,
+    pair_weight: float,
+    start: ToxicityModel,
 ) -> tuple[ToxicityModel, pa.Table]:
     """Minimise log loss plus the squared score changes, by accelerated projected gradient.
 

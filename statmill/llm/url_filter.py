@@ -74,9 +74,9 @@ def label_urls(
     A rule's verdict is a label. Without one, a host with an abusive word is blocked, and the rest
     is presumed harmless at a lower weight, lest the trees block all that merely resembles a rule.
 
-    A crawl's few abusive hosts share accidents of spelling, such as a hyphen. So each gets a harmless
-    twin with the abusive words backwards, which differs from it in nothing else. One harmless URL in
-    ten gives such a pair too, so that every listed word is learnt.
+    A crawl's few abusive hosts share accidents of spelling, such as a hyphen. So each gets a
+    harmless twin with the abusive words backwards, which differs from it in nothing else. One
+    harmless URL in ten gives such a pair too, so that every listed word is learnt.
     """
     words = F.lit(list(abusive_words)).cast("array<string>")
     is_abusive = F.arrays_overlap(_host_words(), words)
@@ -113,9 +113,9 @@ def label_urls(
 def train_url_model(labelled: DataFrame, max_examples: int = 50_000) -> UrlModel:
     """Learn from rows with url, blocked and optionally weight. Null labels are ignored.
 
-    The statistics of suffixes and host words cover all labelled URLs. The trees are fitted on at most
-    `max_examples`, drawn by hash, which see only those of the other half of the URLs and so not their
-    own label.
+    The statistics of suffixes and host words cover all labelled URLs. The trees are fitted on at
+    most `max_examples`, drawn by hash, which see only those of the other half of the URLs and so
+    not their own label.
     """
     weight = F.col("weight") if "weight" in labelled.columns else F.lit(1.0)
     label = [F.col("blocked").cast("int").alias("label"), weight.cast("double").alias("weight")]

@@ -19,7 +19,8 @@ def sha256(text):
 def pieces_of(sentence):
     if len(sentence.encode()) <= 512:
         return [sentence]
-    ends = [i for i in range(3, len(sentence) + 1) if zlib.crc32(sentence[i - 3 : i].encode()) % 64 == 0]
+    places = range(3, len(sentence) + 1)
+    ends = [end for end in places if zlib.crc32(sentence[end - 3 : end].encode()) % 64 == 0]
     return [sentence[start:end] for start, end in zip([0, *ends], [*ends, None])]
 
 
@@ -94,8 +95,8 @@ def test_removed_and_moved_paragraphs_are_located(spark):
 
 @pytest.mark.parametrize("stop", ["。", ""])
 def test_one_new_character_leaves_a_long_text_without_spaces_much_alike(spark, stop):
-    draw = random.Random(1)
-    text = stop.join("".join(chr(0x4E00 + draw.randrange(900)) for _ in range(20)) for _ in range(100))
+    draw, characters = random.Random(1), [chr(0x4E00 + n) for n in range(900)]
+    text = stop.join("".join(draw.choices(characters, k=20)) for _ in range(100))
     assert 0.8 < compared(spark, [(text, f"{text[:700]}新{text[700:]}")])[0].likeness < 1
 
 

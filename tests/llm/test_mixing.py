@@ -1,6 +1,5 @@
 import math
 from collections import Counter
-from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
@@ -52,8 +51,8 @@ def test_splitting_the_last_document_equals_walking_down_each_sources_keys(spark
     rows = [(n, prose(n, 1 + n * 37 % 200), ("web", "books", None)[n % 3]) for n in range(30)]
     rows += odd_rows() + [(77, " five\twords are\nright here ", "zoo")] * 2
     documents = with_clashing_columns(corpus(spark, rows))
-    mixture = replace(CYCLE, weights={"web": 90, "books": 700, None: 5, "zoo": 0.5}, split_last=True)
-    mixture, quality = replace(mixture, total_share=0.65), F.pmod("doc_id", F.lit(3)) + 1
+    mixture = Mixture({"web": 90, "books": 700, None: 5, "zoo": 0.5}, 0.65, split_last=True)
+    quality = F.pmod("doc_id", F.lit(3)) + 1
     report = mix_report(documents, mixture, quality).collect()
     draws = documents.select("doc_id", "text", "source", F.xxhash64("doc_id", "text", F.lit(0)))
 

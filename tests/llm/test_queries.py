@@ -24,9 +24,8 @@ def small_dir():
     return f"{os.environ['TEST_DATA_DIR']}/sf0.001"
 
 
-@pytest.fixture(scope="module")
-def texts(small_dir):
-    rows = pq.read_table(f"{small_dir}/documents.parquet").sort_by("doc_id").to_pylist()
+def texts_in(folder):
+    rows = pq.read_table(f"{folder}/documents.parquet").sort_by("doc_id").to_pylist()
     return {row["doc_id"]: row["text"] or "" for row in rows}
 
 
@@ -35,8 +34,9 @@ def texts(small_dir):
     [
         (queries.exact_duplicates, sql.EXACT_DUPLICATES_SQL),
         (queries.near_duplicates, sql.NEAR_DUPLICATES_SQL),
+        (queries.collocations, sql.COLLOCATIONS_SQL),
     ],
-    ids=["exact", "near"],
+    ids=["exact", "near", "collocations"],
 )
 def test_query_matches_its_sql(spark, sample_dir, query, select):
     with duckdb.connect() as connection:
@@ -51,20 +51,23 @@ def test_licences_are_found_in_the_documents_that_mention_one(spark, sample_dir)
     assert_same_rows(found.select("doc_id"), mentioning.select("doc_id").toArrow())
 
 
-def test_pieces_have_the_checksums_of_the_tokenizers_ids(spark, small_dir, texts):
-    tokenizer, expected = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json"), []
-    for doc_id, text in texts.items():
+def test_pieces_have_the_checksums_of_the_tokenizers_ids(spark, small_dir):
+    tokenizer = Tokenizer.from_file(f"{os.environ['TOKENIZER_DIR']}/word_bpe_49k.json")
+    expected = []
+    for doc_id, text in texts_in(small_dir).items():
         ids = np.array([*tokenizer.encode(text, add_special_tokens=False).ids, 0], "<u4")
-        expected += [(doc_id, at, zlib.crc32(ids[at : at + 2048])) for at in range(0, len(ids), 2048)]
+        starts = range(0, len(ids), 2048)
+        expected += [(doc_id, start, zlib.crc32(ids[start : start + 2048])) for start in starts]
     pieces = queries.packed_pieces(spark, small_dir)
     assert rows_of(pieces, "doc_id", "start", "ids_crc32") == in_order(expected)
 
 
-def test_removed_bytes_equal_those_of_a_set_of_all_earlier_strings(spark, small_dir, texts):
+def test_removed_bytes_equal_those_of_a_set_of_all_earlier_strings(spark, small_dir):
     earlier, expected = set(), []
-    for doc_id, text in texts.items():
+    for doc_id, text in texts_in(small_dir).items():
         data = text.encode()
-        strings, is_gone = [data[at : at + 50] for at in range(len(data) - 49)], bytearray(len(data))
+        strings = [data[at : at + 50] for at in range(len(data) - 49)]
+        is_gone = bytearray(len(data))
         for at, string in enumerate(strings):
             if string in earlier:
                 is_gone[at : at + 50] = b"x" * 50
@@ -75,15 +78,15 @@ def test_removed_bytes_equal_those_of_a_set_of_all_earlier_strings(spark, small_
     assert in_order(queries.repeated_passages(spark, small_dir).collect()) == in_order(expected)
 
 
-def test_base_spans_are_counted_and_digested_as_the_plain_patterns_give(spark, small_dir, texts):
-    expected = []
+def test_base_spans_are_counted_and_digested_as_the_plain_patterns_give(spark, sample_dir):
+    texts, expected = texts_in(sample_dir), []
     for doc_id, text in texts.items():
         spans = base_spans(text)
         counts = Counter(kind for _, kind, _ in spans)
         listed = ",".join(f"{kind}:{start}:{end}" for start, kind, end in spans)
         digest = hashlib.sha256(listed.encode()).hexdigest()
         expected.append((doc_id, *(counts[kind] for kind in BASE_KINDS), digest))
-    found = queries.personal_data(spark, small_dir).collect()
+    found = queries.personal_data(spark, sample_dir).collect()
     assert in_order(row[:6] for row in found) == in_order(expected)
     with_secrets = {doc_id for doc_id, text in texts.items() if re.search('(?i)token = "', text)}
     assert {row.doc_id for row in found if "secret" in row.spans} == with_secrets != set()
