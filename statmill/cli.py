@@ -11,6 +11,7 @@ from statmill.jobs import JOBS, Job
 from statmill.notices import log
 from statmill.session import build_session
 from statmill.sources.fetching import OnError
+from statmill.sources.transports import HttpTransport
 
 
 def main(argv: Sequence[str] | None = None) -> int:
@@ -59,6 +60,17 @@ def _add_parameters(command: argparse.ArgumentParser, job: Job) -> None:
     """Offer the parameters that can be written as text. Objects can be passed only from Python."""
     _, *parameters = inspect.signature(job).parameters.values()
     for parameter in parameters:
+        if parameter.name == "transport":
+            command.add_argument(
+                "--live",
+                dest="transport",
+                nargs="?",
+                const=HttpTransport(),
+                type=_transport_at,
+                default=argparse.SUPPRESS,
+                metavar="REQUESTS_PER_SECOND",
+                help="download from the servers themselves, at most this fast from each",
+            )
         reading = _how_to_read(parameter.annotation)
         if reading is None:
             continue
@@ -86,6 +98,10 @@ def _how_to_read(annotation: Any) -> dict[str, Any] | None:
     return {"type": kinds[0]} if kinds else None
 
 
+def _transport_at(rate: str) -> HttpTransport:
+    return HttpTransport(requests_per_second=float(rate))
+
+
 def _setting(text: str) -> tuple[str, str]:
     key, equals, value = text.partition("=")
     if not equals:

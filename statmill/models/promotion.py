@@ -34,8 +34,8 @@ def decide_promotions(
     measures = materialize(measures)
 
     def beside_measures(rows: DataFrame, role: str) -> DataFrame:
-        measured = rows.join(measures, keys, "left")
-        return measured.withColumnsRenamed({n: f"{role}_{n}" for n in ("version", "right", "accuracy")})
+        names = {name: f"{role}_{name}" for name in ("version", "right", "accuracy")}
+        return rows.join(measures, keys, "left").withColumnsRenamed(names)
 
     pinned = beside_measures(endpoints.select("endpoint", *keys), "old")
     compared = pinned.join(beside_measures(candidates, "candidate"), "model_name", "left")

@@ -88,7 +88,7 @@ def export_mirror_files(
     transport = transport or recorded_transport(spark, data_dir)
     with own_scratch(spark):
         mirror.sync(_current(spark, data_dir), transport, user_agent)
-    export.update(mirror.files())
+    export.update(mirror)
     expirable = workspace.snapshot("expirable_exports").replace(export.expirable_paths())
     notify(expirable, "Exported files that were deleted at the source and may be expired")
     return export.files()
@@ -173,7 +173,7 @@ def list_landed_files(
 ) -> DataFrame:
     """Take stock of the landed files, or of plain `folders` if any are given."""
     if folders:
-        files = inspect_files(list_folders(spark, folders), F.col("uri"), F.col("name"))
+        files = inspect_files(list_folders(spark, folders), F.col("uri"), F.col("name")).dropna()
     else:
         files = landed_files(spark, data_dir, output_dir)
     return files.select(*FILE_KEY, "n_bytes", "sha256")

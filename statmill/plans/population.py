@@ -56,7 +56,7 @@ def export_population_snapshots(
 
 
 def extract_population_snapshot(spark: SparkSession, output_dir: str, url: str) -> DataFrame:
-    """Copy one url's exported snapshot into a file that `report_from_files` reads; give its path."""
+    """Copy one url's exported snapshot into a file that `report_from_files` reads."""
     return SnapshotExport(Workspace(spark, output_dir)).extract(url)
 
 
@@ -68,8 +68,8 @@ def publish_population_file(
 ) -> DataFrame:
     """Keep one nation's snapshot at `population_data/population_data.json`, for any reader.
 
-    Its responses are those whose url ends in `url_suffix`, which may be a whole url. The file starts
-    from `population_file`, if there is one. Returns its records as read back.
+    Its responses are those whose url ends in `url_suffix`, which may be a whole url. The file
+    starts from `population_file`, if there is one. Returns its records as read back.
     """
     workspace = Workspace(spark, output_dir)
     file, landed = SnapshotFile(workspace), empty_table(spark, SCHEMAS["population_file"])

@@ -38,8 +38,9 @@ def list_folders(
     """The `name` of each file directly inside the folders, with its `dir_url` and that as a `uri`.
 
     A missing folder counts as empty. Unlike Spark's `binaryFile` source this includes empty files
-    and names that start with '_' or '.'. No process holds more than `page_names` entries. Tasks list
-    mounted folders. Arrow cannot list other stores in pages, so the session's file system does.
+    and names that start with '_' or '.'. No process holds more than `page_names` entries. Tasks
+    list mounted folders. Arrow cannot list other stores in pages, so the session's file system
+    does.
     """
 
     def list_mounted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -80,8 +81,8 @@ def inspect_files(rows: DataFrame, folder_uri: Column, name: Column) -> DataFram
     others = [column for column in rows.columns if column not in FILE_FACTS]
     unknown = {f: F.lit(None).cast(FILE_FACTS[f][0]) for f in FILE_FACTS if f not in rows.columns}
     located = rows.withColumns({"_uri": folder_uri, "_name": name, **unknown})
-    facts = StructType.fromDDL(", ".join(f"{fact} {kind}" for fact, (kind, _) in FILE_FACTS.items()))
-    schema = StructType([*rows.select(*others).schema, *facts])
+    added = ", ".join(f"{fact} {kind}" for fact, (kind, _) in FILE_FACTS.items())
+    schema = StructType([*rows.select(*others).schema, *StructType.fromDDL(added)])
     return _spread(located, "_uri", "_name").mapInArrow(inspect, schema)
 
 

@@ -106,6 +106,11 @@ class HttpTransport:
     requests_per_second: float | None = 10.0
     lanes_per_host: int = 4
 
+    def __post_init__(self) -> None:
+        rate = self.requests_per_second
+        if (rate is not None and not rate > 0) or min(self.lanes_per_host, self.unit_urls) < 1:
+            raise ValueError("The rate, the lanes per host and the URLs per unit must be positive")
+
     def get(self, requests: DataFrame) -> DataFrame:
         schema = StructType([*requests.schema, *StructType.fromDDL(_ANSWER)])
         return self._dealt(requests).mapInArrow(lambda b: self._download(b, _Pace()), schema)

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from statmill import settings
 from statmill.notices import Tally, log
+from statmill.operators.joins import broadcast_if_small
 from statmill.sources.fetching import fetch_into
 from statmill.sources.tables import empty_table, table_of
 from statmill.sources.transports import VALIDATORS, Transport
@@ -43,9 +44,12 @@ class _State(NamedTuple):
     dead_rows: DataFrame
     dead_rows_fit: bool
 
+    def within(self, packs: set[str]) -> "_State":
+        return self._replace(in_use=packs, with_dead_rows=packs & self.with_dead_rows)
+
 
 class BodyStore:
-    """At most one body per key. A store that was never written is empty. Takes one writer at a time.
+    """At most one body per key, for one writer at a time. A store never written to is empty.
 
     Only the names of packs are collected, which Spark needs in any case to plan a scan of them.
     """
@@ -65,6 +69,12 @@ class BodyStore:
         """Each key with its body's landed_at, n_bytes, sha256, content, validators and `pack`."""
         return self._live(self._state())
 
+    def read_keys(self, keys: DataFrame) -> DataFrame:
+        """The rows of `read` for some keys. Bodies are read only from the packs that hold one."""
+        state, wanted = self._state(), broadcast_if_small(keys.select(*self._keys))
+        packs = _pack_names(self._live(state).join(wanted, self._keys, "left_semi"))
+        return self._live(state.within(packs)).join(wanted, self._keys, "left_semi")
+
     def put(self, bodies: DataFrame) -> None:
         """Store, all or none, the bodies of keys that are not stored yet."""
         self._write(bodies, _ADDED)
@@ -134,8 +144,7 @@ class BodyStore:
         if not chosen:
             return
         in_use = self._without(state.in_use, chosen)
-        rewritten = state._replace(in_use=chosen, with_dead_rows=chosen & state.with_dead_rows)
-        survivors = self._live(rewritten)
+        survivors = self._live(state.within(chosen))
         if not survivors.select(*self._keys).isEmpty():
             merged = survivors.hint("rebalance") if min_pack_bytes else survivors
             in_use.add(self._write(merged, _COMPACTED))

@@ -1,8 +1,10 @@
 """The cleaned archive as a published table, laid out for reading one series at a time."""
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, Row
 from pyspark.sql import functions as F
 
+from statmill.errors import LoadError
 from statmill.notices import log
 from statmill.operators.cleaning import clean_series
 from statmill.sources.tables import read_table, table_path
@@ -59,7 +61,11 @@ class CleanSeries:
         return self._files.read(), raw.where(is_later)
 
     def _describe_archive(self, until_ms: int = 2**63 - 1) -> Row:
-        files = self._spark.read.format("binaryFile").load(table_path(self._data_dir, "series_rows"))
+        path = table_path(self._data_dir, "series_rows")
+        try:
+            files = self._spark.read.format("binaryFile").load(path)
+        except AnalysisException as error:
+            raise LoadError(f"Cannot load the table series_rows from {path}") from error
         modified = F.unix_millis("modificationTime")
         summary = files.where(modified <= until_ms).agg(
             F.max(modified).alias("until_ms"),

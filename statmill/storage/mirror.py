@@ -53,6 +53,10 @@ class Mirror:
     def files(self) -> DataFrame:
         return self._store.read().drop("pack", *VALIDATORS)
 
+    def files_named(self, keys: DataFrame) -> DataFrame:
+        """The `files` with these directories and names, without a scan of all contents."""
+        return self._store.read_keys(keys).drop("pack", *VALIDATORS)
+
     def sync(
         self, listings: DataFrame, transport: Transport, user_agent: str = DEFAULT_USER_AGENT
     ) -> DataFrame:
@@ -107,7 +111,8 @@ class Mirror:
         """
         answers = self._store.renew(with_url(self.files().select(*FILE_KEY)), transport, user_agent)
         changed = F.col("has_body")
-        notify(answers.where(changed).select(*FILE_KEY), "Files changed at the source", logging.INFO)
+        updated = answers.where(changed).select(*FILE_KEY)
+        notify(updated, "Files changed at the source", logging.INFO)
         is_usable = F.col("error").isNull() & (F.col("landed_at") > F.col("known_since"))
         action = F.when(changed, "updated").when(is_usable, "unchanged").otherwise("unverified")
         return answers.select(

@@ -11,10 +11,10 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statmill.notices import Tally, log
-from statmill.operators.joins import broadcast_if_small
 from statmill.operators.mirroring import FILE_KEY
 from statmill.sources.folders import FILE_FACTS, inspect_files
 from statmill.storage.filesystem import Folder, temporary_folder, written_whole
+from statmill.storage.mirror import Mirror
 from statmill.storage.workspace import Workspace
 
 EXPORT_FOLDER = "mirror_files"
@@ -82,10 +82,10 @@ class MirrorExport:
         self.folder = Folder(workspace.spark, workspace.path(EXPORT_FOLDER))
         self._inventory = workspace.snapshot(f"{EXPORT_FOLDER}_inventory")
 
-    def update(self, mirrored: DataFrame) -> None:
-        """Bring the export in step with the files of a mirror, which come with their checksums."""
-        mirrored = mirrored.withColumn("path", export_path(F.col("dir_url"), F.col("name")))
-        entries = mirrored.select(*FILE_KEY, "path", F.col("sha256").alias("wanted"))
+    def update(self, mirror: Mirror) -> None:
+        """Bring the export in step with the mirror."""
+        path = export_path(F.col("dir_url"), F.col("name")).alias("path")
+        entries = mirror.files().select(*FILE_KEY, path, F.col("sha256").alias("wanted"))
         if self._inventory.exists():
             known = self._inventory.read().drop("wanted")
             entries = entries.join(known, [*FILE_KEY, "path"], "full")
@@ -96,8 +96,8 @@ class MirrorExport:
         entries = self._inventory.replace(due.watch(found))
         log.info("Files to export: %d", due.count("due"))
         if due.count("due"):
-            paths = broadcast_if_small(entries.where(is_due).select("path"))
-            write_files(mirrored.join(paths, "path", "left_semi"), self.folder)
+            due_files = mirror.files_named(entries.where(is_due))
+            write_files(due_files.select(path, "content"), self.folder)
             written = self._inspected(entries.where(is_due).drop(*FILE_FACTS))
             self._inventory.replace(entries.where(~is_due).unionByName(written))
 

@@ -56,7 +56,7 @@ class SnapshotExport:
 
     Urls are hashed into buckets. `lines/n_buckets=N/bucket=B` holds one file with a bucket's lines
     in url order, and the same folder below `index` says which url has which line. The folder names
-    are all that a lookup needs to open only its url's bucket. An export replaces the last as a whole.
+    are all that a lookup needs to open only its url's bucket. Each export replaces the last.
     """
 
     def __init__(self, workspace: Workspace):
@@ -119,7 +119,7 @@ class SnapshotFile:
         self._held = workspace.snapshot("population_data_origin")
 
     def update(self, responses: DataFrame, landed: DataFrame) -> None:
-        """Let the file hold the newest of its own snapshot, the `landed` one and the good responses.
+        """Keep the newest of the file's own snapshot, the `landed` one and the good responses.
 
         A response must be later than the landed snapshot to win. The choice is stored first and the
         file then replaced in one step, so a rerun finishes what a stop left undone.
@@ -129,7 +129,8 @@ class SnapshotFile:
             landed.select(F.col("landed_at").alias("fetched_at"), "body"), allowMissingColumns=True
         )
         if self._held.exists():
-            offers = offers.unionByName(self._held.read().select("kept.*"), allowMissingColumns=True)
+            own = self._held.read().select("kept.*")
+            offers = offers.unionByName(own, allowMissingColumns=True)
         order = F.struct("fetched_at", F.isnull("response_id"), "response_id")
         counts = F.coalesce("is_good", F.isnotnull("body"))
         choice = offers.agg(
@@ -143,13 +144,13 @@ class SnapshotFile:
         if last_call and not last_call.is_good:
             log.warning("The newest call to %s failed, with status %s", *last_call[1:])
         if is_missing:
-            raise LoadError("Cannot publish the population: there is no snapshot and no good answer")
+            raise LoadError("Cannot publish the population: there is no snapshot or good answer")
         folder, _, name = self.path.rpartition("/")
         content = _as_file(one_line_json(F.col("kept.body"))).alias("content")
         write_files(held.select(F.lit(name).alias("path"), content), Folder(self._spark, folder))
 
     def read(self) -> DataFrame:
-        """The file's `body`, and the `response_id` that it came from; null for a landed snapshot."""
+        """The file's `body`, and the `response_id` it came from; null for a landed snapshot."""
         (response_id,) = self._held.read().select("kept.response_id").first()
         text = self._spark.read.text(self.path, wholetext=True).toDF("body")
         return text.withColumn("response_id", F.lit(response_id).cast("bigint"))

@@ -150,8 +150,9 @@ def test_a_line_with_a_fixed_season_is_taken_apart_exactly(spark):
     season, ticks = [3.0, -1.0, 0.0, -2.0], [*range(9), *range(10, 14)]
     rows = [("A", str(2020 + t // 4), f"Q0{t % 4 + 1}", 2.0 * t + season[t % 4]) for t in ticks]
     rows += [("A", "2020", "Q01", -50.0), ("A", "2020", "Q05", 9.0), ("short", "2020", "Q01", 1.0)]
+    trends = {t: 2.0 * t for t in range(2, 7)}
     expected = [
-        ("A", 2020 + t // 4, t % 4 + 1, row[3], 2.0 * t if 2 <= t <= 6 else None, season[t % 4], 2.0 * t)
+        ("A", 2020 + t // 4, t % 4 + 1, row[3], trends.get(t), season[t % 4], 2.0 * t)
         for t, row in zip(ticks, rows)
     ]
     expected.append(("short", 2020, 1, 1.0, None, None, None))

@@ -25,6 +25,12 @@ def test_parameters_become_options():
     assert "schema" not in options
 
 
+@pytest.mark.parametrize("option, rate", [("", None), ("--live", 10), ("--live 0.5", 0.5)])
+def test_downloads_go_to_the_servers_only_on_request(option, rate):
+    options = vars(build_parser().parse_args(f"refresh_changed_files data {option}".split()))
+    assert getattr(options.get("transport"), "requests_per_second", None) == rate
+
+
 def test_a_result_is_printed_or_saved(spark, data_dir, output_dir, capsys):
     add_rows(data_dir, series_rows=ROWS)
     assert main(["best_year", data_dir]) == 0

@@ -104,6 +104,13 @@ def test_with_too_many_dead_rows_to_broadcast_only_their_packs_are_shuffled(stor
     assert "(3 paths)" in untouched and "(3 paths)" not in joined
 
 
+def test_a_few_bodies_are_read_from_their_own_packs_alone(spark, store):
+    remove(store, 4, 10)
+    found = store.read_keys(frame(spark, zip(["3", "4", "10", "unknown"]), "key string"))
+    assert rows_of(found.select("key", "content")) == [("3", b"3")]
+    assert sum("/packs/" in file for file in found.inputFiles()) == 1
+
+
 def test_any_history_reads_like_a_dictionary_also_without_the_expirable_paths(
     spark, store, output_dir, tmp_path
 ):

@@ -9,11 +9,11 @@ from pyspark.sql import functions as F
 
 from statmill.definitions import with_views
 from statmill.errors import LoadError
-from statmill.operators.mirroring import with_checksums
 from statmill.plans import population
 from statmill.plans.mirror import export_mirror_files
 from statmill.plans.plain_files import load_json_records
 from statmill.storage.filesystem import Folder
+from statmill.storage.mirror import Mirror
 from statmill.storage.plain_files import EXPORT_FOLDER, MirrorExport, write_files
 from statmill.storage.snapshots import POPULATION_FILE, SnapshotExport
 from statmill.storage.workspace import Workspace
@@ -33,7 +33,9 @@ HOME = "https://api.example.org/population?nation=0"
 
 def mirrored(spark, contents):
     files = [(dir_url, name, at(0), content) for (dir_url, name), content in contents.items()]
-    return with_checksums(frame(spark, files, "landed_files"))
+    mirror = Mirror(Workspace(spark))
+    mirror.adopt(frame(spark, files, "landed_files"))
+    return mirror
 
 
 def on_disk(files, folder):
@@ -77,7 +79,7 @@ def test_names_are_kept_where_safe_and_never_collide_or_escape(spark, output_dir
     assert len(list(Path(export.folder.path).glob("*/*"))) == len(contents)
 
 
-def test_an_update_writes_only_what_differs_and_names_what_has_gone(spark, output_dir, either_route):
+def test_an_update_writes_what_differs_and_names_what_has_gone(spark, output_dir, either_route):
     export = MirrorExport(Workspace(spark, output_dir))
     contents = {("d/", name): b"old" for name in ("kept", "gone", "changed", "lost", "edited")}
     export.update(mirrored(spark, contents))

@@ -124,9 +124,9 @@ def test_broken_json_is_counted_and_a_stray_element_spoils_only_itself(spark, wr
 
 def test_records_get_the_schema_and_values_that_sparks_own_reader_gives(spark, write):
     records = [
-        {"Nation ID": "N1", "n": 1, "x": 1, "mixed": 1, "OBJECT<a.`b": {"in": [1, 2]}, "none": None},
+        {"Nation ID": "N1", "n": 1, "x": 1, "mixed": 1, "OBJECT<a.`b": {"in": [1, 2]}},
         {"n": 2**40, "x": 2.5, "mixed": "two", "flag": True, "list": [], "huge": 10**25},
-        {"x": 1e-300, "mixed": {"a": [None]}},
+        {"x": 1e-300, "mixed": {"a": [None]}, "none": None},
     ]
     found = scan_json_records(spark, write(json.dumps({"data": records})))
     lines = (json.dumps(record, separators=",:") for record in records)
