@@ -8,7 +8,8 @@ corpus, so its pairs are never listed. Instead:
    settles ordinary groups of copies, however large, in linear time.
 3. A bucket that still spans several components is open. Its documents are regrouped by their
    rarest shingles, which similar sets must share and boilerplate does not supply. Each such cluster
-   is compared exactly, in tiles of bounded size, except within its largest component.
+   is compared exactly, in tiles of bounded size, except within its largest component. A cluster
+   that is only a loose chain of short lists, as templated pages form, is compared list by list.
 
 Every link is confirmed on the full sets, and one is lost only if its pair shares no band.
 Aggregates are stored before they are joined back to their rows: adaptive execution can split a hot
@@ -20,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statmill.llm import sketching
@@ -173,22 +174,18 @@ def _in_open_buckets(members: DataFrame, settled: DataFrame, store: Store) -> Da
     return in_open.select("doc_id", "component").distinct()
 
 
-def _spanning(rows: DataFrame, key: str) -> DataFrame:
-    """The keys that occur in several components, each with the smallest as `hub`."""
-    ranges = rows.groupBy(key).agg(
-        F.min("component").alias("hub"), F.max("component").alias("last")
-    )
-    return ranges.where("hub < last").drop("last")
+def _spanning(rows: DataFrame, key: str, counts: Column | bool = True) -> DataFrame:
+    """The keys in several components and in a row that `counts`, with the smallest as `hub`."""
+    is_wanted = (F.min("component") < F.max("component")) & F.bool_or(F.lit(counts))
+    keys = rows.groupBy(key).agg(F.min("component").alias("hub"), is_wanted.alias("is_wanted"))
+    return keys.where("is_wanted").drop("is_wanted")
 
 
 def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Enough links between components to connect all similar sets among these documents."""
     rare = store(_rarest_shingles(unsettled, similarity, store))
-    meeting = rare.join(store(_spanning(rare, "shingle")), "shingle")
-    meeting = store(meeting.select("doc_id", "component", "hub").distinct())
-    clusters = connected_components(meeting.select("component", "hub"), store)
-    clusters = clusters.toDF("component", "cluster")
-    clustered = unsettled.join(meeting, "doc_id", "left_semi").join(clusters, "component")
+    meeting = rare.join(store(_spanning(rare, "shingle", F.col("is_early"))), "shingle")
+    clustered = unsettled.join(store(_clusters(meeting, store)), "doc_id")
 
     def compare(tile: pa.Table) -> pa.Table:
         sides = [tile.filter(tile[side]).combine_chunks() for side in ("is_left", "is_right")]
@@ -204,42 +201,89 @@ def _exact_links(unsettled: DataFrame, similarity: Similarity, store: Store) ->
     return tiles.groupBy(*_TILE).applyInArrow(compare, _LINKS)
 
 
+def _clusters(meeting: DataFrame, store: Store) -> DataFrame:
+    """doc_id, `cluster` and `party`: similar sets meet in some cluster, in different parties.
+
+    Each shingle's holders form a list, and lists that share components form a family. A dense
+    family is one cluster, since its lists would repeat the same documents. In a loose one each list
+    is a cluster, in which all who hold the shingle late form one party. The way that copies fewer
+    shingles into tiles is taken; neither loses a link.
+    """
+
+    def copied(weight: Column, weight_of_others: Column) -> Column:
+        return weight.cast("double") * F.ceil(weight_of_others / _BLOCK_SHINGLES)
+
+    ties = store(meeting.select("doc_id", "weight", "component", "hub").distinct())
+    families = connected_components(ties.select("component", "hub"), store)
+    members = ties.drop("hub").distinct().join(families.toDF("component", "family"), "component")
+    members = store(members)
+    parts = members.groupBy("family", "component").agg(F.sum("weight").alias("weight"))
+    as_one = copied(F.sum("weight"), F.sum("weight") - F.max("weight")).alias("as_one")
+
+    lists = meeting.groupBy("shingle", "hub").agg(
+        F.sum("weight").alias("weight"),
+        F.sum(F.when(F.col("is_early"), F.col("weight"))).alias("early"),
+        F.sum(F.xxhash64("doc_id", "is_early").cast("decimal(28,0)")).alias("holders"),
+    )
+    alike = lists.groupBy(*lists.drop("shingle").columns).agg(F.min("shingle").alias("shingle"))
+    distinct = store(alike.join(families.toDF("hub", "family"), "hub"))
+    as_lists = F.sum(copied(F.col("weight"), F.col("early"))).alias("as_lists")
+    costs = parts.groupBy("family").agg(as_one)
+    costs = costs.join(distinct.groupBy("family").agg(as_lists), "family")
+    loose = broadcast_if_small(store(costs.where("as_lists < as_one").select("family")))
+
+    whole = members.join(loose, "family", "left_anti").select("doc_id", "family", "component")
+    chosen = store(distinct.join(loose, "family", "left_semi"))
+    party = F.when(F.col("is_early"), F.col("component"))
+    listed = meeting.join(chosen, "shingle", "left_semi").select("doc_id", "shingle", party)
+    return whole.union(listed).toDF("doc_id", "cluster", "party").distinct()
+
+
 def _rarest_shingles(documents: DataFrame, similarity: Similarity, store: Store) -> DataFrame:
     """Each set's prefix in one order by frequency, long enough that similar sets' prefixes meet.
 
     Shingles of a single document come first in that order and match nothing, so they only count
-    against the prefix's length.
+    against the prefix's length. The smaller of two similar sets shares more than `percent` of
+    itself, so it holds their first common shingle in a shorter prefix, which `is_early` marks.
     """
-    needed = F.ceil(F.size("shingles").cast("bigint") * similarity.percent / 100)
-    sized = documents.withColumns({"version": F.xxhash64("shingles"), "needed": needed})
-    holdings = sized.select(
-        "doc_id", "component", "version", "needed", F.explode("shingles").alias("shingle")
-    )
+    size, percent = F.size("shingles").cast("bigint"), similarity.percent
+    facts = {"version": F.xxhash64("shingles"), "size": size}
+    holder = ["doc_id", "component", *facts]
+    holdings = documents.withColumns(facts).select(*holder, F.explode("shingles").alias("shingle"))
     frequencies = store(holdings.groupBy("shingle").count().where("count > 1"))
-    shared = holdings.join(frequencies, "shingle").groupBy(
-        "doc_id", "component", "version", "needed"
-    )
+    shared = holdings.join(frequencies, "shingle").groupBy(*holder)
     ordered = shared.agg(F.sort_array(F.collect_set(F.struct("count", "shingle"))).alias("ordered"))
-    length = F.greatest(F.size("ordered") - F.col("needed") + 1, F.lit(0)).cast("int")
-    return ordered.select(
-        "doc_id", "component", F.explode(F.slice("ordered.shingle", 1, length)).alias("shingle")
+
+    def prefix_length(numerator: int, denominator: int) -> Column:
+        needed = F.ceil(F.col("size") * numerator / denominator)
+        return F.greatest(F.col("n_shared") - needed + 1, F.lit(0)).cast("int")
+
+    prefix = F.slice("ordered.shingle", 1, prefix_length(percent, 100))
+    placed = ordered.withColumn("n_shared", F.size("ordered")).select(
+        *holder, "n_shared", F.posexplode(prefix).alias("place", "shingle")
     )
+    is_early = (F.col("place") < prefix_length(2 * percent, 100 + percent)).alias("is_early")
+    return placed.select("doc_id", "component", _weight(F.col("size")), "shingle", is_early)
+
+
+def _weight(size: Column) -> Column:
+    return F.greatest(size, F.lit(_LEAST_WEIGHT)).alias("weight")
 
 
 def _tiles(clustered: DataFrame, store: Store) -> DataFrame:
     """Deal each cluster into blocks, and copy each document to the tiles that its block is in.
 
-    The largest component fills blocks of its own, numbered below 0. They are compared with the
+    The largest party fills blocks of its own, numbered below 0. They are compared with the
     other blocks but not with each other.
     """
-    weight = F.greatest(F.size("shingles"), F.lit(_LEAST_WEIGHT))
-    weights = clustered.groupBy("cluster", "component").agg(F.sum(weight).alias("weight"))
+    weight = F.sum(_weight(F.size("shingles"))).alias("weight")
+    weights = clustered.groupBy("cluster", "party").agg(weight)
     clusters = weights.groupBy("cluster").agg(
-        F.max(F.struct("weight", "component"))["component"].alias("largest"),
+        F.max(F.struct("weight", "party"))["party"].alias("largest"),
         F.ceil(F.max("weight") / _BLOCK_SHINGLES).alias("n_own"),
         F.ceil((F.sum("weight") - F.max("weight")) / _BLOCK_SHINGLES).alias("n_rest"),
     )
-    draw, is_own = F.xxhash64("doc_id"), F.col("component") == F.col("largest")
+    draw, is_own = F.xxhash64("doc_id"), F.col("party").eqNullSafe(F.col("largest"))
     block = F.when(is_own, -1 - F.pmod(draw, "n_own")).otherwise(F.pmod(draw, "n_rest"))
     partners = F.sequence(F.when(is_own, 0).otherwise(-F.col("n_own")), F.col("n_rest") - 1)
     dealt = clustered.join(store(clusters), "cluster").select(
