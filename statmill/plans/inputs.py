@@ -15,10 +15,10 @@ from statmill.operators.mirroring import with_checksums
 from statmill.operators.population import load_records
 from statmill.sources.tables import has_table, read_table
 from statmill.sources.transports import RecordedTransport
-from statmill.storage.clean_series import CleanSeries
+from statmill.storage.clean_series import DEFAULT_TABLE, CleanSeries
 from statmill.storage.mirror import Mirror
 from statmill.storage.snapshots import SnapshotStore
-from statmill.storage.workspace import Workspace
+from statmill.storage.workspace import DEFAULT_SCHEMA, Workspace
 
 ROW_INDEX = "row_index"
 ENDPOINTS_TABLE = "serving_endpoints"
@@ -42,7 +42,11 @@ def indexed_archive_rows(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rows_of_series(
-    spark: SparkSession, data_dir: str, series_id: str, output_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    series_id: str,
+    output_dir: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """The `indexed_archive_rows` of one series, from the published table as far as that goes.
 
@@ -50,8 +54,9 @@ def rows_of_series(
     archive it can only skip the row groups whose dictionary has no id that contains this one.
     """
     published, raw = None, read_table(spark, data_dir, "series_rows")
-    if output_dir:
-        published, raw = CleanSeries(Workspace(spark, output_dir), data_dir).parts()
+    named = output_dir and Workspace(spark, output_dir)
+    if workspace := named or Workspace.behind(spark, schema, DEFAULT_TABLE):
+        published, raw = CleanSeries(workspace, data_dir).parts()
     rows = clean_series(_indexed(raw.where(F.col("series_id").contains(series_id))))
     if published is not None:
         rows = _indexed(published).unionByName(rows)

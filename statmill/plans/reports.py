@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statmill.operators import reports
 from statmill.plans.inputs import ROW_INDEX, archive_rows, home_population, rows_of_series
+from statmill.storage.workspace import DEFAULT_SCHEMA
 
 
 def best_year(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -17,13 +18,14 @@ def series_population_report(
     series_id: str = reports.REPORT_SERIES,
     period: str = reports.REPORT_PERIOD,
     output_dir: str | None = None,
+    schema: str = DEFAULT_SCHEMA,
 ) -> DataFrame:
     """Report one series' values for one period beside the year's population, newest year first.
 
-    If `publish_clean_series` has run in `output_dir`, only that series' part of its table is read,
-    and of the archive only the files that were added since.
+    Where `publish_clean_series` has left a table of this archive, in `output_dir` or else in the
+    catalog, only that series' part of it is read, and of the archive only the files added since.
     """
-    rows = rows_of_series(spark, data_dir, series_id, output_dir)
+    rows = rows_of_series(spark, data_dir, series_id, output_dir, schema)
     records = home_population(spark, data_dir, output_dir)
     return reports.series_report(rows, records, series_id, period, [ROW_INDEX])
 

@@ -27,6 +27,16 @@ class Workspace:
         if not output_dir:
             log.info("No output folder was named, so results go to %s", self.root)
 
+    @classmethod
+    def behind(cls, spark: SparkSession, schema: str, name: str) -> "Workspace | None":
+        """The workspace that published a catalog table; None if there is no such table."""
+        table = f"{_identifier(schema)}.{_identifier(name)}"
+        if not spark.catalog.tableExists(table):
+            return None
+        details = {row[0]: row[1] for row in spark.sql(f"DESCRIBE EXTENDED {table}").collect()}
+        root = details.get("Location", "").rpartition(f"/tables/{name}/")[0]
+        return cls(spark, root) if root else None
+
     def path(self, name: str) -> str:
         return f"{self.root}/{name}"
 

@@ -65,6 +65,24 @@ def test_files_that_came_or_went_after_publishing_are_noticed(spark, data_dir, o
     assert values() == [2, 2] and "out of date" in caplog.text
 
 
+def test_the_catalogs_table_serves_only_the_archive_that_it_was_made_from(spark, tmp_path):
+    def report(folder):
+        return series_population_report(spark, folder, "A", schema="shared")
+
+    ours, other = (
+        add_rows(
+            tmp_path / value,
+            series_rows=[("A", "2013", "Q01", value, None, "f")],
+            population_file=POPULATION,
+        )
+        for value in "12"
+    )
+    publish_clean_series(spark, ours, str(tmp_path / "my output"), "shared")
+    with session_settings(spark, {"spark.sql.maxMetadataStringLength": "1000"}):
+        assert rows_scanned(spark, report(ours), "tables/clean_series") == 1
+    assert [report(folder).first().value for folder in (ours, other)] == [1, 2]
+
+
 def test_a_crowded_series_is_spread_over_several_files(spark, data_dir, output_dir):
     add_rows(data_dir, series_rows=[("A", "2013", "Q01", "1", None, "f")] * 3000)
     with session_settings(spark, SMALL_ROW_GROUPS):
