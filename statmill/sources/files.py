@@ -80,6 +80,7 @@ def scan_json_records(
     their schema on the way. Broken documents and envelopes without such an array are counted and
     logged. An element that is not an object is logged too, and gives a row of nulls. Under a given
     `schema`, a value that cannot be cast is null, and files without records give an empty table.
+    A document above Spark's size limit for a variant counts as broken.
     """
     try:
         lines = spark.read.text(path, wholetext=multi_line).toDF("document")
