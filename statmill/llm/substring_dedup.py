@@ -1,6 +1,6 @@
 """Removing repeated passages by a distributed merge sort of suffixes.
 
-The corpus is dealt into shards of a few megabytes, and three exchanges follow:
+The corpus is dealt, once, into stored shards of a few megabytes, and three exchanges follow:
 
 1. The shards count their anchors (see `anchors`) by hash. A suffix whose anchor is in no other
    document cannot match one, which spares most of the corpus the sort. A collision only adds work.
@@ -10,20 +10,35 @@ The corpus is dealt into shards of a few megabytes, and three exchanges follow:
 
 Suffixes with one anchor share a bucket. A crowded anchor, such as that of boilerplate in a third of
 the corpus, is split: each shard settles its own copies, and deals what remains out by whole window.
+
+Among many shards an exchange takes several hops (see `exchange`). Runs are merged and front-coded
+anew at every stop, so they stay long however large the corpus is.
 """
 
 import math
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Iterator
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame, GroupedData
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statmill.llm import anchors, suffix_runs
 from statmill.llm.anchors import Segments, Suffixes
 from statmill.llm.corpus import document_id, document_text, shuffle_partitions, shuffles_released
+from statmill.llm.exchange import (
+    LETTERS,
+    Arrays,
+    Exchange,
+    Grid,
+    Letter,
+    answered,
+    delivered,
+    posted,
+    receiver_of,
+    stored_shards,
+)
 from statmill.llm.words import binary_column, list_column, offsets_of
 from statmill.storage.scratch import materialize, scratch_steps
 
@@ -32,18 +47,13 @@ _LEAST_SHARD_BYTES = 256 * 1024
 _ROW_BYTES = 64
 _LAST_ID = 2**63 - 1
 
-# A letter carries some arrays from one shard or bucket to another.
-_LETTERS = "receiver int, sender int, body binary"
 _RESULT = (
     "doc_id bigint, n_bytes bigint, spans array<struct<start: bigint, end: bigint>>, kept binary"
 )
-_CODEC = "zstd"
-
-Letter = tuple[int, list[np.ndarray]]
 
 
 def remove_repeated_passages(
-    documents: DataFrame, min_bytes: int = 50, max_anchor_count: int = 2048
+    documents: DataFrame, min_bytes: int = 50, max_anchor_count: int = 2048, max_fan_out: int = 256
 ) -> DataFrame:
     """One row per input row: doc_id, n_bytes, the removed `spans` and the `kept` bytes.
 
@@ -51,51 +61,37 @@ def remove_repeated_passages(
     also holds. All is judged on the input, and matches never cross documents. Spans are maximal
     and in order, in bytes, with the end exclusive; they may split a character. Null texts are
     empty. Rows with one id take nothing from each other, and null ids come last. An empty table
-    gives no rows, and other columns are ignored. `max_anchor_count` only decides from how many
-    occurrences an anchor is split over buckets. A very long text lies whole in one shard, whose
+    gives no rows, and other columns are ignored. A very long text lies whole in one shard, whose
     task needs memory in proportion to it.
+
+    `max_anchor_count` decides from how many occurrences an anchor is split over buckets, and
+    `max_fan_out` to how many others a shard writes in one hop. Neither changes the result.
     """
     if not 8 <= min_bytes <= 1024:
         raise ValueError("min_bytes must be from 8 to 1024")
     rows = documents.select(
         document_id().alias("doc_id"), document_text().cast("binary").alias("text")
     )
-    n_parts = _count_parts(rows)
-    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(n_parts)).cast("int")
-    shards = rows.withColumn("shard", shard).groupBy("shard")
-    sort = _SuffixSort(min_bytes, n_parts, max_anchor_count)
+    grid = Grid.holding(_count_shards(rows), max_fan_out)
+    shard = F.pmod(F.xxhash64("doc_id", "text"), F.lit(grid.n_shards)).cast("int")
+    sort = SuffixSort(min_bytes, grid, max_anchor_count)
     spark = documents.sparkSession
     with scratch_steps(spark) as store, shuffles_released(spark):
-        counts = shards.applyInArrow(lambda rows: sort.count_anchors(rows), _LETTERS)
-        shared = store(_answered(counts, sort.find_shared))
-        runs = _delivered(shared, shards, sort.make_runs, _LETTERS)
-        repeats = materialize(_answered(runs, sort.merge))
-    return _delivered(repeats, shards, sort.cut, _RESULT)
+        shards = stored_shards(rows.withColumn("shard", shard), grid.n_shards)
+        counts = shards.applyInArrow(lambda rows: sort.count_anchors(rows), LETTERS)
+        shared = store(sort.shared.relayed(answered(sort.counts.relayed(counts), sort.find_shared)))
+        runs = sort.runs.relayed(delivered(shared, shards, sort.make_runs, LETTERS))
+        repeats = materialize(sort.repeats.relayed(answered(runs, sort.find_repeats)))
+    return delivered(repeats, shards, sort.cut, _RESULT)
 
 
-def _count_parts(rows: DataFrame) -> int:
+def _count_shards(rows: DataFrame) -> int:
     """As many shards, and buckets, as keep each small and all tasks busy."""
     total = rows.agg(F.sum(F.octet_length("text").cast("bigint") + _ROW_BYTES)).first()[0] or 1
     busy = min(shuffle_partitions(rows), math.ceil(total / _LEAST_SHARD_BYTES))
     return max(math.ceil(total / _SHARD_BYTES), busy)
 
 
-def _answered(letters: DataFrame, answer: Callable[[pa.Table], pa.Table]) -> DataFrame:
-    """Give each bucket its letters."""
-    return letters.groupBy("receiver").applyInArrow(lambda own: answer(own), _LETTERS)
-
-
-def _delivered(
-    letters: DataFrame,
-    shards: GroupedData,
-    work: Callable[[pa.Table, pa.Table], pa.Table],
-    schema: str,
-) -> DataFrame:
-    """Give each shard its documents and its letters."""
-    paired = shards.cogroup(letters.groupBy("receiver"))
-    return paired.applyInArrow(lambda rows, own: work(rows, own), schema)
-
-
 class _Shard:
     """A shard's documents end to end, in an order that is the same in every task that reads it."""
 
@@ -114,6 +110,9 @@ class _Shard:
             self.data, segments.anchor, anchors.anchor_bytes(window)
         )
 
+    def return_address(self, n_rows: int) -> np.ndarray:
+        return np.full(n_rows, self.number, np.int32)
+
     def rows_at(self, places: np.ndarray) -> np.ndarray:
         return np.searchsorted(self.offsets, places, "right") - 1
 
@@ -122,11 +121,43 @@ class _Shard:
         return anchors.cut_suffixes(self.data, segments, owners, window)
 
 
-class _SuffixSort:
+class _RunExchange(Exchange):
+    """Carries sorted suffixes and their shards as front-coded runs, and merges those that meet.
+
+    The columns are the shards and then those of `Suffixes`. What is received has the merged run's
+    common prefixes as a last column.
+    """
+
+    def __init__(self, grid: Grid, window: int):
+        types = [np.int32, np.int16, np.int16, np.int16, np.int64, np.int64, np.uint8, np.uint8]
+        super().__init__(grid, types)
+        self.window = window
+
+    def pack(self, columns: Arrays) -> Arrays:
+        shards, run = columns[0], Suffixes(*columns[1 : len(Suffixes._fields) + 1])
+        prefixes, tails = suffix_runs.front_code(run.ahead, run.n_ahead)
+        behind = run.behind[anchors.is_within(run.n_behind, run.behind.shape[1])]
+        return [shards, prefixes, run.n_ahead, run.n_behind, run.owner, run.anchor, tails, behind]
+
+    def unpack(self, arrays: Arrays, bounds: np.ndarray) -> Arrays:
+        goals, shards, prefixes, n_ahead, n_behind, owners, places, tails, bytes_behind = arrays
+        ahead = suffix_runs.front_decode(prefixes, tails, n_ahead, self.window)
+        behind = np.zeros((len(ahead), max(n_behind.max(), 1)), np.uint8)
+        behind[anchors.is_within(n_behind, behind.shape[1])] = bytes_behind
+        order, prefixes = suffix_runs.merge_runs(ahead, prefixes, bounds.tolist())
+        merged = Suffixes(ahead, n_ahead, behind, n_behind, owners, places).take(order)
+        return [goals[order], shards[order], *merged, prefixes]
+
+
+class SuffixSort:
     """The work of the tasks between the exchanges."""
 
-    def __init__(self, window: int, n_parts: int, max_anchor_count: int):
-        self.window, self.n_parts, self.max_anchor_count = window, n_parts, max_anchor_count
+    def __init__(self, window: int, grid: Grid, max_anchor_count: int):
+        self.window, self.grid, self.max_anchor_count = window, grid, max_anchor_count
+        self.counts = Exchange(grid, [np.int32, np.uint64, np.int32, np.bool_])
+        self.shared = Exchange(grid, [np.uint64, np.bool_])
+        self.runs = _RunExchange(grid, window)
+        self.repeats = Exchange(grid, [np.int64, np.int64])
 
     def count_anchors(self, rows: pa.Table) -> pa.Table:
         shard = _Shard(rows)
@@ -136,26 +167,24 @@ class _SuffixSort:
         holders = shard.rows_at(segments.first)[order]
         in_several = np.minimum.reduceat(holders, firsts) < np.maximum.reduceat(holders, firsts)
         counts = np.minimum(counts, self.max_anchor_count + 1).astype(np.int32)
-        parts = _grouped(self._bucket(hashes))
-        letters = ((bucket, [hashes[at], counts[at], in_several[at]]) for bucket, at in parts)
-        return _post(shard.number, letters)
+        columns = [shard.return_address(len(hashes)), hashes, counts, in_several]
+        return posted(self.counts.send(shard.number, self._bucket(hashes), columns))
 
     def find_shared(self, letters: pa.Table) -> pa.Table:
         """Tell each shard which of its anchors are in several documents, and which are crowded."""
-        senders, (hashes, counts, in_several), _ = _open(letters, [np.uint64, np.int32, np.bool_])
+        shards, hashes, counts, in_several = self.counts.receive(letters)
         _, codes, n_shards = np.unique(hashes, return_inverse=True, return_counts=True)
         is_shared = in_several | (n_shards[codes] > 1)
         is_crowded = np.bincount(codes, counts)[codes] > self.max_anchor_count
-        hashes, is_crowded = hashes[is_shared], is_crowded[is_shared]
-        parts = _grouped(senders[is_shared])
-        return _post(0, ((shard, [hashes[at], is_crowded[at]]) for shard, at in parts))
+        columns = [hashes[is_shared], is_crowded[is_shared]]
+        return posted(self.shared.send(receiver_of(letters), shards[is_shared], columns))
 
     def make_runs(self, rows: pa.Table, letters: pa.Table) -> pa.Table:
         """Post the shard's runs. What it settles itself goes to the receiver `~number`."""
         if not len(letters):
-            return _post(0, ())
+            return posted(())
         shard, window = _Shard(rows), self.window
-        _, (shared, is_crowded), _ = _open(letters, [np.uint64, np.bool_])
+        shared, is_crowded = self.shared.receive(letters)
         segments, hashes = shard.anchored(window)
         in_crowd = _is_among(hashes, shared[is_crowded])
         ordinary = _is_among(hashes, shared[~is_crowded])
@@ -175,41 +204,30 @@ class _SuffixSort:
                 yield from self._runs(
                     shard, windows, anchors.hash_bytes(shard.data, windows.first, window)
                 )
-            yield ~shard.number, _united(*map(np.concatenate, zip(*settled)), least_gap=0)
+            starts, ends = _united(*map(np.concatenate, zip(*settled)), least_gap=0)
+            yield ~shard.number, [shard.return_address(len(starts)), starts, ends]
 
-        return _post(shard.number, runs())
+        return posted(runs())
 
     def _runs(self, shard: _Shard, segments: Segments, hashes: np.ndarray) -> Iterator[Letter]:
         suffixes = shard.suffixes(segments, self.window)
         order = suffix_runs.sort_order(suffixes.ahead)
-        for bucket, at in _grouped(self._bucket(hashes[order])):
-            run = suffixes.take(order[at])
-            prefixes, tails = suffix_runs.front_code(run.ahead, run.n_ahead)
-            behind = run.behind[anchors.is_within(run.n_behind, run.behind.shape[1])]
-            yield bucket, [
-                prefixes, run.n_ahead, run.n_behind, run.owner, run.anchor, tails, behind
-            ]
-
-    def merge(self, letters: pa.Table) -> pa.Table:
+        columns = [shard.return_address(len(order)), *suffixes.take(order)]
+        return self.runs.send(shard.number, self._bucket(hashes[order]), columns)
+
+    def find_repeats(self, letters: pa.Table) -> pa.Table:
         """Merge a bucket's runs and tell each shard which of its bytes repeat."""
-        receiver, window = letters["receiver"][0].as_py(), self.window
-        if receiver < 0:
-            return _post(0, [(~receiver, _open(letters, [np.int64, np.int64])[1])])
-        types = [np.int16, np.int16, np.int16, np.int64, np.int64, np.uint8, np.uint8]
-        senders, columns, bounds = _open(letters, types)
-        prefixes, n_ahead, n_behind, owners, places, tails, bytes_behind = columns
-        ahead = suffix_runs.front_decode(prefixes, tails, n_ahead, window)
-        behind = np.zeros((len(ahead), max(n_behind.max(), 1)), np.uint8)
-        behind[anchors.is_within(n_behind, behind.shape[1])] = bytes_behind
-        order, prefixes = suffix_runs.merge_runs(ahead, prefixes, bounds.tolist())
-        merged = Suffixes(ahead, n_ahead, behind, n_behind, owners, places).take(order)
-        repeated, starts, ends = anchors.repeated_windows(merged, prefixes, window)
-        parts = _grouped(senders[order[repeated]])
-        return _post(0, ((shard, [starts[at], ends[at]]) for shard, at in parts))
+        here = receiver_of(letters)
+        if here < 0:
+            starts, ends = self.repeats.receive(letters)
+            return posted(self.repeats.send(~here, np.full(len(starts), ~here), [starts, ends]))
+        shards, *merged, prefixes = self.runs.receive(letters)
+        repeated, starts, ends = anchors.repeated_windows(Suffixes(*merged), prefixes, self.window)
+        return posted(self.repeats.send(here, shards[repeated], [starts, ends]))
 
     def cut(self, rows: pa.Table, letters: pa.Table) -> pa.Table:
         shard = _Shard(rows)
-        starts, ends = _open(letters, [np.int64, np.int64])[1]
+        starts, ends = self.repeats.receive(letters)
         # Spacing the documents one apart keeps spans at their borders from being united.
         owners = shard.rows_at(starts)
         starts, ends = _united(starts + owners, ends + owners, least_gap=1)
@@ -233,7 +251,7 @@ class _SuffixSort:
         )
 
     def _bucket(self, hashes: np.ndarray) -> np.ndarray:
-        return (hashes % self.n_parts).astype(np.int32)
+        return (hashes % self.grid.n_shards).astype(np.int32)
 
 
 def _is_among(values: np.ndarray, others: np.ndarray) -> np.ndarray:
@@ -246,40 +264,3 @@ def _united(starts: np.ndarray, ends: np.ndarray, least_gap: int) -> list[np.nda
     is_border = np.ones(len(starts) + 1, bool)
     is_border[1:-1] = starts[1:] - ends[:-1] >= least_gap
     return [starts[is_border[:-1]], ends[is_border[1:]]]
-
-
-def _grouped(keys: np.ndarray) -> Iterator[tuple[int, np.ndarray]]:
-    """Each distinct key with the places that hold it, in order."""
-    order = np.argsort(keys, kind="stable")
-    distinct, firsts = np.unique(keys[order], return_index=True)
-    return zip(distinct.tolist(), np.split(order, firsts[1:]))
-
-
-def _post(sender: int, letters: Iterable[Letter]) -> pa.Table:
-    """One row per letter. Its body is the byte sizes of its arrays, then those compressed."""
-    receivers, bodies = [], []
-    for receiver, arrays in letters:
-        sizes = np.array([array.nbytes for array in arrays], np.int64)
-        packed = pa.compress(b"".join(array.tobytes() for array in arrays), _CODEC, asbytes=True)
-        receivers.append(receiver)
-        bodies.append(sizes.tobytes() + packed)
-    return pa.table(
-        {
-            "receiver": pa.array(receivers, pa.int32()),
-            "sender": np.full(len(receivers), sender, np.int32),
-            "body": pa.array(bodies, pa.binary()),
-        }
-    )
-
-
-def _open(letters: pa.Table, types: list[type]) -> tuple[np.ndarray, list[np.ndarray], np.ndarray]:
-    """The letters' arrays laid end to end, with the first array's senders and bounds by letter."""
-    parts = [[np.empty(0, kind)] for kind in types]
-    for body in letters["body"].to_pylist():
-        offsets = offsets_of(np.frombuffer(body, np.int64, len(types))).tolist()
-        data = pa.decompress(body[8 * len(types) :], offsets[-1], _CODEC, asbytes=True)
-        for part, kind, start, end in zip(parts, types, offsets, offsets[1:]):
-            part.append(np.frombuffer(data[start:end], kind))
-    counts = np.array([len(array) for array in parts[0][1:]], np.int64)
-    senders = np.repeat(letters["sender"].to_numpy(), counts)
-    return senders, [np.concatenate(part) for part in parts], offsets_of(counts)

@@ -2,11 +2,14 @@ import random
 from itertools import groupby
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from statmill.llm import anchors, suffix_runs
-from statmill.llm.substring_dedup import remove_repeated_passages
+from statmill.llm.exchange import Grid, posted
+from statmill.llm.substring_dedup import SuffixSort, remove_repeated_passages
 from tests.llm.corpora import corpus, edited, in_order, odd_rows, prose, with_clashing_columns
+from tests.support import session_settings
 
 
 def brute_force(rows, window):
@@ -53,6 +56,41 @@ def test_removes_what_a_table_of_all_windows_would(spark, min_bytes, max_anchor_
     assert found == in_order(brute_force(rows, min_bytes))
 
 
+@pytest.mark.parametrize("max_fan_out, max_anchor_count", [(2, 3), (3, 2048)])
+def test_relayed_runs_remove_the_same_bytes(spark, max_fan_out, max_anchor_count):
+    rows = [*repetitive_rows(), (600, prose(60, 60_000))]
+    assert sum(len(row[1] or "") for row in rows) > 4 * 256 * 1024
+    with session_settings(spark, {"spark.sql.shuffle.partitions": "8"}):
+        found = cleaned(
+            corpus(spark, rows), max_anchor_count=max_anchor_count, max_fan_out=max_fan_out
+        )
+    assert found == in_order(brute_force(rows, 50))
+
+
+def test_stored_texts_are_not_shuffled_again_and_leave_no_table(spark, capsys):
+    tables = spark.catalog.listTables()
+    remove_repeated_passages(corpus(spark, repetitive_rows())).explain()
+    plan = capsys.readouterr().out
+    assert plan.count("Exchange ") == plan.count("Exchange hashpartitioning(receiver") == 1
+    assert spark.catalog.listTables() == tables
+
+
+def test_a_shard_of_a_terabyte_sends_about_as_much_as_one_of_half_a_gigabyte():
+    texts = [prose(n, 500).encode() for n in range(300)]
+    rows = pa.table({"doc_id": range(300), "text": texts, "shard": [77] * 300})
+
+    def sent(n_shards):
+        sort = SuffixSort(50, Grid.holding(n_shards, 256), 2048)
+        counts = sort.count_anchors(rows)
+        shards, hashes, *_ = sort.counts.receive(counts)
+        all_shared = posted([(77, [shards, hashes, np.zeros(len(hashes), bool)])])
+        runs = sort.make_runs(rows, all_shared)
+        return np.array([len(counts), counts.nbytes, len(runs), runs.nbytes])
+
+    for n_shards in (7_680, 262_144, 26_214_400):
+        assert (sent(n_shards) <= 2 * sent(128)).all()
+
+
 @pytest.mark.parametrize("rows", [[], [(1, None), (2, "short")], [(1, "z" * 300)]])
 def test_tables_without_repeats_lose_nothing(spark, rows):
     assert cleaned(corpus(spark, rows)) == in_order(brute_force(rows, 50))
