@@ -167,7 +167,7 @@ def stop_before_writing(table: str):
 
     def save_or_stop(writer, path=None):
         if f"/{table}/" in (path or ""):
-            Path(path).mkdir(parents=True)
+            Path(path).mkdir(parents=True, exist_ok=True)
             (Path(path) / "part-00000.parquet").write_bytes(_HALF_WRITTEN)
             raise Stopped(path)
         save(writer, path)
