@@ -120,13 +120,14 @@ def test_few_spark_jobs_are_started(spark, sample_dir, output_dir, job, most):
     assert len(context.statusTracker().getJobIdsForGroup(output_dir)) <= most
 
 
-def test_the_workflow_leaves_no_scratch_data(spark, data_dir, output_dir):
-    def scratch():
-        return set(Folder(spark, f"{shared_folder(spark)}/statmill").names())
-
-    before = scratch()
+def test_the_workflow_leaves_no_scratch_data(spark, data_dir, output_dir, monkeypatch):
+    # Other applications may write to the shared folder meanwhile, so the run gets a part of its own.
+    own = f"{shared_folder(spark)}/{spark.sparkContext.applicationId}-tidy"
+    monkeypatch.setattr("statmill.storage.scratch.shared_folder", lambda _: own)
     report = workflow.run_workflow(spark, record_sources(data_dir), output_dir, schema="tidy")
-    assert scratch() == before and rows_of(report) == BEST_YEAR
+    scratch = Folder(spark, f"{own}/statmill")
+    assert scratch.exists() and not set(scratch.names())
+    assert rows_of(report) == BEST_YEAR
 
 
 def test_an_exported_snapshot_feeds_the_reports_from_files(
