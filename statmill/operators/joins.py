@@ -1,5 +1,6 @@
 """Joins that hold up when a lookup table outgrows memory or one key owns most of the rows."""
 
+import math
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -10,6 +11,7 @@ from pyspark.sql.types import AtomicType, BinaryType, StringType, StructField
 
 from statmill import settings
 
+_KEY = "_key"
 _SALT = "_salt"
 _N_SALTS = 16
 _FIELD_OVERHEAD_BYTES = 16
@@ -71,6 +73,29 @@ def join_on_nullable(left: DataFrame, right: DataFrame, on: Sequence[str], how:
     return left.join(right.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def held_in_parts(rows: DataFrame, on: Sequence[str], n_rows: int) -> DataFrame:
+    """Mark at most `n_rows` rows, one per key, as the side of a join that tasks hold in memory.
+
+    Each task gets a bounded part of them. The other side streams past unsorted, so its size costs
+    no memory.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(n_rows / settings.max_task_rows(spark))
+    if n_tasks > 1:
+        # Spark would skip a shuffle that repeats an aggregate's, and then merge the partitions.
+        is_usual = n_tasks == int(spark.conf.get("spark.sql.shuffle.partitions"))
+        rows = rows.repartition(n_tasks + 1 if is_usual else n_tasks, *on)
+    return rows.hint("shuffle_hash")
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame) -> DataFrame:
+    """Drop the rows of the `unwanted` keys, which may be too many to broadcast. Nulls match."""
+    # Structs are equal where their nulls are, and unlike `eqNullSafe` can be partitioned by.
+    key = F.struct(*unwanted.columns)
+    keys = unwanted.distinct().select(key.alias(_KEY))
+    return rows.join(held_in_parts(keys, [_KEY], keys.count()), key == F.col(_KEY), "left_anti")
+
+
 def _field_bytes(field: StructField) -> Column:
     value = F.col(field.name)
     if isinstance(field.dataType, (StringType, BinaryType)):

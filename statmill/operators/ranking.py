@@ -1,5 +1,6 @@
 """The newest, the best or the first few rows of each group."""
 
+import math
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
@@ -8,6 +9,9 @@ from pyspark.sql import functions as F
 from statmill import settings
 from statmill.operators.joins import prefilter
 
+# How many rows a sample takes, on average, of a key that is just large enough to be crowded.
+_SAMPLED_PER_CROWD = 40
+
 
 def latest_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Each key's last row in the order of the given columns.
@@ -31,6 +35,27 @@ def latest_with_bodies(rows: DataFrame, keys: Sequence[str], order: Sequence[str
     return latest_per_key(rows, keys, order)
 
 
+def greatest_per_key(rows: DataFrame, keys: Sequence[str], column: str) -> DataFrame:
+    """Each key's greatest value, in a table that may have nearly as many keys as rows.
+
+    A plain aggregate would hold every key that a task reads, and a well compressed file has tens
+    of millions in one split. So a large table is first dealt by key to tasks of bounded size. Only
+    crowded keys, which would overload such a task, are reduced where they are read.
+    """
+
+    def greatest(some: DataFrame) -> DataFrame:
+        return some.groupBy(*keys).agg(F.max(column).alias(column))
+
+    spark, rows, digest = rows.sparkSession, rows.select(*keys, column), F.xxhash64(*keys)
+    n_tasks, crowded = _estimate_load(rows, digest)
+    if n_tasks <= 1:
+        return greatest(rows)
+    if crowded:
+        is_crowded = digest.isin(crowded)
+        rows = rows.where(~is_crowded).unionByName(greatest(rows.where(is_crowded)))
+    return greatest(rows.repartition(max(n_tasks, spark.sparkContext.defaultParallelism), *keys))
+
+
 def number_rows(
     rows: DataFrame, keys: Sequence[str], order: Sequence[Column], name: str = "place"
 ) -> DataFrame:
@@ -64,3 +89,17 @@ def newer_than_stored(
     known = stored.select(*keys, F.struct(*order).alias("_stored"))
     is_newer = F.col("_stored").isNull() | (F.struct(*order) > F.col("_stored"))
     return rows.join(known, list(keys), "left").where(is_newer).select(*rows.columns)
+
+
+def _estimate_load(rows: DataFrame, digest: Column) -> tuple[int, list[int]]:
+    """How many tasks the rows fill, and the digests of their crowded keys.
+
+    Both come from a sample. They only choose the plan, so an error cannot change a result.
+    """
+    task_rows = settings.max_task_rows(rows.sparkSession)
+    crowd = min(settings.max_group_rows(rows.sparkSession), task_rows)
+    share = _SAMPLED_PER_CROWD / max(crowd, _SAMPLED_PER_CROWD)
+    sizes = rows.sample(share, seed=0).groupBy(digest.alias("digest")).count()
+    crowded_digest = F.when(F.col("count") > crowd * share, F.col("digest"))
+    n_sampled, crowded = sizes.agg(F.sum("count"), F.collect_list(crowded_digest)).first()
+    return math.ceil((n_sampled or 0) / share / task_rows), crowded

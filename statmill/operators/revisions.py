@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from statmill.functions.cells import finite_or_null, round_total
 from statmill.operators.joins import prefilter
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
-from statmill.operators.ranking import latest_per_key
+from statmill.operators.ranking import greatest_per_key, latest_per_key
 from statmill.operators.redelivery import drop_redelivered
 from statmill.operators.reports import OBSERVATION_COLUMNS, OBSERVATION_KEY
 
@@ -21,7 +21,7 @@ def has_key() -> Column:
 
 def archive_values(rows: DataFrame) -> DataFrame:
     """Each observation of the archive once, with its greatest value."""
-    return rows.where(has_key()).groupBy(*OBSERVATION_KEY).agg(F.max("value").alias("value"))
+    return greatest_per_key(rows.where(has_key()), OBSERVATION_KEY, "value")
 
 
 def last_revisions(revisions: DataFrame) -> DataFrame:

@@ -8,7 +8,7 @@ from statmill.operators.cleaning import trim_values
 from statmill.operators.ordering import number_in_order
 from statmill.operators.reports import OBSERVATION_COLUMNS
 from statmill.plans.inputs import ROW_INDEX, archive_rows, indexed_archive_rows, released_rows
-from statmill.sources.tables import read_table
+from statmill.sources.tables import read_table, scans_sized_for
 from statmill.storage.clean_series import DEFAULT_TABLE, CleanSeries
 from statmill.storage.observations import ObservationStore
 from statmill.storage.scratch import own_scratch
@@ -104,8 +104,9 @@ def upsert_revisions(
     both = rows.unionByName(releases, allowMissingColumns=True)
     workspace.snapshot("rejected_rows").replace(both.where(~revisions.has_key()))
     store = ObservationStore(workspace)
-    store.adopt(rows)
-    store.apply(releases)
+    with scans_sized_for(both):
+        store.adopt(rows)
+        store.apply(releases)
     return store.read()
 
 

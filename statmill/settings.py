@@ -8,6 +8,7 @@ from pyspark.sql import SparkSession
 MAX_BROADCAST_BYTES = "spark.statmill.maxBroadcastBytes"
 MAX_FILE_BYTES = "spark.statmill.maxFileBytes"
 MAX_GROUP_ROWS = "spark.statmill.maxGroupRows"
+MAX_TASK_ROWS = "spark.statmill.maxTaskRows"
 
 
 def max_broadcast_bytes(spark: SparkSession) -> int:
@@ -23,3 +24,8 @@ def max_file_bytes(spark: SparkSession) -> int:
 def max_group_rows(spark: SparkSession) -> int:
     """The number of rows above which one key's work is spread over several tasks."""
     return int(spark.conf.get(MAX_GROUP_ROWS, "100000"))
+
+
+def max_task_rows(spark: SparkSession) -> int:
+    """About how many rows one task holds in memory, where tasks are sized by their rows."""
+    return int(spark.conf.get(MAX_TASK_ROWS, "500000"))

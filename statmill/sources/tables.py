@@ -1,15 +1,19 @@
 """The input tables. Each lies in the data folder as `<name>.parquet`, a file or a folder."""
 
 import json
+import math
 import re
 from collections.abc import Iterable
+from contextlib import AbstractContextManager
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from statmill import settings
 from statmill.errors import LoadError
+from statmill.session import as_defaults
 from statmill.storage.filesystem import Folder
 
 _CELLS = "series_id string, year string, period string, value string, footnote_codes string"
@@ -52,6 +56,18 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
         raise LoadError(f"Cannot load the table {name} from {path}") from error
 
 
+def scans_sized_for(rows: DataFrame) -> AbstractContextManager[None]:
+    """For the block, cut scans into as many tasks as these rows fill, if row groups allow it.
+
+    Spark cuts files by their bytes, so a task may get tens of millions of well compressed rows. A
+    sort, or a shuffle to many partitions, would buffer them all.
+    """
+    spark = rows.sparkSession
+    n_tasks = math.ceil(rows.count() / settings.max_task_rows(spark))
+    n_splits = max(n_tasks, spark.sparkContext.defaultParallelism)
+    return as_defaults(spark, {"spark.sql.files.minPartitionNum": str(n_splits)})
+
+
 def stream_table(
     spark: SparkSession, data_dir: str, name: str, max_files_per_batch: int | None = None
 ) -> DataFrame:

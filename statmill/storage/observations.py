@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from statmill.operators.joins import held_in_parts
 from statmill.operators.reports import OBSERVATION_COLUMNS, OBSERVATION_KEY
 from statmill.operators.revisions import RELEASE_ORDER, archive_values, last_revisions
 from statmill.storage.scratch import staged
@@ -55,7 +56,8 @@ class ObservationStore:
             *OBSERVATION_KEY, "in_archive", "archive_value", order.alias("applied")
         )
         is_newer = F.col("applied").isNull() | (order > F.col("applied"))
-        merged = last_revisions(revisions).join(stored, list(OBSERVATION_KEY), "left")
+        last = held_in_parts(last_revisions(revisions), OBSERVATION_KEY, revisions.count())
+        merged = last.join(stored, list(OBSERVATION_KEY), "left")
         self._table.upsert(merged.where(is_newer).fillna(False, ["in_archive"]))
 
     def read(self) -> DataFrame:

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from statmill.errors import LoadError
-from statmill.operators.joins import broadcast_if_small, join_on_nullable, prefilter
+from statmill.operators.joins import fits_broadcast, join_on_nullable, prefilter, without_keys
 from statmill.sources.tables import empty_table
 from statmill.storage.filesystem import Folder
 
@@ -219,13 +219,16 @@ class KeyedTable(_VersionedTable):
             return base
         changes = self._changes(change_paths)
         if len(change_paths) == 1:
-            changed = broadcast_if_small(changes.select(*self.keys))
+            changed = changes.select(*self.keys)
         else:
-            changed = broadcast_if_small(
-                changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
-            )
+            changed = changes.groupBy(*self.keys).agg(F.max(_VERSION).alias(_VERSION))
+        if fits_broadcast(changed):
+            changed = F.broadcast(changed)
+            untouched = join_on_nullable(base, changed, self.keys, "left_anti")
+        else:
+            untouched = without_keys(base, changed.select(*self.keys))
+        if len(change_paths) > 1:
             changes = join_on_nullable(changes, changed, [*self.keys, _VERSION], "left_semi")
-        untouched = join_on_nullable(base, changed, self.keys, "left_anti")
         return untouched.unionByName(changes.where(~F.col(_DELETED)).drop(_DELETED, _VERSION))
 
     def _changes(self, paths: Sequence[str]) -> DataFrame:
