Shuffle whole years in best_year_changes

Symptom: best_year_changes wrote and read 180 MB of shuffle for 23 MB of input.
Evidence: Every observation crossed two shuffles as a row of its own: 4.9 M rows (89 MB) to drop repeats, then 4.8 M rows (82 MB) to reach its series.
Fix: Drop repeats and apply revisions in one row per series and year, with a column per usual period; any other period keeps its own row. Only yearly subtotals are then shuffled by series.
Effect: at 1 GB of input CPU 544 -> 376 s, shuffle 2.20 -> 0.81 GB, spill 0.00 -> 0.00 GB, read 0.25 -> 0.25 GB, longest task 16 -> 11 s, peak JVM execution memory of a task 625 -> 222 MB; at 6 GB of input CPU 2061 -> 1187 s, shuffle 14.14 -> 5.01 GB, spill 3.62 -> 0.00 GB, read 1.48 -> 1.48 GB, longest task 24 -> 13 s, peak JVM execution memory of a task 912 -> 369 MB; with hot keys, at 1 GB of input CPU 441 -> 405 s, shuffle 1.52 -> 0.75 GB, spill 0.00 -> 0.00 GB, read 0.29 -> 0.29 GB, longest task 13 -> 12 s, peak JVM execution memory of a task 457 -> 222 MB.

@@ -1,9 +1,9 @@
 """Later releases that correct, withdraw or add observations."""
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from statmill.functions.cells import finite_or_null, round_total
+from statmill.functions.cells import PERIODS, finite_or_null, round_total
 from statmill.operators.joins import prefilter
 from statmill.operators.ordering import CrowdedKeys, with_neighbour
 from statmill.operators.ranking import greatest_per_key, latest_per_key
@@ -65,17 +65,16 @@ def best_year_changes(rows: DataFrame, revisions: DataFrame) -> DataFrame:
     """The series whose best year differs before and after the revisions, with both totals."""
     finite = finite_or_null(F.col("value"))
     old = rows.where(has_key()).select(*OBSERVATION_KEY, finite.alias("old"))
-    new = last_revisions(revisions).select(*OBSERVATION_KEY, finite.alias("new"), "revision_id")
-    after = F.when(F.count("revision_id") > 0, F.max("new")).otherwise(F.max("old"))
+    # NaN stands for a withdrawn value, so that null can mean "not revised".
+    revised = F.coalesce(finite, F.lit(float("nan")))
+    new = last_revisions(revisions).select(*OBSERVATION_KEY, revised.alias("new"))
+    both = prefilter(old, revisions.select("series_id")).unionByName(new, allowMissingColumns=True)
+    # One shuffle by series, and one sort, serve both this window and the aggregate below.
+    year = Window.partitionBy("series_id", "year")
     totals = (
-        prefilter(old, revisions.select("series_id"))
-        .unionByName(new, allowMissingColumns=True)
-        .groupBy(*OBSERVATION_KEY)
-        .agg(F.max("old").alias("old"), after.alias("new"))
-        # With each observation left once, one shuffle by series serves both aggregates below.
+        _subtotals(both)
         .repartition("series_id")
-        .groupBy("series_id", "year")
-        .agg(round_total(F.sum("old")).alias("old"), round_total(F.sum("new")).alias("new"))
+        .withColumns({state: round_total(F.sum(state).over(year)) for state in ("old", "new")})
     )
 
     def best(total: str) -> Column:
@@ -94,3 +93,32 @@ def best_year_changes(rows: DataFrame, revisions: DataFrame) -> DataFrame:
             F.col("new.total").alias("new_total"),
         )
     )
+
+
+def _subtotals(values: DataFrame) -> DataFrame:
+    """Each series' `old` and `new` values summed by year, with every observation counted once.
+
+    The usual periods of a year are shuffled as one row, with a column each. Any other period gets
+    a row of its own, where it takes the first column, so a year may have several subtotals.
+    """
+    period = F.col("period")
+    is_unusual = ~period.isin(*PERIODS)
+    column = F.when(is_unusual, PERIODS[0]).otherwise(period)
+
+    def greatest(state: str) -> list[Column]:
+        return [F.max(F.when(F.col("column") == code, F.col(state))) for code in PERIODS]
+
+    before = greatest("old")
+    after = [finite_or_null(F.coalesce(new, old)) for new, old in zip(greatest("new"), before)]
+    return (
+        values.withColumns({"column": column, "period": F.when(is_unusual, period)})
+        .groupBy(*OBSERVATION_KEY)
+        .agg(_sum_or_null(before).alias("old"), _sum_or_null(after).alias("new"))
+        .drop("period")
+    )
+
+
+def _sum_or_null(values: list[Column]) -> Column:
+    """The sum of the values that are not null, or null if all are."""
+    total = sum(F.coalesce(value, F.lit(0.0)) for value in values)
+    return F.when(F.coalesce(*values).isNotNull(), total)

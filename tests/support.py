@@ -122,6 +122,21 @@ def plan_of(result) -> str:
     return plan.partition("== Initial Plan ==")[0]
 
 
+def shuffled_rows(result) -> list[int]:
+    """How many rows each shuffle of a query moves."""
+
+    def walk(node):
+        if node.nodeName() == "Exchange":
+            yield node.metrics().apply("shuffleRecordsWritten").value()
+        if node.nodeName().endswith("QueryStage"):
+            yield from walk(node.plan())
+        for place in range(node.children().size()):
+            yield from walk(node.children().apply(place))
+
+    result.collect()
+    return list(walk(result._jdf.queryExecution().executedPlan().executedPlan()))
+
+
 def count_scans(spark, job, table: str, column: str = "content") -> int:
     """How many scans of an input table's column the queries of `job()` make."""
     history = spark._jsparkSession.sharedState().statusStore()
