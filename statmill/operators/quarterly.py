Compare quarters after one shuffle in year_over_year_change

Symptom: year_over_year_change wrote and read 61 MB of shuffle for 19 MB of input.
Evidence: 1.0 M yearly rows were shuffled to drop repeats (31 MB), then again by series (31 MB) and sorted, for a window that looks back only one year.
Fix: Aggregate four years of a series into one row that also repeats the year before them. Every comparison is then within that row, so the second shuffle, the sort and the window go.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 377 -> 254 s, shuffle 0.66 -> 0.28 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 18 -> 10 s, peak JVM execution memory of a task 369 -> 75 MB; at 6 GB of input CPU 1406 -> 914 s, shuffle 4.09 -> 1.71 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 37 -> 19 s, peak JVM execution memory of a task 772 -> 201 MB; with hot keys, at 1 GB of input CPU 313 -> 252 s, shuffle 0.63 -> 0.26 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 12 -> 11 s, peak JVM execution memory of a task 235 -> 75 MB.

@@ -24,12 +24,20 @@ _TREND_ORIGIN = 2000
 # The weights of a centred moving average over one year, by distance in quarters.
 _MOVING_AVERAGE = {-2: 1 / 8, -1: 1 / 4, 0: 1 / 4, 1: 1 / 4, 2: 1 / 8}
 _ROUNDING_NOISE = 1e-9
+# How many years share a shuffled row. More would save little, and a task that reads only a few
+# values of each series would hold mostly nulls.
+_SPAN_YEARS = 4
 
 
-def years_wide(rows: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
+def years_wide(
+    rows: DataFrame, periods: Sequence[str] = QUARTERS, span: int = 1, overlap: bool = False
+) -> DataFrame:
     """One row per series and calendar year, with a column per period (`q01`, `q02`, ...).
 
     A period holds its greatest finite value. Years without any are left out.
+
+    With a longer `span`, a row holds that many years from its `year` on. With `overlap`, it also
+    repeats the year before them. `quarter_values` finds each year's columns.
     """
     dated = rows.where(
         F.col("series_id").isNotNull()
@@ -41,14 +49,20 @@ def years_wide(rows: DataFrame, periods: Sequence[str] = QUARTERS) -> DataFrame:
         "period",
         finite_or_null(F.col("value")).alias("value"),
     )
-    columns = {code.lower(): F.when(F.col("period") == code, F.col("value")) for code in periods}
-    wide = dated.groupBy("series_id", "year").agg(*(F.max(v).alias(n) for n, v in columns.items()))
+    offset, period, value = F.col("offset"), F.col("period"), F.col("value")
+    columns = {
+        _column_name(code, n): F.when((offset == n) & (period == code), value)
+        for n in range(-1 if overlap else 0, span)
+        for code in periods
+    }
+    spans = _place_in_spans(dated, span, overlap)
+    wide = spans.groupBy("series_id", "year").agg(*(F.max(v).alias(n) for n, v in columns.items()))
     return wide.where(F.coalesce(*columns).isNotNull())
 
 
-def quarter_values() -> list[Column]:
-    """The four quarters' columns of `years_wide`, in order."""
-    return [F.col(period.lower()) for period in QUARTERS]
+def quarter_values(offset: int = 0) -> list[Column]:
+    """The four quarters' columns of `years_wide`, in order, `offset` years after a row's `year`."""
+    return [F.col(_column_name(period, offset)) for period in QUARTERS]
 
 
 def observations(rows: DataFrame) -> DataFrame:
@@ -108,15 +122,14 @@ def missing_quarters(rows: DataFrame) -> DataFrame:
 
 def year_over_year(rows: DataFrame) -> DataFrame:
     """Each observation beside the same quarter a year before, with the last four quarters' sum."""
-    in_time = Window.partitionBy("series_id").orderBy("tick")
-    last_four = in_time.rangeBetween(-3, 0)
+    two_years = [*quarter_values(-1), *quarter_values()]
     value, previous = F.col("value"), F.col("previous_value")
-    has_all_four = F.count(value).over(last_four) == 4
-    compared = _timeline(rows).withColumns(
-        {
-            "previous_value": F.max(value).over(in_time.rangeBetween(-4, -4)),
-            "trailing_total": F.when(has_all_four, F.sum(value).over(last_four)),
-        }
+    compared = _timeline(
+        rows,
+        span=_SPAN_YEARS,
+        overlap=True,
+        previous_value=quarter_values(-1),
+        trailing_total=[sum(two_years[first : first + 4]) for first in range(1, 5)],
     )
     return compared.select(
         "series_id",
@@ -180,19 +193,60 @@ def _sum_of_quarters() -> Column:
     return sum(others, first)
 
 
-def _unpivot(wide: DataFrame) -> DataFrame:
+def _column_name(period: str, offset: int) -> str:
+    return f"{period.lower()}{offset:+d}" if offset else period.lower()
+
+
+def _place_in_spans(dated: DataFrame, span: int, overlap: bool) -> DataFrame:
+    """Split `year` into the first `year` of its span and an `offset` from that."""
+    offset = F.col("year") % span if span > 1 else F.lit(0)
+    if overlap:
+        # A span's last year is also the year before the next span.
+        twice = F.array(offset, F.lit(-1))
+        offset = F.explode(F.when(offset == span - 1, twice).otherwise(F.array(offset)))
+    return dated.withColumn("offset", offset).withColumn("year", F.col("year") - F.col("offset"))
+
+
+def _cut_into_years(spans: DataFrame, span: int, overlap: bool) -> DataFrame:
+    """One row per observed year of each span, with the year before beside it if spans overlap."""
+    if span == 1:
+        return spans
+
+    def year(offset: int) -> Column:
+        quarters = (
+            F.col(_column_name(period, offset + step)).alias(_column_name(period, step))
+            for step in ((-1, 0) if overlap else (0,))
+            for period in QUARTERS
+        )
+        return F.struct((F.col("year") + offset).alias("year"), *quarters)
+
+    years = spans.select("series_id", F.inline(F.array(*map(year, range(span)))))
+    return years.where(F.coalesce(*quarter_values()).isNotNull())
+
+
+def _unpivot(wide: DataFrame, *figures: str) -> DataFrame:
     quarters = F.posexplode(F.array(*quarter_values())).alias("index", "value")
+    own_figures = (F.col(name)[F.col("index")].alias(name) for name in figures)
     return (
-        wide.select("series_id", "year", quarters)
+        wide.select("series_id", "year", *figures, quarters)
         .where(F.col("value").isNotNull())
-        .select("series_id", "year", (F.col("index") + 1).alias("quarter"), "value")
+        .select("series_id", "year", (F.col("index") + 1).alias("quarter"), "value", *own_figures)
     )
 
 
-def _timeline(rows: DataFrame) -> DataFrame:
-    """Observations with `tick`, a count of quarters, partitioned by series.
+def _timeline(
+    rows: DataFrame, span: int = 1, overlap: bool = False, **figures: list[Column]
+) -> DataFrame:
+    """Observations with `tick`, a count of quarters, and with any further `figures`.
+
+    Rows of `span` whole years are shuffled and only then unpivoted, which moves far fewer keys.
+    A figure is four expressions over a year's row, one per quarter.
 
-    Whole years are shuffled and only then unpivoted, which moves a quarter as many rows.
+    The years are partitioned by series. With `overlap` that shuffle is left out, and each year has
+    the quarters of the year before in its own row instead.
     """
-    by_series = _unpivot(years_wide(rows).repartition("series_id"))
-    return by_series.withColumn("tick", F.col("year") * 4 + F.col("quarter") - 1)
+    spans = years_wide(rows, span=span, overlap=overlap)
+    years = _cut_into_years(spans if overlap else spans.repartition("series_id"), span, overlap)
+    for name, by_quarter in figures.items():
+        years = years.withColumn(name, F.array(*by_quarter))
+    return _unpivot(years, *figures).withColumn("tick", F.col("year") * 4 + F.col("quarter") - 1)
