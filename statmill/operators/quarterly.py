Shuffle four years a row in seasonally_adjust_series

Symptom: seasonally_adjust_series wrote and read 61 MB of shuffle for 19 MB of input.
Evidence: Both shuffles moved 1.0 M rows (31 MB each), repeating the series id for every year, and the windows then sorted 4.0 M quarters.
Fix: Move four years of a series in one row through both shuffles, and run the windows over years rather than quarters so that denser partitions need no more memory. Repeats are still dropped before a series meets in one task. The notes give figures and limits.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 368 -> 350 s, shuffle 0.66 -> 0.47 GB, spill 0.00 -> 0.00 GB, read 0.19 -> 0.19 GB, longest task 17 -> 16 s, peak JVM execution memory of a task 369 -> 101 MB; at 6 GB of input CPU 1409 -> 1040 s, shuffle 4.09 -> 2.84 GB, spill 0.00 -> 0.00 GB, read 1.12 -> 1.12 GB, longest task 33 -> 26 s, peak JVM execution memory of a task 772 -> 302 MB; with hot keys, at 1 GB of input CPU 343 -> 297 s, shuffle 0.63 -> 0.43 GB, spill 0.00 -> 0.00 GB, read 0.23 -> 0.23 GB, longest task 14 -> 11 s, peak JVM execution memory of a task 235 -> 101 MB.

@@ -167,20 +167,24 @@ def seasonally_adjust(rows: DataFrame) -> DataFrame:
     Both are null unless the series has a trend in each of the four quarters.
     """
     series = Window.partitionBy("series_id")
-    in_time, value = series.orderBy("tick"), F.col("value")
-    has_all_five = F.lead("tick", 2).over(in_time) - F.lag("tick", 2).over(in_time) == 4
-    average = sum(F.lead(value, step).over(in_time) * w for step, w in _MOVING_AVERAGE.items())
-    effects = [
-        F.avg(F.when(F.col("quarter") == number, value - F.col("trend"))).over(series)
-        for number in range(1, len(QUARTERS) + 1)
+    in_time, values = series.orderBy("year"), quarter_values()
+
+    def value_at(index: int) -> Column:
+        """The value so many quarters after the start of the row's year, if it was observed."""
+        step, quarter = divmod(index, len(values))
+        if step == 0:
+            return values[quarter]
+        is_adjacent = F.lead("year", step).over(in_time) == F.col("year") + step
+        return F.when(is_adjacent, F.lead(values[quarter], step).over(in_time))
+
+    trends = [
+        sum(value_at(index + distance) * weight for distance, weight in _MOVING_AVERAGE.items())
+        for index in range(len(values))
     ]
-    seasonal = F.element_at(F.array(*effects), F.col("quarter")) - sum(effects) / len(effects)
-    split = (
-        _timeline(rows)
-        .withColumn("trend", F.when(has_all_five, average))
-        .withColumn("seasonal", seasonal)
-        .withColumn("adjusted", value - F.col("seasonal"))
-    )
+    effects = [F.avg(value - F.col("trend")[n]).over(series) for n, value in enumerate(values)]
+    seasons = [effect - sum(effects) / len(effects) for effect in effects]
+    observed = _timeline(rows, span=_SPAN_YEARS, trend=trends, seasonal=seasons)
+    split = observed.withColumn("adjusted", F.col("value") - F.col("seasonal"))
     parts = (
         F.when(F.abs(name) <= _ROUNDING_NOISE, 0.0).otherwise(F.col(name)).alias(name)
         for name in ("trend", "seasonal", "adjusted")
@@ -240,7 +244,8 @@ def _timeline(
     """Observations with `tick`, a count of quarters, and with any further `figures`.
 
     Rows of `span` whole years are shuffled and only then unpivoted, which moves far fewer keys.
-    A figure is four expressions over a year's row, one per quarter.
+    A figure is four expressions over a year's row, one per quarter. That row holds the figures
+    named before it as arrays.
 
     The years are partitioned by series. With `overlap` that shuffle is left out, and each year has
     the quarters of the year before in its own row instead.

@@ -1,13 +1,15 @@
 """Comparing neighbouring quarters: against plain loops, and by how much is shuffled."""
 
 import math
+import re
 from itertools import product
 from random import Random
+from statistics import fmean
 
 import pytest
 
 from statmill.functions.cells import QUARTERS
-from statmill.operators.quarterly import year_over_year
+from statmill.operators.quarterly import seasonally_adjust, year_over_year
 from tests.support import assert_same_rows, frame, plan_of, shuffled_rows
 
 CLEAN = "series_id string, year string, period string, value double"
@@ -79,3 +81,34 @@ def test_year_over_year_takes_one_small_shuffle_and_no_sort(crowded_archive):
 @pytest.mark.parametrize("rows", [[], NOT_OBSERVATIONS])
 def test_nothing_is_compared_without_observations(spark, rows):
     assert_same_rows(year_over_year(frame(spark, rows, CLEAN)), [])
+
+
+def test_seasonal_adjustment_matches_a_plain_loop(calendars, odd_archive):
+    expected = []
+    for name, values in calendars.items():
+        trends = {}
+        for tick in values:
+            five = [values.get(tick + distance) for distance in range(-2, 3)]
+            if None not in five:
+                trends[tick] = (sum(five) + sum(five[1:4])) / 8
+        distances = [[values[t] - trends[t] for t in trends if t % 4 == n] for n in range(4)]
+        effects = [fmean(some) for some in distances if some]
+        for tick, value in values.items():
+            season = effects[tick % 4] - fmean(effects) if len(effects) == 4 else None
+            parts = trends.get(tick), season, None if season is None else value - season
+            expected.append((name, tick // 4, tick % 4 + 1, value, *parts))
+    assert_same_rows(seasonally_adjust(odd_archive), expected)
+
+
+def test_seasonal_adjustment_shuffles_several_years_in_a_row(crowded_archive):
+    assert sum(shuffled_rows(seasonally_adjust(crowded_archive))) < len(NAMES) * len(YEARS)
+
+
+def test_seasonal_adjustment_sorts_years_rather_than_quarters(crowded_archive):
+    plan = plan_of(seasonally_adjust(crowded_archive))
+    assert re.findall("posexplode|Sort", plan) == ["posexplode", "Sort"]
+
+
+@pytest.mark.parametrize("rows", [[], NOT_OBSERVATIONS])
+def test_nothing_is_adjusted_without_observations(spark, rows):
+    assert_same_rows(seasonally_adjust(frame(spark, rows, CLEAN)), [])
